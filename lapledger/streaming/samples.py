@@ -1,0 +1,54 @@
+"""Ingesting the cars' sensor samples, which come a hundred a second."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapledger.operators import samples
+from lapledger.operators.frames import accepted, rejected
+from lapledger.scratch import checkpoint
+from lapledger.sources.stored import SAMPLED_DOCUMENTS, SENSOR_SAMPLES, quarantine_of
+from lapledger.sources.warehouse import Warehouse, append, upsert
+from lapledger.streaming.feeds import CATCH_UP, Pacing, run_stream
+
+REDELIVERY_WINDOW = "1 hour"
+
+_STREAM = "sensor_samples"
+
+
+def ingest_samples(
+    stream: DataFrame,
+    output_dir: str | None = None,
+    *,
+    redelivery_window: str = REDELIVERY_WINDOW,
+    pacing: Pacing = CATCH_UP,
+) -> DataFrame:
+    """Store a stream of samples and fold them into each run's document. Returns lap statistics.
+
+    Samples are too many to be looked up in their history, so Spark's state store drops the copies.
+    It remembers a sample for ``redelivery_window`` after its *arrival*: the state stays bounded,
+    and a sample counts however late it is. Only a copy that comes later than that counts again.
+    """
+    warehouse = Warehouse(stream.sparkSession, output_dir)
+
+    def commit_batch(batch: DataFrame, number: int) -> None:
+        # A repeated batch has to be read too, because reading it is what advances the state store.
+        judged = checkpoint(samples.judge_samples(batch))
+        if warehouse.progress(_STREAM) > number:
+            return
+        changed = samples.fold_samples(warehouse.read(SAMPLED_DOCUMENTS), accepted(judged))
+        warehouse.commit(
+            append(SENSOR_SAMPLES, accepted(judged)),
+            upsert(SAMPLED_DOCUMENTS, changed),
+            append(quarantine_of(SENSOR_SAMPLES), rejected(judged)),
+            progress={_STREAM: number + 1},
+        )
+
+    first_deliveries = (
+        SENSOR_SAMPLES.conform(stream)
+        .withColumn("received_at", F.current_timestamp())
+        .withWatermark("received_at", redelivery_window)
+        .dropDuplicatesWithinWatermark(samples.SAMPLE_KEY)
+    )
+    run_stream(first_deliveries, warehouse, _STREAM, commit_batch, pacing)
+    statistics = samples.lap_statistics(warehouse.read(SAMPLED_DOCUMENTS))
+    return statistics.withColumn("mean_value", F.col("total") / F.col("samples")).drop("total")
