@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Successive batches run the same plans, so their generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows plan building down severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
