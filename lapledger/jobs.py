@@ -10,6 +10,7 @@ from lapledger.plans import (
     audit,
     calendar,
     championship,
+    directory,
     documents,
     forecasts,
     integrity,
@@ -29,6 +30,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     calendar,
+    directory,
     championship,
     sales,
     race_day,

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.arrays import one_per_key
 from lapledger.operators.frames import union_all
+from lapledger.operators.skew import salted_join
 
 
 def users_by_email(users: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request beside every account with the ``asked`` email, or nulls if there is none."""
-    accounts = users.select(F.col("id").alias("user_id"), "email", "full_name")
-    same_email = F.lower("asked") == F.lower("email")
-    unanswered = requests.join(accounts, same_email, "left_anti")
-    # An inner join can be split on either side, so an address that many accounts share is fine too.
-    return union_all([requests.join(accounts, same_email), unanswered])
+    accounts = users.select(
+        F.lower("email").alias("address"), F.col("id").alias("user_id"), "email", "full_name"
+    )
+    asked = requests.withColumn("address", F.lower("asked"))
+    addresses = accounts.select("address").distinct()
+    unanswered = salted_join(asked, addresses, ["address"], "left_anti", spread_by="seq")
+    # Unlike a left join, an inner one can be split on either side, wherever an address is hot.
+    return union_all([asked.join(accounts, "address"), unanswered]).drop("address")
 
 
 def with_roles(users: DataFrame, *columns: str) -> DataFrame:

@@ -59,6 +59,13 @@ def with_officials(sessions: DataFrame, *columns: str) -> DataFrame:
     return sessions.select(*columns, F.inline(one_per_key("officials", "official_id")))
 
 
+def officials_of(duties: DataFrame) -> DataFrame:
+    """The people in :func:`with_officials`, each as their lowest session id describes them."""
+    return first_per_key(duties, ["official_id"], "session_id").select(
+        F.col("official_id").alias("id"), "full_name", F.col("usual_role").alias("role")
+    )
+
+
 def seasons_of(rounds: DataFrame) -> DataFrame:
     """The seasons that rounds belong to. A season's id is its year."""
     years = rounds.where(F.col("season_year").isNotNull()).select("season_year").distinct()

@@ -32,8 +32,8 @@ class CrossFit:
 
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add the ``probability``, strictly between 0 and 1, that the label is true."""
-    probability = vector_to_array(F.col("probability"))[1]
-    bounded = F.least(F.greatest(probability, F.lit(_PROBABILITY_FLOOR)), F.lit(1 - _PROBABILITY_FLOOR))
+    probability, floor = vector_to_array(F.col("probability"))[1], F.lit(_PROBABILITY_FLOOR)
+    bounded = F.least(F.greatest(probability, floor), 1 - floor)
     return model.transform(examples).select(*examples.columns, bounded.alias("probability"))
 
 
@@ -49,7 +49,7 @@ def _fit(cells: DataFrame, features: Sequence[str]) -> PipelineModel:
     regression = LogisticRegression(
         weightCol="weight", regParam=_PRIOR_PRECISION / examples, standardization=False, tol=1e-4
     )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS)
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASH_BUCKETS)
     return Pipeline(stages=[hasher, regression]).fit(training)
 
 

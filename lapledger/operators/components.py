@@ -21,7 +21,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours to its lowest neighbour."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
     joined = salted_join(edges, lowest, ["low"], "left", spread_by="high")
     return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 

@@ -11,8 +11,8 @@ from lapledger.functions.arrays import length, one_per_key
 from lapledger.functions.laps import SECTORS, lap_time
 from lapledger.functions.totals import add_present
 from lapledger.operators.frames import accepted, union_all
-from lapledger.operators.laps import LAP_KEY, LAP_TIME, RACE_TIME, RUN, TIMING, keyed_laps
-from lapledger.operators.skew import first_per_key, salted_join
+from lapledger.operators.laps import LAP_KEY, LAP_TIME, RACE_TIME, RUN, TIMING, keyed_laps, of_run
+from lapledger.operators.skew import first_per_key, salted_join, with_keys_in
 
 
 def judge_documents(uploads: DataFrame) -> DataFrame:
@@ -31,10 +31,16 @@ def first_documents(documents: DataFrame) -> DataFrame:
     return first_per_key(documents.dropna(subset=RUN), RUN, "doc_id")
 
 
+def document_of_run(documents: DataFrame, session_id: int, driver_id: int) -> DataFrame:
+    """The one document that stands for a run, if there is any."""
+    return of_run(documents, session_id, driver_id).orderBy("doc_id").limit(1)
+
+
 def find_documents(documents: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request with its run's document, told by id, setup and number of laps, or nulls."""
-    wanted = documents.select(*RUN, "doc_id", "car_setup", length("laps.lap_number").alias("lap_count"))
-    answers = first_documents(wanted.join(requests, RUN, "left_semi"))
+    lap_count = length("laps.lap_number").alias("lap_count")
+    described = first_documents(documents.select(*RUN, "doc_id", "car_setup", lap_count))
+    answers = with_keys_in(described, requests, RUN)
     return salted_join(requests.distinct(), answers, RUN, "left", spread_by="seq").select(
         "seq", *RUN, "doc_id", "car_setup", "lap_count"
     )
@@ -102,7 +108,7 @@ def merge_laps(documents: DataFrame, feed: DataFrame) -> DataFrame:
     higher id. Sensor readings and the setup stay. Merging the same laps again changes nothing.
     """
     arriving = keyed_laps(feed)
-    touched = documents.join(arriving.select(*RUN).distinct(), RUN, "left_semi")
+    touched = with_keys_in(documents, arriving, RUN)
     stored = touched.select(*RUN, F.inline("laps")).withColumn("stored_id", F.col("id"))
     # Wrapped in a struct, the null id of an uploaded lap counts as the lowest instead of as none.
     timing = F.max_by(F.struct("id", *TIMING), F.struct("id"))

@@ -21,6 +21,12 @@ LARGE_SQUAD = 256
 
 STRENGTH_PASSES = 20
 
+# Up to this many strengths, 16 bytes each, are broadcast, so that a pass shuffles no duels.
+BROADCAST_DRIVERS = 1_000_000
+
+# Spark's size estimate is squared by every pass and survives checkpoints. A table resets it.
+_PASSES_PER_TABLE = 7
+
 # The trapezoid rule for 1/z = integral of exp(u - z * exp(u)) du. With this step, and with nodes
 # covering z * exp(u) between these bounds, its error is no larger than floating-point rounding.
 _NODE_STEP = 0.25
@@ -110,6 +116,15 @@ def _crowd_loads(crowds: DataFrame, strengths: DataFrame) -> DataFrame:
     return factors.select("driver_id", load.alias("load"))
 
 
+def _rivalry_loads(rivalries: DataFrame, strengths: DataFrame) -> DataFrame:
+    """For each driver and rival, the sum of 1/(s+t) over their duels."""
+    return (
+        rivalries.join(strengths, "driver_id")
+        .join(strengths.toDF("rival_id", "rival_strength"), "rival_id")
+        .selectExpr("driver_id", "duels / (strength + rival_strength) AS load")
+    )
+
+
 def driver_strength(
     members: DataFrame, passes: int = STRENGTH_PASSES, large_squad: int = LARGE_SQUAD
 ) -> DataFrame:
@@ -121,37 +136,28 @@ def driver_strength(
     is_large = F.col("squad_size") > large_squad
     crowds = members.where(is_large)
     has_crowds = not crowds.isEmpty()
-    rivalries = scratch_table(
+    rivalries = checkpoint(
         _meetings(members.where(~is_large), large_squad)
         .where(F.col("ahead") | F.col("behind"))
         .groupBy("driver_id", "rival_id")
         .agg(F.count("*").alias("duels"), F.count_if("ahead").alias("wins"))
     )
-    strengths = scratch_table(
-        union_all([rivalries, *([_crowd_records(crowds)] if has_crowds else [])])
+    record = [F.sum("duels").alias("duels"), F.sum("wins").alias("wins")]
+    rated = scratch_table(
+        union_all([rivalries, _crowd_records(crowds)] if has_crowds else [rivalries])
         .groupBy("driver_id")
-        .agg(F.sum("duels").alias("duels"), F.sum("wins").alias("wins"))
+        .agg(*record, F.lit(1.0).alias("strength"))
         .where(F.col("duels") > 0)
-        .withColumn("strength", F.lit(1.0))
     )
-    own, rival = F.col("strength"), F.col("rival_strength")
-    for _ in range(passes):
-        rivals = strengths.select(F.col("driver_id").alias("rival_id"), own.alias("rival_strength"))
-        loads = [
-            strengths.withColumn("load", 2 / (own + 1)),
-            rivalries.join(strengths.select("driver_id", own), "driver_id")
-            .join(rivals, "rival_id")
-            .select("driver_id", (F.col("duels") / (own + rival)).alias("load")),
-        ]
+    fits_broadcast = rated.count() <= BROADCAST_DRIVERS
+    prior_load = 2 / (F.col("strength") + 1)
+    improved = ((F.sum("wins") + 1) / F.sum("load")).alias("strength")
+    for number in range(1, passes + 1):
+        strengths = rated.drop("duels", "wins")
+        strengths = F.broadcast(strengths) if fits_broadcast else strengths
+        loads = [rated.withColumn("load", prior_load), _rivalry_loads(rivalries, strengths)]
         if has_crowds:
             loads.append(_crowd_loads(crowds, strengths))
-        strengths = scratch_table(
-            union_all(loads)
-            .groupBy("driver_id")
-            .agg(
-                F.max("duels").alias("duels"),
-                F.max("wins").alias("wins"),
-                ((F.max("wins") + 1) / F.sum("load")).alias("strength"),
-            )
-        )
-    return strengths
+        keep = checkpoint if number % _PASSES_PER_TABLE else scratch_table
+        rated = keep(union_all(loads).groupBy("driver_id").agg(*record, improved))
+    return rated

@@ -88,7 +88,8 @@ def violations(
     judged = rows.withColumn("reason", F.lit(None).cast("string"))
     for key, parent in parents.items():
         orphaned = F.col(key.column).isNotNull() & ~F.col("known")
-        judged = with_known(judged, key.column, parent, "known")
+        # The checkpoint makes the ids a plain table, so that Spark can split a hot parent's join.
+        judged = with_known(judged, key.column, checkpoint(parent.select("id")), "known")
         judged = _refuse(judged, orphaned, key.reason).drop("known")
     if unique:
         value = F.when(F.isnull("reason"), F.expr(unique.value)).alias("value")

@@ -13,7 +13,7 @@ from lapledger.functions.text import normalized
 from lapledger.operators.calendar import sessions_with
 from lapledger.operators.frames import accepted
 from lapledger.operators.ordering import so_far, with_position
-from lapledger.operators.skew import last_per_key
+from lapledger.operators.skew import key_list, last_per_key
 
 RUN = ["session_id", "driver_id"]
 LAP_KEY = [*RUN, "lap_number"]
@@ -54,10 +54,16 @@ def current_laps(feed: DataFrame) -> DataFrame:
     )
 
 
+def of_run(rows: DataFrame, session_id: int, driver_id: int) -> DataFrame:
+    """The laps or documents of one run. Over clustered files this reads a single row group."""
+    return rows.where((F.col("session_id") == session_id) & (F.col("driver_id") == driver_id))
+
+
 def requested_laps(feed: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request beside every lap of the run that it names. Only those laps are deduplicated."""
-    wanted = feed.join(requests, RUN, "left_semi").distinct().withColumnRenamed("id", "lap_id")
-    return requests.distinct().join(wanted, RUN).select("seq", "lap_id", *LAP_KEY, *TIMING)
+    wanted = feed.join(key_list(requests, RUN), RUN, "left_semi").dropDuplicates(["id"])
+    answers = requests.distinct().join(wanted, RUN)
+    return answers.select("seq", F.col("id").alias("lap_id"), *LAP_KEY, *TIMING)
 
 
 def race_history(feed: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -13,9 +13,11 @@ from lapledger.operators.frames import union_all
 from lapledger.operators.ordering import with_row_number
 from lapledger.operators.skew import (
     SALT,
+    key_list,
     last_per_key,
     salted_aggregate,
     with_group_aggregates,
+    with_keys_in,
     with_salt,
 )
 from lapledger.scratch import checkpoint
@@ -40,6 +42,11 @@ def board_order() -> list[Column]:
     return [F.desc("score"), F.desc("member_name")]
 
 
+def season_board() -> Column:
+    """The name of the ``board`` on which the drivers' points of ``season_year`` are kept."""
+    return F.concat(F.lit(SEASON_BOARD_PREFIX), "season_year").alias("board")
+
+
 def _is_scoring() -> Column:
     return F.col("op").isin("set", "incr")
 
@@ -97,10 +104,10 @@ def apply_commands(boards: DataFrame, commands: DataFrame, overtaking: DataFrame
         .groupBy(*MEMBER)
         .agg(F.sum("amount").alias("amount"), F.bool_or("restarted").alias("restarted"))
     )
-    drops = recent.where(F.col("op") == "drop")
+    drops = key_list(recent.where(F.col("op") == "drop"), ["board"])
     terms = [
         changes,
-        boards.join(commands, MEMBER, "left_semi"),
+        with_keys_in(boards, commands, MEMBER),
         boards.join(drops, "board", "left_semi").withColumn("restarted", F.lit(True)),
     ]
     kept = F.when(~F.bool_or("restarted").eqNullSafe(True), F.max("score"))
@@ -109,10 +116,14 @@ def apply_commands(boards: DataFrame, commands: DataFrame, overtaking: DataFrame
 
 
 def set_scores(boards: DataFrame, entries: DataFrame) -> DataFrame:
-    """The boards with the entries' ``amount`` as their members' score; the last ``seq`` wins."""
-    latest = last_per_key(entries.where(_is_complete()), MEMBER, "seq")
-    scores = latest.select(*MEMBER, F.col("amount").cast(SCORE).alias("score"))
-    return boards.join(scores, MEMBER, "left_anti").unionByName(scores)
+    """The boards with each entry's ``amount`` as its member's score, adding members as needed.
+
+    Entries that name a member more than once need a ``seq``, of which the highest wins.
+    """
+    entries = entries.where(_is_complete())
+    latest = last_per_key(entries, MEMBER, "seq") if "seq" in entries.columns else entries
+    score = F.coalesce("amount", "score").cast(SCORE).alias("score")
+    return boards.join(latest, MEMBER, "full").select(*MEMBER, score)
 
 
 def increment_scores(boards: DataFrame, increments: DataFrame) -> DataFrame:
@@ -123,7 +134,7 @@ def increment_scores(boards: DataFrame, increments: DataFrame) -> DataFrame:
 
 def drop_boards(boards: DataFrame, names: DataFrame) -> DataFrame:
     """The boards without those named in the column ``board``."""
-    return boards.join(names.select("board"), "board", "left_anti")
+    return boards.join(key_list(names, ["board"]), "board", "left_anti")
 
 
 def with_board_position(boards: DataFrame) -> DataFrame:
@@ -150,15 +161,17 @@ def board_range(boards: DataFrame, start: int, stop: int) -> DataFrame:
     )
 
 
-def refresh_leaders(leaders: DataFrame, boards: DataFrame, changed: DataFrame, top: int) -> DataFrame:
+def refresh_leaders(
+    leaders: DataFrame, boards: DataFrame, changed: DataFrame, top: int
+) -> DataFrame:
     """Every board's first ``top`` members once the result of :func:`apply_commands` is applied.
 
     Boards without a change keep their ``leaders`` and aren't ranked again.
     """
-    names = checkpoint(changed.select("board").distinct())
+    names = key_list(changed, ["board"])
     unchanged = boards.join(names, "board", "left_semi").join(changed, MEMBER, "left_anti")
     members = unchanged.unionByName(changed.where(F.col("score").isNotNull()))
-    return drop_boards(leaders, names).unionByName(board_range(members, 0, top - 1))
+    return leaders.join(names, "board", "left_anti").unionByName(board_range(members, 0, top - 1))
 
 
 def member_scores(boards: DataFrame, members: DataFrame) -> DataFrame:
@@ -189,8 +202,8 @@ def share_ahead(boards: DataFrame, exact_up_to: int = EXACT_SHARE_MEMBERS) -> Da
     ).where(F.col("members") > exact_up_to)
     sketches = checkpoint(sketches)
 
-    above = F.size(F.filter("quantiles", lambda quantile: quantile > score))
-    large = salted.join(sketches, ["board", SALT]).withColumn("share_ahead", above / SHARE_QUANTILES)
+    above = F.size(F.filter("quantiles", lambda quantile: quantile > score)) / SHARE_QUANTILES
+    large = salted.join(sketches, ["board", SALT]).withColumn("share_ahead", above)
     board = Window.partitionBy("board")
     ahead = F.rank().over(board.orderBy(F.desc("score"))) - 1
     small = (
@@ -201,21 +214,22 @@ def share_ahead(boards: DataFrame, exact_up_to: int = EXACT_SHARE_MEMBERS) -> Da
     return union_all([small, large]).select(*MEMBER, "score", "members", "share_ahead")
 
 
-def season_board_differences(boards: DataFrame, results: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Where the hand-kept season boards differ from the points of the results, by driver's name."""
-    names = drivers.where(F.col("full_name").isNotNull()).select(
-        F.col("id").alias("driver_id"), F.col("full_name").alias("member_name")
-    )
-    official = (
+def official_scores(results: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The ``points`` of the results per season board and driver's name. Namesakes merge."""
+    names = drivers.select(F.col("id").alias("driver_id"), F.col("full_name").alias("member_name"))
+    return (
         results.groupBy("season_year", "driver_id")
         .agg(F.sum("points").alias("points"))
-        .join(names, "driver_id")
-        .withColumn("board", F.concat(F.lit(SEASON_BOARD_PREFIX), "season_year"))
+        .join(names.dropna(), "driver_id")
+        .groupBy(season_board(), "member_name")
+        .agg(F.sum("points").alias("points"))
     )
+
+
+def score_differences(boards: DataFrame, official: DataFrame) -> DataFrame:
+    """The members whose ``score`` isn't their official ``points``. A missing side counts as 0."""
     return (
-        union_all([boards.where(F.col("board").startswith(SEASON_BOARD_PREFIX)), official])
-        .groupBy(*MEMBER)
-        .agg(F.max("score").alias("score"), F.sum("points").alias("points"))
+        boards.join(official, MEMBER, "full")
         .fillna(0, ["score", "points"])
         .withColumn("difference", (F.col("score") - F.col("points")).cast("decimal(24,2)"))
         .where(F.col("difference") != 0)

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.auditing import acting_user
-from lapledger.operators.skew import last_per_key
+from lapledger.operators.skew import last_per_key, salted_join
 from lapledger.sources.table import Table
 
 
 def called_by(rows: DataFrame, actor: int, now: datetime) -> DataFrame:
-    """Put rows under the name of a user and a time, for changes that no call of the feed asks for."""
+    """Give rows an author and a time, for changes that no call of the feed asks for."""
     return rows.withColumns(
         {"seq": F.lit(None).cast("bigint"), "called_at": F.lit(now), "actor_id": F.lit(actor)}
     )
@@ -27,13 +27,10 @@ def insert_rows(table: Table, rows: DataFrame) -> DataFrame:
     A column that is left out takes its default, ``created_at`` the time of the call, and any other
     null. A null that is supplied stays null.
     """
+    omitted = set(table.schema.names) - set(rows.columns)
     defaults = {"created_at": F.col("called_at"), **table.defaults}
-    omitted = {
-        column.name: F.lit(defaults.get(column.name)).cast(column.dataType)
-        for column in table.schema
-        if column.name not in rows.columns
-    }
-    return table.conform(rows.withColumns(omitted))
+    filled = {name: F.lit(value) for name, value in defaults.items() if name in omitted}
+    return rows.withColumns(filled).to(table.schema)
 
 
 def touch_rows(rows: DataFrame, **values: Column) -> DataFrame:
@@ -48,15 +45,21 @@ def with_last_call(table: DataFrame, calls: DataFrame, id_column: str) -> DataFr
     return table.join(last_calls, "id")
 
 
+def matching_calls(table: DataFrame, calls: DataFrame, id_column: str) -> DataFrame:
+    """The calls whose ``id_column`` names a row of the table."""
+    ids = table.select(F.col("id").alias(id_column))
+    return salted_join(calls, ids, [id_column], "left_semi", spread_by="seq")
+
+
 def update_rows(table: DataFrame, calls: DataFrame, id_column: str, **values: Column) -> DataFrame:
     """The named rows with new ``values``, which may use the arguments of their last call."""
-    return touch_rows(with_last_call(table, calls, id_column), **values).select(*table.columns)
+    return touch_rows(with_last_call(table, calls, id_column), **values).to(table.schema)
 
 
-def soft_delete(table: DataFrame, calls: DataFrame, id_column: str = "id") -> DataFrame:
+def soft_delete(table: DataFrame, calls: DataFrame, id_column: str) -> DataFrame:
     """The named rows marked as deleted by their last call. Nothing else in them changes."""
     marks = {"deleted_at": F.col("called_at"), "deleted_by": acting_user("actor_id")}
-    return with_last_call(table, calls, id_column).withColumns(marks).select(*table.columns)
+    return with_last_call(table, calls, id_column).withColumns(marks).to(table.schema)
 
 
 def active_rows(table: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from lapledger.functions.totals import or_zero, strict_sum
 from lapledger.operators.calendar import sessions_with
 from lapledger.operators.frames import union_all, with_known
 from lapledger.operators.ordering import so_far, with_position
-from lapledger.operators.skew import salted_join
+from lapledger.operators.skew import salted_join, with_keys_in
 from lapledger.scratch import checkpoint
 
 RESULT_KEY = ["session_id", "driver_id"]
@@ -42,7 +42,7 @@ def upsert_results(results: DataFrame, valid_calls: DataFrame) -> DataFrame:
         {"first_seq": F.col("seq"), "last_seq": F.col("seq"), "calls": F.lit(1)}
     )
     return (
-        union_all([results.join(valid_calls, RESULT_KEY, "left_semi"), called])
+        union_all([with_keys_in(results, valid_calls, RESULT_KEY), called])
         .groupBy(*RESULT_KEY)
         .agg(
             F.coalesce(F.max("id"), F.min("first_seq")).alias("id"),
@@ -64,10 +64,13 @@ def accumulate_standings(standings: DataFrame, valid_calls: DataFrame) -> DataFr
     """
     position = F.col("finish_position")
     earned = valid_calls.select(
-        *STANDING_KEY, "seq", race_points(position).alias("points"), win_flag(position).alias("wins")
+        *STANDING_KEY,
+        "seq",
+        race_points(position).alias("points"),
+        win_flag(position).alias("wins"),
     )
     return (
-        union_all([standings.join(valid_calls, STANDING_KEY, "left_semi"), earned])
+        union_all([with_keys_in(standings, valid_calls, STANDING_KEY), earned])
         .groupBy(*STANDING_KEY)
         .agg(
             F.coalesce(F.max("id"), F.min("seq")).alias("id"),
@@ -130,7 +133,7 @@ def named_standings(standings: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def running_and_true_totals(calls: DataFrame, drivers: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Season totals from calls without copies: ``kept`` counts every call, ``true`` only results."""
+    """Season totals of distinct calls: ``kept`` counts every call, ``true`` only results."""
     position = F.col("finish_position")
     results = current_results(
         calls,
@@ -156,7 +159,7 @@ def drifted(totals: DataFrame) -> DataFrame:
 
 
 def championship_progression(results: DataFrame) -> DataFrame:
-    """Points and position after each round number, from a driver's first result of the season on."""
+    """Points and position after each round number, from a driver's first of the season on."""
     scored = checkpoint(
         results.where(F.col("round_number").isNotNull())
         .groupBy(*STANDING_KEY, "round_number")

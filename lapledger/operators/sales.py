@@ -13,9 +13,16 @@ from lapledger.functions.dates import hour_start
 from lapledger.functions.totals import or_zero
 from lapledger.operators.frames import union_all, with_known
 from lapledger.operators.mutations import insert_rows, touch_rows, update_rows
-from lapledger.operators.ordering import assign_ids, highest_ids
-from lapledger.operators.skew import first_per_key, last_per_key, salted_join
+from lapledger.operators.ordering import assign_ids
+from lapledger.operators.skew import (
+    first_per_key,
+    key_list,
+    last_per_key,
+    salted_join,
+    with_keys_in,
+)
 from lapledger.operators.ticket_reports import summed_figures
+from lapledger.scratch import checkpoint, scratch_table
 from lapledger.sources.inputs import ORDER_ITEMS
 from lapledger.sources.stored import ORDERS
 
@@ -41,8 +48,8 @@ def orders_of(items: DataFrame) -> DataFrame:
 
 def tickets_of_orders(tickets: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     """The tickets that are items of an ``order_id`` in ``orders``."""
-    held = items.join(orders, "order_id", "left_semi").select(F.col("ticket_id").alias("id"))
-    return tickets.join(held.distinct(), "id", "left_semi")
+    held = items.join(key_list(orders, ["order_id"]), "order_id", "left_semi")
+    return with_keys_in(tickets, held.select(F.col("ticket_id").alias("id")), ["id"])
 
 
 def judge_sales(
@@ -53,8 +60,8 @@ def judge_sales(
     Each call is judged by itself against the tables; :func:`first_sales` settles rivalry. A sale
     needs no user, but one that is named must exist.
     """
-    wanted = calls.select("ticket_id").distinct()
-    ordered = items.select("ticket_id").distinct().join(wanted, "ticket_id", "left_semi")
+    calls = checkpoint(calls.drop("session_id"))
+    ordered = with_keys_in(items.select("ticket_id").distinct(), calls, ["ticket_id"])
     prices = tiers.select(F.col("id").alias("price_tier_id"), F.col("base_price").alias("price"))
     obstacle = (
         F.when(F.col("ordered"), "already_ordered")
@@ -62,8 +69,7 @@ def judge_sales(
         .when(F.col("price").isNull(), "no_price")
     )
     stock = (
-        tickets.withColumnRenamed("id", "ticket_id")
-        .join(wanted, "ticket_id", "left_semi")
+        with_keys_in(tickets.withColumnRenamed("id", "ticket_id"), calls, ["ticket_id"])
         .join(ordered.withColumn("ordered", F.lit(True)), "ticket_id", "left")
         .join(prices, "price_tier_id", "left")
         .withColumns({"obstacle": obstacle, "issued": F.lit(True)})
@@ -90,9 +96,8 @@ def refused_sales(judged: DataFrame, sales: DataFrame) -> DataFrame:
     return judged.join(sales, "seq", "left_anti").fillna("already_ordered", ["reason"])
 
 
-def number_sales(sales: DataFrame, tables: SalesTables) -> DataFrame:
-    """Give each sale a new ``order_id`` and ``item_id``, rising with ``seq``."""
-    last_order, last_item = highest_ids(tables.orders, tables.items)
+def number_sales(sales: DataFrame, last_order: int, last_item: int) -> DataFrame:
+    """Give each sale the next ``order_id`` and ``item_id``, in ``seq`` order."""
     number = F.col("number")
     return assign_ids(sales, ["seq"], name="number").withColumns(
         {"order_id": number + last_order, "item_id": number + last_item}
@@ -100,7 +105,7 @@ def number_sales(sales: DataFrame, tables: SalesTables) -> DataFrame:
 
 
 def book_sales(numbered: DataFrame, tables: SalesTables) -> SalesTables:
-    """The tickets of :func:`number_sales` marked as sold, and a new PAID order and item for each."""
+    """The tickets of :func:`number_sales` marked as sold, and a PAID order and item for each."""
     paid, price = numbered.withColumn("status", F.lit("PAID")), F.col("price")
     return SalesTables(
         tickets=update_rows(
@@ -113,29 +118,25 @@ def book_sales(numbered: DataFrame, tables: SalesTables) -> SalesTables:
     )
 
 
-def matching_cancels(calls: DataFrame, orders: DataFrame) -> DataFrame:
-    """The calls that name an existing order, whatever its status."""
-    return calls.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-
-
 def refund_orders(calls: DataFrame, tables: SalesTables) -> SalesTables:
-    """The refunded orders and items and the freed tickets, stamped by their last call."""
-    calls = calls.select("order_id", *_CALL)
+    """The refunded orders and items and the freed tickets, stamped by their last call.
+
+    An order is refunded whatever its status, and a ticket freed even if another order holds it too.
+    """
     refunded = F.lit("REFUNDED")
-    last_calls = last_per_key(calls, ["order_id"], "seq")
-    named = tables.items.join(calls, "order_id", "left_semi")
-    items = salted_join(named, last_calls, ["order_id"], spread_by="id")
+    last_calls = scratch_table(last_per_key(calls.select("order_id", *_CALL), ["order_id"], "seq"))
+    items = scratch_table(tables.items.join(last_calls, "order_id"))
     return SalesTables(
         tickets=update_rows(
             tables.tickets, items.select("ticket_id", *_CALL), "ticket_id", is_sold=F.lit(False)
         ),
-        orders=update_rows(tables.orders, calls, "order_id", status=refunded),
-        items=touch_rows(items, status=refunded).select(*tables.items.columns),
+        orders=update_rows(tables.orders, last_calls, "order_id", status=refunded),
+        items=touch_rows(items, status=refunded).to(tables.items.schema),
     )
 
 
 def ticket_moves(valid_sales: DataFrame, freed_tickets: DataFrame) -> DataFrame:
-    """One row per ticket that is sold or freed, with its effect on its session's figures."""
+    """The effect of each sold or freed ticket on its session's figures. Rival sales are copies."""
     sold = valid_sales.select(
         "ticket_id",
         "session_id",
@@ -150,14 +151,13 @@ def ticket_moves(valid_sales: DataFrame, freed_tickets: DataFrame) -> DataFrame:
         F.when(was_sold, -1).otherwise(0).alias("sold_tickets"),
         F.when(~was_sold, 0).otherwise(1).alias("available_tickets"),
     )
-    return union_all([sold.distinct(), freed])
+    return union_all([sold, freed])
 
 
 def apply_moves(figures: DataFrame, moves: DataFrame) -> DataFrame:
     """The new figures of those stored sessions that :func:`ticket_moves` touch."""
-    touched = figures.join(moves.select("session_id").distinct(), "session_id", "left_semi")
     return (
-        union_all([touched, moves])
+        union_all([with_keys_in(figures, moves, ["session_id"]), moves])
         .groupBy("session_id")
         .agg(*summed_figures(), F.count("total_tickets").alias("stored"))
         .where(F.col("stored") > 0)
@@ -166,9 +166,10 @@ def apply_moves(figures: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def merge_sales(sales: DataFrame, valid_calls: DataFrame) -> DataFrame:
-    """The sales that new calls make or contest. A lower ``seq`` takes a ticket even if it is late."""
-    claims = union_all([sales.join(valid_calls, "ticket_id", "left_semi"), valid_calls])
-    winner = (F.min_by(name, "seq").alias(name) for name in ("session_id", "seq", "user_id", "price"))
+    """The sales that new calls make or contest. A lower ``seq`` wins even if it comes late."""
+    claims = union_all([with_keys_in(sales, valid_calls, ["ticket_id"]), valid_calls])
+    described = ("session_id", "seq", "user_id", "price")
+    winner = (F.min_by(name, "seq").alias(name) for name in described)
     refused = F.sum(or_zero("refused") + 1) - 1
     return claims.groupBy("ticket_id").agg(*winner, refused.alias("refused"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.frames import union_all
 from lapledger.operators.laps import LAP_KEY, RUN
+from lapledger.operators.skew import with_keys_in
 
 SAMPLE_KEY = [*LAP_KEY, "sensor", "offset_ms"]
 
@@ -22,12 +23,12 @@ def judge_samples(samples: DataFrame) -> DataFrame:
 
 def lap_statistics(documents: DataFrame) -> DataFrame:
     """The documents' statistics as one row per lap and sensor."""
-    return documents.select(*RUN, F.inline("laps")).select(*LAP_KEY, F.inline("sensors"))
+    return documents.select(*RUN, F.inline("readings"))
 
 
 def fold_samples(documents: DataFrame, samples: DataFrame) -> DataFrame:
     """The documents that new, valid samples start or add to."""
-    touched = documents.join(samples.select(*RUN).distinct(), RUN, "left_semi")
+    touched = with_keys_in(documents, samples, RUN)
     single = samples.select(
         *LAP_KEY,
         "sensor",
@@ -43,13 +44,11 @@ def fold_samples(documents: DataFrame, samples: DataFrame) -> DataFrame:
         "last_offset_ms": F.max("last_offset_ms"),
         "last_value": F.max_by("last_value", "last_offset_ms"),
     }
+    reading = F.struct("lap_number", "sensor", *merged)
     return (
         union_all([lap_statistics(touched), single])
         .groupBy(*LAP_KEY, "sensor")
         .agg(*(statistic.alias(name) for name, statistic in merged.items()))
-        .repartition(*RUN)
-        .groupBy(*LAP_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("sensor", *merged))).alias("sensors"))
         .groupBy(*RUN)
-        .agg(F.sort_array(F.collect_list(F.struct("lap_number", "sensors"))).alias("laps"))
+        .agg(F.sort_array(F.collect_list(reading)).alias("readings"))
     )

@@ -110,7 +110,9 @@ def _duplicate_links(drivers: DataFrame, threshold: float) -> DataFrame:
     return people.select("id", "first_id").union(compatible.select("id", "first_id"))
 
 
-def duplicate_driver_groups(drivers: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
+def duplicate_driver_groups(
+    drivers: DataFrame, threshold: float = DUPLICATE_THRESHOLD
+) -> DataFrame:
     """Every driver with the lowest id and the size of their group of registrations.
 
     Two registrations are linked if their names are similar and their birthdates are equal or one

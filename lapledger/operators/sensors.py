@@ -1,6 +1,6 @@
 """The free-form parts of telemetry: car setups and sensor readings, both JSON text."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,9 @@ def _sum(numbers: Column | str) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def with_setup_fields(documents: DataFrame, fields: Mapping[str, tuple] = SETUP_FIELDS) -> DataFrame:
+def with_setup_fields(
+    documents: DataFrame, fields: Mapping[str, tuple[str, Callable]] = SETUP_FIELDS
+) -> DataFrame:
     """Add ``setup_kind`` and typed settings. One that is missing or of another type is null."""
     setup = F.col("setup")
     kind = (
@@ -116,7 +118,7 @@ def with_typed_sensors(documents: DataFrame, names: Sequence[str] = TYPED_SENSOR
 
 
 def reported_sensors(typed: DataFrame, batch: str) -> dict[object, set[str]]:
-    """For each of the few values of the column ``batch``, the typed sensors that its laps mention."""
+    """For each of the few values of ``batch``, such as years, the sensors that its laps mention."""
     names = F.array_distinct(F.flatten(F.array_compact("laps.reported")))
     mentions = typed.select(batch, F.explode_outer(names).alias("sensor"))
     found = mentions.groupBy(batch).agg(F.collect_set("sensor")).collect()

@@ -1,9 +1,9 @@
 """Exact trigram similarity joins that never compare every text with every other.
 
-Similarity is the trigrams that two texts share over the trigrams in either. With all trigrams ranked
-from rare to common, two similar texts must agree on some of their rarest, so only those are joined
-on (Xiao et al., 2008). Every candidate is then checked on its whole set, and no match is missed.
-Texts with equal trigrams are compared only once, however many there are.
+Similarity is the trigrams that two texts share over the trigrams in either. With all trigrams
+ranked from rare to common, two similar texts must agree on some of their rarest, so only those are
+joined on (Xiao et al., 2008). Every candidate is then checked on its whole set, and no match is
+missed. Texts with equal trigrams are compared only once, however many there are.
 """
 
 from fractions import Fraction
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import trigrams
-from lapledger.operators.skew import with_group_aggregates
+from lapledger.operators.skew import with_group_aggregates, with_keys_in
 from lapledger.scratch import checkpoint
 
 # There are few distinct trigrams, so in a large table even rare ones are shared by many names. Sets
@@ -28,7 +28,7 @@ def _ratio(threshold: float) -> tuple[int, int]:
 
 
 def with_trigram_set(rows: DataFrame, text: str) -> DataFrame:
-    """The rows whose ``text`` has trigrams, with those as ``grams`` and their digest as ``set_id``."""
+    """The rows whose ``text`` has trigrams, with these ``grams`` and their digest ``set_id``."""
     grams = rows.withColumn("grams", trigrams(text))
     named = grams.withColumn("set_id", F.unhex(F.sha2(F.array_join("grams", ""), 224)))
     return checkpoint(named).where(F.array_size("grams") > 0)
@@ -95,7 +95,7 @@ def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> Data
     """The similar pairs of a set in ``left`` (``set_id_a``) and one in ``right`` (``set_id_b``)."""
     sets = _rarest_first(left.select("set_id", "grams").union(right.select("set_id", "grams")))
     left, right = (
-        _signatures(sets.join(side.select("set_id"), "set_id", "left_semi"), threshold, 1)
+        _signatures(with_keys_in(sets, side, ["set_id"]), threshold, 1)
         for side in (left, right)
     )
     return _matches(left, right, sets, threshold, F.lit(True))

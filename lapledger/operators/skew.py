@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.scratch import scratch_table
+
 SALT = "_salt"
 # One salt per bit of a long. Salted sides come straight from a shuffle, so adaptive execution can
 # split a salt further where a 64th of a key is still too much for one task.
@@ -66,6 +68,20 @@ def salted_join(
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of ``rows`` that are unique by key, those whose key occurs in ``other``, however often."""
+    return rows.join(other.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def key_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct non-null keys as a table, for filtering a large and skewed one by a join.
+
+    Spark sees the list's true size. While it is under the broadcast threshold, the large table
+    isn't shuffled at all; beyond that, adaptive execution splits the hot keys.
+    """
+    return scratch_table(rows.select(*keys).dropna().distinct())
+
+
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A left join in which one parent may have most of the children.
 

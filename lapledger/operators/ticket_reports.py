@@ -202,7 +202,7 @@ def adjacent_free_seats(
         .distinct()
         .withColumns({"seats": F.lit(1), "stretch": F.floor(F.col("last_seat") / stretch)})
     )
-    # Only runs at the edge of their stretch can go on in another, so only they are brought together.
+    # Only runs at the edge of a stretch can go on in another, so only they are brought together.
     inland = (F.col("first_seat") % stretch > 0) & (F.col("last_seat") % stretch < stretch - 1)
     pieces = _join_touching(seats, [*row, "stretch"])
     pieces = pieces.withColumn("stretch", F.when(inland, F.col("stretch")))

@@ -2,8 +2,8 @@
 
 Calls that share a ``txn_id`` form a unit, and a call without one stands alone. A unit is known by
 ``first_seq``, its lowest ``seq``, and units are decided as if they ran in that order. They depend
-on each other only through tickets: a unit fails if an earlier one has *committed* a sale of a ticket
-that it wants, while one that rolled back blocks nobody.
+on each other only through tickets: a unit fails if an earlier one has *committed* a sale of a
+ticket that it wants, while one that rolled back blocks nobody.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.frames import union_all
 from lapledger.operators.skew import salted_join, with_group_aggregates
-from lapledger.scratch import checkpoint, scratch_table
+from lapledger.scratch import checkpoint
 
 UNIT = "first_seq"
 
@@ -28,7 +28,8 @@ def with_unit(calls: DataFrame) -> DataFrame:
 
 
 def _without_units(claims: DataFrame, units: DataFrame) -> DataFrame:
-    return claims.join(units.select(UNIT), UNIT, "left_anti")
+    named = units.select(UNIT).distinct()
+    return salted_join(claims, named, [UNIT], "left_anti", spread_by="ticket_id")
 
 
 def _unopposed(claims: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def _sure_losers(claims: DataFrame) -> DataFrame:
             free -= wanted
         yield pd.DataFrame({"first_seq": pd.Series(losers, dtype="int64")})
 
-    first_in_line, unit_claims = F.min(UNIT).alias("first_in_line"), F.count("*").alias("unit_claims")
+    first_in_line = F.min(UNIT).alias("first_in_line")
+    unit_claims = F.count("*").alias("unit_claims")
     claims = with_group_aggregates(claims, ["ticket_id"], first_in_line, spread_by=UNIT)
     claims = with_group_aggregates(claims, [UNIT], unit_claims, spread_by="ticket_id")
     stretches = claims.repartitionByRange(UNIT, "ticket_id").sortWithinPartitions(UNIT)
@@ -73,16 +75,17 @@ def award_tickets(claims: DataFrame) -> DataFrame:
     Each pass commits every unopposed unit and drops the units that it beats. That usually settles
     nearly all. When it doesn't halve the claims, long chains are cut by :func:`_sure_losers`.
     """
-    pending = scratch_table(claims)
+    pending = checkpoint(claims)
     left = pending.count()
     awarded = [pending.limit(0)]
     while left:
         winners = checkpoint(_unopposed(pending))
         awarded.append(winners)
-        pending = scratch_table(_without_units(pending, pending.join(winners, "ticket_id", "semi")))
+        decided = pending.join(winners, "ticket_id", "left_semi")
+        pending = checkpoint(_without_units(pending, decided))
         left, earlier = pending.count(), left
         if left > earlier / 2:
-            pending = scratch_table(_without_units(pending, _sure_losers(pending)))
+            pending = checkpoint(_without_units(pending, _sure_losers(pending)))
     return union_all(awarded)
 
 

@@ -1,7 +1,10 @@
 """Batch jobs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 A job that stores tables also takes ``output_dir``, the folder of its warehouse. Run again on the
-same folder, it resumes where it stopped. Without one it works in a fresh scratch folder.
+same folder, it resumes where it stopped. Without one it works in a fresh scratch folder. Where a
+job takes ``batches``, it spreads its backlog over so many commits; the result is the same for any
+number.
 
-Beside each module, ``*_sql`` states the same results in plain DuckDB SQL. The tests compare the two.
+Beside each module, ``*_sql`` states the same results in plain DuckDB SQL. The tests compare the
+two.
 """

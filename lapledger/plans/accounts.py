@@ -11,7 +11,7 @@ from lapledger.operators.ordering import assign_ids, highest_ids
 from lapledger.plans.steps import audited
 from lapledger.scratch import checkpoint
 from lapledger.sources.inputs import APP_USERS, DRIVERS, TICKETS, Inputs
-from lapledger.sources.journal import DEFAULT_BATCHES, Journal
+from lapledger.sources.journal import Journal
 from lapledger.sources.stored import DELETION_CALLS, REGISTRATIONS
 from lapledger.sources.warehouse import Warehouse, append, upsert
 
@@ -45,11 +45,7 @@ def active_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_users(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 1
 ) -> DataFrame:
     """Add an account for every new email, and tell what became of each request."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
@@ -87,21 +83,18 @@ def soft_delete(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     warehouse.seed(*(append(table, inputs.read(table)) for table in SOFT_DELETED))
     journal = Journal(warehouse, DELETION_CALLS)
     calls = deletion_calls(inputs.calls, *(table.name for table in SOFT_DELETED))
-    entry = journal.entry(journal.unseen(calls).distinct())
+    entry = journal.entry(journal.unseen(calls))
     recent = entry.rows.unionByName(journal.overtaking(entry))
 
-    def naming(table_name: str, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("table_name") == table_name).withColumnRenamed("row_id", "id")
-
-    user_calls = naming(APP_USERS.name, entry.rows).join(warehouse.read(APP_USERS), "id", "semi")
-    warehouse.commit(
-        entry,
-        *(
-            upsert(table, mutations.soft_delete(warehouse.read(table), naming(table.name, recent)))
-            for table in SOFT_DELETED
-        ),
-        audited(warehouse, entries_for(user_calls, "users", "DELETE")),
-    )
+    marks = []
+    for table in SOFT_DELETED:
+        own_calls = recent.where(F.col("table_name") == table.name)
+        deleted = mutations.soft_delete(warehouse.read(table), own_calls, "row_id")
+        marks.append(upsert(table, deleted))
+    user_calls = entry.rows.where(F.col("table_name") == APP_USERS.name)
+    matched = mutations.matching_calls(warehouse.read(APP_USERS), user_calls, "row_id")
+    deletions = entries_for(matched, "users", "DELETE", "row_id")
+    warehouse.commit(entry, *marks, audited(warehouse, deletions))
 
     marked = {
         table.name: warehouse.read(table)

@@ -5,24 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.operators import audit
 from lapledger.plans.steps import audited
 from lapledger.sources.inputs import Inputs
-from lapledger.sources.journal import DEFAULT_BATCHES, in_batches, unseen
-from lapledger.sources.stored import AUDIT_LOG
+from lapledger.sources.journal import Journal
+from lapledger.sources.stored import FEED_AUDIT_LOG
 from lapledger.sources.warehouse import Warehouse
 
 
 def audit_changes(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Append the change feed to the stored audit log, numbered without gaps, and return the log."""
     warehouse = Warehouse(spark, output_dir)
     entries = audit.audit_entries(Inputs(spark, data_dir).row_changes)
-    for batch in in_batches(unseen(warehouse, AUDIT_LOG, entries, ("seq",)), "seq", batches):
-        warehouse.commit(audited(warehouse, batch.distinct()))
-    return warehouse.read(AUDIT_LOG)
+    for batch in Journal(warehouse, FEED_AUDIT_LOG).pending(entries, batches):
+        warehouse.commit(audited(warehouse, batch, log=FEED_AUDIT_LOG))
+    return warehouse.read(FEED_AUDIT_LOG)
 
 
 def audit_recent_changes(

@@ -12,12 +12,20 @@ from lapledger.operators import calendar
 from lapledger.operators.audit import entries_for, entries_per_row
 from lapledger.operators.calls import calls_named
 from lapledger.operators.frames import accepted, labelled_union, rejected
-from lapledger.operators.mutations import called_by, insert_rows, update_rows
+from lapledger.operators.mutations import called_by, insert_rows, matching_calls, update_rows
 from lapledger.plans.steps import DEFAULT_RUN_TIME, audited, calendar_of
 from lapledger.scratch import checkpoint
 from lapledger.sources.inputs import Inputs
-from lapledger.sources.journal import DEFAULT_BATCHES, Journal, append_unseen, unseen
-from lapledger.sources.stored import AUDIT_LOG, ROUNDS, SEASONS, SESSIONS, STATUS_CALLS, TRACKS, quarantine_of
+from lapledger.sources.journal import Journal, append_unseen, unseen
+from lapledger.sources.stored import (
+    AUDIT_LOG,
+    ROUNDS,
+    SEASONS,
+    SESSIONS,
+    STATUS_CALLS,
+    TRACKS,
+    quarantine_of,
+)
 from lapledger.sources.warehouse import Warehouse, append, upsert
 
 VIEWER_ZONES = {
@@ -38,10 +46,17 @@ def session_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions_of_grand_prix(
-    spark: SparkSession, data_dir: str, *, zones: Mapping[str, str] = VIEWER_ZONES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grand_prix_id: int | None = None,
+    zones: Mapping[str, str] = VIEWER_ZONES,
 ) -> DataFrame:
-    """Give each round's programme, with the date of every session in the viewers' time zones."""
-    return calendar.programme(calendar_of(Inputs(spark, data_dir)), zones)
+    """Give the programme of every round, or of one, with dates in the viewers' time zones."""
+    sessions = calendar_of(Inputs(spark, data_dir))
+    if grand_prix_id is not None:
+        sessions = sessions.where(F.col("grand_prix_id") == grand_prix_id)
+    return calendar.programme(sessions, zones)
 
 
 def session_official_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +118,7 @@ def _calendar_inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def update_session_status(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 1
 ) -> DataFrame:
     """Apply status changes to the stored sessions, and list all sessions afterwards.
 
@@ -117,14 +128,13 @@ def update_session_status(
     warehouse.seed(append(SESSIONS, inputs.sessions))
     journal = Journal(warehouse, STATUS_CALLS)
     for batch in journal.pending(calls_named(inputs.calls, "set_status"), batches):
-        sessions = warehouse.read(SESSIONS)
-        entry = journal.entry(batch.withColumnRenamed("session_id", "id"))
-        calls = entry.rows.unionByName(journal.overtaking(entry))
-        matched = entry.rows.join(sessions, "id", "left_semi")
+        sessions, entry = warehouse.read(SESSIONS), journal.entry(batch)
+        recent = entry.rows.unionByName(journal.overtaking(entry))
+        matched = matching_calls(sessions, entry.rows, "session_id")
         warehouse.commit(
             entry,
-            upsert(SESSIONS, update_rows(sessions, calls, "id", status=F.col("arg_text"))),
-            audited(warehouse, entries_for(matched, "sessions", "UPDATE")),
+            upsert(SESSIONS, update_rows(sessions, recent, "session_id", status=F.col("arg_text"))),
+            audited(warehouse, entries_for(matched, "sessions", "UPDATE", "session_id")),
         )
     updates = entries_per_row(warehouse.read(AUDIT_LOG), "sessions", "UPDATE")
     sessions = warehouse.read(SESSIONS).select("id", "status", "updated_at", "updated_by")

@@ -7,7 +7,7 @@ from lapledger.operators.calls import calls_named
 from lapledger.operators.frames import accepted, rejected
 from lapledger.plans.steps import calendar_of, results_of
 from lapledger.sources.inputs import Inputs
-from lapledger.sources.journal import DEFAULT_BATCHES, Journal
+from lapledger.sources.journal import Journal
 from lapledger.sources.stored import DRIVER_STANDINGS, RESULT_CALLS, SESSION_RESULTS, TEAM_STANDINGS
 from lapledger.sources.warehouse import Warehouse, Write, replace, upsert
 
@@ -33,11 +33,7 @@ def _record_results(inputs: Inputs, warehouse: Warehouse, batches: int) -> None:
 
 
 def record_race_results(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Enter result calls into the stored results and standings, and return the results."""
     warehouse = Warehouse(spark, output_dir)
@@ -46,11 +42,7 @@ def record_race_results(
 
 
 def accumulate_standings(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Add result calls, corrections too, to the stored standings, and return those."""
     warehouse = Warehouse(spark, output_dir)
@@ -75,12 +67,17 @@ def standings_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.drifted(_call_totals(Inputs(spark, data_dir)))
 
 
+def _results_in_force(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The stored results, or those that the input's calls leave if none have been recorded."""
+    return warehouse.read(SESSION_RESULTS) if SESSION_RESULTS in warehouse else results_of(inputs)
+
+
 def rebuild_driver_standings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the stored standings with totals in which a corrected result counts once."""
-    warehouse = Warehouse(spark, output_dir)
-    totals = results.season_totals(results_of(Inputs(spark, data_dir)), "driver_id")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    totals = results.season_totals(_results_in_force(warehouse, inputs), "driver_id")
     ranked = results.ranked_standings(totals)
     warehouse.commit(replace(DRIVER_STANDINGS, ranked))
     return ranked.drop("id")
@@ -90,8 +87,8 @@ def constructor_standings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the teams' points and wins per season."""
-    warehouse = Warehouse(spark, output_dir)
-    totals = results.season_totals(results_of(Inputs(spark, data_dir)), "constructor_id")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    totals = results.season_totals(_results_in_force(warehouse, inputs), "constructor_id")
     warehouse.commit(replace(TEAM_STANDINGS, totals))
     return warehouse.read(TEAM_STANDINGS).drop("id")
 

@@ -89,14 +89,14 @@ def merge_telemetry_batches(
     for batch_year, reported in sensors.reported_sensors(typed, "batch_year").items():
         absent = set(sensors.TYPED_SENSORS) - reported
         batch = typed.where(year.eqNullSafe(batch_year))
-        writes.append(append(SENSOR_DOCUMENTS, sensors.without_lap_fields(batch, "reported", *absent)))
+        narrowed = sensors.without_lap_fields(batch, "reported", *absent)
+        writes.append(append(SENSOR_DOCUMENTS, narrowed))
     warehouse.commit(*writes)
 
     # The empty frame contributes the sensors that no batch has reported yet.
     stored = [warehouse.read(SENSOR_DOCUMENTS)] if SENSOR_DOCUMENTS in warehouse else []
-    return documents.unnest_laps(union_all([typed.limit(0), *stored]), "doc_id", "batch_year").select(
-        "doc_id", "lap_index", year, "lap_number", *sensors.TYPED_SENSORS
-    )
+    laps = documents.unnest_laps(union_all([typed.limit(0), *stored]), "doc_id", "batch_year")
+    return laps.select("doc_id", "lap_index", year, "lap_number", *sensors.TYPED_SENSORS)
 
 
 def upsert_document_laps(

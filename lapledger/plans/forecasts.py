@@ -8,9 +8,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators import classifier, sales_features
+from lapledger.operators import classifier
+from lapledger.operators.sales_features import (
+    ORDER_FEATURES,
+    TICKET_FEATURES,
+    order_examples,
+    ticket_examples,
+)
 from lapledger.sources.inputs import Inputs
-from lapledger.sources.stored import REFUND_MODEL, TICKET_DEMAND_MODEL
+from lapledger.sources.stored import DEMAND_MODEL, REFUND_MODEL
 from lapledger.sources.table import Table
 from lapledger.sources.warehouse import Warehouse, replace
 
@@ -36,23 +42,26 @@ def _train(
     return fit.held_out
 
 
-def load_model(warehouse: Warehouse, card: Table) -> PipelineModel:
-    """The model that was last published as ``card``, for use with ``classifier.predict``."""
+def _saved_model(warehouse: Warehouse, card: Table) -> PipelineModel:
     if card not in warehouse:
         raise LookupError(f"No {card.name} has been trained in {warehouse.root}.")
     return PipelineModel.load(f"{warehouse.root}/{warehouse.read(card).first().folder}")
 
 
+def _orders(inputs: Inputs) -> DataFrame:
+    return order_examples(inputs.items, inputs.tickets, inputs.tiers, inputs.sessions)
+
+
+def _tickets(inputs: Inputs) -> DataFrame:
+    return ticket_examples(inputs.tickets, inputs.tiers, inputs.sessions)
+
+
 def refund_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn which orders get refunded, and score each with a model that never saw its outcome."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    orders = sales_features.order_examples(
-        inputs.items, inputs.tickets, inputs.tiers, inputs.sessions
-    )
-    features = sales_features.ORDER_FEATURES
-    scored = _train(warehouse, REFUND_MODEL, orders, "refunded", features, "order_id")
+    orders, warehouse = _orders(Inputs(spark, data_dir)), Warehouse(spark, output_dir)
+    scored = _train(warehouse, REFUND_MODEL, orders, "refunded", ORDER_FEATURES, "order_id")
     return scored.select("order_id", "refunded", "probability")
 
 
@@ -60,8 +69,18 @@ def ticket_demand_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn which tickets sell, and score each with a model that never saw its session."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    tickets = sales_features.ticket_examples(inputs.tickets, inputs.tiers, inputs.sessions)
-    features = sales_features.TICKET_FEATURES
-    scored = _train(warehouse, TICKET_DEMAND_MODEL, tickets, "is_sold", features, "session_id")
+    tickets, warehouse = _tickets(Inputs(spark, data_dir)), Warehouse(spark, output_dir)
+    scored = _train(warehouse, DEMAND_MODEL, tickets, "is_sold", TICKET_FEATURES, "session_id")
     return scored.select("ticket_id", "session_id", "is_sold", "probability")
+
+
+def score_orders(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The refund ``probability`` of every order, by the model last trained in the warehouse."""
+    scored = classifier.predict(_saved_model(warehouse, REFUND_MODEL), _orders(inputs))
+    return scored.select("order_id", "probability")
+
+
+def score_tickets(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The ``probability`` that each ticket sells, by the model last trained in the warehouse."""
+    scored = classifier.predict(_saved_model(warehouse, DEMAND_MODEL), _tickets(inputs))
+    return scored.select("ticket_id", "session_id", "probability")

@@ -45,11 +45,13 @@ def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows that lack a required value, also inside their lists."""
     inputs = Inputs(spark, data_dir)
     scoring = inputs.score_events.where(F.col("op").isin("set", "incr"))
+    officials = inputs.sessions.select("id", F.inline("officials"))
+    grants = inputs.users.select("id", F.inline("user_roles"))
     checks = {
         "lap_times": (inputs.laps, "id", ["session_id", "driver_id", "lap_number"]),
         "telemetry_docs": (inputs.documents, "doc_id", ["session_id", "driver_id"]),
-        "race_sessions": (inputs.sessions.select("id", F.inline("officials")), "id", ["official_id"]),
-        "app_users": (inputs.users.select("id", F.inline("user_roles")), "id", ["role_name"]),
+        "race_sessions": (officials, "id", ["official_id"]),
+        "app_users": (grants, "id", ["role_name"]),
         "score_events": (scoring, "seq", ["member_name", "amount"]),
     }
     found = {name: integrity.missing_values(*check) for name, check in checks.items()}

@@ -85,20 +85,23 @@ WITH users AS (
     FROM app_users
 ),
 sessions AS (
-    SELECT id, CASE WHEN {_missing("grand_prix_id", "grand_prix")} THEN 'missing_round' END AS reason
+    SELECT id, CASE WHEN {_missing("grand_prix_id", "grand_prix")}
+                    THEN 'missing_round' END AS reason
     FROM race_sessions
 ),
 places AS (
     SELECT id, CASE WHEN {_missing("session_id", "sessions s WHERE s.reason IS NULL")}
                     THEN 'missing_session'
-                    WHEN {_missing("price_tier_id", "price_tiers")} THEN 'missing_tier' END AS reason
+                    WHEN {_missing("price_tier_id", "price_tiers")}
+                    THEN 'missing_tier' END AS reason
     FROM tickets
 ),
 items AS (
     SELECT id, ticket_id,
-           CASE WHEN {_missing("ticket_id", "places p WHERE p.reason IS NULL")} THEN 'missing_ticket'
-                WHEN {_missing("user_id", "users u WHERE u.reason IS NULL")} THEN 'missing_user'
-                END AS reason
+           CASE WHEN {_missing("ticket_id", "places p WHERE p.reason IS NULL")}
+                THEN 'missing_ticket'
+                WHEN {_missing("user_id", "users u WHERE u.reason IS NULL")}
+                THEN 'missing_user' END AS reason
     FROM order_items
 ),
 judged(table_name, row_id, reason) AS (

@@ -9,12 +9,16 @@ from lapledger.operators import documents, laps
 from lapledger.operators.calls import calls_named
 from lapledger.operators.frames import labelled_union, rejected, union_all, with_known
 from lapledger.operators.laps import LAP_KEY, RUN, TIMING
-from lapledger.scratch import scratch_table
+from lapledger.operators.skew import key_list
+from lapledger.parallel import concurrently
+from lapledger.plans.steps import in_force
 from lapledger.sources.inputs import LAP_TIMES, TELEMETRY_DOCS, Inputs
-from lapledger.sources.journal import DEFAULT_BATCHES, in_batches, unseen
+from lapledger.sources.journal import Journal, append_unseen, batch_ranges
 from lapledger.sources.stored import (
     LAP_DOCUMENTS,
     LAPS,
+    PURGE_ACCOUNT,
+    PURGE_CALLS,
     REJECTED_LAPS,
     RUN_TOTALS,
     TIMING_DOCUMENTS,
@@ -27,29 +31,19 @@ _SECONDS = "decimal(20,3)"
 def commit_laps(warehouse: Warehouse, feed: DataFrame) -> None:
     """Store the feed's good laps and quarantine the others as they came. Known ids are skipped."""
     judged = laps.judge_laps(feed)
-    arrivals = {LAPS: laps.storable_laps(judged), REJECTED_LAPS: rejected(judged)}
     warehouse.commit(
-        *(append(table, unseen(warehouse, table, rows).distinct()) for table, rows in arrivals.items())
+        append_unseen(warehouse, LAPS, laps.storable_laps(judged).dropDuplicates(["id"])),
+        append_unseen(warehouse, REJECTED_LAPS, rejected(judged).dropDuplicates(["id"])),
     )
 
 
-def _purged_sessions(inputs: Inputs) -> DataFrame:
-    """The sessions named for purging, as a table whose size tells Spark whether to broadcast it."""
-    named = calls_named(inputs.calls, "purge_session").select("session_id")
-    return scratch_table(named.dropna().distinct())
-
-
 def append_laps(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Append the valid laps of the feed to the lap table, and tell what became of every lap."""
-    warehouse = Warehouse(spark, output_dir)
-    for batch in in_batches(Inputs(spark, data_dir).laps, "id", batches):
-        commit_laps(warehouse, batch)
+    feed, warehouse = Inputs(spark, data_dir).laps, Warehouse(spark, output_dir)
+    for within in batch_ranges(feed, "id", batches):
+        commit_laps(warehouse, feed.where(within))
     outcome = F.coalesce("reason", F.lit("stored")).alias("outcome")
     loaded = union_all([warehouse.read(LAPS), warehouse.read(REJECTED_LAPS).drop(*SECTORS)])
     return loaded.select("id", outcome, *LAP_KEY, *TIMING)
@@ -101,7 +95,7 @@ def telemetry_store_run(
         commit_laps(warehouse, inputs.laps)
     warehouse.seed(append(LAP_DOCUMENTS, documents.nest_laps(warehouse.read(LAPS))))
     if RUN_TOTALS not in warehouse:
-        purged = _purged_sessions(inputs)
+        purged = key_list(calls_named(inputs.calls, "purge_session"), ["session_id"])
         warehouse.commit(
             append(RUN_TOTALS, _run_totals(warehouse)),
             *(
@@ -116,24 +110,36 @@ def telemetry_store_run(
     return report.fillna(0, list(stores))
 
 
+def _purge_account(
+    before: dict[str, DataFrame], after: dict[str, DataFrame], purged: DataFrame
+) -> DataFrame:
+    """Per session, the rows that each named store lost and kept. Null is a session too."""
+    counted, figures = {}, []
+    for name in before:
+        counted[f"{name} before"] = before[name].select("session_id")
+        counted[f"{name} after"] = after[name].select("session_id")
+        held, left = (F.count_if(F.col("of") == f"{name} {time}") for time in ("before", "after"))
+        figures += [(held - left).alias(f"{name}_removed"), left.alias(f"{name}_left")]
+    account = labelled_union(counted, "of").groupBy("session_id").agg(*figures)
+    return with_known(account, "session_id", purged.toDF("id"), "purged")
+
+
 def purge_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the raw laps and documents without the purged sessions, and account for what went.
+    """Remove sessions from the raw laps and documents, and give the account of the latest purge.
 
     Both stores change in one commit, so no stop can leave a session in just one of them.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    stores = {"laps": LAP_TIMES, "documents": TELEMETRY_DOCS}
-    purged = _purged_sessions(inputs)
-    warehouse.commit(
-        *(replace(store, laps.without_sessions(inputs.read(store), purged)) for store in stores.values())
-    )
+    journal = Journal(warehouse, PURGE_CALLS)
+    entry = journal.entry(journal.unseen(calls_named(inputs.calls, "purge_session")))
+    if PURGE_ACCOUNT in warehouse and entry.rows.isEmpty():
+        return warehouse.read(PURGE_ACCOUNT)
 
-    counted, figures = {}, []
-    for name, store in stores.items():
-        counted[f"{name}_before"] = inputs.read(store).select("session_id")
-        counted[f"{name}_left"] = warehouse.read(store).select("session_id")
-        before, left = (F.count_if(F.col("of") == f"{name}_{time}") for time in ("before", "left"))
-        figures += [(before - left).alias(f"{name}_removed"), left.alias(f"{name}_left")]
-    account = labelled_union(counted, "of").groupBy("session_id").agg(*figures)
-    flagged = with_known(account, "session_id", purged.toDF("id"), "purged")
-    return flagged.select("session_id", "purged", *account.columns[1:])
+    stores = {"laps": LAP_TIMES, "documents": TELEMETRY_DOCS}
+    purged = key_list(entry.rows, ["session_id"])
+    before = {name: in_force(warehouse, inputs, store) for name, store in stores.items()}
+    kept = [replace(stores[name], laps.without_sessions(before[name], purged)) for name in stores]
+    written = concurrently(spark, warehouse.stage, kept)
+    after = {name: write.rows for name, write in zip(stores, written)}
+    warehouse.commit(entry, *written, replace(PURGE_ACCOUNT, _purge_account(before, after, purged)))
+    return warehouse.read(PURGE_ACCOUNT)

@@ -8,7 +8,7 @@ from lapledger.operators.frames import rejected
 from lapledger.plans.steps import results_of
 from lapledger.scratch import checkpoint
 from lapledger.sources.inputs import Inputs
-from lapledger.sources.journal import DEFAULT_BATCHES, Journal
+from lapledger.sources.journal import Journal
 from lapledger.sources.stored import BOARD_COMMANDS, BOARDS
 from lapledger.sources.warehouse import Warehouse, Write, upsert
 
@@ -28,12 +28,12 @@ def _looked_up(events: DataFrame) -> DataFrame:
     return lookups.select(*leaderboards.MEMBER).dropna().distinct()
 
 
+def _official_scores(inputs: Inputs) -> DataFrame:
+    return leaderboards.official_scores(results_of(inputs), inputs.drivers)
+
+
 def leaderboard_replay(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Apply set, increment and drop commands to the stored boards, and rank every member."""
     warehouse = Warehouse(spark, output_dir)
@@ -80,7 +80,29 @@ def leaderboard_vs_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     is_season_board = F.col("board").startswith(leaderboards.SEASON_BOARD_PREFIX)
     boards = leaderboards.final_boards(inputs.score_events.where(is_season_board))
-    return leaderboards.season_board_differences(boards, results_of(inputs), inputs.drivers)
+    return leaderboards.score_differences(boards, _official_scores(inputs))
+
+
+def leaderboard_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all boards with the drivers' season scores overwritten by their official points."""
+    inputs = Inputs(spark, data_dir)
+    entries = _official_scores(inputs).withColumnRenamed("points", "amount")
+    return leaderboards.set_scores(leaderboards.final_boards(inputs.score_events), entries)
+
+
+def leaderboard_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all boards with the points of the recorded results added to the season scores."""
+    inputs = Inputs(spark, data_dir)
+    earned = _official_scores(inputs).withColumnRenamed("points", "amount")
+    return leaderboards.increment_scores(leaderboards.final_boards(inputs.score_events), earned)
+
+
+def leaderboard_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the boards that remain when those of the calendar's past seasons are dropped."""
+    inputs = Inputs(spark, data_dir)
+    current = inputs.rounds.agg(F.max("season_year")).scalar()
+    past = inputs.rounds.where(F.col("season_year") < current).select(leaderboards.season_board())
+    return leaderboards.drop_boards(leaderboards.final_boards(inputs.score_events), past)
 
 
 def approx_board_percentile(spark: SparkSession, data_dir: str) -> DataFrame:

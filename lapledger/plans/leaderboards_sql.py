@@ -6,6 +6,14 @@ _LOOKED_UP = """looked_up AS (
     SELECT DISTINCT board, member_name FROM events WHERE op = 'lookup' AND member_name IS NOT NULL
 )"""
 
+_BOARDS_AND_POINTS = f"""{BOARDS}, {RESULTS},
+official AS (
+    SELECT 'drivers:' || season_year AS board, full_name AS member_name,
+           sum(points)::BIGINT AS points
+    FROM results JOIN drivers ON id = driver_id WHERE full_name IS NOT NULL GROUP BY ALL
+),
+both_sides AS (FROM boards FULL JOIN official USING (board, member_name))"""
+
 LEADERBOARD_REPLAY = f"WITH {BOARDS} FROM boards"
 
 LEADERBOARD_RANGE = f"""
@@ -47,14 +55,27 @@ FROM lookups LEFT JOIN seen USING (seq, member_name)
 """
 
 LEADERBOARD_VS_STANDINGS = f"""
-WITH {BOARDS}, {RESULTS},
-official AS (
-    SELECT 'drivers:' || season_year AS board, full_name AS member_name,
-           sum(points)::BIGINT AS points
-    FROM results JOIN drivers ON id = driver_id WHERE full_name IS NOT NULL GROUP BY ALL
-)
+WITH {_BOARDS_AND_POINTS}
 SELECT *, (score - points)::DECIMAL(24, 2) AS difference
 FROM (SELECT board, member_name, coalesce(score, 0) AS score, coalesce(points, 0) AS points
-      FROM boards FULL JOIN official USING (board, member_name))
+      FROM both_sides)
 WHERE starts_with(board, 'drivers:') AND score <> points
 """
+
+LEADERBOARD_SET = f"""
+WITH {_BOARDS_AND_POINTS}
+SELECT board, member_name, coalesce(points, score)::DECIMAL(22, 2) AS score FROM both_sides
+"""
+
+LEADERBOARD_INCREMENT = f"""
+WITH {_BOARDS_AND_POINTS}
+SELECT board, member_name, (coalesce(score, 0) + coalesce(points, 0))::DECIMAL(22, 2) AS score
+FROM both_sides
+"""
+
+LEADERBOARD_DROP = f"""
+WITH {BOARDS}
+SELECT board, member_name, score FROM boards
+WHERE board NOT IN (SELECT 'drivers:' || season_year FROM grand_prix
+                    WHERE season_year < (SELECT max(season_year) FROM grand_prix))
+"""

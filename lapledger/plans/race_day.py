@@ -17,22 +17,29 @@ from lapledger.operators.calendar import sessions_extended
 from lapledger.operators.calls import transactional_calls
 from lapledger.operators.frames import union_all, with_known
 from lapledger.operators.results import judge_results
-from lapledger.operators.sales import SalesTables
+from lapledger.operators.skew import key_list
 from lapledger.plans.championship import result_writes
-from lapledger.plans.sales import refund_writes, reset_writes, sale_writes, sales_in_force, seed_sales, stored_sales
+from lapledger.plans.sales import (
+    RESETS,
+    commit_reset,
+    judge_sale_calls,
+    numbered_sales,
+    refund_writes,
+    sale_writes,
+    seed_sales,
+    stored_sales,
+)
 from lapledger.plans.steps import DEFAULT_RUN_TIME, audited, calendar_of
 from lapledger.scratch import scratch_table
 from lapledger.sources.inputs import Inputs
-from lapledger.sources.journal import DEFAULT_BATCHES, Journal, in_batches
+from lapledger.sources.journal import Journal, batch_ranges
 from lapledger.sources.stored import BASKET_CALLS, RACE_DAY_CALLS, SESSION_LIST
 from lapledger.sources.warehouse import Warehouse, replace
 
-_RESET = "race_day_reset"
-
 
 def _pending_units(journal: Journal, calls: DataFrame, batches: int) -> list[DataFrame]:
-    grouped = scratch_table(units.with_unit(journal.unseen(calls).distinct()))
-    return in_batches(grouped, units.UNIT, batches)
+    grouped = scratch_table(units.with_unit(journal.unseen(calls)))
+    return [grouped.where(within) for within in batch_ranges(grouped, units.UNIT, batches)]
 
 
 def _is(name: str) -> Column:
@@ -43,11 +50,6 @@ def _took_effect(name: str) -> Column:
     return _is(name) & F.col("failed_seq").isNull()
 
 
-def _judge_sales(batch: DataFrame, stored: SalesTables, inputs: Inputs) -> DataFrame:
-    requests = batch.where(_is("sell_ticket"))
-    return sales.judge_sales(requests, stored.tickets, inputs.tiers, inputs.users, stored.items)
-
-
 def _per_unit(journal: Journal, *figures: Column) -> DataFrame:
     committed = F.max("failed_seq").isNull().alias("committed")
     calls = journal.warehouse.read(journal.table)
@@ -55,11 +57,7 @@ def _per_unit(journal: Journal, *figures: Column) -> DataFrame:
 
 
 def apply_batch(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 1
 ) -> DataFrame:
     """Apply baskets and ticket exchanges to the stored sales, and tell what became of each unit.
 
@@ -69,16 +67,16 @@ def apply_batch(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     seed_sales(warehouse, inputs)
     journal = Journal(warehouse, BASKET_CALLS)
-    exported_orders = scratch_table(sales.orders_of(inputs.items).select("id"))
+    exported_orders = key_list(inputs.items, ["order_id"]).toDF("id")
     calls = transactional_calls(inputs.calls, "sell_ticket", "cancel_order")
     for batch in _pending_units(journal, calls, batches):
         stored = stored_sales(warehouse)
         cancels = batch.where(_is("cancel_order"))
         cancels = with_known(cancels, "order_id", exported_orders, "known_order")
-        judged = union_all([_judge_sales(batch, stored, inputs), cancels])
-        entry = journal.entry(units.settle_units(judged))
+        requests = judge_sale_calls(batch.where(_is("sell_ticket")), warehouse, inputs)
+        entry = journal.entry(units.settle_units(union_all([requests, cancels])))
 
-        sold = sales.number_sales(units.committed_calls(entry.rows, "sell_ticket"), stored)
+        sold = numbered_sales(units.committed_calls(entry.rows, "sell_ticket"), warehouse, stored)
         refunds = units.committed_calls(entry.rows, "cancel_order").where("known_order")
         warehouse.commit(
             entry,
@@ -105,7 +103,7 @@ def race_day_run(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    batches: int = DEFAULT_BATCHES,
+    batches: int = 1,
     now: datetime = DEFAULT_RUN_TIME,
     actor: int = SYSTEM_USER,
 ) -> DataFrame:
@@ -115,22 +113,20 @@ def race_day_run(
     unit.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    calendar = calendar_of(inputs)
-    if not warehouse.progress(_RESET):
-        reset = reset_writes(warehouse, sales_in_force(warehouse, inputs), now, actor)
-        warehouse.commit(*reset, progress={_RESET: 1})
+    calendar, journal = calendar_of(inputs), Journal(warehouse, RACE_DAY_CALLS)
+    if not warehouse.counter(RESETS):
+        commit_reset(warehouse, inputs, now, actor)
     warehouse.commit(replace(SESSION_LIST, sessions_extended(calendar)))
 
-    journal = Journal(warehouse, RACE_DAY_CALLS)
     calls = transactional_calls(inputs.calls, "record_result", "sell_ticket")
     for batch in _pending_units(journal, calls, batches):
         stored = stored_sales(warehouse)
         results = judge_results(batch.where(_is("record_result")), inputs.drivers, calendar)
-        judged = union_all([_judge_sales(batch.drop("session_id"), stored, inputs), results])
-        entry = journal.entry(units.settle_units(judged))
+        requests = judge_sale_calls(batch.where(_is("sell_ticket")), warehouse, inputs)
+        entry = journal.entry(units.settle_units(union_all([requests, results])))
 
         recorded = units.committed_calls(entry.rows, "record_result")
-        sold = sales.number_sales(units.committed_calls(entry.rows, "sell_ticket"), stored)
+        sold = numbered_sales(units.committed_calls(entry.rows, "sell_ticket"), warehouse, stored)
         warehouse.commit(
             entry,
             *result_writes(warehouse, recorded),

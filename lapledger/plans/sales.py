@@ -11,17 +11,30 @@ from lapledger.operators import sales
 from lapledger.operators.audit import entries_for, entries_per_row
 from lapledger.operators.calls import calls_named, transactional_calls
 from lapledger.operators.frames import accepted, labelled_union, union_all
-from lapledger.operators.mutations import called_by, touch_rows
+from lapledger.operators.mutations import called_by, matching_calls, touch_rows
+from lapledger.operators.ordering import highest_ids
 from lapledger.operators.sales import SalesTables
 from lapledger.operators.skew import salted_join
 from lapledger.operators.ticket_reports import session_figures
-from lapledger.plans.steps import DEFAULT_RUN_TIME, audited
+from lapledger.plans.steps import DEFAULT_RUN_TIME, audited, in_force
 from lapledger.scratch import checkpoint
-from lapledger.sources.inputs import ORDER_ITEMS, TICKETS, Inputs
-from lapledger.sources.journal import DEFAULT_BATCHES, Journal, in_batches
-from lapledger.sources.stored import AUDIT_LOG, CANCEL_CALLS, ORDERS, RECEIPTS, REFUSED_SALES, SALE_CALLS, SESSION_FIGURES, TICKET_MOVES
+from lapledger.sources.inputs import APP_USERS, ORDER_ITEMS, TICKETS, Inputs
+from lapledger.sources.journal import Journal, batch_ranges
+from lapledger.sources.stored import (
+    AUDIT_LOG,
+    CANCEL_CALLS,
+    ORDERS,
+    RECEIPTS,
+    REFUSED_SALES,
+    SALE_CALLS,
+    SESSION_FIGURES,
+    TICKET_MOVES,
+)
 from lapledger.sources.warehouse import Warehouse, Write, append, replace, upsert
 
+# The counter in which a warehouse notes how often its sales were cleared.
+RESETS = "sales_resets"
+
 
 def stored_sales(warehouse: Warehouse) -> SalesTables:
     """The warehouse's tickets, orders and items."""
@@ -55,32 +68,41 @@ def refund_writes(changed: SalesTables) -> list[Write]:
     ]
 
 
-def sales_in_force(warehouse: Warehouse, inputs: Inputs) -> SalesTables:
-    """The stored tickets, orders and items, or the exported ones where none are stored."""
-    items = warehouse.read(ORDER_ITEMS) if ORDER_ITEMS in warehouse else inputs.items
-    return SalesTables(
-        tickets=warehouse.read(TICKETS) if TICKETS in warehouse else inputs.tickets,
-        orders=warehouse.read(ORDERS) if ORDERS in warehouse else sales.orders_of(items),
-        items=items,
-    )
+def judge_sale_calls(calls: DataFrame, warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Judge sale calls against the tickets, users and order items that are in force."""
+    tables = (TICKETS, APP_USERS, ORDER_ITEMS)
+    tickets, users, items = (in_force(warehouse, inputs, table) for table in tables)
+    return sales.judge_sales(calls, tickets, inputs.tiers, users, items)
 
 
-def reset_writes(warehouse: Warehouse, former: SalesTables, now: datetime, actor: int) -> list[Write]:
-    """Delete all orders and items, and mark and stamp every ticket as unsold."""
-    return [
-        replace(TICKETS, touch_rows(called_by(former.tickets, actor, now), is_sold=F.lit(False))),
-        replace(ORDERS, former.orders.limit(0)),
-        replace(ORDER_ITEMS, former.items.limit(0)),
-        audited(warehouse, entries_for(called_by(former.orders, actor, now), "orders", "DELETE")),
-    ]
+def _last_ids(warehouse: Warehouse, tables: SalesTables) -> dict[str, int]:
+    """The highest order and item ids so far, also counting rows that a reset has deleted."""
+    in_use = zip((ORDERS.name, ORDER_ITEMS.name), highest_ids(tables.orders, tables.items))
+    return {name: max(highest, warehouse.counter(name)) for name, highest in in_use}
+
+
+def numbered_sales(calls: DataFrame, warehouse: Warehouse, stored: SalesTables) -> DataFrame:
+    """Give successful sale calls order and item ids that the warehouse has never used."""
+    return sales.number_sales(calls, *_last_ids(warehouse, stored).values())
+
+
+def commit_reset(warehouse: Warehouse, inputs: Inputs, now: datetime, actor: int) -> SalesTables:
+    """Clear the sales that are in force. Returns the tables as they were."""
+    tickets, items = in_force(warehouse, inputs, TICKETS), in_force(warehouse, inputs, ORDER_ITEMS)
+    orders = warehouse.read(ORDERS) if ORDERS in warehouse else sales.orders_of(items)
+    former = SalesTables(tickets, orders, items)
+    warehouse.commit(
+        replace(TICKETS, touch_rows(called_by(tickets, actor, now), is_sold=F.lit(False))),
+        replace(ORDERS, orders.limit(0)),
+        replace(ORDER_ITEMS, items.limit(0)),
+        audited(warehouse, entries_for(called_by(orders, actor, now), "orders", "DELETE")),
+        counters={RESETS: warehouse.counter(RESETS) + 1, **_last_ids(warehouse, former)},
+    )
+    return former
 
 
 def sell_tickets(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 1
 ) -> DataFrame:
     """Sell each ticket to its first valid request, and tell what became of every request."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
@@ -88,10 +110,8 @@ def sell_tickets(
     journal = Journal(warehouse, SALE_CALLS)
     for batch in journal.pending(calls_named(inputs.calls, "sell_ticket"), batches):
         stored = stored_sales(warehouse)
-        entry = journal.entry(
-            sales.judge_sales(batch, stored.tickets, inputs.tiers, inputs.users, stored.items)
-        )
-        sold = sales.number_sales(sales.first_sales(accepted(entry.rows)), stored)
+        entry = journal.entry(judge_sale_calls(batch, warehouse, inputs))
+        sold = numbered_sales(sales.first_sales(accepted(entry.rows)), warehouse, stored)
         warehouse.commit(
             entry,
             *sale_writes(sales.book_sales(sold, stored)),
@@ -105,11 +125,7 @@ def sell_tickets(
 
 
 def cancel_orders(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 1
 ) -> DataFrame:
     """Refund orders and free their tickets, and list all order items afterwards."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
@@ -118,7 +134,7 @@ def cancel_orders(
     for batch in journal.pending(calls_named(inputs.calls, "cancel_order"), batches):
         stored, entry = stored_sales(warehouse), journal.entry(batch)
         recent = entry.rows.unionByName(journal.overtaking(entry))
-        matched = sales.matching_cancels(entry.rows, stored.orders)
+        matched = matching_calls(stored.orders, entry.rows, "order_id")
         warehouse.commit(
             entry,
             *refund_writes(sales.refund_orders(recent, stored)),
@@ -128,8 +144,10 @@ def cancel_orders(
     stored = stored_sales(warehouse)
     flags = stored.tickets.select(F.col("id").alias("ticket_id"), "is_sold")
     cancels = entries_per_row(warehouse.read(AUDIT_LOG), "orders", "UPDATE")
+    # The checkpoint makes the counts a plain table, so that Spark can split a hot order's join.
+    cancels = checkpoint(cancels.withColumnRenamed("id", "order_id"))
     items = salted_join(stored.items, flags, ["ticket_id"], "left", spread_by="id")
-    return items.join(checkpoint(cancels.withColumnRenamed("id", "order_id")), "order_id", "left").select(
+    return items.join(cancels, "order_id", "left").select(
         F.col("id").alias("item_id"),
         *("order_id", "ticket_id", "price", "order_total", "status", "updated_at", "updated_by"),
         "is_sold",
@@ -147,8 +165,7 @@ def reset_sales(
 ) -> DataFrame:
     """Delete all orders and items and mark every ticket unsold, and list each changed row."""
     warehouse = Warehouse(spark, output_dir)
-    former = sales_in_force(warehouse, Inputs(spark, data_dir))
-    warehouse.commit(*reset_writes(warehouse, former, now, actor))
+    former = commit_reset(warehouse, Inputs(spark, data_dir), now, actor)
     logged = entries_per_row(warehouse.read(AUDIT_LOG), "orders", "DELETE")
     flags = former.tickets.select("id", F.col("is_sold").alias("was_sold"))
     changed = {
@@ -166,11 +183,7 @@ def reset_sales(
 
 
 def refresh_dashboard(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 2
 ) -> DataFrame:
     """Keep each session's stored ticket figures current without counting its tickets again.
 
@@ -184,11 +197,13 @@ def refresh_dashboard(
 
     journal = Journal(warehouse, TICKET_MOVES)
     calls = transactional_calls(inputs.calls, "sell_ticket", "cancel_order")
-    for batch in in_batches(calls, "seq", batches):
-        requests, cancels = calls_named(batch, "sell_ticket"), calls_named(batch, "cancel_order")
-        judged = sales.judge_sales(requests, inputs.tickets, inputs.tiers, inputs.users, inputs.items)
+    for within in batch_ranges(calls, "seq", batches):
+        sells = calls_named(calls.where(within), "sell_ticket").distinct()
+        cancels = calls_named(calls.where(within), "cancel_order")
+        judged = sales.judge_sales(sells, inputs.tickets, inputs.tiers, inputs.users, inputs.items)
         freed = sales.tickets_of_orders(inputs.tickets, inputs.items, cancels)
-        entry = journal.entry(journal.unseen(checkpoint(sales.ticket_moves(accepted(judged), freed))))
+        moves = checkpoint(sales.ticket_moves(accepted(judged), freed))
+        entry = journal.entry(journal.unseen(moves))
         figures = sales.apply_moves(warehouse.read(SESSION_FIGURES), entry.rows)
         warehouse.commit(entry, upsert(SESSION_FIGURES, figures))
     return warehouse.read(SESSION_FIGURES)

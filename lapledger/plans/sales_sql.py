@@ -58,7 +58,8 @@ REFRESH_DASHBOARD = f"""
 WITH {VALID_SALE_CALLS},
 ordered AS (
     SELECT ticket_id AS id, sum(price) AS takings,
-           bool_or(order_id IN (SELECT order_id FROM calls WHERE call_name = 'cancel_order')) AS freed
+           bool_or(order_id IN (SELECT order_id FROM calls WHERE call_name = 'cancel_order'))
+               AS freed
     FROM order_items GROUP BY ticket_id
 ),
 afterwards AS (

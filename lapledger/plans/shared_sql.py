@@ -93,7 +93,9 @@ stored_laps AS (
 LAP_TIME = """CASE WHEN sector_1 > 0 AND sector_2 > 0 AND sector_3 > 0
     THEN sector_1::DECIMAL(12, 4) + sector_2 + sector_3 END::DECIMAL(12, 4)"""
 
-ALL_SECTORS = "(coalesce(sum(sector_1), 0) + coalesce(sum(sector_2), 0) + coalesce(sum(sector_3), 0))"
+ALL_SECTORS = """(
+    coalesce(sum(sector_1), 0) + coalesce(sum(sector_2), 0) + coalesce(sum(sector_3), 0)
+)"""
 
 CURRENT_LAPS = f"""current_laps AS (
     SELECT *, {LAP_TIME} AS lap_time, upper(trim(tyre_compound, ' ')) AS compound

@@ -11,7 +11,8 @@ from lapledger.operators.ordering import assign_ids, highest_ids
 from lapledger.operators.results import current_results
 from lapledger.sources.inputs import Inputs
 from lapledger.sources.stored import AUDIT_LOG
-from lapledger.sources.warehouse import Warehouse, Write, append
+from lapledger.sources.table import Table
+from lapledger.sources.warehouse import DeferredWrite, Warehouse, Write, append
 
 # The time that loads and resets stamp on rows unless they are given one, so that runs repeat.
 DEFAULT_RUN_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -28,8 +29,16 @@ def results_of(inputs: Inputs) -> DataFrame:
     return current_results(calls, inputs.drivers, calendar_of(inputs))
 
 
-def audited(warehouse: Warehouse, *entries: DataFrame) -> Write:
-    """Append entries to the audit log, numbered on from its last id without gaps."""
-    last_id = highest_ids(warehouse.read(AUDIT_LOG))[0] if AUDIT_LOG in warehouse else 0
-    numbered = assign_ids(union_all(entries), ["seq", "table_name", "row_id"], after=last_id)
-    return append(AUDIT_LOG, numbered)
+def in_force(warehouse: Warehouse, inputs: Inputs, table: Table) -> DataFrame:
+    """An input table as the warehouse has it, or as it was exported if no job has stored it."""
+    return warehouse.read(table) if table in warehouse else inputs.read(table)
+
+
+def audited(warehouse: Warehouse, *entries: DataFrame, log: Table = AUDIT_LOG) -> DeferredWrite:
+    """Append entries to an audit log, numbered on from its last id. Use once per commit."""
+
+    def numbered() -> Write:
+        last_id = highest_ids(warehouse.read(log))[0] if log in warehouse else 0
+        return append(log, assign_ids(union_all(entries), ["seq", "table_name", "row_id"], last_id))
+
+    return numbered

@@ -1,6 +1,7 @@
 """Reports on tickets, orders and revenue."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapledger.operators import sales
 from lapledger.operators import ticket_reports as reports
@@ -46,10 +47,13 @@ def tier_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tier_sell_through(inputs.tickets, inputs.tiers, calendar_of(inputs))
 
 
-def available_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the unsold tickets with their seats and, where they have one, their tier."""
+def available_tickets(
+    spark: SparkSession, data_dir: str, *, session_id: int | None = None
+) -> DataFrame:
+    """List the unsold tickets of all sessions, or of one, with their seats and tiers."""
     inputs = Inputs(spark, data_dir)
-    return reports.available_tickets(inputs.tickets, inputs.tiers)
+    available = reports.available_tickets(inputs.tickets, inputs.tiers)
+    return available if session_id is None else available.where(F.col("session_id") == session_id)
 
 
 def ticket_prices(spark: SparkSession, data_dir: str) -> DataFrame:

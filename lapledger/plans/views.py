@@ -9,6 +9,7 @@ from lapledger.plans.calendar import sessions_extended
 from lapledger.plans.championship import driver_standings_full
 from lapledger.plans.ticket_reports import dashboard_summary, ticket_sales
 from lapledger.sources.inputs import INPUT_TABLES, Inputs
+from lapledger.sources.warehouse import Warehouse
 
 REPORTS = (
     dashboard_summary,
@@ -52,6 +53,12 @@ def create_views(spark: SparkSession, data_dir: str) -> None:
     spark.sql(CREATE_POINTS_FUNCTION)
 
 
+def create_stored_views(warehouse: Warehouse) -> None:
+    """Make each of a warehouse's tables, as it stands now, the temporary view ``stored_<name>``."""
+    for name in warehouse.table_names():
+        warehouse.read(name).createOrReplaceTempView(f"stored_{name}")
+
+
 def register_sql(spark: SparkSession, data_dir: str, *, session_type: str = "RACE") -> DataFrame:
     """Open the data to SQL, check each report view, and total one session type's points per track.
 

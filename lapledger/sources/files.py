@@ -12,6 +12,9 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
@@ -20,10 +23,6 @@ class Location:
         """Whether the path, which must exist, is a folder."""
         return self._files.getFileStatus(self._path).isDirectory()
 
-    def file_count(self) -> int:
-        """The number of files at or below the path."""
-        return self._files.getContentSummary(self._path).getFileCount()
-
     def fingerprint(self) -> str:
         """A name that changes when the file is replaced."""
         status = self._files.getFileStatus(self._path)
@@ -51,4 +50,4 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(str(self))

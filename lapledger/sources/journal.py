@@ -2,30 +2,25 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.sources.stored import quarantine_of
+from lapledger.sources.stored import RIVAL_JOURNALS, quarantine_of
 from lapledger.sources.table import Table
 from lapledger.sources.warehouse import Warehouse, Write, append
 
-# How many commits a batch job spreads its backlog over, unless it is told otherwise.
-DEFAULT_BATCHES = 2
 
-
-def in_batches(rows: DataFrame, by: str, batches: int) -> list[DataFrame]:
-    """Cut rows into at most ``batches`` consecutive ranges of a non-null column, of like size."""
+def batch_ranges(rows: DataFrame, by: str, batches: int) -> list[Column]:
+    """Conditions that cut rows into at most ``batches`` consecutive, even ranges of ``by``."""
     if batches < 1:
         raise ValueError("There must be at least one batch.")
-    shares = [number / batches for number in range(batches)]
-    starts = rows.agg(F.percentile_approx(by, shares)).first()[0]
+    if batches == 1:
+        return [] if rows.isEmpty() else [F.lit(True)]
+    starts = rows.agg(F.percentile_approx(by, [n / batches for n in range(batches)])).first()[0]
     if starts is None:
         return []
-    ranges = []
-    for low, high in pairwise([None, *sorted(set(starts))[1:], None]):
-        batch = rows if low is None else rows.where(F.col(by) >= low)
-        ranges.append(batch if high is None else batch.where(F.col(by) < high))
-    return ranges
+    reached = [F.lit(True), *(F.col(by) >= cut for cut in sorted(set(starts))[1:]), F.lit(False)]
+    return [this & ~following for this, following in pairwise(reached)]
 
 
 def stored_since(warehouse: Warehouse, table: Table, rows: DataFrame, column: str) -> DataFrame:
@@ -36,19 +31,15 @@ def stored_since(warehouse: Warehouse, table: Table, rows: DataFrame, column: st
     return warehouse.read(table).where(F.col(column) >= rows.agg(F.min(column)).scalar())
 
 
-def unseen(
-    warehouse: Warehouse, table: Table, rows: DataFrame, key: tuple[str, ...] | None = None
-) -> DataFrame:
-    """Those of ``rows`` that the table doesn't hold yet, going by its own key or the given one."""
+def unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose key the table doesn't hold yet."""
     if table not in warehouse:
         return rows
-    columns = list(key or table.key)
-    stored = stored_since(warehouse, table, rows, columns[0]).select(*columns)
-    return rows.join(stored, columns, "left_anti")
+    return rows.join(stored_since(warehouse, table, rows, table.key[0]), [*table.key], "left_anti")
 
 
 def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> Write:
-    """An append that adds nothing when it is repeated."""
+    """An append of rows without copies that adds nothing when it is repeated."""
     return append(table, unseen(warehouse, table, rows))
 
 
@@ -60,17 +51,22 @@ class Journal:
     """
 
     def __init__(self, warehouse: Warehouse, table: Table):
+        rivals = (other for pair in RIVAL_JOURNALS if table in pair for other in pair - {table})
+        if found := [rival.name for rival in rivals if rival in warehouse]:
+            raise ValueError(f"{warehouse.root} has applied these calls through {found[0]}.")
         self.warehouse = warehouse
         self.table = table
         (self.key,) = table.key
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows that haven't been applied."""
-        return unseen(self.warehouse, self.table, rows)
+        """The rows that haven't been applied, once each."""
+        # Copies go first, so that they are reduced before the shuffle, which the join then reuses.
+        return unseen(self.warehouse, self.table, rows.dropDuplicates([self.key]))
 
     def pending(self, rows: DataFrame, batches: int) -> list[DataFrame]:
-        """The rows that haven't been applied, without copies, as successive batches."""
-        return [batch.distinct() for batch in in_batches(self.unseen(rows), self.key, batches)]
+        """The rows that haven't been applied, once each, as successive batches."""
+        backlog, fresh = unseen(self.warehouse, self.table, rows), self.unseen(rows)
+        return [fresh.where(within) for within in batch_ranges(backlog, self.key, batches)]
 
     def entry(self, rows: DataFrame) -> Write:
         """Stage a batch. Derive its effects from the entry's ``rows``, and commit them with it."""

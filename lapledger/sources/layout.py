@@ -16,8 +16,7 @@ def write_clustered(
     """
     order = [*partition_by, *sort_by]
     # The source partition breaks ties, so that even a heap of identical rows is spread out.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-    ranged.drop("_source").sortWithinPartitions(*order).write.parquet(
-        folder, partitionBy=list(partition_by) or None
-    )
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    ranges = sourced.repartitionByRange(*order, "_source").drop("_source")
+    ranges.sortWithinPartitions(*order).write.parquet(folder, partitionBy=[*partition_by] or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

@@ -37,6 +37,19 @@ SESSION_LIST = Table(
     track string, country string""",
 )
 
+OFFICIALS = Table("officials", f"id bigint, full_name string, role string, {STAMPS}")
+SESSION_OFFICIALS = Table(
+    "session_officials",
+    "session_id bigint, official_id bigint, role string",
+    key=("session_id", "official_id"),
+)
+ROLES = Table("roles", f"id bigint, name string, created_at timestamp, {STAMPS}", key=("name",))
+USER_ROLES = Table(
+    "user_roles",
+    "user_id bigint, role_id bigint, assigned_at timestamp",
+    key=("user_id", "role_id"),
+)
+
 SESSION_RESULTS = Table(
     "session_results",
     """id bigint, session_id bigint, driver_id bigint, season_year int, constructor_id bigint,
@@ -83,11 +96,12 @@ HOURLY_DEMAND = Table(
     key=("session_id", "hour_start"),
 )
 
-AUDIT_LOG = Table(
-    "audit_log",
-    """id bigint, seq bigint, table_name string, row_id string, action string,
-    changed_at timestamp, changed_by bigint""",
-)
+_ENTRY = "table_name string, row_id string, action string, changed_at timestamp, changed_by bigint"
+# What the jobs themselves changed; ``seq`` is that of the call, if there was one.
+AUDIT_LOG = Table("audit_log", f"id bigint, seq bigint, {_ENTRY}")
+# What the change feed reports, numbered in batches or, when streamed, under the feed's ``seq``.
+FEED_AUDIT_LOG = Table("feed_audit_log", AUDIT_LOG.columns, key=("seq",))
+LIVE_AUDIT_LOG = Table("live_audit_log", f"id bigint, {_ENTRY}")
 
 BOARDS = Table(
     "boards", "board string, member_name string, score decimal(22,2)", key=("board", "member_name")
@@ -140,6 +154,12 @@ RUN_TOTALS = Table(
     flat_seconds decimal(20,3), document_seconds decimal(20,3)""",
     key=_RUN,
 )
+PURGE_ACCOUNT = Table(
+    "purge_account",
+    """session_id bigint, purged boolean, laps_removed bigint, laps_left bigint,
+    documents_removed bigint, documents_left bigint""",
+    key=(),
+)
 SENSOR_SAMPLES = Table(
     "sensor_samples",
     """session_id bigint, driver_id bigint, lap_number int, sensor string, offset_ms int,
@@ -150,16 +170,16 @@ SENSOR_SAMPLES = Table(
 # Each run's samples, condensed to one element per lap and sensor.
 SAMPLED_DOCUMENTS = Table(
     "sampled_documents",
-    """session_id bigint, driver_id bigint, laps array<struct<lap_number int,
-    sensors array<struct<sensor string, samples bigint, min_value double, max_value double,
-    total double, last_offset_ms int, last_value double>>>>""",
+    """session_id bigint, driver_id bigint, readings array<struct<lap_number int, sensor string,
+    samples bigint, min_value double, max_value double, total double, last_offset_ms int,
+    last_value double>>""",
     key=_RUN,
     sort_by=_RUN,
 )
 
 # One row each: where the current model is saved, and how well it did on held-out examples.
 REFUND_MODEL = Table("refund_model", key=("folder",))
-TICKET_DEMAND_MODEL = Table("ticket_demand_model", key=("folder",))
+DEMAND_MODEL = Table("ticket_demand_model", key=("folder",))
 
 # Journals: the feed rows that each job has applied, as it judged them.
 _SEQ = ("seq",)
@@ -173,6 +193,7 @@ RESULT_CALLS = Table("result_calls", key=_SEQ)
 SALE_CALLS = Table("sale_calls", key=_SEQ)
 LIVE_SALE_CALLS = Table("live_sale_calls", key=_SEQ)
 CANCEL_CALLS = Table("cancel_calls", key=_SEQ)
+PURGE_CALLS = Table("purge_calls", key=_SEQ)
 BOARD_COMMANDS = Table("board_commands", key=_SEQ)
 TICKET_MOVES = Table("ticket_moves", key=("ticket_id",))
 SALE_ATTEMPTS = Table(
@@ -191,6 +212,16 @@ RACE_DAY_CALLS = Table(
     key=_SEQ,
 )
 
+# Journals of jobs that apply some of the same calls to the same tables. A warehouse that held both
+# of a pair would have those calls applied twice.
+RIVAL_JOURNALS = (
+    {BASKET_CALLS, SALE_CALLS},
+    {BASKET_CALLS, CANCEL_CALLS},
+    {RACE_DAY_CALLS, BASKET_CALLS},
+    {RACE_DAY_CALLS, SALE_CALLS},
+    {RACE_DAY_CALLS, RESULT_CALLS},
+)
+
 # Quarantines that reports read, and that must therefore have a schema even when they are empty.
 REJECTED_LAPS = Table("rejected_laps", f"{LAP_TIMES.columns}, reason string")
 REFUSED_SALES = Table(

@@ -35,7 +35,11 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of ``rows``, in the declared order and types."""
-        return rows.select(*self.schema.names).to(self.schema) if self.columns else rows
+        if self.columns is None:
+            return rows
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"Rows for {self.name} lack {', '.join(sorted(missing))}.")
+        return rows.to(self.schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

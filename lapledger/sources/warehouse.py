@@ -9,7 +9,7 @@ import copy
 import dataclasses
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Literal
@@ -39,6 +39,10 @@ class Write:
     folder: str | None = None
 
 
+# A write that takes Spark jobs to prepare. A commit runs them alongside its other writes.
+DeferredWrite = Callable[[], Write]
+
+
 def append(table: Table, rows: DataFrame) -> Write:
     """Add rows with new keys."""
     return Write(table, table.conform(rows), "append")
@@ -82,11 +86,11 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse")
         self._version = 0
-        self._progress: dict[str, int] = {}
+        self._counters: dict[str, int] = {}
         self._tables: dict[str, _Listing] = {}
         if latest := Location(spark, f"{self.root}/commits").last_match("*.json"):
             state = json.loads(Location(spark, f"{self.root}/commits/{latest}").read_text())
-            self._version, self._progress = state["version"], state["progress"]
+            self._version, self._counters = state["version"], state["counters"]
             self._tables = {name: _Listing(**entry) for name, entry in state["tables"].items()}
 
     def __contains__(self, table: Table) -> bool:
@@ -96,25 +100,27 @@ class Warehouse:
         """The tables that have been written."""
         return sorted(self._tables)
 
-    def progress(self, job: str) -> int:
-        """How many of a job's steps are done, by the last commit that recorded any."""
-        return self._progress.get(job, 0)
+    def counter(self, name: str) -> int:
+        """The number that a commit last recorded under this name, or 0."""
+        return self._counters.get(name, 0)
 
     def read(self, table: Table | str) -> DataFrame:
         """A table's current rows. A declared table that was never written is empty."""
         if isinstance(table, Table):
             return self.read(table.name) if table in self else no_rows(self.spark, table.schema)
         listing = self._tables[table]
-        rows = self._scan(StructType.fromJson(listing.schema), *listing.parts)
+        schema = StructType.fromJson(listing.schema)
+        rows = self._scan(schema, *listing.parts)
         if not listing.patches:
             return rows
-        patched_keys = self._scan(rows.schema, *listing.patches).select(*listing.key)
-        untouched = rows.join(patched_keys, listing.key, "left_anti").select(*rows.columns)
-        patched = self._merged_patches(listing).where(~F.col(_REMOVED)).drop(_REMOVED)
-        return untouched.unionByName(patched)
+        untouched = rows.join(self._scan(schema, *listing.patches), listing.key, "left_anti")
+        patched = self._merged_patches(listing).where(f"NOT {_REMOVED}").to(schema)
+        return patched.unionByName(untouched)
 
-    def stage(self, write: Write) -> Write:
+    def stage(self, write: Write | DeferredWrite) -> Write:
         """Write the rows without publishing them. The result reads them from the new files."""
+        if callable(write):
+            write = write()
         if write.folder:
             return write
         folder = f"tables/{write.table.name}/{uuid.uuid4().hex}"
@@ -123,16 +129,18 @@ class Warehouse:
         ordered.write.parquet(f"{self.root}/{folder}")
         return dataclasses.replace(write, rows=self._scan(rows.schema, folder), folder=folder)
 
-    def commit(self, *writes: Write, progress: Mapping[str, int] | None = None) -> None:
-        """Stage the writes side by side, then publish all of them, and the progress, at once."""
+    def commit(
+        self, *writes: Write | DeferredWrite, counters: Mapping[str, int] | None = None
+    ) -> None:
+        """Stage the writes side by side, then publish all of them, and the counters, at once."""
         tables = copy.deepcopy(self._tables)
         for write in concurrently(self.spark, self.stage, writes):
             tables[write.table.name] = self._listed(write, tables.get(write.table.name))
-        version, progress = self._version + 1, {**self._progress, **(progress or {})}
+        version, counters = self._version + 1, {**self._counters, **(counters or {})}
         listings = {name: dataclasses.asdict(listing) for name, listing in tables.items()}
-        state = json.dumps({"version": version, "progress": progress, "tables": listings})
+        state = json.dumps({"version": version, "counters": counters, "tables": listings})
         Location(self.spark, f"{self.root}/commits/{version:012d}.json").publish_text(state)
-        self._version, self._progress, self._tables = version, progress, tables
+        self._version, self._counters, self._tables = version, counters, tables
 
     def seed(self, *writes: Write) -> None:
         """Give tables their first rows. Tables that already exist stay as they are."""

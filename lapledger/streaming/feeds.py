@@ -5,7 +5,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapledger.sources.files import Location
 from lapledger.sources.inputs import Inputs
@@ -31,29 +30,32 @@ class Pacing:
 
 CATCH_UP = Pacing()
 
+_ANY_AGE = "36500d"
+
 
 def _as_deliveries(inputs: Inputs, table: Table, warehouse: Warehouse, pieces: int) -> str:
-    """Cut a feed that is one file into several, in its own row order, since streams read files."""
+    """Cut a feed that is one file into several, since a stream takes in whole files."""
     inbox = f"{warehouse.root}/inbox/{table.name}"
     folder = f"{inbox}/{Location(inputs.spark, inputs.path(table)).fingerprint()}"
     if not Location(inputs.spark, f"{folder}/_SUCCESS").exists():
-        numbered = inputs.read(table).withColumn("_row", F.col("_metadata.row_index"))
+        rows = inputs.read(table)
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
         # Should an earlier attempt have left files here, their rows are just further copies.
-        numbered.repartitionByRange(pieces, "_row").drop("_row").write.parquet(folder, mode="append")
+        writer.parquet(folder, mode="append")
     return f"{inbox}/*"
 
 
 def read_feed(inputs: Inputs, table: Table, warehouse: Warehouse, pacing: Pacing) -> DataFrame:
     """The feed as a stream under its declared schema. A folder is watched where it lies."""
-    path, files_per_batch = inputs.path(table), 1
-    if not Location(inputs.spark, path).is_folder():
+    spark, path, files_per_batch = inputs.spark, inputs.path(table), pacing.max_files
+    if not Location(spark, path).is_folder():
         path = _as_deliveries(inputs, table, warehouse, pacing.batches)
-    elif pacing.interval:
-        files_per_batch = pacing.max_files
-    elif backlog := len(inputs.read(table).inputFiles()):
-        files_per_batch = min(math.ceil(backlog / pacing.batches), pacing.max_files)
-    reader = inputs.spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    if not pacing.interval:
+        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+        files_per_batch = min(math.ceil(files / pacing.batches) or 1, files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", _ANY_AGE).parquet(path)
 
 
 def run_stream(

@@ -10,9 +10,10 @@ from lapledger.operators.frames import accepted, rejected
 from lapledger.plans.championship import commit_result_calls
 from lapledger.plans.lap_stores import commit_laps
 from lapledger.plans.leaderboards import board_writes
+from lapledger.plans.sales import judge_sale_calls
 from lapledger.sources import stored
 from lapledger.sources.inputs import APP_CALLS, LAP_TIMES, ROW_CHANGES, SCORE_EVENTS, Inputs
-from lapledger.sources.journal import Journal, append_unseen, stored_since
+from lapledger.sources.journal import Journal, stored_since
 from lapledger.sources.warehouse import Warehouse, replace, upsert
 from lapledger.streaming.feeds import CATCH_UP, Pacing, read_feed, run_stream
 
@@ -22,16 +23,17 @@ PUBLISHED_LEADERS = 3
 def stream_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Append row changes to the audit log as they arrive. An entry's id is its change's ``seq``."""
+    """Append row changes to an audit log as they arrive. An entry's id is its change's ``seq``."""
     warehouse = Warehouse(spark, output_dir)
+    log = Journal(warehouse, stored.LIVE_AUDIT_LOG)
 
     def commit_batch(entries: DataFrame, _: int) -> None:
-        warehouse.commit(append_unseen(warehouse, stored.AUDIT_LOG, entries.distinct()))
+        warehouse.commit(log.entry(log.unseen(entries)))
 
     changes = read_feed(Inputs(spark, data_dir), ROW_CHANGES, warehouse, pacing)
-    entries = audit_entries(changes).withColumn("id", F.col("seq"))
+    entries = audit_entries(changes).withColumnRenamed("seq", "id")
     run_stream(entries, warehouse, "audit", commit_batch, pacing)
-    return warehouse.read(stored.AUDIT_LOG).drop("seq")
+    return warehouse.read(log.table)
 
 
 def stream_telemetry(
@@ -47,7 +49,7 @@ def stream_telemetry(
 def stream_lap_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Keep one live document per run as laps and corrections arrive, and show how each run stands."""
+    """Keep a live document per run as laps and corrections arrive, and show each run's state."""
     warehouse = Warehouse(spark, output_dir)
 
     def commit_batch(laps: DataFrame, _: int) -> None:
@@ -63,7 +65,7 @@ def _stream_results(inputs: Inputs, warehouse: Warehouse, pacing: Pacing) -> Non
     journal = Journal(warehouse, stored.RESULT_CALLS)
 
     def commit_batch(calls: DataFrame, _: int) -> None:
-        commit_result_calls(journal, inputs, journal.unseen(calls).distinct())
+        commit_result_calls(journal, inputs, journal.unseen(calls))
 
     calls = calls_named(read_feed(inputs, APP_CALLS, warehouse, pacing), "record_result")
     run_stream(calls, warehouse, "results", commit_batch, pacing)
@@ -97,10 +99,7 @@ def stream_ticket_sales(
     journal = Journal(warehouse, stored.LIVE_SALE_CALLS)
 
     def commit_batch(calls: DataFrame, _: int) -> None:
-        new = journal.unseen(calls).distinct()
-        entry = journal.entry(
-            sales.judge_sales(new, inputs.tickets, inputs.tiers, inputs.users, inputs.items)
-        )
+        entry = journal.entry(judge_sale_calls(journal.unseen(calls), warehouse, inputs))
         changed = sales.merge_sales(warehouse.read(stored.LIVE_SALES), accepted(entry.rows))
         warehouse.commit(
             entry, upsert(stored.LIVE_SALES, changed), journal.quarantine(rejected(entry.rows))
@@ -122,9 +121,10 @@ def stream_sale_demand(
     journal = Journal(warehouse, stored.SALE_ATTEMPTS)
 
     def commit_batch(calls: DataFrame, _: int) -> None:
-        entry = journal.entry(sales.sale_attempts(journal.unseen(calls).distinct(), inputs.tickets))
+        entry = journal.entry(sales.sale_attempts(journal.unseen(calls), inputs.tickets))
         earlier = stored_since(warehouse, stored.SALE_ATTEMPTS, entry.rows, "hour_start")
-        warehouse.commit(entry, upsert(stored.HOURLY_DEMAND, sales.hourly_demand(entry.rows, earlier)))
+        recounted = sales.hourly_demand(entry.rows, earlier)
+        warehouse.commit(entry, upsert(stored.HOURLY_DEMAND, recounted))
 
     calls = calls_named(read_feed(inputs, APP_CALLS, warehouse, pacing), "sell_ticket")
     run_stream(calls, warehouse, "sale_demand", commit_batch, pacing)
@@ -139,7 +139,7 @@ def stream_leaderboard(
     journal = Journal(warehouse, stored.BOARD_COMMANDS)
 
     def commit_batch(commands: DataFrame, _: int) -> None:
-        writes, changed = board_writes(journal, journal.unseen(commands).distinct())
+        writes, changed = board_writes(journal, journal.unseen(commands))
         boards, leaders = warehouse.read(stored.BOARDS), warehouse.read(stored.BOARD_LEADERS)
         leaders = leaderboards.refresh_leaders(leaders, boards, changed, PUBLISHED_LEADERS)
         warehouse.commit(*writes, replace(stored.BOARD_LEADERS, leaders))

@@ -33,14 +33,14 @@ def ingest_samples(
     def commit_batch(batch: DataFrame, number: int) -> None:
         # A repeated batch has to be read too, because reading it is what advances the state store.
         judged = checkpoint(samples.judge_samples(batch))
-        if warehouse.progress(_STREAM) > number:
+        if warehouse.counter(_STREAM) > number or judged.isEmpty():
             return
         changed = samples.fold_samples(warehouse.read(SAMPLED_DOCUMENTS), accepted(judged))
         warehouse.commit(
             append(SENSOR_SAMPLES, accepted(judged)),
             upsert(SAMPLED_DOCUMENTS, changed),
             append(quarantine_of(SENSOR_SAMPLES), rejected(judged)),
-            progress={_STREAM: number + 1},
+            counters={_STREAM: number + 1},
         )
 
     first_deliveries = (
