@@ -16,11 +16,15 @@ NAMES = (
 TRACKS = ("Velmar Ring", "velmar ring", "Velmor Ring", "100% Oval_1", "Ö", "", "Rue\nNeuve (north)")
 TERMS = ("velmar", "VELMAR RING", "ring velmer", "%", "_", "0% o", "ö", "", " ", "e\nn", "(north")
 EMAILS = ("a@x.example", "A@X.example", " a@x.example", "É@x.example", "é@x.example", "", "b@x")
+SEATS = (*"012345678", "07", " 3", "4\n", "5A", "٦", "", "999999999", "4294967297")
+ORDER_STATUSES = ("PAID", "PAID", " paid", "REFUNDED", "Refunded ", "PENDING", "\tPAID")
 COMPOUNDS = ("SOFT", "SOFT", "SOFT", " soft", "HARD", "", "WET,2")
 SECTOR_TIMES = (24.5, 24.5, 24.5, 24.5, 25.125, 26.25, 30.2, 0, -1.5)
 FINE_SECTOR_TIMES = (24.5005, 24.5004, -0.0005, 999.9994, 999.9995, -999.9995, 99999.9999)
 SETUPS = (
-    *('{"wing": 5, "engine": "push"}', '{"engine":"push","wing":5.0}', '{"wing": 1e1, "engine": ""}'),
+    '{"wing": 5, "engine": "push"}',
+    '{"engine":"push","wing":5.0}',
+    '{"wing": 1e1, "engine": ""}',
     '{"wing": "5", "engine": 3, "Wing": 2, "notes": null, "ride_height": [1]}',
     '{"brake_bias": 57.5, "ride_height": {"front": 33, "rear": true}, "engine": "ü\\n\\"x"}',
     *('{"wing": 5,', '{"wing": 5} x', '{"wing": 5}}', "3, 4", "3]", "", "null", "[4]", '"a"', "{}"),
@@ -134,7 +138,7 @@ def _ticketing(dice: _Dice) -> dict[str, list[dict]]:
             "session_id": dice.choice([1, dice.id(15)]),
             "seat_section": dice.of("A", "A", "A", "a"),
             "seat_row": dice.of("1"),
-            "seat": dice.of(*"012345678", "07", " 3", "4\n", "5A", "٦", "", "999999999", "4294967297"),
+            "seat": dice.of(*SEATS),
             "price_tier_id": dice.id(8),
             "is_sold": dice.of(False, False, False, True),
             **dice.stamps(),
@@ -146,7 +150,7 @@ def _ticketing(dice: _Dice) -> dict[str, list[dict]]:
             "ticket_id": dice.of(1, 2, 999, *range(1, 100, 3)),
             "price": dice.of(40, 40, 0, -5, 250.5),
             "user_id": dice.id(16),
-            "status": dice.of("PAID", "PAID", " paid", "REFUNDED", "Refunded ", "PENDING", "\tPAID"),
+            "status": dice.of(*ORDER_STATUSES),
             "order_total": dice.of(40, 40, 80, 0),
             "updated_at": dice.of(*TIMES),
             "updated_by": dice.id(3),
