@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.functions.totals import or_zero
 from lapledger.operators.frames import union_all
 from lapledger.parallel import concurrently
 from lapledger.scratch import checkpoint, scratch_table
@@ -24,10 +25,17 @@ _PROBABILITY_FLOOR = 1e-6
 
 @dataclass(frozen=True)
 class CrossFit:
-    """A model trained on all examples, and for each example a ``probability`` held out from it."""
+    """The outcome of :func:`cross_fit`.
+
+    Attributes:
+        model: Trained on all examples.
+        held_out: The examples, each with a ``probability`` from a model that didn't see its fold.
+        quality: One row that sets their log loss against always predicting the label's share.
+    """
 
     model: PipelineModel
     held_out: DataFrame
+    quality: DataFrame
 
 
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -37,20 +45,37 @@ def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).select(*examples.columns, bounded.alias("probability"))
 
 
-def _fit(cells: DataFrame, features: Sequence[str]) -> PipelineModel:
+def _fit(cells: DataFrame, features: Sequence[str], examples: float) -> PipelineModel:
     # Half an example of each class keeps the fit defined when the data has one class, or no rows.
     anchors = cells.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
     )
-    training = checkpoint(
-        union_all([cells, anchors]).groupBy(*features, "label").agg(F.sum("weight").alias("weight"))
-    )
-    examples = training.agg(F.sum("weight")).first()[0]
     regression = LogisticRegression(
-        weightCol="weight", regParam=_PRIOR_PRECISION / examples, standardization=False, tol=1e-4
+        weightCol="weight",
+        regParam=_PRIOR_PRECISION / (examples + 1),
+        standardization=False,
+        tol=1e-4,
     )
     hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASH_BUCKETS)
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    return Pipeline(stages=[hasher, regression]).fit(union_all([cells, anchors]))
+
+
+def _log_loss(outcome: Column, probability: Column) -> Column:
+    return -(outcome * F.log(probability) + (1 - outcome) * F.log(1 - probability))
+
+
+def _quality(scored_cells: DataFrame) -> DataFrame:
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("weight")) / F.sum("weight")
+
+    label, probability = F.col("label"), F.col("probability")
+    return scored_cells.agg(
+        or_zero(F.sum("weight")).alias("examples"),
+        mean(label).alias("positive_share"),
+        mean(probability).alias("mean_probability"),
+        mean(_log_loss(label, probability)).alias("log_loss"),
+        or_zero(_log_loss(mean(label), mean(label))).alias("baseline_log_loss"),
+    )
 
 
 def cross_fit(
@@ -58,35 +83,30 @@ def cross_fit(
 ) -> CrossFit:
     """Score every example with a model that saw no label of its ``fold_by`` value.
 
-    Text features are categories and numbers are used as they are; either may be null. Examples
-    with equal features are counted into one weighted row first, so the optimizer's passes run over
-    the distinct combinations and not over the whole table.
+    Text features are categories and numbers are used as they are; either may be null. Examples with
+    equal features are counted into one weighted *cell* first, so that training and scoring run over
+    the distinct combinations and the table itself is only scanned.
     """
     fold = F.col("fold")
-    examples = scratch_table(examples.withColumn("fold", F.pmod(F.xxhash64(fold_by), F.lit(folds))))
+    folded = scratch_table(examples.withColumn("fold", F.pmod(F.xxhash64(fold_by), F.lit(folds))))
     cells = checkpoint(
-        examples.groupBy(fold, *features, F.col(label).cast("double").alias("label")).agg(
-            F.count("*").cast("double").alias("weight")
+        folded.groupBy(fold, *features, F.col(label).cast("double").alias("label")).agg(
+            F.count("*").alias("weight")
         )
     )
-    subsets = [*(cells.where(fold != number) for number in range(folds)), cells]
-    *models, final = concurrently(examples.sparkSession, lambda rows: _fit(rows, features), subsets)
-    scored = (predict(model, examples.where(fold == number)) for number, model in enumerate(models))
-    return CrossFit(final, union_all(scored).drop("fold"))
-
+    sizes = dict(cells.groupBy(fold).sum("weight").collect())  # one row per fold
 
-def _log_loss(outcome: Column, probability: Column) -> Column:
-    return -(outcome * F.log(probability) + (1 - outcome) * F.log(1 - probability))
+    def fit_without(number: int | None) -> PipelineModel:
+        others = cells.where(~fold.eqNullSafe(number))
+        return _fit(others, features, sum(sizes.values()) - sizes.get(number, 0))
 
-
-def quality(scored: DataFrame, label: str) -> DataFrame:
-    """One row that sets the predictions' log loss against always predicting the label's share."""
-    outcome = F.col(label).cast("double")
-    share = F.avg(outcome)
-    return scored.agg(
-        F.count("*").alias("examples"),
-        share.alias("positive_share"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg(_log_loss(outcome, F.col("probability"))).alias("log_loss"),
-        F.coalesce(_log_loss(share, share), F.lit(0.0)).alias("baseline_log_loss"),
+    *models, final = concurrently(examples.sparkSession, fit_without, [*range(folds), None])
+    scored = checkpoint(
+        union_all(predict(model, cells.where(fold == n)) for n, model in enumerate(models))
+    )
+    cell = F.struct(fold, *features)
+    chances = scratch_table(scored.select(fold, *features, "probability").distinct())
+    held_out = folded.withColumn("cell", cell).join(
+        chances.select(cell.alias("cell"), "probability"), "cell"
     )
+    return CrossFit(final, held_out.drop("cell", "fold"), _quality(scored))

@@ -74,10 +74,12 @@ def _named_drivers(drivers: DataFrame) -> DataFrame:
 def similar_driver_names(drivers: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
     """Every pair of drivers with similar names, and whether they were born on the same day."""
     named = _named_drivers(drivers)
-    pairs = similar_within(named, threshold)
-    for side in "ab":
-        columns = {"set_id": f"set_id_{side}", "id": f"driver_{side}", "birthdate": f"born_{side}"}
-        pairs = pairs.join(named.select(*columns).withColumnsRenamed(columns), f"set_id_{side}")
+    first, second = (
+        named.select("set_id", "id", "birthdate").toDF(f"set_id_{s}", f"driver_{s}", f"born_{s}")
+        for s in "ab"
+    )
+    halves = first.join(similar_within(named, threshold), "set_id_a")
+    pairs = salted_join(halves, second, ["set_id_b"], spread_by="driver_a")
     same_birthdate = (F.col("born_a") == F.col("born_b")).eqNullSafe(True)
     return pairs.where(F.col("driver_a") < F.col("driver_b")).select(
         "driver_a", "driver_b", "similarity", same_birthdate.alias("same_birthdate")

@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.frames import union_all
-from lapledger.operators.skew import salted_join, with_group_aggregates
-from lapledger.scratch import checkpoint
+from lapledger.operators.frames import rejected, union_all
+from lapledger.operators.skew import first_per_key, salted_join, with_group_aggregates
+from lapledger.scratch import checkpoint, scratch_table
 
 UNIT = "first_seq"
 
@@ -24,7 +24,7 @@ def with_unit(calls: DataFrame) -> DataFrame:
     """Add the ``first_seq`` of each call's unit."""
     lowest = F.min("seq").alias(UNIT)
     grouped = with_group_aggregates(calls, ["txn_id"], lowest, spread_by="seq")
-    return grouped.select(*calls.columns, F.coalesce(UNIT, "seq").alias(UNIT))
+    return grouped.withColumn(UNIT, F.coalesce(UNIT, "seq"))
 
 
 def _without_units(claims: DataFrame, units: DataFrame) -> DataFrame:
@@ -89,33 +89,40 @@ def award_tickets(claims: DataFrame) -> DataFrame:
     return union_all(awarded)
 
 
+def _too_late(judged: DataFrame) -> DataFrame:
+    """``first_seq`` and ``seq`` of the valid sale calls whose ticket was sold before them."""
+    is_claim = (F.col("call_name") == "sell_ticket") & F.col("reason").isNull()
+    claims = judged.where(is_claim).select(UNIT, "ticket_id", "seq")
+    # Only tickets that are asked for more than once can make one unit depend on another.
+    disputed = claims.groupBy("ticket_id").count().where("count > 1").drop("count")
+    rivals = checkpoint(salted_join(claims, disputed, ["ticket_id"], spread_by="seq"))
+
+    firsts = first_per_key(rivals, [UNIT, "ticket_id"], "seq")
+    repeats = rivals.join(firsts, "seq", "left_anti")
+    doomed = rejected(judged).select(UNIT).union(repeats.select(UNIT))
+    owners = award_tickets(_without_units(firsts.drop("seq"), doomed))
+    beaten = salted_join(
+        firsts, owners.withColumnRenamed(UNIT, "owner"), ["ticket_id"], spread_by="seq"
+    ).where(F.col("owner") < F.col(UNIT))
+    return repeats.select(UNIT, "seq").union(beaten.select(UNIT, "seq"))
+
+
 def settle_units(judged: DataFrame) -> DataFrame:
     """Decide the units of calls that have each been judged by themselves.
 
     Sales get the ``reason`` 'already_ordered' if their own unit or an earlier committed one sold
     the ticket first. Every call gets its unit's ``failed_seq``, which is null if the unit commits.
     """
-    judged = checkpoint(judged)
-    is_claim = (F.col("call_name") == "sell_ticket") & F.col("reason").isNull()
-    claims = checkpoint(
-        judged.where(is_claim).groupBy(UNIT, "ticket_id").agg(F.min("seq").alias("seq"))
-    )
-    repeats = judged.where(is_claim).join(claims, "seq", "left_anti")
-    doomed = union_all([judged.where(F.col("reason").isNotNull()), repeats])
-    owners = award_tickets(_without_units(claims.drop("seq"), doomed))
-
-    owners = owners.withColumnRenamed(UNIT, "owner")
-    granted = (
-        salted_join(claims, owners, ["ticket_id"], "left", spread_by="seq")
-        .where(F.col("owner").isNull() | (F.col("owner") >= F.col(UNIT)))
-        .select("seq", F.lit(True).alias("granted"))
+    judged = scratch_table(judged)
+    failures = scratch_table(rejected(judged).select(UNIT, "seq").union(_too_late(judged)))
+    failed_units = checkpoint(failures.groupBy(UNIT).agg(F.min("seq").alias("failed_seq")))
+    failed_calls = failures.select("seq", F.lit("already_ordered").alias("other_reason"))
+    return (
+        judged.join(failed_units, UNIT, "left")
+        .join(failed_calls, "seq", "left")
+        .withColumn("reason", F.coalesce("reason", "other_reason"))
+        .drop("other_reason")
     )
-    too_late = F.when(is_claim & F.col("granted").isNull(), "already_ordered")
-    decided = judged.join(granted, "seq", "left")
-    decided = checkpoint(decided.withColumn("reason", F.coalesce("reason", too_late)))
-    failed_seq = F.min(F.when(F.col("reason").isNotNull(), F.col("seq"))).alias("failed_seq")
-    settled = with_group_aggregates(decided, [UNIT], failed_seq, spread_by="seq")
-    return settled.select(*judged.columns, "failed_seq")
 
 
 def committed_calls(settled: DataFrame, name: str) -> DataFrame:

@@ -35,8 +35,7 @@ def _train(
     fit = classifier.cross_fit(examples.dropna(subset=[label, fold_by]), label, features, fold_by)
     folder = f"models/{card.name}/{uuid.uuid4().hex}"
     fit.model.save(f"{warehouse.root}/{folder}")
-    quality = classifier.quality(fit.held_out, label)
-    warehouse.commit(replace(card, quality.withColumn("folder", F.lit(folder))))
+    warehouse.commit(replace(card, fit.quality.withColumn("folder", F.lit(folder))))
     if _LOG.isEnabledFor(logging.INFO):
         _LOG.info("Trained %s: %s", card.name, warehouse.read(card).first().asDict())
     return fit.held_out

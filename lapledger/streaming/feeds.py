@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -33,31 +34,18 @@ CATCH_UP = Pacing()
 _ANY_AGE = "36500d"
 
 
-def _as_deliveries(inputs: Inputs, table: Table, warehouse: Warehouse, pieces: int) -> str:
-    """Cut a feed that is one file into several, since a stream takes in whole files."""
-    inbox = f"{warehouse.root}/inbox/{table.name}"
-    folder = f"{inbox}/{Location(inputs.spark, inputs.path(table)).fingerprint()}"
-    if not Location(inputs.spark, f"{folder}/_SUCCESS").exists():
-        rows = inputs.read(table)
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+def _cut_into_files(feed: DataFrame, inbox: str, pieces: int) -> str:
+    """Copy a feed into at least so many files, once per version of it, and give their glob."""
+    spark = feed.sparkSession
+    files = (Location(spark, unquote(uri)) for uri in sorted(feed.inputFiles()))
+    folder = f"{inbox}/v{'_'.join(file.fingerprint() for file in files)}"
+    if not Location(spark, f"{folder}/_SUCCESS").exists():
+        writer = feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / pieces))
         # Should an earlier attempt have left files here, their rows are just further copies.
         writer.parquet(folder, mode="append")
     return f"{inbox}/*"
 
 
-def read_feed(inputs: Inputs, table: Table, warehouse: Warehouse, pacing: Pacing) -> DataFrame:
-    """The feed as a stream under its declared schema. A folder is watched where it lies."""
-    spark, path, files_per_batch = inputs.spark, inputs.path(table), pacing.max_files
-    if not Location(spark, path).is_folder():
-        path = _as_deliveries(inputs, table, warehouse, pacing.batches)
-    if not pacing.interval:
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-        files_per_batch = min(math.ceil(files / pacing.batches) or 1, files_per_batch)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", _ANY_AGE).parquet(path)
-
-
 def run_stream(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -81,3 +69,35 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+class Feed:
+    """An input table as the stream ``rows``, under its declared schema.
+
+    A stream takes in whole files. A folder is therefore watched where it lies, but a lone file, or
+    a backlog with fewer files than micro-batches, is first cut up in the warehouse's inbox.
+    """
+
+    def __init__(self, inputs: Inputs, table: Table, warehouse: Warehouse, pacing: Pacing):
+        spark, path, files_per_batch = inputs.spark, inputs.path(table), pacing.max_files
+        self._warehouse, self._pacing, self._source = warehouse, pacing, "feed"
+
+        def file_count(folder: str) -> int:
+            return len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+
+        too_coarse = not pacing.interval and file_count(path) < pacing.batches
+        if too_coarse or not Location(spark, path).is_folder():
+            self._source = "inbox"
+            inbox = f"{warehouse.root}/inbox/{table.name}"
+            path = _cut_into_files(inputs.read(table), inbox, pacing.batches)
+        if not pacing.interval:
+            files_per_batch = min(math.ceil(file_count(path) / pacing.batches), files_per_batch)
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        self.rows = reader.schema(table.schema).parquet(path)
+
+    def run(self, rows: DataFrame, name: str, commit_batch: Callable[[DataFrame], None]) -> None:
+        """Pass each micro-batch of ``rows``, a selection from the feed, to ``commit_batch``."""
+        # A position is valid for one source only. A feed that outgrows the inbox is read anew.
+        position = f"{name}/{self._source}"
+        run_stream(rows, self._warehouse, position, lambda new, _: commit_batch(new), self._pacing)

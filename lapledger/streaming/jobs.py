@@ -15,7 +15,7 @@ from lapledger.sources import stored
 from lapledger.sources.inputs import APP_CALLS, LAP_TIMES, ROW_CHANGES, SCORE_EVENTS, Inputs
 from lapledger.sources.journal import Journal, stored_since
 from lapledger.sources.warehouse import Warehouse, replace, upsert
-from lapledger.streaming.feeds import CATCH_UP, Pacing, read_feed, run_stream
+from lapledger.streaming.feeds import CATCH_UP, Feed, Pacing
 
 PUBLISHED_LEADERS = 3
 
@@ -27,12 +27,11 @@ def stream_audit(
     warehouse = Warehouse(spark, output_dir)
     log = Journal(warehouse, stored.LIVE_AUDIT_LOG)
 
-    def commit_batch(entries: DataFrame, _: int) -> None:
+    def commit_batch(entries: DataFrame) -> None:
         warehouse.commit(log.entry(log.unseen(entries)))
 
-    changes = read_feed(Inputs(spark, data_dir), ROW_CHANGES, warehouse, pacing)
-    entries = audit_entries(changes).withColumnRenamed("seq", "id")
-    run_stream(entries, warehouse, "audit", commit_batch, pacing)
+    feed = Feed(Inputs(spark, data_dir), ROW_CHANGES, warehouse, pacing)
+    feed.run(audit_entries(feed.rows).withColumnRenamed("seq", "id"), "audit", commit_batch)
     return warehouse.read(log.table)
 
 
@@ -41,8 +40,8 @@ def stream_telemetry(
 ) -> DataFrame:
     """Validate laps as they arrive and store each exactly once."""
     warehouse = Warehouse(spark, output_dir)
-    laps = read_feed(Inputs(spark, data_dir), LAP_TIMES, warehouse, pacing)
-    run_stream(laps, warehouse, "laps", lambda batch, _: commit_laps(warehouse, batch), pacing)
+    feed = Feed(Inputs(spark, data_dir), LAP_TIMES, warehouse, pacing)
+    feed.run(feed.rows, "laps", lambda laps: commit_laps(warehouse, laps))
     return warehouse.read(stored.LAPS)
 
 
@@ -52,23 +51,23 @@ def stream_lap_documents(
     """Keep a live document per run as laps and corrections arrive, and show each run's state."""
     warehouse = Warehouse(spark, output_dir)
 
-    def commit_batch(laps: DataFrame, _: int) -> None:
+    def commit_batch(laps: DataFrame) -> None:
         changed = documents.merge_laps(warehouse.read(stored.MERGED_DOCUMENTS), laps)
         warehouse.commit(upsert(stored.MERGED_DOCUMENTS, changed))
 
-    laps = read_feed(Inputs(spark, data_dir), LAP_TIMES, warehouse, pacing)
-    run_stream(laps, warehouse, "lap_documents", commit_batch, pacing)
+    feed = Feed(Inputs(spark, data_dir), LAP_TIMES, warehouse, pacing)
+    feed.run(feed.rows, "lap_documents", commit_batch)
     return documents.run_status(warehouse.read(stored.MERGED_DOCUMENTS))
 
 
 def _stream_results(inputs: Inputs, warehouse: Warehouse, pacing: Pacing) -> None:
     journal = Journal(warehouse, stored.RESULT_CALLS)
 
-    def commit_batch(calls: DataFrame, _: int) -> None:
+    def commit_batch(calls: DataFrame) -> None:
         commit_result_calls(journal, inputs, journal.unseen(calls))
 
-    calls = calls_named(read_feed(inputs, APP_CALLS, warehouse, pacing), "record_result")
-    run_stream(calls, warehouse, "results", commit_batch, pacing)
+    feed = Feed(inputs, APP_CALLS, warehouse, pacing)
+    feed.run(calls_named(feed.rows, "record_result"), "results", commit_batch)
 
 
 def stream_session_results(
@@ -98,15 +97,15 @@ def stream_ticket_sales(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     journal = Journal(warehouse, stored.LIVE_SALE_CALLS)
 
-    def commit_batch(calls: DataFrame, _: int) -> None:
+    def commit_batch(calls: DataFrame) -> None:
         entry = journal.entry(judge_sale_calls(journal.unseen(calls), warehouse, inputs))
         changed = sales.merge_sales(warehouse.read(stored.LIVE_SALES), accepted(entry.rows))
         warehouse.commit(
             entry, upsert(stored.LIVE_SALES, changed), journal.quarantine(rejected(entry.rows))
         )
 
-    calls = calls_named(read_feed(inputs, APP_CALLS, warehouse, pacing), "sell_ticket")
-    run_stream(calls, warehouse, "ticket_sales", commit_batch, pacing)
+    feed = Feed(inputs, APP_CALLS, warehouse, pacing)
+    feed.run(calls_named(feed.rows, "sell_ticket"), "ticket_sales", commit_batch)
     return warehouse.read(stored.LIVE_SALES)
 
 
@@ -120,14 +119,14 @@ def stream_sale_demand(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     journal = Journal(warehouse, stored.SALE_ATTEMPTS)
 
-    def commit_batch(calls: DataFrame, _: int) -> None:
+    def commit_batch(calls: DataFrame) -> None:
         entry = journal.entry(sales.sale_attempts(journal.unseen(calls), inputs.tickets))
         earlier = stored_since(warehouse, stored.SALE_ATTEMPTS, entry.rows, "hour_start")
         recounted = sales.hourly_demand(entry.rows, earlier)
         warehouse.commit(entry, upsert(stored.HOURLY_DEMAND, recounted))
 
-    calls = calls_named(read_feed(inputs, APP_CALLS, warehouse, pacing), "sell_ticket")
-    run_stream(calls, warehouse, "sale_demand", commit_batch, pacing)
+    feed = Feed(inputs, APP_CALLS, warehouse, pacing)
+    feed.run(calls_named(feed.rows, "sell_ticket"), "sale_demand", commit_batch)
     return warehouse.read(stored.HOURLY_DEMAND)
 
 
@@ -138,14 +137,14 @@ def stream_leaderboard(
     warehouse = Warehouse(spark, output_dir)
     journal = Journal(warehouse, stored.BOARD_COMMANDS)
 
-    def commit_batch(commands: DataFrame, _: int) -> None:
+    def commit_batch(commands: DataFrame) -> None:
         writes, changed = board_writes(journal, journal.unseen(commands))
         boards, leaders = warehouse.read(stored.BOARDS), warehouse.read(stored.BOARD_LEADERS)
         leaders = leaderboards.refresh_leaders(leaders, boards, changed, PUBLISHED_LEADERS)
         warehouse.commit(*writes, replace(stored.BOARD_LEADERS, leaders))
 
-    events = read_feed(Inputs(spark, data_dir), SCORE_EVENTS, warehouse, pacing)
-    run_stream(leaderboards.judge_commands(events), warehouse, "boards", commit_batch, pacing)
+    feed = Feed(Inputs(spark, data_dir), SCORE_EVENTS, warehouse, pacing)
+    feed.run(leaderboards.judge_commands(feed.rows), "boards", commit_batch)
     top_positions = warehouse.read(stored.BOARD_LEADERS).select(
         *leaderboards.MEMBER, F.col("position").cast("int").alias("top_position")
     )

@@ -17,12 +17,12 @@ _STREAM = "sensor_samples"
 
 def ingest_samples(
     stream: DataFrame,
-    output_dir: str | None = None,
+    output_dir: str,
     *,
     redelivery_window: str = REDELIVERY_WINDOW,
     pacing: Pacing = CATCH_UP,
-) -> DataFrame:
-    """Store a stream of samples and fold them into each run's document. Returns lap statistics.
+) -> None:
+    """Store a stream of samples and fold them into each run's document.
 
     Samples are too many to be looked up in their history, so Spark's state store drops the copies.
     It remembers a sample for ``redelivery_window`` after its *arrival*: the state stays bounded,
@@ -50,5 +50,9 @@ def ingest_samples(
         .dropDuplicatesWithinWatermark(samples.SAMPLE_KEY)
     )
     run_stream(first_deliveries, warehouse, _STREAM, commit_batch, pacing)
+
+
+def sample_statistics(warehouse: Warehouse) -> DataFrame:
+    """What the ingested samples show, per lap and sensor."""
     statistics = samples.lap_statistics(warehouse.read(SAMPLED_DOCUMENTS))
     return statistics.withColumn("mean_value", F.col("total") / F.col("samples")).drop("total")

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",

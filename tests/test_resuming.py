@@ -85,13 +85,15 @@ def _contents(spark, output: Path) -> dict[str, list[tuple]]:
     return {name: rows(warehouse.read(name)) for name in warehouse.table_names()}
 
 
-def _split_feeds(folder: Path) -> tuple[str, dict[str, list[dict]]]:
-    """Odd tables with two thirds of each shuffled feed delivered, and the rows still to come."""
+def _split_feeds(folder: Path, files: int) -> tuple[str, dict[str, list[dict]]]:
+    """Odd tables with so many files of each shuffled feed delivered, and the rows still to come."""
     tables = odd_tables(seed=2)
-    data_dir = write_inputs(folder, **tables | {name: tables[name][0::3] for name in FEEDS})
+    pieces = {name: [tables[name][n :: files + 1] for n in range(files + 1)] for name in FEEDS}
+    data_dir = write_inputs(folder, **tables | {name: pieces[name][0] for name in FEEDS})
     for name in FEEDS:
-        deliver(data_dir, name, tables[name][1::3])
-    return data_dir, {name: tables[name][2::3] + tables[name][:9] for name in FEEDS}
+        for piece in pieces[name][1:-1]:
+            deliver(data_dir, name, piece)
+    return data_dir, {name: pieces[name][-1] + tables[name][:9] for name in FEEDS}
 
 
 @pytest.fixture(scope="module")
@@ -126,9 +128,9 @@ def test_batch_job_resumes_and_then_changes_nothing(request, interrupted_batches
 def interrupted_streams(request, spark, stops, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
-    def check(name: str) -> None:
-        job, output = JOBS[name], root / name / "output"
-        data_dir, late_rows = _split_feeds(root / name / "input")
+    def check(name: str, files: int) -> None:
+        job, output = JOBS[name], root / f"{name} {files}" / "output"
+        data_dir, late_rows = _split_feeds(output.with_name("input"), files)
         # The tables have the second micro-batch, but the stream's position doesn't know yet.
         stops[output] = (2, "after")
         with pytest.raises(Exception, match="stopped on purpose"):
@@ -140,8 +142,9 @@ def interrupted_streams(request, spark, stops, tmp_path_factory):
     yield from start_cases(request, check)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_stream_survives_disorder_copies_and_a_repeated_batch(request, interrupted_streams, name):
+@pytest.mark.parametrize(("name", "files"), [*((name, 3) for name in STREAMS), (STREAMS[0], 2)])
+def test_stream_survives_disorder_copies_and_a_stop(request, interrupted_streams, name, files):
+    """Three files are read in place. Two are cut up at first, and read in place after the stop."""
     interrupted_streams[request.node.name].result()
 
 
@@ -151,7 +154,7 @@ def late_runs(request, spark, tmp_path_factory):
 
     def check(name: str) -> None:
         job, output = JOBS[name], root / name / "output"
-        data_dir, late_rows = _split_feeds(root / name / "input")
+        data_dir, late_rows = _split_feeds(root / name / "input", files=2)
         job(spark, data_dir, output)
         for feed, late in late_rows.items():
             deliver(data_dir, feed, late)

@@ -4,7 +4,7 @@ import pytest
 
 from lapledger import Warehouse
 from lapledger.sources.stored import SENSOR_SAMPLES
-from lapledger.streaming.samples import ingest_samples
+from lapledger.streaming.samples import ingest_samples, sample_statistics
 from tests.support.compare import rows
 from tests.support.tables import frame
 
@@ -18,7 +18,8 @@ def test_late_samples_count_and_copies_and_repeated_batches_do_not(
         in_run = [(1, 2, *sample) for sample in samples]
         frame(spark, SENSOR_SAMPLES.columns, in_run).coalesce(1).write.parquet(inbox, "append")
         stream = spark.readStream.schema(SENSOR_SAMPLES.schema).parquet(inbox)
-        return ingest_samples(stream, output_dir)
+        ingest_samples(stream, output_dir)
+        return sample_statistics(Warehouse(spark, output_dir))
 
     commit = Warehouse.commit
 

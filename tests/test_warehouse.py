@@ -101,8 +101,8 @@ def test_batches_are_consecutive_and_complete(spark, batches):
     assert min(batches, 2) <= len(cut) <= batches
 
 
-def test_scratch_lies_under_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in Warehouse(spark).root
+def test_scratch_lies_in_the_checkpoint_folder(spark):
+    assert Warehouse(spark).root.startswith(spark.sparkContext.getCheckpointDir())
 
 
 def test_a_cluster_must_name_a_shared_folder():
