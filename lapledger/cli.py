@@ -7,11 +7,13 @@ import typing
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.jobs import JOBS, Job
 from lapledger.plans.views import create_stored_views, create_views
 from lapledger.session import build_session
+from lapledger.sources.files import Location
 from lapledger.sources.jdbc import Database
 from lapledger.sources.warehouse import Warehouse
 from lapledger.streaming.feeds import Pacing
@@ -103,14 +105,25 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, job: Job, result: str | None, **options) -> None:
+    if result and Location(spark, result).exists():
+        raise ValueError(f"{result} exists already. Name a new folder for the result.")
+    rows = job(spark, **options)
+    if result:
+        rows.write.parquet(result)
+    else:
+        rows.show(truncate=40)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and store or show its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir = options.pop("job"), options.pop("result")
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig()
     logging.getLogger("lapledger").setLevel(logging.INFO)
-    result = job(SparkSession.getActiveSession() or build_session(), **options)
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show(truncate=40)
+    try:
+        _run(SparkSession.getActiveSession() or build_session(), **options)
+    except (AnalysisException, ValueError) as fault:
+        parser.exit(1, f"{parser.prog}: error: {fault}\n")
+    except KeyboardInterrupt:
+        parser.exit(130, "Stopped. Run the same command again to resume.\n")

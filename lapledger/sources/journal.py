@@ -53,7 +53,10 @@ class Journal:
     def __init__(self, warehouse: Warehouse, table: Table):
         rivals = (other for pair in RIVAL_JOURNALS if table in pair for other in pair - {table})
         if found := [rival.name for rival in rivals if rival in warehouse]:
-            raise ValueError(f"{warehouse.root} has applied these calls through {found[0]}.")
+            raise ValueError(
+                f"Another job applies these calls in {warehouse.root} (see its table {found[0]}). "
+                "Use a different output folder."
+            )
         self.warehouse = warehouse
         self.table = table
         (self.key,) = table.key

@@ -1,6 +1,7 @@
 """Reading a feed as a stream and handing its micro-batches to a job."""
 
 import math
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -35,7 +36,7 @@ _ANY_AGE = "36500d"
 
 
 def _cut_into_files(feed: DataFrame, inbox: str, pieces: int) -> str:
-    """Copy a feed into at least so many files, once per version of it, and give their glob."""
+    """Copy a feed into at least so many files, once per version of it, and read the copy."""
     spark = feed.sparkSession
     files = (Location(spark, unquote(uri)) for uri in sorted(feed.inputFiles()))
     folder = f"{inbox}/v{'_'.join(file.fingerprint() for file in files)}"
@@ -43,7 +44,7 @@ def _cut_into_files(feed: DataFrame, inbox: str, pieces: int) -> str:
         writer = feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / pieces))
         # Should an earlier attempt have left files here, their rows are just further copies.
         writer.parquet(folder, mode="append")
-    return f"{inbox}/*"
+    return spark.read.schema(feed.schema).parquet(folder)
 
 
 def run_stream(
@@ -66,6 +67,9 @@ def run_stream(
         .start()
     )
     try:
+        # An open-ended wait happens in Python, where an interrupt can stop the stream cleanly.
+        while pacing.interval and query.isActive:
+            time.sleep(1)
         query.awaitTermination()
     finally:
         query.stop()
@@ -81,17 +85,15 @@ class Feed:
     def __init__(self, inputs: Inputs, table: Table, warehouse: Warehouse, pacing: Pacing):
         spark, path, files_per_batch = inputs.spark, inputs.path(table), pacing.max_files
         self._warehouse, self._pacing, self._source = warehouse, pacing, "feed"
-
-        def file_count(folder: str) -> int:
-            return len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-
-        too_coarse = not pacing.interval and file_count(path) < pacing.batches
+        backlog = inputs.read(table)
+        too_coarse = not pacing.interval and len(backlog.inputFiles()) < pacing.batches
         if too_coarse or not Location(spark, path).is_folder():
-            self._source = "inbox"
             inbox = f"{warehouse.root}/inbox/{table.name}"
-            path = _cut_into_files(inputs.read(table), inbox, pacing.batches)
+            backlog = _cut_into_files(backlog, inbox, pacing.batches)
+            self._source, path = "inbox", f"{inbox}/*"
         if not pacing.interval:
-            files_per_batch = min(math.ceil(file_count(path) / pacing.batches), files_per_batch)
+            even_share = math.ceil(len(backlog.inputFiles()) / pacing.batches)
+            files_per_batch = min(even_share, files_per_batch)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         self.rows = reader.schema(table.schema).parquet(path)

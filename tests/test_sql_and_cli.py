@@ -45,3 +45,10 @@ def test_a_job_that_stores_tables_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit):
         cli.main(["sell_tickets", "--input", "x"])
     assert "--output" in capsys.readouterr().err
+
+
+def test_an_existing_result_folder_is_refused_before_anything_changes(spark, odd_dir, tmp_path):
+    output = tmp_path / "output"
+    with pytest.raises(SystemExit):
+        cli.main(["reset_sales", "--input", odd_dir, "--output", str(output), "--result", odd_dir])
+    assert not output.exists()
