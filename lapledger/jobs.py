@@ -17,6 +17,7 @@ from lapledger.plans import (
     lap_stores,
     leaderboards,
     pace,
+    previews,
     race_day,
     sales,
     search,
@@ -46,6 +47,7 @@ _MODULES = (
     integrity,
     storage,
     views,
+    previews,
     streams,
 )
 

@@ -4,7 +4,7 @@ Each function keeps only the columns that its command uses. Copies of a call sta
 ``distinct()`` wherever they would count twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CALLER = ("called_at", "actor_id")
@@ -34,9 +34,14 @@ DELETING_CALLS = {
 }
 
 
+def is_call(name: str) -> Column:
+    """Whether a call is of exactly this command."""
+    return F.col("call_name") == name
+
+
 def calls_named(feed: DataFrame, name: str) -> DataFrame:
     """The calls of one command: ``seq`` and the command's arguments."""
-    return feed.where(F.col("call_name") == name).select("seq", *ARGUMENTS[name])
+    return feed.where(is_call(name)).select("seq", *ARGUMENTS[name])
 
 
 def transactional_calls(feed: DataFrame, *names: str) -> DataFrame:
@@ -51,7 +56,7 @@ def deletion_calls(feed: DataFrame, *table_names: str) -> DataFrame:
     names = {table: DELETING_CALLS[table] for table in table_names}
     targets = (
         F.when(
-            F.col("call_name") == name,
+            is_call(name),
             F.struct(F.lit(table).alias("table_name"), F.col(ARGUMENTS[name][0]).alias("row_id")),
         )
         for table, name in names.items()

@@ -10,9 +10,10 @@ from collections.abc import Iterator
 from itertools import chain, groupby
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.calls import is_call
 from lapledger.operators.frames import rejected, union_all
 from lapledger.operators.skew import first_per_key, salted_join, with_group_aggregates
 from lapledger.scratch import checkpoint, scratch_table
@@ -91,7 +92,7 @@ def award_tickets(claims: DataFrame) -> DataFrame:
 
 def _too_late(judged: DataFrame) -> DataFrame:
     """``first_seq`` and ``seq`` of the valid sale calls whose ticket was sold before them."""
-    is_claim = (F.col("call_name") == "sell_ticket") & F.col("reason").isNull()
+    is_claim = is_call("sell_ticket") & F.col("reason").isNull()
     claims = judged.where(is_claim).select(UNIT, "ticket_id", "seq")
     # Only tickets that are asked for more than once can make one unit depend on another.
     disputed = claims.groupBy("ticket_id").count().where("count > 1").drop("count")
@@ -125,9 +126,9 @@ def settle_units(judged: DataFrame) -> DataFrame:
     )
 
 
-def committed_calls(settled: DataFrame, name: str) -> DataFrame:
-    """The calls of one command in the units that commit."""
-    return settled.where(F.col("failed_seq").isNull() & (F.col("call_name") == name))
+def took_effect(name: str) -> Column:
+    """Whether a settled call is of this command and belongs to a unit that commits."""
+    return is_call(name) & F.col("failed_seq").isNull()
 
 
 def rolled_back_calls(settled: DataFrame) -> DataFrame:

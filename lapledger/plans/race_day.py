@@ -14,10 +14,11 @@ from lapledger.functions.totals import money_total
 from lapledger.operators import sales, units
 from lapledger.operators.audit import entries_for
 from lapledger.operators.calendar import sessions_extended
-from lapledger.operators.calls import transactional_calls
+from lapledger.operators.calls import is_call, transactional_calls
 from lapledger.operators.frames import union_all, with_known
 from lapledger.operators.results import judge_results
 from lapledger.operators.skew import key_list
+from lapledger.operators.units import took_effect
 from lapledger.plans.championship import result_writes
 from lapledger.plans.sales import (
     RESETS,
@@ -42,14 +43,6 @@ def _pending_units(journal: Journal, calls: DataFrame, batches: int) -> list[Dat
     return [grouped.where(within) for within in batch_ranges(grouped, units.UNIT, batches)]
 
 
-def _is(name: str) -> Column:
-    return F.col("call_name") == name
-
-
-def _took_effect(name: str) -> Column:
-    return _is(name) & F.col("failed_seq").isNull()
-
-
 def _per_unit(journal: Journal, *figures: Column) -> DataFrame:
     committed = F.max("failed_seq").isNull().alias("committed")
     calls = journal.warehouse.read(journal.table)
@@ -71,13 +64,13 @@ def apply_batch(
     calls = transactional_calls(inputs.calls, "sell_ticket", "cancel_order")
     for batch in _pending_units(journal, calls, batches):
         stored = stored_sales(warehouse)
-        cancels = batch.where(_is("cancel_order"))
+        cancels = batch.where(is_call("cancel_order"))
         cancels = with_known(cancels, "order_id", exported_orders, "known_order")
-        requests = judge_sale_calls(batch.where(_is("sell_ticket")), warehouse, inputs)
+        requests = judge_sale_calls(batch.where(is_call("sell_ticket")), warehouse, inputs)
         entry = journal.entry(units.settle_units(union_all([requests, cancels])))
 
-        sold = numbered_sales(units.committed_calls(entry.rows, "sell_ticket"), warehouse, stored)
-        refunds = units.committed_calls(entry.rows, "cancel_order").where("known_order")
+        sold = numbered_sales(entry.rows.where(took_effect("sell_ticket")), warehouse, stored)
+        refunds = entry.rows.where(took_effect("cancel_order")).where("known_order")
         warehouse.commit(
             entry,
             *sale_writes(sales.book_sales(sold, stored)),
@@ -89,11 +82,11 @@ def apply_batch(
                 entries_for(refunds, "orders", "UPDATE", "order_id"),
             ),
         )
-    refunded = F.when(_took_effect("cancel_order") & F.col("known_order"), F.col("order_id"))
+    refunded = F.when(took_effect("cancel_order") & F.col("known_order"), F.col("order_id"))
     return _per_unit(
         journal,
         F.max("failed_seq").alias("failed_seq"),
-        F.count_if(_took_effect("sell_ticket")).alias("tickets_sold"),
+        F.count_if(took_effect("sell_ticket")).alias("tickets_sold"),
         F.count_distinct(refunded).alias("orders_refunded"),
     )
 
@@ -121,12 +114,12 @@ def race_day_run(
     calls = transactional_calls(inputs.calls, "record_result", "sell_ticket")
     for batch in _pending_units(journal, calls, batches):
         stored = stored_sales(warehouse)
-        results = judge_results(batch.where(_is("record_result")), inputs.drivers, calendar)
-        requests = judge_sale_calls(batch.where(_is("sell_ticket")), warehouse, inputs)
+        results = judge_results(batch.where(is_call("record_result")), inputs.drivers, calendar)
+        requests = judge_sale_calls(batch.where(is_call("sell_ticket")), warehouse, inputs)
         entry = journal.entry(units.settle_units(union_all([requests, results])))
 
-        recorded = units.committed_calls(entry.rows, "record_result")
-        sold = numbered_sales(units.committed_calls(entry.rows, "sell_ticket"), warehouse, stored)
+        recorded = entry.rows.where(took_effect("record_result"))
+        sold = numbered_sales(entry.rows.where(took_effect("sell_ticket")), warehouse, stored)
         warehouse.commit(
             entry,
             *result_writes(warehouse, recorded),
@@ -136,7 +129,7 @@ def race_day_run(
         )
     return _per_unit(
         journal,
-        F.count_if(_took_effect("record_result")).alias("results"),
-        F.count_if(_took_effect("sell_ticket")).alias("tickets_sold"),
-        money_total(F.when(_took_effect("sell_ticket"), F.col("price"))).alias("revenue"),
+        F.count_if(took_effect("record_result")).alias("results"),
+        F.count_if(took_effect("sell_ticket")).alias("tickets_sold"),
+        money_total(F.when(took_effect("sell_ticket"), F.col("price"))).alias("revenue"),
     )

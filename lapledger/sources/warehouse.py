@@ -23,8 +23,9 @@ from lapledger.scratch import new_folder
 from lapledger.sources.files import Location
 from lapledger.sources.table import Table, no_rows
 
-# A table's patches are merged into one when there are more than this, to keep reading cheap.
-MAX_PATCHES = 8
+# So many folders of one generation are merged into one of the next. However long a stream runs, a
+# table thus has few folders, and each row is rewritten only a few times.
+FOLDERS_PER_MERGE = 8
 
 _REMOVED = "_removed"
 
@@ -67,12 +68,15 @@ def upsert(table: Table, rows: DataFrame, removed: DataFrame | None = None) -> W
 
 @dataclass
 class _Listing:
-    """The folders that make up a table. Later patches override earlier ones and the parts."""
+    """The folders of a table, oldest first, each with its generation.
+
+    Later patches override earlier ones and the parts.
+    """
 
     schema: dict
     key: list[str]
-    parts: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    parts: dict[str, int] = field(default_factory=dict)
+    patches: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -114,7 +118,7 @@ class Warehouse:
         if not listing.patches:
             return rows
         untouched = rows.join(self._scan(schema, *listing.patches), listing.key, "left_anti")
-        patched = self._merged_patches(listing).where(f"NOT {_REMOVED}").to(schema)
+        patched = self._newest(listing, *listing.patches).where(f"NOT {_REMOVED}").to(schema)
         return patched.unionByName(untouched)
 
     def stage(self, write: Write | DeferredWrite) -> Write:
@@ -148,7 +152,7 @@ class Warehouse:
             self.commit(*missing)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small batches have built as one folder of well-sized files."""
+        """Rewrite a table as one folder, in key order and with its patches applied."""
         self.commit(replace(table, self.read(table).repartitionByRange(*table.key)))
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
@@ -157,9 +161,10 @@ class Warehouse:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _merged_patches(self, listing: _Listing) -> DataFrame:
+    def _newest(self, listing: _Listing, *folders: str) -> DataFrame:
+        """The last version of each key in these patches."""
         schema = StructType.fromJson(listing.schema).add(_REMOVED, "boolean")
-        patches = [self._scan(schema, folder) for folder in listing.patches]
+        patches = [self._scan(schema, folder) for folder in folders]
         if len(patches) == 1:
             return patches[0]
         dated = (patch.withColumn("_patch", F.lit(place)) for place, patch in enumerate(patches))
@@ -168,14 +173,23 @@ class Warehouse:
         return reduce(DataFrame.union, dated).groupBy(*listing.key).agg(*newest)
 
     def _listed(self, write: Write, listing: _Listing | None) -> _Listing:
-        rows = write.rows.drop(_REMOVED)
+        rows, generation = write.rows.drop(_REMOVED), 0
         if listing is None or write.mode == "replace":
-            listing = _Listing(rows.schema.jsonValue(), list(write.table.key))
+            # A table's first folder may dwarf all later ones, so it is never merged with them.
+            listing, generation = _Listing(rows.schema.jsonValue(), list(write.table.key)), -1
         elif rows.schema.jsonValue() != listing.schema:
             earlier = self._scan(StructType.fromJson(listing.schema))
             listing.schema = earlier.unionByName(rows, allowMissingColumns=True).schema.jsonValue()
-        (listing.patches if write.mode == "upsert" else listing.parts).append(write.folder)
-        if len(listing.patches) > MAX_PATCHES:
-            merged = Write(write.table, self._merged_patches(listing), "upsert")
-            listing.patches = [self.stage(merged).folder]
+
+        folders = listing.patches if write.mode == "upsert" else listing.parts
+        folders[write.folder] = generation
+        while len(peers := [f for f in folders if folders[f] == generation]) >= FOLDERS_PER_MERGE:
+            if write.mode == "upsert":
+                merged = self._newest(listing, *peers)
+            else:
+                merged = self._scan(StructType.fromJson(listing.schema), *peers)
+            for folder in peers:
+                del folders[folder]
+            generation += 1
+            folders[self.stage(Write(write.table, merged, write.mode)).folder] = generation
         return listing

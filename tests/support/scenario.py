@@ -5,8 +5,8 @@ from tests.support.tables import minute, records
 CALENDAR = {
     "grand_prix": records(
         "id season_year round_number gp_name track_id track_name country",
-        (1, 2024, 1, "Desert Grand Prix", 1, "Dune Circuit", "Sandland"),
-        (2, 2024, 2, "Island Grand Prix", 2, "Harbour Circuit", "Isleland"),
+        (1, 2024, 1, "Bahrain Grand Prix", 1, "Bahrain International Circuit", "Bahrain"),
+        (2, 2024, 2, "Japanese Grand Prix", 2, "Suzuka Circuit", "Japan"),
     ),
     "race_sessions": records(
         "id grand_prix_id session_type session_datetime status",

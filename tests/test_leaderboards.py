@@ -23,21 +23,23 @@ def amounts(spark):
 
 @pytest.fixture
 def season(spark, amounts):
-    entries = amounts(("Varn", 1), ("Varn", 350), ("Noor", 280), ("Lune", 300), ("Holt", 150))
-    return boards.set_scores(frame(spark, BOARDS.columns, []), entries)
+    # Example points of a season, not real standings. The first entry is overwritten.
+    entries = [("Verstappen", 350), ("Norris", 280), ("Leclerc", 300), ("Hamilton", 150)]
+    return boards.set_scores(frame(spark, BOARDS.columns, []), amounts(("Norris", 999), *entries))
 
 
 def test_a_win_lifts_a_driver_past_a_rival(season, amounts):
     top_three = rows(boards.board_range(season, 0, 2), "position member_name score")
-    assert top_three == [(1, "Varn", 350), (2, "Lune", 300), (3, "Noor", 280)]
+    assert top_three == [(1, "Verstappen", 350), (2, "Leclerc", 300), (3, "Norris", 280)]
 
-    after_the_race = boards.increment_scores(season, amounts(("Noor", 25), ("Lune", 5), ("New", 0)))
-    asked = amounts(("Lune", 0), ("New", 0), ("Nobody", 0), ("Noor", 0)).select(*boards.MEMBER)
+    earned = amounts(("Norris", 25), ("Leclerc", 5), ("New", 0))
+    after_the_race = boards.increment_scores(season, earned)
+    asked = amounts(("Leclerc", 0), ("New", 0), ("Nobody", 0), ("Norris", 0)).select(*boards.MEMBER)
     assert rows(boards.member_ranks(after_the_race, asked), "member_name score rank position") == [
-        ("Lune", 305, 2, 3),
+        ("Leclerc", 305, 2, 3),
         ("New", 0, 4, 5),
         ("Nobody", None, None, None),
-        ("Noor", 305, 1, 2),
+        ("Norris", 305, 1, 2),
     ]
     assert rows(boards.drop_boards(after_the_race, asked)) == []
 

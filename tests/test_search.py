@@ -32,15 +32,15 @@ def _variants(dice: random.Random) -> list[str]:
 
 
 def test_similarity_is_shared_over_all_trigrams(spark):
-    terms = frame(spark, "term string", [("word",), ("harbor circuit",), ("dune",)])
-    names = [("two words",), ("Harbour Circuit",), ("Dune International Circuit",)]
+    terms = frame(spark, "term string", [("word",), ("suzuca circuit",), ("bahrain",)])
+    names = [("two words",), ("Suzuka Circuit",), ("Bahrain International Circuit",)]
     tracks = frame(spark, "name string", names)
     assert rows(search.trigram_search(terms, tracks, "name")) == [
-        ("harbor circuit", "Harbour Circuit", 13, 13 / 18),
+        ("suzuca circuit", "Suzuka Circuit", 12, 12 / 18),
         ("word", "two words", 4, 4 / 11),
     ]
     contained = rows(search.pattern_search(terms, tracks, "name"))
-    assert contained == [("dune", "Dune International Circuit"), ("word", "two words")]
+    assert contained == [("bahrain", "Bahrain International Circuit"), ("word", "two words")]
 
 
 @pytest.mark.parametrize("threshold", ["0.3", "0.7", "1"])

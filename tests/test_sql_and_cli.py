@@ -30,7 +30,7 @@ def test_a_job_is_run_and_its_tables_queried(spark, inputs_of, output_dir, tmp_p
 
     question = ["sql", "SELECT name FROM stored_tracks WHERE id = :id", "--bind", "id=2"]
     cli.main([*question, "--input", data_dir, "--warehouse", output_dir])
-    assert "Harbour Circuit" in capsys.readouterr().out
+    assert "Suzuka Circuit" in capsys.readouterr().out
 
 
 def test_flags_follow_the_jobs_parameters():

@@ -16,7 +16,7 @@ from lapledger.sources.table import Table
 from tests.support.compare import rows
 from tests.support.tables import call, deliver, frame, minute
 
-TIMING = {"sector_1": 24.5, "sector_2": 30.25, "sector_3": 19.75, "tyre_compound": "SOFT"}
+TIMING = {"sector_1": 24.5, "sector_2": 30.2, "sector_3": 19.8, "tyre_compound": "SOFT"}
 
 
 def full_race(session_id: int, first_id: int) -> list[dict]:

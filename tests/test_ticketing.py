@@ -37,9 +37,9 @@ def test_dashboard_starts_with_the_newest_season(spark, sample_dir):
 
 def test_ticket_sales_omit_sessions_without_tickets(spark, inputs_of):
     assert rows(ticket_reports.ticket_sales(spark, inputs_of(**BOX_OFFICE))) == [
-        ("RACE", "Dune Circuit", 1, 4),
-        ("RACE", "Harbour Circuit", 1, 1),
-        ("SPRINT", "Harbour Circuit", 0, 2),
+        ("RACE", "Bahrain International Circuit", 1, 4),
+        ("RACE", "Suzuka Circuit", 1, 1),
+        ("SPRINT", "Suzuka Circuit", 0, 2),
     ]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapledger import Warehouse
 from lapledger.scratch import shared_folder
 from lapledger.sources import warehouse as module
-from lapledger.sources.journal import Journal, batch_ranges
+from lapledger.sources.journal import Journal, batch_ranges, stored_since
 from lapledger.sources.stored import BASKET_CALLS, SALE_CALLS
 from lapledger.sources.table import Table
 from lapledger.sources.warehouse import append, replace, upsert
@@ -20,6 +20,10 @@ NOTES = Table("notes", "id bigint, text string")
 OTHER = Table("other", "id bigint")
 
 
+def _folder_count(warehouse: Warehouse) -> int:
+    return len({Path(file).parent for file in warehouse.read(NOTES).inputFiles()})
+
+
 @pytest.fixture
 def notes(spark):
     return lambda *values: frame(spark, NOTES.columns, values)
@@ -62,18 +66,35 @@ def test_a_read_keeps_its_snapshot(warehouse, notes):
 
 
 def test_upserts_replace_add_and_remove_also_when_patches_merge(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(module, "FOLDERS_PER_MERGE", 3)
     warehouse.commit(upsert(NOTES, notes((2, None), (3, "c")), removed=notes((1, None))))
     warehouse.commit(upsert(NOTES, notes((4, "d")), removed=notes((3, None))))
     assert rows(warehouse.read(NOTES)) == [(2, None), (4, "d")]
 
     warehouse.commit(upsert(NOTES, notes((3, "back"))))
     assert rows(warehouse.read(NOTES)) == [(2, None), (3, "back"), (4, "d")]
-    assert len({Path(file).parent for file in warehouse.read(NOTES).inputFiles()}) == 2
+    assert _folder_count(warehouse) == 2
 
     warehouse.compact(NOTES)
     assert rows(warehouse.read(NOTES)) == [(2, None), (3, "back"), (4, "d")]
-    assert len({Path(file).parent for file in warehouse.read(NOTES).inputFiles()}) == 1
+    assert _folder_count(warehouse) == 1
+
+
+def test_many_appends_leave_few_folders(warehouse, notes, monkeypatch):
+    monkeypatch.setattr(module, "FOLDERS_PER_MERGE", 2)
+    for number in range(3, 8):
+        warehouse.commit(append(NOTES, notes((number, None))))
+    assert rows(warehouse.read(NOTES), "id") == [(number,) for number in range(1, 8)]
+    assert _folder_count(warehouse) == 3
+
+
+def test_a_batch_is_checked_only_against_the_end_of_the_journal(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    warehouse.commit(append(OTHER, spark.range(0, 10_000, numPartitions=10)))
+    recent = stored_since(warehouse, OTHER, spark.range(9_990, 10_010), "id")
+    assert len(recent.collect()) == 10
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 1000
 
 
 def test_seeding_leaves_an_existing_table_alone(warehouse, notes):
