@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of folders or stored tables."""
+"""Transformations from DataFrames to DataFrames. They read no inputs and store no tables."""

@@ -51,8 +51,9 @@ def sliced_window(
     sliced = sliced.withColumn(_SLICE, F.spark_partition_id())
     local = checkpoint(inside(sliced.withColumn("_next", F.lead(_SLICE).over(window)), window))
 
-    slices = Window.partitionBy("_group").orderBy(_SLICE)
-    ends = local.where(F.col("_next").isNull()).withColumn("_group", F.struct(key, "_next"))
+    ends = local.where(F.col("_next").isNull())
+    # This window has one row per slice. ``_next``, null in all, is its key if there is no group.
+    slices = Window.partitionBy("_next", *group).orderBy(_SLICE)
     carried = across(ends, slices)
     added = [name for name in carried.columns if name not in ends.columns]
     carried = (

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import substrings
 from lapledger.operators.components import connected_components
-from lapledger.operators.similarity import similar_between, similar_within, with_trigram_set
+from lapledger.operators.similarity import (
+    connecting_pairs,
+    similar_between,
+    similar_within,
+    with_trigram_set,
+)
 from lapledger.operators.skew import salted_join, with_group_aggregates
 from lapledger.scratch import checkpoint
 
@@ -89,27 +94,14 @@ def similar_driver_names(drivers: DataFrame, threshold: float = DUPLICATE_THRESH
 def _duplicate_links(drivers: DataFrame, threshold: float) -> DataFrame:
     """Enough pairs of ids to connect all drivers with similar names and compatible birthdates.
 
-    Drivers with equal trigrams and birthdates link to the first of them, and only those firsts link
-    to each other. A name that was registered a million times thus gives a million links.
+    Drivers with equal trigrams and birthdates link to the first of them, who alone is compared with
+    others. A name that was registered a million times thus gives a million links.
     """
-    named = _named_drivers(drivers)
-    unknown = F.lit("unknown")
-    people = named.select(
-        "id", "set_id", F.coalesce(F.col("birthdate").cast("string"), unknown).alias("born")
-    )
+    named = _named_drivers(drivers).withColumn("identity", F.struct("set_id", "birthdate"))
     first_id = F.min("id").alias("first_id")
-    people = checkpoint(with_group_aggregates(people, ["set_id", "born"], first_id, spread_by="id"))
-    firsts = people.where(F.col("id") == F.col("first_id"))
-    compatible = (
-        firsts.join(similar_within(named, threshold), F.col("set_id") == F.col("set_id_a"))
-        .select(
-            "id",
-            F.col("set_id_b").alias("set_id"),
-            F.explode(F.array("born", unknown)).alias("born"),
-        )
-        .join(firsts.drop("id"), ["set_id", "born"])
-    )
-    return people.select("id", "first_id").union(compatible.select("id", "first_id"))
+    people = checkpoint(with_group_aggregates(named, ["identity"], first_id, spread_by="id"))
+    firsts = people.where(F.col("id") == F.col("first_id")).withColumnRenamed("birthdate", "block")
+    return people.select("id", "first_id").union(connecting_pairs(firsts, threshold))
 
 
 def duplicate_driver_groups(

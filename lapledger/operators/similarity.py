@@ -63,31 +63,50 @@ def _signatures(sets: DataFrame, threshold: float, width: int) -> DataFrame:
     )
 
 
-def _side(rows: DataFrame, suffix: str) -> DataFrame:
-    return rows.select(*(F.col(name).alias(f"{name}_{suffix}") for name in rows.columns))
+def _mutual_signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """Signatures of which any two similar sets share one that ``leads`` in the smaller set.
 
+    The smaller set of a pair has to share more of itself, so only its earliest signatures lead.
+    """
+    above, below = _ratio(threshold)
+    size = F.col("size")
+    may_meet_small = size * above <= PAIRED_UP_TO * below
+    may_share_just_one = size * above <= below
+    return (
+        _signatures(sets.where(may_meet_small), threshold, 2)
+        .union(_signatures(sets.where((size > PAIRED_UP_TO) | may_share_just_one), threshold, 1))
+        .withColumn("leads", F.col("reach") * (above + below) >= size * 2 * above)
+    )
 
-def _matches(
-    left: DataFrame, right: DataFrame, sets: DataFrame, threshold: float, condition: Column
-) -> DataFrame:
-    """The pairs of sets that share a signature and prove similar enough."""
+
+def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
+    return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
+
+
+def _is_enough(overlap: Column, threshold: float) -> Column:
     above, below = _ratio(threshold)
-    sizes, shared = F.col("size_a") + F.col("size_b"), F.col("shared")
+    return overlap.cast("bigint") * (above + below) >= (F.col("size_a") + F.col("size_b")) * above
 
-    def is_enough(overlap: Column) -> Column:
-        return overlap.cast("bigint") * (above + below) >= sizes * above
 
+def _candidates(left: DataFrame, right: DataFrame, threshold: float, *keys: str) -> DataFrame:
+    """The pairs that agree on a signature and the keys, early enough in both sets to be similar."""
+    on = ["signature", *keys]
+    pairs = _side(left, "a", *on).join(_side(right, "b", *on), on)
+    return pairs.where(_is_enough(F.least("reach_a", "reach_b"), threshold))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float, *kept: str) -> DataFrame:
+    """The distinct pairs whose whole sets prove similar, with ``shared`` and ``similarity``."""
+    named, shared = ["set_id_a", "set_id_b", *kept], F.col("shared")
+    similarity = shared / (F.col("size_a") + F.col("size_b") - shared)
     return (
-        _side(left, "a")
-        .join(_side(right, "b"), F.col("signature_a") == F.col("signature_b"))
-        .where(condition & is_enough(F.least("reach_a", "reach_b")))
-        .select("set_id_a", "set_id_b")
+        pairs.select(*named)
         .distinct()
         .join(_side(sets, "a"), "set_id_a")
         .join(_side(sets, "b"), "set_id_b")
         .withColumn("shared", F.array_size(F.array_intersect("grams_a", "grams_b")))
-        .where(is_enough(shared))
-        .select("set_id_a", "set_id_b", shared, (shared / (sizes - shared)).alias("similarity"))
+        .where(_is_enough(shared, threshold))
+        .select(*named, shared, similarity.alias("similarity"))
     )
 
 
@@ -95,27 +114,59 @@ def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> Data
     """The similar pairs of a set in ``left`` (``set_id_a``) and one in ``right`` (``set_id_b``)."""
     sets = _rarest_first(left.select("set_id", "grams").union(right.select("set_id", "grams")))
     left, right = (
-        _signatures(with_keys_in(sets, side, ["set_id"]), threshold, 1)
-        for side in (left, right)
+        _signatures(with_keys_in(sets, side, ["set_id"]), threshold, 1) for side in (left, right)
     )
-    return _matches(left, right, sets, threshold, F.lit(True))
+    return _verified(_candidates(left, right, threshold), sets, threshold)
 
 
 def similar_within(rows: DataFrame, threshold: float) -> DataFrame:
     """The similar pairs among the sets in ``rows``, both ways round, and each set with itself."""
-    above, below = _ratio(threshold)
-    sets, size = _rarest_first(rows), F.col("size")
-    may_meet_small = size * above <= PAIRED_UP_TO * below
-    may_share_just_one = size * above <= below
-    signatures = _signatures(sets.where(may_meet_small), threshold, 2).union(
-        _signatures(sets.where((size > PAIRED_UP_TO) | may_share_just_one), threshold, 1)
-    )
-    # The smaller set of a pair has to share more of itself, so it needs fewer signatures.
-    as_smaller = signatures.where(F.col("reach") * (above + below) >= size * 2 * above)
+    sets = _rarest_first(rows)
+    signatures = _mutual_signatures(sets, threshold)
+    pairs = _candidates(signatures.where("leads"), signatures, threshold)
     a_is_smaller = F.struct("size_a", "set_id_a") < F.struct("size_b", "set_id_b")
-    found = checkpoint(_matches(as_smaller, signatures, sets, threshold, a_is_smaller))
+    found = checkpoint(_verified(pairs.where(a_is_smaller), sets, threshold))
     return (
         found.select("set_id_a", "set_id_b", "similarity")
         .union(found.select("set_id_b", "set_id_a", "similarity"))
         .union(sets.select("set_id", "set_id", F.lit(1.0)))
     )
+
+
+def connecting_pairs(rows: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of ``id`` that connect all similar rows whose ``block`` is equal, or null in either.
+
+    Listing every such pair isn't needed for that. The rows under each signature and block are first
+    checked against one of them, the pivot. Those that match it are connected through it and are
+    never compared with each other, so a flood of near copies costs one check per copy.
+    """
+    sets = _rarest_first(rows)
+    anywhere = F.lit("")
+    home = F.coalesce(F.concat(F.lit("="), F.col("block").cast("string")), anywhere)
+    visits = checkpoint(
+        rows.select("id", "set_id", "block")
+        .join(_mutual_signatures(sets, threshold), "set_id")
+        .withColumn("visited", F.explode(F.array_distinct(F.array(home, anywhere))))
+        .withColumn("at_home", F.col("visited") == home)
+    )
+    pivot = F.min(F.when(F.col("at_home"), F.struct("size", "id", "set_id"))).alias("pivot")
+    visits = checkpoint(
+        with_group_aggregates(
+            visits, ["signature", "visited"], pivot, F.count("*").alias("rows"), spread_by="id"
+        ).where(F.col("pivot").isNotNull() & (F.col("rows") > 1))
+    )
+
+    asked = visits.withColumns({"set_id_a": F.col("set_id"), "set_id_b": F.col("pivot.set_id")})
+    matches = checkpoint(_verified(asked, sets, threshold))
+    attached = F.col("shared").isNotNull().alias("attached")
+    visits = asked.join(matches, ["set_id_a", "set_id_b"], "left").select(*visits.columns, attached)
+
+    # An attached row needs to meet only the unattached ones; an unattached row meets both kinds.
+    to_meet = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("attached"))))
+    leading = visits.where("leads").withColumn("attached", to_meet)
+    pairs = _candidates(leading, visits, threshold, "visited", "attached").where(
+        (F.col("at_home_a") | F.col("at_home_b"))
+        & (F.struct("size_a", "id_a") < F.struct("size_b", "id_b"))
+    )
+    others = _verified(pairs, sets, threshold, "id_a", "id_b").select("id_a", "id_b")
+    return others.union(visits.where("attached").select("id", "pivot.id"))

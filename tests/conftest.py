@@ -24,7 +24,9 @@ def spark(tmp_path_factory):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             # No result may depend on the session's time zone, so the tests take an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            # On so few rows, compiling takes longer than running.
+            # On so few rows, compiling, describing and allocating take longer than running.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.wholeStage": "false",
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "

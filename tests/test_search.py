@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,15 +10,26 @@ import pytest
 
 from lapledger.operators import search
 from lapledger.operators.components import connected_components
+from lapledger.operators.similarity import connecting_pairs, with_trigram_set
 from tests.support.compare import rows
 from tests.support.tables import frame
 
+DRIVER_COLUMNS = "id bigint, full_name string, birthdate date"
+
 
 def _trigrams(text: str) -> set[str]:
     words = (f"  {word} " for word in re.findall(r"[^\W_]+", text.lower()))
     return {word[start : start + 3] for word in words for start in range(len(word) - 2)}
 
 
+def _similar_pairs(names: list[str], threshold: Fraction) -> list[tuple[int, int]]:
+    return [
+        (a, b)
+        for (a, left), (b, right) in combinations(enumerate(map(_trigrams, names)), 2)
+        if left and Fraction(len(left & right), len(left | right)) >= threshold
+    ]
+
+
 def _variants(dice: random.Random) -> list[str]:
     """Made-up names of 1 to 120 characters, each in several deliberate misspellings."""
     names = []
@@ -46,13 +58,9 @@ def test_similarity_is_shared_over_all_trigrams(spark):
 @pytest.mark.parametrize("threshold", ["0.3", "0.7", "1"])
 def test_no_similar_pair_is_missed(spark, threshold):
     names = _variants(random.Random(11))
-    expected = [
-        (a, b)
-        for (a, left), (b, right) in combinations(enumerate(map(_trigrams, names)), 2)
-        if left and Fraction(len(left & right), len(left | right)) >= Fraction(threshold)
-    ]
+    expected = _similar_pairs(names, Fraction(threshold))
     listed = [(number, name, None) for number, name in enumerate(names)]
-    drivers = frame(spark, "id bigint, full_name string, birthdate date", listed)
+    drivers = frame(spark, DRIVER_COLUMNS, listed)
     found = search.similar_driver_names(drivers, float(threshold))
     assert expected and rows(found, "driver_a driver_b") == expected
 
@@ -71,6 +79,31 @@ def test_a_flood_of_one_name_is_grouped_without_forming_its_pairs(spark):
     assert rows(groups) == [(0, 15_000), (1, 15_000)]
 
 
+def test_a_flood_of_near_copies_takes_a_few_links_per_copy(spark):
+    # The name is made up for the test.
+    copies = spark.range(3000).selectExpr(
+        "id", "concat('Maximiliane von Hohenbruck-Waldegg ', id) AS name", "1 AS block"
+    )
+    links = connecting_pairs(with_trigram_set(copies, "name"), 0.7).distinct()
+    assert links.count() < 3000 * 40
+    assert rows(connected_components(links)) == [(number, 0) for number in range(1, 3000)]
+
+
+@pytest.mark.parametrize("seed", [17, 19])
+def test_groups_are_what_all_compatible_pairs_connect(spark, seed):
+    dice = random.Random(seed)
+    names = _variants(dice) * 2
+    born = dice.choices([None, *(date(1990, 1, day) for day in range(1, 9))], k=len(names))
+    group = list(range(len(names)))
+    for a, b in _similar_pairs(names, Fraction("0.7")):
+        if born[a] == born[b] or None in (born[a], born[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if member == high else member for member in group]
+    drivers = frame(spark, DRIVER_COLUMNS, zip(range(len(names)), names, born))
+    expected = [(driver, first, group.count(first)) for driver, first in enumerate(group)]
+    assert rows(search.duplicate_driver_groups(drivers)) == expected
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(13).sample(range(150), 150)
     chains = [nodes[:120], nodes[120:]]

@@ -37,12 +37,13 @@ def test_job_equals_a_call_by_call_replay(spark, data_root, name):
     assert rows(getattr(race_day, name)(spark, data_dir)) == getattr(sequential, name)(data_dir)
 
 
-def test_a_long_chain_of_baskets_takes_few_passes(spark, monkeypatch):
+def test_a_long_chain_of_baskets_takes_few_passes(spark, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     passes, unopposed = [], units._unopposed
     monkeypatch.setattr(units, "_unopposed", lambda claims: passes.append(1) or unopposed(claims))
     chain = [{seat, seat + 1} for seat in range(1000)]
     assert _awarded(spark, chain) == _first_come_first_served(chain)
-    assert len(passes) < 25
+    assert len(passes) == 2
 
 
 def test_a_rush_that_creeps_along_the_seats(spark):
