@@ -1,18 +1,10 @@
-"""Flat laps: validation, lookups and pace analysis.
+"""Flat laps: validation and lookups. A *run* is one driver's laps in one session."""
 
-A *run* is one driver's laps in one session. After :func:`current_laps` it has one row per lap
-number, so a window over a run is as long as the race, however large the session's field and however
-often laps were sent. Comparisons across a whole session go through sliced windows.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.laps import SECTORS, lap_time, sector_time
-from lapledger.functions.text import normalized
-from lapledger.operators.calendar import sessions_with
 from lapledger.operators.frames import accepted
-from lapledger.operators.ordering import so_far, with_position
 from lapledger.operators.skew import key_list, last_per_key
 
 RUN = ["session_id", "driver_id"]
@@ -22,12 +14,6 @@ TIMING = [*SECTORS, "tyre_compound"]
 LAP_TIME = "decimal(12,4)"
 RACE_TIME = "decimal(22,4)"
 
-MOVING_MEAN_LAPS = 5
-# Laps slower than this share of their stint's best were spent in the pits or behind a safety car.
-RACING_PACE_PERCENT = 107
-# Quantiles are right to within 1/accuracy of the laps.
-QUANTILE_ACCURACY = 1000
-
 
 def judge_laps(feed: DataFrame) -> DataFrame:
     """Add a ``reason`` to laps that lack a key, or have a sector too large to be stored."""
@@ -81,140 +67,3 @@ def race_history(feed: DataFrame, sessions: DataFrame, drivers: DataFrame) -> Da
 def without_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     """Laps or documents, less those whose ``session_id`` is in ``sessions``."""
     return rows.join(sessions, "session_id", "left_anti").select(*rows.columns)
-
-
-def pace_chart(laps: DataFrame) -> DataFrame:
-    """Each lap's time, its change on the lap before, a moving mean and the best so far."""
-    number, time = F.col("lap_number").cast("bigint"), F.col("lap_time")
-    run = Window.partitionBy(*RUN).orderBy("number")
-    follows_directly = F.lag("number").over(run) + 1 == F.col("number")
-    return laps.withColumn("number", number).select(
-        *LAP_KEY,
-        time,
-        F.when(follows_directly, time - F.lag(time).over(run)).cast(LAP_TIME).alias("delta"),
-        F.avg(time.cast("double"))
-        .over(run.rangeBetween(1 - MOVING_MEAN_LAPS, 0))
-        .alias("moving_mean"),
-        F.min(time).over(so_far(run)).alias("best_so_far"),
-    )
-
-
-def best_laps(laps: DataFrame) -> DataFrame:
-    """Each session's classification by fastest lap, with gaps and each driver's ideal lap."""
-    first, second, third = (F.min(name) for name in SECTORS)
-    runs = (
-        laps.where(F.col("lap_time").isNotNull())
-        .groupBy(*RUN)
-        .agg(
-            F.min("lap_time").alias("best_time"),
-            F.min_by("lap_number", F.struct("lap_time", "lap_number")).alias("best_lap"),
-            (first + second + third).cast(LAP_TIME).alias("ideal_time"),
-        )
-    )
-    ranked = with_position(
-        runs, ["session_id"], ["best_time"], spread_by="driver_id", leader="fastest"
-    )
-    gap = (F.col("best_time") - F.col("fastest")).cast(LAP_TIME)
-    return ranked.select(*runs.columns, gap.alias("gap"), "position")
-
-
-def lap_positions(laps: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The running order and gaps after each lap of each race.
-
-    A driver is placed for as long as all their laps from the first are present and timed.
-    """
-    races = sessions.where(normalized("session_type") == "RACE")
-    run = Window.partitionBy(*RUN).orderBy("lap_number")
-    progress = (
-        laps.where((F.col("lap_number") > 0) & F.col("lap_time").isNotNull())
-        .join(races.select(F.col("id").alias("session_id")), "session_id", "left_semi")
-        # Otherwise the window would inherit the join's partitioning, one task per session.
-        .repartition(*RUN)
-        .withColumns(
-            {
-                "elapsed": F.sum("lap_time").over(so_far(run)).cast(RACE_TIME),
-                "laps_timed": F.row_number().over(run),
-            }
-        )
-        .where(F.col("laps_timed") == F.col("lap_number"))
-        .select(*LAP_KEY, "elapsed")
-    )
-    ranked = with_position(
-        progress, ["session_id", "lap_number"], ["elapsed"], spread_by="driver_id", leader="lead"
-    )
-    gap = (F.col("elapsed") - F.col("lead")).cast(RACE_TIME)
-    return ranked.select(*LAP_KEY, "elapsed", "position", gap.alias("gap"))
-
-
-def _with_stints(laps: DataFrame) -> DataFrame:
-    """Add ``compound``, and ``stint``, which counts the run's changes of it from 1."""
-    run = Window.partitionBy(*RUN).orderBy("lap_number")
-    changed = ~F.lag("compound").over(run).eqNullSafe(F.col("compound"))
-    return (
-        laps.withColumn("compound", normalized("tyre_compound"))
-        .withColumn("opens", ((F.row_number().over(run) == 1) | changed).cast("int"))
-        .withColumn("stint", F.sum("opens").over(so_far(run)).cast("int"))
-    )
-
-
-def tyre_stints(laps: DataFrame) -> DataFrame:
-    """Each unbroken sequence of laps on one compound, with its length and pace."""
-    return (
-        _with_stints(laps)
-        .groupBy(*RUN, "stint", "compound")
-        .agg(
-            F.min("lap_number").alias("first_lap"),
-            F.max("lap_number").alias("last_lap"),
-            F.count("*").alias("laps"),
-            F.min("lap_time").alias("best_time"),
-            F.avg(F.col("lap_time").cast("double")).alias("mean_time"),
-        )
-    )
-
-
-def tyre_wear(laps: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Seconds lost per lap on each track and compound, from the laps driven at racing pace.
-
-    It is the least-squares slope shared by all stints when each has its own intercept. That slope
-    is a ratio of sums over stints, so the fit takes aggregations only.
-    """
-    stint_best = F.min("lap_time").over(Window.partitionBy(*RUN, "stint"))
-    time, number = F.col("lap_time").cast("double"), F.col("lap_number").cast("double")
-    stints = (
-        _with_stints(laps)
-        .where(F.col("compound").isNotNull())
-        .withColumn("stint_best", stint_best)
-        .where(F.col("lap_time") * 100 <= F.col("stint_best") * RACING_PACE_PERCENT)
-        .groupBy(*RUN, "stint", "compound")
-        .agg(
-            F.count("*").alias("laps"),
-            F.regr_sxy(time, number).alias("covariation"),
-            F.regr_sxx(time, number).alias("variation"),
-        )
-    )
-    return (
-        stints.join(sessions_with(calendar, "track_id"), "session_id")
-        .groupBy("track_id", "compound")
-        .agg(
-            F.count("*").alias("stints"),
-            F.sum("laps").alias("laps"),
-            F.try_divide(F.sum("covariation"), F.sum("variation")).alias("wear"),
-        )
-    )
-
-
-def lap_quantiles(
-    laps: DataFrame, calendar: DataFrame, percents: tuple[int, ...] = (10, 50, 90)
-) -> DataFrame:
-    """Estimated percentiles of lap time per track and compound, from mergeable sketches."""
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("lap_time", shares, QUANTILE_ACCURACY)
-    return (
-        laps.where(F.col("lap_time").isNotNull())
-        .join(sessions_with(calendar, "track_id"), "session_id")
-        .groupBy("track_id", normalized("tyre_compound").alias("compound"))
-        .agg(
-            F.count("*").alias("laps"),
-            *(quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
-        )
-    )

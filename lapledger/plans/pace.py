@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.operators import laps
+from lapledger.operators import laps, pace
 from lapledger.operators.calls import calls_named
 from lapledger.plans.steps import calendar_of
 from lapledger.sources.inputs import Inputs
@@ -22,32 +22,32 @@ def race_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_pace_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the series behind a pace chart: lap time, change, moving mean and best so far."""
-    return laps.pace_chart(laps.current_laps(Inputs(spark, data_dir).laps))
+    return pace.pace_chart(laps.current_laps(Inputs(spark, data_dir).laps))
 
 
 def session_best_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each session by fastest lap."""
-    return laps.best_laps(laps.current_laps(Inputs(spark, data_dir).laps))
+    return pace.best_laps(laps.current_laps(Inputs(spark, data_dir).laps))
 
 
 def race_lap_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the running order and the gaps of every race, lap by lap."""
     inputs = Inputs(spark, data_dir)
-    return laps.lap_positions(laps.current_laps(inputs.laps), inputs.sessions)
+    return pace.lap_positions(laps.current_laps(inputs.laps), inputs.sessions)
 
 
 def tyre_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every run into tyre stints."""
-    return laps.tyre_stints(laps.current_laps(Inputs(spark, data_dir).laps))
+    return pace.tyre_stints(laps.current_laps(Inputs(spark, data_dir).laps))
 
 
 def tyre_wear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how many seconds per lap each compound loses on each track."""
     inputs = Inputs(spark, data_dir)
-    return laps.tyre_wear(laps.current_laps(inputs.laps), calendar_of(inputs))
+    return pace.tyre_wear(laps.current_laps(inputs.laps), calendar_of(inputs))
 
 
 def approx_lap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of lap times per track and compound."""
     inputs = Inputs(spark, data_dir)
-    return laps.lap_quantiles(laps.current_laps(inputs.laps), calendar_of(inputs))
+    return pace.lap_quantiles(laps.current_laps(inputs.laps), calendar_of(inputs))
