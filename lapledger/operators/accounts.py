@@ -30,7 +30,7 @@ def with_roles(users: DataFrame, *columns: str) -> DataFrame:
     return users.select(*columns, F.inline(earliest_grants))
 
 
-def judge_registrations(requests: DataFrame, users: DataFrame) -> DataFrame:
+def validate_registrations(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Add a ``reason`` to each request whose ``email`` is missing or already taken.
 
     An address goes to the lowest ``seq`` that asks for it, unless an account has it, even a

@@ -85,7 +85,7 @@ def tracks_of(rounds: DataFrame) -> DataFrame:
     return first_per_key(described, ["id"], "grand_prix_id").drop("grand_prix_id")
 
 
-def judge_sessions(sessions: DataFrame, rounds: DataFrame) -> DataFrame:
+def validate_sessions(sessions: DataFrame, rounds: DataFrame) -> DataFrame:
     """Add the ``reason`` 'missing_round' to sessions that name a round which doesn't exist."""
     orphaned = F.col("grand_prix_id").isNotNull() & ~F.col("known_round")
     return with_known(sessions, "grand_prix_id", rounds, "known_round").select(

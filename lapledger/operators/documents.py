@@ -15,15 +15,15 @@ from lapledger.operators.laps import LAP_KEY, LAP_TIME, RACE_TIME, RUN, TIMING,
 from lapledger.operators.skew import first_per_key, salted_join, with_keys_in
 
 
-def judge_documents(uploads: DataFrame) -> DataFrame:
+def validate_documents(uploads: DataFrame) -> DataFrame:
     """Add the ``reason`` 'missing_key' to documents without a session or a driver."""
     keyless = F.col("session_id").isNull() | F.col("driver_id").isNull()
     return uploads.withColumn("reason", F.when(keyless, "missing_key"))
 
 
-def storable_documents(judged: DataFrame) -> DataFrame:
+def storable_documents(checked: DataFrame) -> DataFrame:
     """The accepted documents, with an empty list of laps where they have none."""
-    return accepted(judged).withColumn("laps", F.coalesce("laps", F.array()))
+    return accepted(checked).withColumn("laps", F.coalesce("laps", F.array()))
 
 
 def first_documents(documents: DataFrame) -> DataFrame:

@@ -36,11 +36,11 @@ def with_known(rows: DataFrame, column: str, parents: DataFrame, flag: str) -> D
     return rows.join(known, column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The rows against which a check found no ``reason``."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """The rows that a check refused, with its ``reason``."""
-    return judged.where(F.col("reason").isNotNull())
+    return checked.where(F.col("reason").isNotNull())

@@ -74,8 +74,8 @@ def dependants(children: DataFrame, column: str, parents: DataFrame) -> DataFram
     )
 
 
-def _refuse(judged: DataFrame, breaks: Column, reason: str) -> DataFrame:
-    return judged.withColumn("reason", F.coalesce("reason", F.when(breaks, reason)))
+def _refuse(checked: DataFrame, breaks: Column, reason: str) -> DataFrame:
+    return checked.withColumn("reason", F.coalesce("reason", F.when(breaks, reason)))
 
 
 def violations(
@@ -85,16 +85,16 @@ def violations(
 
     A unique value is kept by the lowest id among the rows whose parents exist.
     """
-    judged = rows.withColumn("reason", F.lit(None).cast("string"))
+    checked = rows.withColumn("reason", F.lit(None).cast("string"))
     for key, parent in parents.items():
         orphaned = F.col(key.column).isNotNull() & ~F.col("known")
         # The checkpoint makes the ids a plain table, so that Spark can split a hot parent's join.
-        judged = with_known(judged, key.column, checkpoint(parent.select("id")), "known")
-        judged = _refuse(judged, orphaned, key.reason).drop("known")
+        checked = with_known(checked, key.column, checkpoint(parent.select("id")), "known")
+        checked = _refuse(checked, orphaned, key.reason).drop("known")
     if unique:
         value = F.when(F.isnull("reason"), F.expr(unique.value)).alias("value")
-        judged = checkpoint(judged.select("id", "reason", value))
-        keepers = judged.groupBy("value").agg(F.min("id").alias("id"))
+        checked = checkpoint(checked.select("id", "reason", value))
+        keepers = checked.groupBy("value").agg(F.min("id").alias("id"))
         repeated = F.col("value").isNotNull() & ~F.col("keeps")
-        judged = _refuse(with_known(judged, "id", keepers, "keeps"), repeated, unique.reason)
-    return rejected(judged).select("id", "reason")
+        checked = _refuse(with_known(checked, "id", keepers, "keeps"), repeated, unique.reason)
+    return rejected(checked).select("id", "reason")

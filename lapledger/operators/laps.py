@@ -15,7 +15,7 @@ LAP_TIME = "decimal(12,4)"
 RACE_TIME = "decimal(22,4)"
 
 
-def judge_laps(feed: DataFrame) -> DataFrame:
+def validate_laps(feed: DataFrame) -> DataFrame:
     """Add a ``reason`` to laps that lack a key, or have a sector too large to be stored."""
     keyless = F.greatest(*(F.isnull(name) for name in LAP_KEY))
     overflows = (F.isnotnull(name) & sector_time(F.col(name)).isNull() for name in SECTORS)
@@ -23,9 +23,9 @@ def judge_laps(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", reason)
 
 
-def storable_laps(judged: DataFrame) -> DataFrame:
+def storable_laps(checked: DataFrame) -> DataFrame:
     """The accepted laps, with their sectors at the stored precision."""
-    return accepted(judged).withColumns({name: sector_time(F.col(name)) for name in SECTORS})
+    return accepted(checked).withColumns({name: sector_time(F.col(name)) for name in SECTORS})
 
 
 def keyed_laps(feed: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def is_effective() -> Column:
     return (F.col("op") == "drop") | (_is_scoring() & _is_complete())
 
 
-def judge_commands(events: DataFrame) -> DataFrame:
+def validate_commands(events: DataFrame) -> DataFrame:
     """The set, incr and drop events, with a ``reason`` for those that lack a member or amount."""
     reason = F.when(F.col("member_name").isNull(), "missing_member").otherwise("missing_amount")
     return events.where(_is_scoring() | (F.col("op") == "drop")).select(

@@ -24,7 +24,7 @@ def _wins() -> Column:
     return F.count_if(F.col("finish_position") == 1)
 
 
-def judge_results(calls: DataFrame, drivers: DataFrame, calendar: DataFrame) -> DataFrame:
+def validate_results(calls: DataFrame, drivers: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add each call's ``season_year``, and a ``reason`` if it lacks that or a known driver."""
     reason = F.when(~F.col("known_driver"), "unknown_driver").when(
         F.col("season_year").isNull(), "no_season"

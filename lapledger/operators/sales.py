@@ -52,12 +52,12 @@ def tickets_of_orders(tickets: DataFrame, items: DataFrame, orders: DataFrame) -
     return with_keys_in(tickets, held.select(F.col("ticket_id").alias("id")), ["id"])
 
 
-def judge_sales(
+def validate_sales(
     calls: DataFrame, tickets: DataFrame, tiers: DataFrame, users: DataFrame, items: DataFrame
 ) -> DataFrame:
     """Add the ticket's ``session_id`` and ``price``, and a ``reason`` if the call can't succeed.
 
-    Each call is judged by itself against the tables; :func:`first_sales` settles rivalry. A sale
+    Each call is checked by itself against the tables; :func:`first_sales` settles rivalry. A sale
     needs no user, but one that is named must exist.
     """
     calls = checkpoint(calls.drop("session_id"))
@@ -91,9 +91,9 @@ def first_sales(valid_calls: DataFrame) -> DataFrame:
     return first_per_key(valid_calls, ["ticket_id"], "seq")
 
 
-def refused_sales(judged: DataFrame, sales: DataFrame) -> DataFrame:
+def refused_sales(checked: DataFrame, sales: DataFrame) -> DataFrame:
     """The calls that made no sale. A valid call that came too late is 'already_ordered'."""
-    return judged.join(sales, "seq", "left_anti").fillna("already_ordered", ["reason"])
+    return checked.join(sales, "seq", "left_anti").fillna("already_ordered", ["reason"])
 
 
 def number_sales(sales: DataFrame, last_order: int, last_item: int) -> DataFrame:

@@ -14,7 +14,7 @@ from lapledger.operators.skew import with_keys_in
 SAMPLE_KEY = [*LAP_KEY, "sensor", "offset_ms"]
 
 
-def judge_samples(samples: DataFrame) -> DataFrame:
+def validate_samples(samples: DataFrame) -> DataFrame:
     """Add a ``reason`` to samples that can't be placed or carry no finite reading."""
     keyless = F.greatest(*(F.isnull(name) for name in SAMPLE_KEY))
     finite = (F.abs("value") < float("inf")).eqNullSafe(True)

@@ -90,17 +90,17 @@ def award_tickets(claims: DataFrame) -> DataFrame:
     return union_all(awarded)
 
 
-def _too_late(judged: DataFrame) -> DataFrame:
+def _too_late(checked: DataFrame) -> DataFrame:
     """``first_seq`` and ``seq`` of the valid sale calls whose ticket was sold before them."""
     is_claim = is_call("sell_ticket") & F.col("reason").isNull()
-    claims = judged.where(is_claim).select(UNIT, "ticket_id", "seq")
+    claims = checked.where(is_claim).select(UNIT, "ticket_id", "seq")
     # Only tickets that are asked for more than once can make one unit depend on another.
     disputed = claims.groupBy("ticket_id").count().where("count > 1").drop("count")
     rivals = checkpoint(salted_join(claims, disputed, ["ticket_id"], spread_by="seq"))
 
     firsts = first_per_key(rivals, [UNIT, "ticket_id"], "seq")
     repeats = rivals.join(firsts, "seq", "left_anti")
-    doomed = rejected(judged).select(UNIT).union(repeats.select(UNIT))
+    doomed = rejected(checked).select(UNIT).union(repeats.select(UNIT))
     owners = award_tickets(_without_units(firsts.drop("seq"), doomed))
     beaten = salted_join(
         firsts, owners.withColumnRenamed(UNIT, "owner"), ["ticket_id"], spread_by="seq"
@@ -108,18 +108,18 @@ def _too_late(judged: DataFrame) -> DataFrame:
     return repeats.select(UNIT, "seq").union(beaten.select(UNIT, "seq"))
 
 
-def settle_units(judged: DataFrame) -> DataFrame:
-    """Decide the units of calls that have each been judged by themselves.
+def settle_units(checked: DataFrame) -> DataFrame:
+    """Decide the units of calls that have each been checked by themselves.
 
     Sales get the ``reason`` 'already_ordered' if their own unit or an earlier committed one sold
     the ticket first. Every call gets its unit's ``failed_seq``, which is null if the unit commits.
     """
-    judged = scratch_table(judged)
-    failures = scratch_table(rejected(judged).select(UNIT, "seq").union(_too_late(judged)))
+    checked = scratch_table(checked)
+    failures = scratch_table(rejected(checked).select(UNIT, "seq").union(_too_late(checked)))
     failed_units = checkpoint(failures.groupBy(UNIT).agg(F.min("seq").alias("failed_seq")))
     failed_calls = failures.select("seq", F.lit("already_ordered").alias("other_reason"))
     return (
-        judged.join(failed_units, UNIT, "left")
+        checked.join(failed_units, UNIT, "left")
         .join(failed_calls, "seq", "left")
         .withColumn("reason", F.coalesce("reason", "other_reason"))
         .drop("other_reason")

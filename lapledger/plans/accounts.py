@@ -54,13 +54,13 @@ def register_users(
     requests = calls_named(inputs.calls, "add_user").withColumnRenamed("arg_text", "email")
     for batch in journal.pending(requests, batches):
         users = warehouse.read(APP_USERS)
-        judged = checkpoint(accounts.judge_registrations(batch, users))
-        added = assign_ids(accepted(judged), ["seq"], after=highest_ids(users)[0])
+        checked = checkpoint(accounts.validate_registrations(batch, users))
+        added = assign_ids(accepted(checked), ["seq"], after=highest_ids(users)[0])
         warehouse.commit(
-            append(REGISTRATIONS, union_all([added, rejected(judged)])),
+            append(REGISTRATIONS, union_all([added, rejected(checked)])),
             append(APP_USERS, mutations.insert_rows(APP_USERS, added)),
             audited(warehouse, entries_for(added, "users", "INSERT")),
-            journal.quarantine(rejected(judged)),
+            journal.quarantine(rejected(checked)),
         )
     created = warehouse.read(APP_USERS).select("id", "is_active", "created_at")
     answered = warehouse.read(REGISTRATIONS)
@@ -84,7 +84,7 @@ def soft_delete(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     journal = Journal(warehouse, DELETION_CALLS)
     calls = deletion_calls(inputs.calls, *(table.name for table in SOFT_DELETED))
     entry = journal.entry(journal.unseen(calls))
-    recent = entry.rows.unionByName(journal.overtaking(entry))
+    recent = journal.with_overtaking(entry, "table_name", "row_id")
 
     marks = []
     for table in SOFT_DELETED:

@@ -26,7 +26,7 @@ UNION ALL SELECT 'tickets', id, seat_section, updated_at FROM tickets WHERE dele
 
 REGISTER_USERS = f"""
 WITH {CALLS},
-judged AS (
+checked AS (
     SELECT seq, arg_text AS email, called_at,
            CASE WHEN arg_text IS NULL THEN 'missing_email'
                 WHEN lower(arg_text) IN (SELECT lower(u.email) FROM app_users u)
@@ -40,7 +40,7 @@ SELECT seq, email, outcome,
                  + row_number() OVER (PARTITION BY outcome ORDER BY seq) END AS user_id,
        CASE WHEN outcome = 'added' THEN true END AS is_active,
        CASE WHEN outcome = 'added' THEN called_at END AS created_at
-FROM judged
+FROM checked
 """
 
 SOFT_DELETE = f"""

@@ -88,15 +88,15 @@ def load_calendar(
     }
     planned = inputs.sessions.select("id", "grand_prix_id", "session_type", "session_datetime")
     known_rounds = inputs.rounds.select("id").union(warehouse.read(ROUNDS).select("id"))
-    judged = checkpoint(calendar.judge_sessions(planned, checkpoint(known_rounds.distinct())))
-    new_sessions = called_by(unseen(warehouse, SESSIONS, accepted(judged)), actor, now)
+    checked = checkpoint(calendar.validate_sessions(planned, checkpoint(known_rounds.distinct())))
+    new_sessions = called_by(unseen(warehouse, SESSIONS, accepted(checked)), actor, now)
     warehouse.commit(
         *(
             append_unseen(warehouse, table, insert_rows(table, called_by(rows, actor, now)))
             for table, rows in supplied.items()
         ),
         append(SESSIONS, insert_rows(SESSIONS, new_sessions)),
-        append_unseen(warehouse, quarantine_of(SESSIONS), rejected(judged)),
+        append_unseen(warehouse, quarantine_of(SESSIONS), rejected(checked)),
         audited(warehouse, entries_for(new_sessions, "sessions", "INSERT")),
     )
     return _calendar_inventory(warehouse)
@@ -129,7 +129,7 @@ def update_session_status(
     journal = Journal(warehouse, STATUS_CALLS)
     for batch in journal.pending(calls_named(inputs.calls, "set_status"), batches):
         sessions, entry = warehouse.read(SESSIONS), journal.entry(batch)
-        recent = entry.rows.unionByName(journal.overtaking(entry))
+        recent = journal.with_overtaking(entry, "session_id")
         matched = matching_calls(sessions, entry.rows, "session_id")
         warehouse.commit(
             entry,

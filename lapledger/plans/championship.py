@@ -21,7 +21,7 @@ def result_writes(warehouse: Warehouse, valid_calls: DataFrame) -> list[Write]:
 
 def commit_result_calls(journal: Journal, inputs: Inputs, calls: DataFrame) -> None:
     """Record a batch of new result calls, and quarantine those that are invalid."""
-    entry = journal.entry(results.judge_results(calls, inputs.drivers, calendar_of(inputs)))
+    entry = journal.entry(results.validate_results(calls, inputs.drivers, calendar_of(inputs)))
     writes = result_writes(journal.warehouse, accepted(entry.rows))
     journal.warehouse.commit(entry, *writes, journal.quarantine(rejected(entry.rows)))
 

@@ -29,10 +29,10 @@ from lapledger.sources.warehouse import Warehouse, append, replace, upsert
 def write_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the uploads that name their session and driver, and describe the stored documents."""
     warehouse = Warehouse(spark, output_dir)
-    judged = documents.judge_documents(Inputs(spark, data_dir).documents)
+    checked = documents.validate_documents(Inputs(spark, data_dir).documents)
     warehouse.commit(
-        append_unseen(warehouse, TELEMETRY_DOCS, documents.storable_documents(judged)),
-        append_unseen(warehouse, quarantine_of(TELEMETRY_DOCS), rejected(judged)),
+        append_unseen(warehouse, TELEMETRY_DOCS, documents.storable_documents(checked)),
+        append_unseen(warehouse, quarantine_of(TELEMETRY_DOCS), rejected(checked)),
     )
     return warehouse.read(TELEMETRY_DOCS).select(
         "doc_id",
@@ -54,11 +54,11 @@ def read_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = f"{warehouse.root}/exports/{uuid.uuid4().hex}"
     unexported = export_documents(Inputs(spark, data_dir).documents, folder)
     malformed = F.when(F.col("malformed_line").isNotNull(), "malformed_line")
-    lines = documents.judge_documents(import_documents(spark, folder))
-    judged = checkpoint(lines.withColumn("reason", F.coalesce(malformed, "reason")))
-    refused = [rejected(judged), unexported.withColumn("reason", F.lit("invalid_setup"))]
+    lines = documents.validate_documents(import_documents(spark, folder))
+    checked = checkpoint(lines.withColumn("reason", F.coalesce(malformed, "reason")))
+    refused = [rejected(checked), unexported.withColumn("reason", F.lit("invalid_setup"))]
     warehouse.commit(
-        replace(IMPORTED_DOCUMENTS, documents.storable_documents(judged)),
+        replace(IMPORTED_DOCUMENTS, documents.storable_documents(checked)),
         replace(quarantine_of(IMPORTED_DOCUMENTS), union_all(refused)),
     )
     return warehouse.read(IMPORTED_DOCUMENTS).select(

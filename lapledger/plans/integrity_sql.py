@@ -104,7 +104,7 @@ items AS (
                 THEN 'missing_user' END AS reason
     FROM order_items
 ),
-judged(table_name, row_id, reason) AS (
+checked(table_name, row_id, reason) AS (
     SELECT 'app_users', * FROM users UNION ALL SELECT 'race_sessions', * FROM sessions
     UNION ALL SELECT 'tickets', * FROM places
     UNION ALL
@@ -114,5 +114,5 @@ judged(table_name, row_id, reason) AS (
                                  THEN 'duplicate_ticket' END)
     FROM items
 )
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 """

@@ -30,10 +30,10 @@ _SECONDS = "decimal(20,3)"
 
 def commit_laps(warehouse: Warehouse, feed: DataFrame) -> None:
     """Store the feed's good laps and quarantine the others as they came. Known ids are skipped."""
-    judged = laps.judge_laps(feed)
+    checked = laps.validate_laps(feed)
     warehouse.commit(
-        append_unseen(warehouse, LAPS, laps.storable_laps(judged).dropDuplicates(["id"])),
-        append_unseen(warehouse, REJECTED_LAPS, rejected(judged).dropDuplicates(["id"])),
+        append_unseen(warehouse, LAPS, laps.storable_laps(checked).dropDuplicates(["id"])),
+        append_unseen(warehouse, REJECTED_LAPS, rejected(checked).dropDuplicates(["id"])),
     )
 
 

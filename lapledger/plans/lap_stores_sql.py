@@ -1,15 +1,15 @@
 """The results of the lap storage jobs, stated in DuckDB SQL."""
 
-from lapledger.plans.shared_sql import ALL_SECTORS, FIRST_DOCUMENTS, JUDGED_LAPS
+from lapledger.plans.shared_sql import ALL_SECTORS, CHECKED_LAPS, FIRST_DOCUMENTS
 
 _IS_PURGED = """coalesce(
     session_id IN (SELECT session_id FROM app_calls WHERE call_name = 'purge_session'), false)"""
 
 APPEND_LAPS = f"""
-WITH {JUDGED_LAPS}
+WITH {CHECKED_LAPS}
 SELECT id, outcome, j.session_id, j.driver_id, j.lap_number, s.sector_1, s.sector_2, s.sector_3,
        j.tyre_compound
-FROM judged_laps j LEFT JOIN stored_laps s USING (id)
+FROM checked_laps j LEFT JOIN stored_laps s USING (id)
 """
 
 NEST_LAPS = f"""
@@ -24,7 +24,7 @@ GROUP BY session_id, driver_id, car_setup
 """
 
 TELEMETRY_STORE_RUN = f"""
-WITH {JUDGED_LAPS},
+WITH {CHECKED_LAPS},
 runs AS (
     SELECT session_id, driver_id, count(*) AS laps, {ALL_SECTORS}::DECIMAL(20, 3) AS total
     FROM stored_laps GROUP BY session_id, driver_id

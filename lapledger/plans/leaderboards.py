@@ -14,7 +14,7 @@ from lapledger.sources.warehouse import Warehouse, Write, upsert
 
 
 def board_writes(journal: Journal, commands: DataFrame) -> tuple[list[Write], DataFrame]:
-    """The writes for a batch of new, judged commands, and the members that it changes."""
+    """The writes for a batch of new, checked commands, and the members that it changes."""
     entry = journal.entry(commands)
     boards = journal.warehouse.read(BOARDS)
     changed = checkpoint(leaderboards.apply_commands(boards, entry.rows, journal.overtaking(entry)))
@@ -38,7 +38,7 @@ def leaderboard_replay(
     """Apply set, increment and drop commands to the stored boards, and rank every member."""
     warehouse = Warehouse(spark, output_dir)
     journal = Journal(warehouse, BOARD_COMMANDS)
-    commands = leaderboards.judge_commands(Inputs(spark, data_dir).score_events)
+    commands = leaderboards.validate_commands(Inputs(spark, data_dir).score_events)
     for batch in journal.pending(commands, batches):
         writes, _ = board_writes(journal, batch)
         warehouse.commit(*writes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions import auditing, dates, laps, scoring
 from lapledger.operators import mutations, ordering, results
-from lapledger.operators.accounts import judge_registrations
+from lapledger.operators.accounts import validate_registrations
 from lapledger.operators.calls import calls_named
 from lapledger.operators.frames import accepted
 from lapledger.plans.steps import calendar_of
@@ -34,8 +34,8 @@ def win_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the results table that the valid calls would leave, with the calls behind each row."""
     inputs = Inputs(spark, data_dir)
-    judged = results.judge_results(_result_calls(inputs), inputs.drivers, calendar_of(inputs))
-    valid = checkpoint(accepted(judged))
+    checked = results.validate_results(_result_calls(inputs), inputs.drivers, calendar_of(inputs))
+    valid = checkpoint(accepted(checked))
     entered = results.upsert_results(no_rows(spark, SESSION_RESULTS.schema), valid)
     return SESSION_RESULTS.conform(entered)
 
@@ -44,7 +44,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the user id that each acceptable registration would get."""
     inputs = Inputs(spark, data_dir)
     requests = calls_named(inputs.calls, "add_user").withColumnRenamed("arg_text", "email")
-    granted = accepted(judge_registrations(requests.distinct(), inputs.users))
+    granted = accepted(validate_registrations(requests.distinct(), inputs.users))
     return ordering.assign_ids(granted, ["seq"], *ordering.highest_ids(inputs.users))
 
 

@@ -16,19 +16,19 @@ from lapledger.operators.audit import entries_for
 from lapledger.operators.calendar import sessions_extended
 from lapledger.operators.calls import is_call, transactional_calls
 from lapledger.operators.frames import union_all, with_known
-from lapledger.operators.results import judge_results
+from lapledger.operators.results import validate_results
 from lapledger.operators.skew import key_list
 from lapledger.operators.units import took_effect
 from lapledger.plans.championship import result_writes
 from lapledger.plans.sales import (
     RESETS,
     commit_reset,
-    judge_sale_calls,
     numbered_sales,
     refund_writes,
     sale_writes,
     seed_sales,
     stored_sales,
+    validate_sale_calls,
 )
 from lapledger.plans.steps import DEFAULT_RUN_TIME, audited, calendar_of
 from lapledger.scratch import scratch_table
@@ -66,7 +66,7 @@ def apply_batch(
         stored = stored_sales(warehouse)
         cancels = batch.where(is_call("cancel_order"))
         cancels = with_known(cancels, "order_id", exported_orders, "known_order")
-        requests = judge_sale_calls(batch.where(is_call("sell_ticket")), warehouse, inputs)
+        requests = validate_sale_calls(batch.where(is_call("sell_ticket")), warehouse, inputs)
         entry = journal.entry(units.settle_units(union_all([requests, cancels])))
 
         sold = numbered_sales(entry.rows.where(took_effect("sell_ticket")), warehouse, stored)
@@ -114,8 +114,8 @@ def race_day_run(
     calls = transactional_calls(inputs.calls, "record_result", "sell_ticket")
     for batch in _pending_units(journal, calls, batches):
         stored = stored_sales(warehouse)
-        results = judge_results(batch.where(is_call("record_result")), inputs.drivers, calendar)
-        requests = judge_sale_calls(batch.where(is_call("sell_ticket")), warehouse, inputs)
+        results = validate_results(batch.where(is_call("record_result")), inputs.drivers, calendar)
+        requests = validate_sale_calls(batch.where(is_call("sell_ticket")), warehouse, inputs)
         entry = journal.entry(units.settle_units(union_all([requests, results])))
 
         recorded = entry.rows.where(took_effect("record_result"))

@@ -68,11 +68,11 @@ def refund_writes(changed: SalesTables) -> list[Write]:
     ]
 
 
-def judge_sale_calls(calls: DataFrame, warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """Judge sale calls against the tickets, users and order items that are in force."""
+def validate_sale_calls(calls: DataFrame, warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Check sale calls against the tickets, users and order items that are in force."""
     tables = (TICKETS, APP_USERS, ORDER_ITEMS)
     tickets, users, items = (in_force(warehouse, inputs, table) for table in tables)
-    return sales.judge_sales(calls, tickets, inputs.tiers, users, items)
+    return sales.validate_sales(calls, tickets, inputs.tiers, users, items)
 
 
 def _last_ids(warehouse: Warehouse, tables: SalesTables) -> dict[str, int]:
@@ -110,7 +110,7 @@ def sell_tickets(
     journal = Journal(warehouse, SALE_CALLS)
     for batch in journal.pending(calls_named(inputs.calls, "sell_ticket"), batches):
         stored = stored_sales(warehouse)
-        entry = journal.entry(judge_sale_calls(batch, warehouse, inputs))
+        entry = journal.entry(validate_sale_calls(batch, warehouse, inputs))
         sold = numbered_sales(sales.first_sales(accepted(entry.rows)), warehouse, stored)
         warehouse.commit(
             entry,
@@ -133,7 +133,7 @@ def cancel_orders(
     journal = Journal(warehouse, CANCEL_CALLS)
     for batch in journal.pending(calls_named(inputs.calls, "cancel_order"), batches):
         stored, entry = stored_sales(warehouse), journal.entry(batch)
-        recent = entry.rows.unionByName(journal.overtaking(entry))
+        recent = journal.with_overtaking(entry, "order_id")
         matched = matching_calls(stored.orders, entry.rows, "order_id")
         warehouse.commit(
             entry,
@@ -200,9 +200,11 @@ def refresh_dashboard(
     for within in batch_ranges(calls, "seq", batches):
         sells = calls_named(calls.where(within), "sell_ticket").distinct()
         cancels = calls_named(calls.where(within), "cancel_order")
-        judged = sales.judge_sales(sells, inputs.tickets, inputs.tiers, inputs.users, inputs.items)
+        checked = sales.validate_sales(
+            sells, inputs.tickets, inputs.tiers, inputs.users, inputs.items
+        )
         freed = sales.tickets_of_orders(inputs.tickets, inputs.items, cancels)
-        moves = checkpoint(sales.ticket_moves(accepted(judged), freed))
+        moves = checkpoint(sales.ticket_moves(accepted(checked), freed))
         entry = journal.entry(journal.unseen(moves))
         figures = sales.apply_moves(warehouse.read(SESSION_FIGURES), entry.rows)
         warehouse.commit(entry, upsert(SESSION_FIGURES, figures))

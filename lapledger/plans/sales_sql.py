@@ -4,7 +4,7 @@ from lapledger.plans.shared_sql import CALLS, RUN_TIME, VALID_SALE_CALLS
 
 SELL_TICKETS = f"""
 WITH {VALID_SALE_CALLS},
-judged AS (
+checked AS (
     SELECT seq, ticket_id, user_id, base_price,
            CASE WHEN t.id IS NULL THEN 'unknown_ticket'
                 WHEN user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM app_users)
@@ -23,7 +23,7 @@ SELECT seq, ticket_id, user_id, outcome, CASE WHEN outcome = 'sold' THEN base_pr
        CASE WHEN outcome = 'sold'
             THEN (SELECT coalesce(max(i.order_id), 0) FROM order_items i)
                  + row_number() OVER (PARTITION BY outcome ORDER BY seq) END AS order_id
-FROM judged
+FROM checked
 """
 
 CANCEL_ORDERS = f"""

@@ -73,7 +73,7 @@ boards AS (
     FROM history WHERE era = last_era AND next_seq IS NULL
 )"""
 
-JUDGED_LAPS = """judged_laps AS (
+CHECKED_LAPS = """checked_laps AS (
     SELECT DISTINCT *,
            CASE WHEN session_id IS NULL OR driver_id IS NULL OR lap_number IS NULL
                 THEN 'missing_key'
@@ -87,7 +87,7 @@ stored_laps AS (
            round(sector_1, 3)::DECIMAL(6, 3) AS sector_1,
            round(sector_2, 3)::DECIMAL(6, 3) AS sector_2,
            round(sector_3, 3)::DECIMAL(6, 3) AS sector_3, tyre_compound
-    FROM judged_laps WHERE outcome = 'stored'
+    FROM checked_laps WHERE outcome = 'stored'
 )"""
 
 LAP_TIME = """CASE WHEN sector_1 > 0 AND sector_2 > 0 AND sector_3 > 0

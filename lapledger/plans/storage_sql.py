@@ -1,6 +1,6 @@
 """The results of the storage jobs, stated in DuckDB SQL."""
 
-from lapledger.plans.shared_sql import JUDGED_LAPS
+from lapledger.plans.shared_sql import CHECKED_LAPS
 
 SCAN_TABLE = "FROM tickets"
 
@@ -16,4 +16,4 @@ SELECT table_name, lookup_key, count(*) AS row_count, min(id) AS min_id, max(id)
 FROM held GROUP BY table_name, lookup_key
 """
 
-DATABASE_TRANSFER = f"WITH {JUDGED_LAPS} FROM stored_laps"
+DATABASE_TRANSFER = f"WITH {CHECKED_LAPS} FROM stored_laps"

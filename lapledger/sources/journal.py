@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.skew import salted_join
 from lapledger.sources.stored import RIVAL_JOURNALS, quarantine_of
 from lapledger.sources.table import Table
 from lapledger.sources.warehouse import Warehouse, Write, append
@@ -51,7 +52,7 @@ class Journal:
     """
 
     def __init__(self, warehouse: Warehouse, table: Table):
-        rivals = (other for pair in RIVAL_JOURNALS if table in pair for other in pair - {table})
+        rivals = (other for group in RIVAL_JOURNALS if table in group for other in group - {table})
         if found := [rival.name for rival in rivals if rival in warehouse]:
             raise ValueError(
                 f"Another job applies these calls in {warehouse.root} (see its table {found[0]}). "
@@ -81,6 +82,17 @@ class Journal:
             return entry.rows.limit(0)
         return stored_since(self.warehouse, self.table, entry.rows, self.key)
 
+    def with_overtaking(self, entry: Write, *target: str) -> DataFrame:
+        """The batch, and the :meth:`overtaking` rows that have the same ``target`` as one of it.
+
+        Where the last call wins, applying these keeps a late call from undoing a newer one.
+        """
+        if self.table not in self.warehouse:
+            return entry.rows
+        named = entry.rows.select(*target).distinct()
+        newer = salted_join(self.overtaking(entry), named, target, "left_semi", spread_by=self.key)
+        return entry.rows.unionByName(newer)
+
     def quarantine(self, rows: DataFrame) -> Write:
         """Set refused rows aside, with their ``reason``."""
         return append(quarantine_of(self.table), rows)

@@ -181,7 +181,7 @@ SAMPLED_DOCUMENTS = Table(
 REFUND_MODEL = Table("refund_model", key=("folder",))
 DEMAND_MODEL = Table("ticket_demand_model", key=("folder",))
 
-# Journals: the feed rows that each job has applied, as it judged them.
+# Journals: the feed rows that each job has applied, as it checked them.
 _SEQ = ("seq",)
 _CALLER = "called_at timestamp, actor_id bigint"
 _UNIT_CALL = f"""seq bigint, first_seq bigint, txn_id bigint, call_name string, {_CALLER},
@@ -212,14 +212,12 @@ RACE_DAY_CALLS = Table(
     key=_SEQ,
 )
 
-# Journals of jobs that apply some of the same calls to the same tables. A warehouse that held both
-# of a pair would have those calls applied twice.
+# The journals that take in sales, cancellations and results respectively. A warehouse that held two
+# of a group would have those calls applied twice.
 RIVAL_JOURNALS = (
-    {BASKET_CALLS, SALE_CALLS},
-    {BASKET_CALLS, CANCEL_CALLS},
-    {RACE_DAY_CALLS, BASKET_CALLS},
-    {RACE_DAY_CALLS, SALE_CALLS},
-    {RACE_DAY_CALLS, RESULT_CALLS},
+    {SALE_CALLS, LIVE_SALE_CALLS, BASKET_CALLS, RACE_DAY_CALLS},
+    {CANCEL_CALLS, BASKET_CALLS},
+    {RESULT_CALLS, RACE_DAY_CALLS},
 )
 
 # Quarantines that reports read, and that must therefore have a schema even when they are empty.

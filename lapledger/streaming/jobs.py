@@ -10,7 +10,7 @@ from lapledger.operators.frames import accepted, rejected
 from lapledger.plans.championship import commit_result_calls
 from lapledger.plans.lap_stores import commit_laps
 from lapledger.plans.leaderboards import board_writes
-from lapledger.plans.sales import judge_sale_calls
+from lapledger.plans.sales import validate_sale_calls
 from lapledger.sources import stored
 from lapledger.sources.inputs import APP_CALLS, LAP_TIMES, ROW_CHANGES, SCORE_EVENTS, Inputs
 from lapledger.sources.journal import Journal, stored_since
@@ -98,7 +98,7 @@ def stream_ticket_sales(
     journal = Journal(warehouse, stored.LIVE_SALE_CALLS)
 
     def commit_batch(calls: DataFrame) -> None:
-        entry = journal.entry(judge_sale_calls(journal.unseen(calls), warehouse, inputs))
+        entry = journal.entry(validate_sale_calls(journal.unseen(calls), warehouse, inputs))
         changed = sales.merge_sales(warehouse.read(stored.LIVE_SALES), accepted(entry.rows))
         warehouse.commit(
             entry, upsert(stored.LIVE_SALES, changed), journal.quarantine(rejected(entry.rows))
@@ -144,7 +144,7 @@ def stream_leaderboard(
         warehouse.commit(*writes, replace(stored.BOARD_LEADERS, leaders))
 
     feed = Feed(Inputs(spark, data_dir), SCORE_EVENTS, warehouse, pacing)
-    feed.run(leaderboards.judge_commands(feed.rows), "boards", commit_batch)
+    feed.run(leaderboards.validate_commands(feed.rows), "boards", commit_batch)
     top_positions = warehouse.read(stored.BOARD_LEADERS).select(
         *leaderboards.MEMBER, F.col("position").cast("int").alias("top_position")
     )

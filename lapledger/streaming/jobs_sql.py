@@ -5,15 +5,15 @@ from lapledger.plans.shared_sql import (
     AUDIT_ENTRIES,
     BOARDS,
     CALLS,
+    CHECKED_LAPS,
     CURRENT_LAPS,
-    JUDGED_LAPS,
     RESULTS,
     VALID_SALE_CALLS,
 )
 
 STREAM_AUDIT = f"WITH {AUDIT_ENTRIES} SELECT seq AS id, * EXCLUDE (seq) FROM entries"
 
-STREAM_TELEMETRY = f"WITH {JUDGED_LAPS} FROM stored_laps"
+STREAM_TELEMETRY = f"WITH {CHECKED_LAPS} FROM stored_laps"
 
 STREAM_LAP_DOCUMENTS = f"""
 WITH {CURRENT_LAPS}

@@ -32,14 +32,14 @@ def ingest_samples(
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         # A repeated batch has to be read too, because reading it is what advances the state store.
-        judged = checkpoint(samples.judge_samples(batch))
-        if warehouse.counter(_STREAM) > number or judged.isEmpty():
+        checked = checkpoint(samples.validate_samples(batch))
+        if warehouse.counter(_STREAM) > number or checked.isEmpty():
             return
-        changed = samples.fold_samples(warehouse.read(SAMPLED_DOCUMENTS), accepted(judged))
+        changed = samples.fold_samples(warehouse.read(SAMPLED_DOCUMENTS), accepted(checked))
         warehouse.commit(
-            append(SENSOR_SAMPLES, accepted(judged)),
+            append(SENSOR_SAMPLES, accepted(checked)),
             upsert(SAMPLED_DOCUMENTS, changed),
-            append(quarantine_of(SENSOR_SAMPLES), rejected(judged)),
+            append(quarantine_of(SENSOR_SAMPLES), rejected(checked)),
             counters={_STREAM: number + 1},
         )
 

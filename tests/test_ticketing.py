@@ -9,7 +9,7 @@ from lapledger.operators.ticket_reports import adjacent_free_seats
 from lapledger.plans import sales, ticket_reports, ticket_reports_sql
 from tests.support.compare import assert_matches_sql, rows
 from tests.support.scenario import BOX_OFFICE
-from tests.support.tables import call, minute
+from tests.support.tables import call, deliver, minute
 
 SALES = [
     call(seq, "sell_ticket", ticket_id=ticket, user_id=user)
@@ -93,6 +93,16 @@ def test_tickets_are_sold_and_then_refunded(spark, inputs_of, output_dir):
     ]
 
 
+def test_a_cancel_that_matched_nothing_is_not_revived_by_a_late_call(spark, inputs_of, output_dir):
+    calls = [call(5, "cancel_order", order_id=4), call(6, "sell_ticket", ticket_id=3)]
+    data_dir = inputs_of(**BOX_OFFICE, app_calls=calls)
+    sales.cancel_orders(spark, data_dir, output_dir)
+    sales.sell_tickets(spark, data_dir, output_dir)
+    deliver(data_dir, "app_calls", [call(1, "cancel_order", order_id=1)])
+    statuses = dict(rows(sales.cancel_orders(spark, data_dir, output_dir), "order_id status"))
+    assert (statuses[1], statuses[4]) == ("REFUNDED", "PAID")
+
+
 def test_a_reset_frees_every_ticket_but_no_order_id(spark, inputs_of, output_dir):
     data_dir = inputs_of(**BOX_OFFICE, app_calls=[call(1, "sell_ticket", ticket_id=1)])
     sales.reset_sales(spark, data_dir, output_dir)
