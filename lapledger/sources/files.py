@@ -15,6 +15,14 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, as any machine of the cluster can use it."""
+        return self._files.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        """Make this a folder, with any parents that it lacks."""
+        self._files.mkdirs(self._path)
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
