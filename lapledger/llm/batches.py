@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lapledger.llm.words import run_starts
@@ -13,13 +13,10 @@ from lapledger.llm.words import run_starts
 # Spark cuts batches by rows. Working memory follows their length, so they are cut again by that.
 BATCH_LENGTH = 2 << 20
 
-_INPUT = "_batch_input"
-
 Compute = Callable[[pa.Array], Sequence[pa.Array]]
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    values = batch[_INPUT]
+def _slices(batch: pa.RecordBatch, values: pa.Array) -> Iterator[pa.RecordBatch]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     reached = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(run_starts(reached // BATCH_LENGTH))
@@ -28,9 +25,9 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def with_computed(
-    rows: DataFrame, source: Column, added: str, make_compute: Callable[[], Compute]
+    rows: DataFrame, source: str, added: str, make_compute: Callable[[], Compute]
 ) -> DataFrame:
-    """Add columns that depend on one string or array per row, without a shuffle.
+    """Add columns that depend on one string or array column, without a shuffle.
 
     Args:
         added: The new columns, in DDL.
@@ -38,14 +35,17 @@ def with_computed(
             ``source`` values into the new columns.
     """
     fields = StructType.fromDDL(added)
-    given = rows.withColumn(_INPUT, source).drop(*fields.names)
-    schema = StructType([*given.drop(_INPUT).schema, *fields])
+    passed = rows.drop(*fields.names)
+    schema = StructType([*passed.schema, *fields])
+    # The source crosses to Python once, whether it is passed through or replaced.
+    given = passed if source in passed.columns else rows.select(*passed, source)
+    place, width = given.columns.index(source), len(passed.columns)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make_compute()
         for batch in batches:
-            for part in _slices(batch):
-                columns = [*part.drop_columns(_INPUT).columns, *compute(part[_INPUT])]
+            for part in _slices(batch, batch[place]):
+                columns = [*part.columns[:width], *compute(part[place])]
                 yield pa.record_batch(columns, names=schema.names)
 
     return given.mapInArrow(extend, schema)

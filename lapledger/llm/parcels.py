@@ -6,13 +6,15 @@ order of the question, and so carries no keys at all.
 """
 
 import struct
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapledger.llm.words import offsets_of, run_starts
 
@@ -58,7 +60,7 @@ def _parcels(
 ) -> pa.Table:
     payloads = [pack(*columns) for columns in contents]
     count = len(payloads)
-    return pa.table([[topic] * count, recipients, [sender] * count, payloads], _ARROW_PARCELS)
+    return pa.table([[topic] * count, recipients, [sender] * count, payloads], schema=_ARROW_PARCELS)
 
 
 def _cut(columns: Sequence[np.ndarray], offsets: np.ndarray) -> Iterable[list[np.ndarray]]:
@@ -79,10 +81,16 @@ class Inbox:
     """The parcels of one topic that a group has received, in the order of their senders."""
 
     def __init__(self, received: pa.Table, topic: str):
-        own = received.filter(pc.equal(received["topic"], topic)).sort_by("sender")
         self._topic = topic
-        self._senders = own["sender"].to_numpy()
-        self._contents = [unpack(payload.as_py()) for payload in own["payload"]]
+        self._parcels = received.filter(pc.equal(received["topic"], topic)).sort_by("sender")
+
+    @cached_property
+    def _contents(self) -> list[list[np.ndarray]]:
+        return [unpack(payload.as_py()) for payload in self._parcels["payload"]]
+
+    def unopened(self) -> pa.Table:
+        """The parcels as they came, to be handed on."""
+        return self._parcels.select(_ARROW_PARCELS.names).cast(_ARROW_PARCELS)
 
     def columns(self, *kinds: type) -> list[np.ndarray]:
         """The parcels' columns, which have these types, end to end."""
@@ -94,7 +102,8 @@ class Inbox:
     def answer(self, sender: int, *columns: np.ndarray) -> pa.Table:
         """Parcels that give every sender its part of columns which line up with the received."""
         offsets = offsets_of([len(content[0]) for content in self._contents])
-        return _parcels(self._topic, self._senders, sender, _cut(columns, offsets))
+        askers = self._parcels["sender"].to_numpy()
+        return _parcels(self._topic, askers, sender, _cut(columns, offsets))
 
 
 class Route:
@@ -129,3 +138,19 @@ def per_recipient(
         return handle(key[0].as_py(), received)
 
     return parcels.groupBy("recipient").applyInArrow(handle_group, schema)
+
+
+def per_parcel(parcels: DataFrame, handle: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+    """As :func:`per_recipient` where each recipient has one parcel, which needs no shuffle."""
+
+    def handle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, recipient in enumerate(batch["recipient"].to_pylist()):
+                yield from handle(recipient, pa.table(batch.slice(row, 1))).to_batches()
+
+    return parcels.mapInArrow(handle_batches, PARCELS)
+
+
+def on_topic(parcels: DataFrame, *topics: str) -> DataFrame:
+    """The parcels of some topics, without any further columns."""
+    return parcels.where(F.col("topic").isin(*topics)).select(*_ARROW_PARCELS.names)

@@ -27,7 +27,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, earlier)
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared checkpoint folder.
 
     The table outlives any executor. The shuffles behind it are therefore no longer needed, and
@@ -36,5 +36,5 @@ def staged(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     with _releasing_shuffles(spark):
-        rows.write.options(**_WIDE_ROWS).parquet(folder)
+        rows.write.options(**_WIDE_ROWS).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)

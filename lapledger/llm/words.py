@@ -30,6 +30,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting, which beats hashing where most are distinct."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
