@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lapledger.llm.columns import quoted, with_plain_names
 from lapledger.llm.words import run_starts
 
 # Spark cuts batches by rows. Working memory follows their length, so they are cut again by that.
@@ -38,8 +39,8 @@ def with_computed(
     passed = rows.drop(*fields.names)
     schema = StructType([*passed.schema, *fields])
     # The source crosses to Python once, whether it is passed through or replaced.
-    given = passed if source in passed.columns else rows.select(*passed, source)
-    place, width = given.columns.index(source), len(passed.columns)
+    sent = passed.columns if source in passed.columns else [*passed.columns, source]
+    place, width = sent.index(source), len(passed.columns)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make_compute()
@@ -48,4 +49,4 @@ def with_computed(
                 columns = [*part.columns[:width], *compute(part[place])]
                 yield pa.record_batch(columns, names=schema.names)
 
-    return given.mapInArrow(extend, schema)
+    return with_plain_names(rows.select(*map(quoted, sent))).mapInArrow(extend, schema)

@@ -1,6 +1,7 @@
 """A corpus dealt into blocks of like size, for operators that make several passes over it."""
 
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,13 +15,14 @@ from lapledger.llm.parcels import PARCELS
 # The text that one task holds at a time. Its word arrays take some twenty times as much.
 BLOCK_BYTES = 6 << 20
 
-_BLOCK = "_block"
+# Unlike any name that a column of the documents may have.
+_BLOCK = f"block_{uuid.uuid4().hex}"
 _ROW_BYTES = 32
 
 
 def _in_fixed_order(rows: pa.Table) -> pa.RecordBatch:
     """A shuffle delivers rows in any order, but all passes and retries must see the same one."""
-    ordered = rows.drop_columns(_BLOCK).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    ordered = rows.remove_column(0).sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return pa.record_batch([column.combine_chunks() for column in ordered], ordered.schema)
 
 
@@ -38,7 +40,7 @@ class Blocks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = math.ceil(max(size / block_bytes, min(cores, 8 * size / block_bytes)))
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(docs.withColumn(_BLOCK, block), count)
+        return cls(docs.select(block.alias(_BLOCK), "*"), count)
 
     def ask(self, handle: Callable[[int, pa.RecordBatch], pa.Table]) -> DataFrame:
         """The parcels that ``handle(block, docs)`` makes of each block."""

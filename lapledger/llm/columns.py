@@ -1,6 +1,6 @@
 """Column expressions that the operators share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -15,3 +15,24 @@ def text_or_empty() -> Column:
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def boxed(docs: DataFrame, *needed: Column | str) -> DataFrame:
+    """The needed columns, and the whole ``row`` as a struct, in which no name can clash."""
+    return docs.select(*needed, F.struct("*").alias("row"))
+
+
+def unboxed(rows: DataFrame, *added: str) -> DataFrame:
+    """The columns in ``row``, and the added ones in place of any with the same name."""
+    own = (name for name in rows.schema["row"].dataType.names if name.lower() not in added)
+    return rows.select(*(F.col("row")[name].alias(name) for name in own), *added)
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it has dots in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def with_plain_names(rows: DataFrame, *kept: str) -> DataFrame:
+    """All but the kept columns named by their place. PySpark hands no name with a dot to Python."""
+    return rows.toDF(*(name if name in kept else f"_{n}" for n, name in enumerate(rows.columns)))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.blocks import BLOCK_BYTES
+from lapledger.llm.columns import boxed, unboxed
 from lapledger.llm.shingle_sets import Similarity, shingle_profiles
 from lapledger.llm.staging import staged
 from lapledger.operators.components import connected_components
@@ -208,10 +209,10 @@ def drop_near_duplicates(
     """
     classified = _classified(docs, similarity, block_bytes)
     firsts = staged(classified.where(F.col("own") == F.col("first")).select("own"))
-    rows = docs.select(F.struct("*").alias("row"), _identity(F.xxhash64("text")).alias("own"))
+    rows = boxed(docs, _identity(F.xxhash64("text")).alias("own"))
     copy = F.row_number().over(Window.partitionBy("own").orderBy(F.lit(0)))
     distinct = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    return distinct.join(firsts, "own", "left_semi").select("row.*")
+    return unboxed(distinct.join(firsts, "own", "left_semi"))
 
 
 def similar_pairs(

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lapledger.llm.columns import text_or_empty, words_of
+from lapledger.llm.columns import boxed, text_or_empty, unboxed, words_of
 from lapledger.llm.staging import staged
 from lapledger.operators.ordering import with_running_totals
 
@@ -152,5 +152,5 @@ def mix_documents(
     docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None
 ) -> DataFrame:
     """Every row as often as :func:`draw_mixture` draws it, with the columns of the draw added."""
-    rows = docs.withColumn(_IDENTITY, _identity()).drop(*_DRAW_COLUMNS)
-    return rows.join(_draws(docs, mixture, tokens), _IDENTITY).drop(_IDENTITY)
+    rows = boxed(docs, _identity().alias(_IDENTITY))
+    return unboxed(rows.join(_draws(docs, mixture, tokens), _IDENTITY), *_DRAW_COLUMNS)

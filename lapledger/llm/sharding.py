@@ -12,10 +12,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.llm.columns import boxed, unboxed
 from lapledger.operators.ordering import with_row_number
 
 _DRAW_BITS = 52
-_ORDER = "_slot_order"
 
 
 @dataclass(frozen=True)
@@ -114,9 +114,10 @@ def assign_shards(docs: DataFrame, tree: Branch, key: str = "doc_id") -> DataFra
     shuffled. No task numbers a whole shard. Rows with equal keys, null ones too, share a shard and
     get slots of their own. With ``key="text"`` exact copies stay together. No other column matters.
     """
-    placed = docs.withColumns({"shard": shard_of(F.col(key), tree), _ORDER: F.xxhash64(key)})
-    numbered = with_row_number(placed, ["shard"], [_ORDER, "doc_id"], "slot")
-    return numbered.withColumn("slot", F.col("slot") - 1).drop(_ORDER)
+    shard, turn = shard_of(F.col(key), tree).alias("shard"), F.xxhash64(key).alias("turn")
+    placed = boxed(docs, shard, turn, "doc_id")
+    numbered = with_row_number(placed, ["shard"], ["turn", "doc_id"], "slot")
+    return unboxed(numbered.withColumn("slot", F.col("slot") - 1), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lapledger.llm.blocks import BLOCK_BYTES, Blocks
+from lapledger.llm.columns import with_plain_names
 from lapledger.llm.parcels import Inbox, Route, owners_of, parcel, per_recipient
 from lapledger.llm.words import Words, lists_by_row, offsets_of, run_starts
 
@@ -180,12 +181,13 @@ def remove_repeated_passages(
     if min(window, first_window) < 1:
         raise ValueError("A window has at least one word.")
     added = StructType.fromDDL(_ADDED)
-    docs = docs.drop(*added.names)
-    blocks = Blocks.of(docs, block_bytes)
+    passed = docs.drop(*added.names)
+    given = with_plain_names(passed, "doc_id", "text")
+    blocks = Blocks.of(given, block_bytes)
     answers = None
     for level in doubling_levels(first_window, window):
         propose = partial(_propose, level, blocks.count)
         questions = blocks.with_answers(answers, propose) if level.shorter else blocks.ask(propose)
         answers = per_recipient(questions, partial(_compare, level))
-    schema = StructType([*docs.schema, *added])
-    return blocks.with_answers(answers, partial(_cut, level, blocks.count), schema)
+    cut, schema = partial(_cut, level, blocks.count), StructType([*given.schema, *added])
+    return blocks.with_answers(answers, cut, schema).toDF(*passed.columns, *added.names)

@@ -3,22 +3,16 @@
 All are worked out within the text's own row, in time that is near linear in its length.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.functions.arrays import let
 from lapledger.llm.columns import WORD, text_or_empty, words_of
 
 # Characters of markup, menus and price lists.
 SYMBOL = r"[#*$%&|<>]"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often a lambda in the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a run of three that the text has more than once."""
     runs = F.size(words) - 2
@@ -37,7 +31,7 @@ def _repeated_words(words: Column) -> Column:
         repeats = F.filter(F.sequence(F.lit(1), runs - 1), repeats_previous)
         return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_both))))
 
-    return F.when(runs >= 2, _let(in_order, covered)).otherwise(0)
+    return F.when(runs >= 2, let(in_order, covered)).otherwise(0)
 
 
 def _counts(text: Column, words: Column, lines: Column) -> dict[str, Column]:
