@@ -8,19 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm import credentials, jaccard_join, mixing, pieces, quality
+from lapledger.llm.columns import boxed, quoted, unboxed
 from lapledger.llm.jobs import read_table
 from lapledger.llm.staging import staged
 
 
-def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The needed columns, and all in the struct ``row``, where no operator's own replace them."""
-    return docs.select(*needed, F.struct("*").alias("row"))
-
-
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules or those learned from ``labels`` reject, null texts among it."""
     rules = quality.learn_quality_rules(docs, read_table(spark, sf_dir, "labels"))
-    return quality.judge_quality(_boxed(docs, "text"), rules).where("kept").select("row.*")
+    return unboxed(quality.judge_quality(boxed(docs, "text"), rules).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,16 +26,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets with a placeholder, and bring ``n_chars`` of those documents up to date."""
-    others = F.struct(*docs.drop("text")).alias("others")
-    redacted = credentials.redact_secrets(docs.select("text", others))
-    length = F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
-    updated = redacted.withColumn("others", F.col("others").withField("n_chars", length))
-    return updated.select("text", "others.*").to(docs.schema.toNullable())
+    rows = boxed(docs, "text").withColumn("row", F.col("row").dropFields("text"))
+    length = F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    redacted = credentials.redact_secrets(rows).withColumn("n_chars", length)
+    return unboxed(redacted, "text", "n_chars").select(*map(quoted, docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many words as there are, with evener sources: some documents go, others repeat."""
-    return mixing.mix_documents(_boxed(docs, "doc_id", "source", "text")).select("row.*")
+    return unboxed(mixing.mix_documents(boxed(docs, "doc_id", "source", "text")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
