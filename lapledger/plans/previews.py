@@ -9,33 +9,34 @@ from lapledger.operators.accounts import validate_registrations
 from lapledger.operators.calls import calls_named
 from lapledger.operators.frames import accepted
 from lapledger.plans.steps import calendar_of
-from lapledger.scratch import checkpoint
 from lapledger.sources.inputs import APP_USERS, Inputs
 from lapledger.sources.stored import SESSION_RESULTS
 from lapledger.sources.table import no_rows
 
 
-def _result_calls(inputs: Inputs) -> DataFrame:
-    return calls_named(inputs.calls, "record_result").distinct()
+def _checked_results(inputs: Inputs) -> DataFrame:
+    calls = calls_named(inputs.calls, "record_result").distinct()
+    return results.validate_results(calls, inputs.drivers, calendar_of(inputs))
 
 
 def race_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the points that each result call is worth."""
-    points = scoring.race_points(F.col("finish_position"))
-    return _result_calls(Inputs(spark, data_dir)).withColumn("points", points)
+    """Show the points that each result call would add: none if it has a reason to be refused."""
+    points = F.when(F.isnull("reason"), scoring.race_points(F.col("finish_position"))).otherwise(0)
+    return _checked_results(Inputs(spark, data_dir)).withColumn("points", points)
 
 
 def win_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which result calls would add a win, and which would make a driver's wins unknown."""
-    win = scoring.win_flag(F.col("finish_position"))
-    return _result_calls(Inputs(spark, data_dir)).withColumn("win", win)
+    """Show which result calls would add a win, and which would make a driver's wins unknown.
+
+    ``win`` is 1 for the former and null for the latter. A call with a ``reason`` does neither.
+    """
+    win = F.when(F.isnull("reason"), scoring.win_flag(F.col("finish_position"))).otherwise(0)
+    return _checked_results(Inputs(spark, data_dir)).withColumn("win", win)
 
 
 def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the results table that the valid calls would leave, with the calls behind each row."""
-    inputs = Inputs(spark, data_dir)
-    checked = results.validate_results(_result_calls(inputs), inputs.drivers, calendar_of(inputs))
-    valid = checkpoint(accepted(checked))
+    valid = accepted(_checked_results(Inputs(spark, data_dir)))
     entered = results.upsert_results(no_rows(spark, SESSION_RESULTS.schema), valid)
     return SESSION_RESULTS.conform(entered)
 

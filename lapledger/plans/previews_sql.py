@@ -2,16 +2,24 @@
 
 from lapledger.plans.accounts_sql import REGISTER_USERS
 from lapledger.plans.calendar_sql import UPDATE_SESSION_STATUS
-from lapledger.plans.shared_sql import CALLS, POINTS, VALID_RESULT_CALLS
-
-_RESULT_CALLS = """(
-    SELECT DISTINCT seq, session_id, driver_id, constructor_id, finish_position
-    FROM app_calls WHERE call_name = 'record_result'
+from lapledger.plans.shared_sql import CALENDAR, CALLS, POINTS, VALID_RESULT_CALLS
+
+_CHECKED_RESULTS = f"""{CALLS}, {CALENDAR},
+checked AS (
+    SELECT seq, session_id, driver_id, constructor_id, finish_position, season_year,
+           CASE WHEN NOT EXISTS (FROM drivers WHERE id = driver_id) THEN 'unknown_driver'
+                WHEN season_year IS NULL THEN 'no_season' END AS reason
+    FROM calls LEFT JOIN calendar USING (session_id) WHERE call_name = 'record_result'
 )"""
 
-RACE_POINTS = f"SELECT *, {POINTS} AS points FROM {_RESULT_CALLS}"
+RACE_POINTS = f"""
+WITH {_CHECKED_RESULTS} SELECT *, if(reason IS NULL, {POINTS}, 0) AS points FROM checked
+"""
 
-WIN_FLAG = f"SELECT *, (finish_position = 1)::INTEGER AS win FROM {_RESULT_CALLS}"
+WIN_FLAG = f"""
+WITH {_CHECKED_RESULTS}
+SELECT *, (reason IS NULL AND finish_position = 1)::INTEGER AS win FROM checked
+"""
 
 UPSERT_RESULTS = f"""
 WITH {VALID_RESULT_CALLS}
