@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.text import trigrams
-from lapledger.operators.skew import with_group_aggregates, with_keys_in
+from lapledger.operators.skew import salted_join, with_group_aggregates, with_keys_in
 from lapledger.scratch import checkpoint
 
 # There are few distinct trigrams, so in a large table even rare ones are shared by many names. Sets
@@ -91,7 +91,8 @@ def _is_enough(overlap: Column, threshold: float) -> Column:
 def _candidates(left: DataFrame, right: DataFrame, threshold: float, *keys: str) -> DataFrame:
     """The pairs that agree on a signature and the keys, early enough in both sets to be similar."""
     on = ["signature", *keys]
-    pairs = _side(left, "a", *on).join(_side(right, "b", *on), on)
+    # A flood of near copies is too few bytes for Spark to split, yet has very many pairs.
+    pairs = salted_join(_side(left, "a", *on), _side(right, "b", *on), on, spread_by="set_id_a")
     return pairs.where(_is_enough(F.least("reach_a", "reach_b"), threshold))
 
 

@@ -7,8 +7,9 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from lapledger.operators import search
+from lapledger.operators import search, similarity
 from lapledger.operators.components import connected_components
 from lapledger.operators.similarity import connecting_pairs, with_trigram_set
 from tests.support.compare import rows
@@ -110,3 +111,11 @@ def test_components_follow_long_chains(spark):
     links = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(999, 999)]
     expected = sorted((node, min(chain)) for chain in chains for node in chain if node > min(chain))
     assert rows(connected_components(frame(spark, "a bigint, b bigint", links))) == expected
+
+
+def test_the_pairs_of_a_hot_signature_are_formed_in_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    flood = spark.range(400).selectExpr("id set_id", "9 size", "9 reach", "id div 400 signature")
+    pairs = similarity._candidates(flood, flood, 0.5).groupBy(F.spark_partition_id()).count()
+    per_task = [count for (count,) in rows(pairs, "count")]
+    assert sum(per_task) == 400**2 and max(per_task) < 400**2 / 2
