@@ -4,18 +4,17 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.jobs import JOBS, Job
-from lapledger.plans.views import create_stored_views, create_views
+from lapledger.plans.views import create_views
 from lapledger.session import build_session
 from lapledger.sources.files import Location
 from lapledger.sources.jdbc import Database
-from lapledger.sources.warehouse import Warehouse
 from lapledger.streaming.feeds import Pacing
 
 
@@ -39,9 +38,7 @@ def sql(
     warehouse: str | None,
 ) -> DataFrame:
     """Run a SQL statement over the input tables, the reports and a warehouse's tables."""
-    create_views(spark, data_dir)
-    if warehouse:
-        create_stored_views(Warehouse(spark, warehouse))
+    create_views(spark, data_dir, warehouse)
     return spark.sql(statement, args=dict(values))
 
 
@@ -53,6 +50,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         kind = typing.get_args(kind)[0]
     if name == "output_dir":
         command.add_argument("--output", dest=name, required=True, help="folder for stored tables")
+    elif default is parameter.empty:
+        command.add_argument(flag, type=kind, required=True)
     elif kind in (int, float, str):
         command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     elif kind is datetime:
@@ -82,17 +81,22 @@ def _add_command(commands: argparse.Action, job: Job) -> argparse.ArgumentParser
     return command
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with the job's parameters as flags, and the command ``sql``."""
-    parser = argparse.ArgumentParser("lapledger", description="Motorsport event data on Spark.")
+def add_jobs(parser: argparse.ArgumentParser, jobs: Iterable[Job]) -> argparse.Action:
+    """Give a parser one command per job, with the job's parameters as flags."""
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS.values():
+    for job in jobs:
         command = _add_command(commands, job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
-    command = _add_command(commands, sql)
+    return commands
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The commands of all jobs, and the command ``sql``."""
+    parser = argparse.ArgumentParser("lapledger", description="Motorsport event data on Spark.")
+    command = _add_command(add_jobs(parser, JOBS.values()), sql)
     command.add_argument("statement")
-    command.add_argument("--warehouse", help="output folder whose tables to offer as stored_<name>")
+    command.add_argument("--warehouse", help="output folder to report on; gives stored_<name>")
     command.add_argument(
         "--bind",
         dest="values",
@@ -115,9 +119,11 @@ def _run(spark: SparkSession, job: Job, result: str | None, **options) -> None:
         rows.show(truncate=40)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run the job that the arguments name, and store or show its result."""
-    parser = build_parser()
+    parser = parser or build_parser()
     options = vars(parser.parse_args(arguments))
     logging.basicConfig()
     logging.getLogger("lapledger").setLevel(logging.INFO)

@@ -85,6 +85,14 @@ def tracks_of(rounds: DataFrame) -> DataFrame:
     return first_per_key(described, ["id"], "grand_prix_id").drop("grand_prix_id")
 
 
+def folded_rounds(rounds: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Stored rounds with their seasons and tracks folded in again, as an export has them."""
+    described = tracks.select("id", "name", "country").toDF("track_id", "track_name", "country")
+    named = rounds.select("id", "season_id", "round_number", "name", "track_id")
+    named = named.withColumnsRenamed({"season_id": "season_year", "name": "gp_name"})
+    return named.join(described, "track_id", "left")
+
+
 def validate_sessions(sessions: DataFrame, rounds: DataFrame) -> DataFrame:
     """Add the ``reason`` 'missing_round' to sessions that name a round which doesn't exist."""
     orphaned = F.col("grand_prix_id").isNotNull() & ~F.col("known_round")

@@ -102,18 +102,16 @@ def mergeable_documents(uploads: DataFrame) -> DataFrame:
 
 
 def merge_laps(documents: DataFrame, feed: DataFrame) -> DataFrame:
-    """The documents that laps from the timing feed change or bring into being.
+    """Those of ``documents`` that laps from the timing feed change, and those that they start.
 
     A lap replaces the sectors and compound of the element with its number, unless that came from a
     higher id. Sensor readings and the setup stay. Merging the same laps again changes nothing.
     """
-    arriving = keyed_laps(feed)
-    touched = with_keys_in(documents, arriving, RUN)
-    stored = touched.select(*RUN, F.inline("laps")).withColumn("stored_id", F.col("id"))
+    stored = documents.select(*RUN, F.inline("laps")).withColumn("stored_id", F.col("id"))
     # Wrapped in a struct, the null id of an uploaded lap counts as the lowest instead of as none.
     timing = F.max_by(F.struct("id", *TIMING), F.struct("id"))
     changed = (
-        union_all([stored, arriving])
+        union_all([stored, keyed_laps(feed)])
         .groupBy(*LAP_KEY)
         .agg(
             timing.alias("timing"),
@@ -126,7 +124,30 @@ def merge_laps(documents: DataFrame, feed: DataFrame) -> DataFrame:
         .agg(_in_lap_order(*TIMING, "sensors", "uploaded"), F.bool_or("changed").alias("changed"))
         .where("changed")
     )
-    return changed.join(touched.drop("laps"), RUN, "left").select(*documents.columns)
+    return changed.join(documents.drop("laps"), RUN, "left").select(*documents.columns)
+
+
+def adopt_uploads(documents: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The merged documents of those runs for which an upload with a lower id has turned up.
+
+    The upload takes the place of an earlier one, if any. Laps from the timing feed stay in force.
+    """
+    standing = documents.select(*RUN, F.col("doc_id").alias("standing_id"))
+    offered = mergeable_documents(uploads).join(standing, RUN, "left")
+    adopted = offered.where(F.isnull("standing_id") | (F.col("doc_id") < F.col("standing_id")))
+    timed = F.filter("laps", lambda lap: lap["id"].isNotNull()).alias("timed")
+    both = adopted.to(documents.schema).join(documents.select(*RUN, timed), RUN, "left")
+
+    def by_number(laps: Column) -> Column:
+        return F.map_from_arrays(laps["lap_number"], laps)
+
+    def combined(_: Column, uploaded: Column, timing: Column) -> Column:
+        over = timing.withField("sensors", uploaded["sensors"])
+        return F.coalesce(over.withField("uploaded", uploaded.isNotNull()), uploaded)
+
+    merged = F.map_zip_with(by_number(F.col("laps")), by_number(F.col("timed")), combined)
+    laps = F.coalesce(F.sort_array(F.map_values(merged)), "laps")
+    return both.withColumn("laps", laps).drop("timed")
 
 
 def run_status(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Flat laps: validation and lookups. A *run* is one driver's laps in one session."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.laps import SECTORS, lap_time, sector_time
@@ -40,6 +40,12 @@ def current_laps(feed: DataFrame) -> DataFrame:
     )
 
 
+def is_of(session_id: int | None, driver_id: int | None) -> Column:
+    """Whether a row is of a session and a driver, where None stands for any."""
+    session = F.lit(True) if session_id is None else F.col("session_id") == session_id
+    return session if driver_id is None else session & (F.col("driver_id") == driver_id)
+
+
 def of_run(rows: DataFrame, session_id: int, driver_id: int) -> DataFrame:
     """The laps or documents of one run. Over clustered files this reads a single row group."""
     return rows.where((F.col("session_id") == session_id) & (F.col("driver_id") == driver_id))

@@ -5,19 +5,20 @@ from 0, and ``drop`` empties a board, which may fill again. A board runs from th
 down, and among equals from the last name in byte order.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.totals import add_present
 from lapledger.operators.frames import union_all
-from lapledger.operators.ordering import with_row_number
+from lapledger.operators.ordering import with_position, with_row_number
 from lapledger.operators.skew import (
     SALT,
     key_list,
     last_per_key,
     salted_aggregate,
     with_group_aggregates,
-    with_keys_in,
     with_salt,
 )
 from lapledger.scratch import checkpoint
@@ -28,14 +29,11 @@ SCORE = "decimal(22,2)"
 # Up to this rank, Spark trims every board to its leaders before the shuffle.
 SHALLOW_RANKS = 1000
 
-# Boards up to this size get exact shares. Larger ones are described by evenly spaced quantiles,
-# which puts a share within 1 / (2 * SHARE_QUANTILES) + 1 / SHARE_ACCURACY of the truth.
-EXACT_SHARE_MEMBERS = 2000
-SHARE_QUANTILES = 100
-SHARE_ACCURACY = 1000
-
 SEASON_BOARD_PREFIX = "drivers:"
 
+# Gives the stored members that match some rows: in board and name, or in the columns that follow.
+Lookup = Callable[..., DataFrame]
+
 
 def board_order() -> list[Column]:
     """The order of a board's members, leader first."""
@@ -91,7 +89,7 @@ def final_boards(events: DataFrame) -> DataFrame:
     return _surviving(commands).groupBy(*MEMBER).agg(F.sum("amount").cast(SCORE).alias("score"))
 
 
-def apply_commands(boards: DataFrame, commands: DataFrame, overtaking: DataFrame) -> DataFrame:
+def apply_commands(boards: Lookup, commands: DataFrame, overtaking: DataFrame) -> DataFrame:
     """The members that a batch of commands changes, with a null ``score`` for those it removes.
 
     ``overtaking`` are the commands already in ``boards`` that follow the batch's first in the log.
@@ -104,12 +102,8 @@ def apply_commands(boards: DataFrame, commands: DataFrame, overtaking: DataFrame
         .groupBy(*MEMBER)
         .agg(F.sum("amount").alias("amount"), F.bool_or("restarted").alias("restarted"))
     )
-    drops = key_list(recent.where(F.col("op") == "drop"), ["board"])
-    terms = [
-        changes,
-        with_keys_in(boards, commands, MEMBER),
-        boards.join(drops, "board", "left_semi").withColumn("restarted", F.lit(True)),
-    ]
+    dropped = boards(commands.where(F.col("op") == "drop"), "board")
+    terms = [changes, boards(commands), dropped.withColumn("restarted", F.lit(True))]
     kept = F.when(~F.bool_or("restarted").eqNullSafe(True), F.max("score"))
     score = add_present(kept, F.max("amount")).cast(SCORE)
     return union_all(terms).groupBy(*MEMBER).agg(score.alias("score"))
@@ -161,17 +155,17 @@ def board_range(boards: DataFrame, start: int, stop: int) -> DataFrame:
     )
 
 
-def refresh_leaders(
-    leaders: DataFrame, boards: DataFrame, changed: DataFrame, top: int
-) -> DataFrame:
-    """Every board's first ``top`` members once the result of :func:`apply_commands` is applied.
+def refresh_leaders(leaders: DataFrame, boards: Lookup, changed: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` members of the boards that the result of :func:`apply_commands` changes.
 
-    Boards without a change keep their ``leaders`` and aren't ranked again.
+    They are among the former ``leaders`` and the changed members, unless a leader has lost points.
+    Only then is the rest of a board read.
     """
-    names = key_list(changed, ["board"])
-    unchanged = boards.join(names, "board", "left_semi").join(changed, MEMBER, "left_anti")
-    members = unchanged.unionByName(changed.where(F.col("score").isNotNull()))
-    return leaders.join(names, "board", "left_anti").unionByName(board_range(members, 0, top - 1))
+    former = leaders.select(*MEMBER, F.col("score").alias("former")).join(changed, MEMBER)
+    fallen = checkpoint(former.where(F.col("score").isNull() | (F.col("score") < F.col("former"))))
+    contenders = leaders.select(*MEMBER, "score").unionByName(boards(fallen, "board"))
+    unchanged = contenders.dropDuplicates(MEMBER).join(changed, MEMBER, "left_anti")
+    return board_range(unchanged.unionByName(changed.dropna(subset=["score"])), 0, top - 1)
 
 
 def member_scores(boards: DataFrame, members: DataFrame) -> DataFrame:
@@ -186,32 +180,13 @@ def member_ranks(boards: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def share_ahead(boards: DataFrame, exact_up_to: int = EXACT_SHARE_MEMBERS) -> DataFrame:
-    """Every member with the board's size and the share of it that has a higher score.
-
-    A large board is never sorted: its members are placed among the quantiles of a sketch.
-    """
-    salted = with_salt(checkpoint(boards), "member_name")
-    score = F.col("score").cast("double")
-    shares = [(number + 0.5) / SHARE_QUANTILES for number in range(SHARE_QUANTILES)]
-    sketches = salted_aggregate(
-        salted,
-        ["board"],
-        F.count("*").alias("members"),
-        F.percentile_approx(score, shares, SHARE_ACCURACY).alias("quantiles"),
-    ).where(F.col("members") > exact_up_to)
-    sketches = checkpoint(sketches)
-
-    above = F.size(F.filter("quantiles", lambda quantile: quantile > score)) / SHARE_QUANTILES
-    large = salted.join(sketches, ["board", SALT]).withColumn("share_ahead", above)
-    board = Window.partitionBy("board")
-    ahead = F.rank().over(board.orderBy(F.desc("score"))) - 1
-    small = (
-        salted.join(sketches, ["board", SALT], "left_anti")
-        .withColumn("members", F.count("*").over(board))
-        .withColumn("share_ahead", ahead / F.col("members"))
-    )
-    return union_all([small, large]).select(*MEMBER, "score", "members", "share_ahead")
+def share_ahead(boards: DataFrame) -> DataFrame:
+    """Every member with the board's size and the exact share of it that has a higher score."""
+    ranked = with_position(boards, ["board"], ["score"], descending=True, spread_by="member_name")
+    members = F.count("*").alias("members")
+    sized = with_group_aggregates(ranked, ["board"], members, spread_by="member_name")
+    share = (F.col("position") - 1) / F.col("members")
+    return sized.select(*MEMBER, "score", "members", share.alias("share_ahead"))
 
 
 def official_scores(results: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from lapledger.functions.totals import or_zero, strict_sum
 from lapledger.operators.calendar import sessions_with
 from lapledger.operators.frames import union_all, with_known
 from lapledger.operators.ordering import so_far, with_position
-from lapledger.operators.skew import salted_join, with_keys_in
+from lapledger.operators.skew import salted_join
 from lapledger.scratch import checkpoint
 
 RESULT_KEY = ["session_id", "driver_id"]
@@ -37,12 +37,12 @@ def validate_results(calls: DataFrame, drivers: DataFrame, calendar: DataFrame)
 
 
 def upsert_results(results: DataFrame, valid_calls: DataFrame) -> DataFrame:
-    """The results that the calls add or correct. A new result's id is the ``seq`` that made it."""
+    """``results`` with the calls entered. A new result's id is the ``seq`` that made it."""
     called = valid_calls.withColumns(
         {"first_seq": F.col("seq"), "last_seq": F.col("seq"), "calls": F.lit(1)}
     )
     return (
-        union_all([with_keys_in(results, valid_calls, RESULT_KEY), called])
+        union_all([results, called])
         .groupBy(*RESULT_KEY)
         .agg(
             F.coalesce(F.max("id"), F.min("first_seq")).alias("id"),
@@ -58,7 +58,7 @@ def upsert_results(results: DataFrame, valid_calls: DataFrame) -> DataFrame:
 
 
 def accumulate_standings(standings: DataFrame, valid_calls: DataFrame) -> DataFrame:
-    """The standings that the calls start or add to. A new row's id is the ``seq`` that made it.
+    """``standings`` with the calls added. A new row's id is the ``seq`` that made it.
 
     A call without a position makes the driver's wins unknown for the rest of the season.
     """
@@ -70,7 +70,7 @@ def accumulate_standings(standings: DataFrame, valid_calls: DataFrame) -> DataFr
         win_flag(position).alias("wins"),
     )
     return (
-        union_all([with_keys_in(standings, valid_calls, STANDING_KEY), earned])
+        union_all([standings, earned])
         .groupBy(*STANDING_KEY)
         .agg(
             F.coalesce(F.max("id"), F.min("seq")).alias("id"),

@@ -22,7 +22,7 @@ from lapledger.operators.skew import (
     with_keys_in,
 )
 from lapledger.operators.ticket_reports import summed_figures
-from lapledger.scratch import checkpoint, scratch_table
+from lapledger.scratch import scratch_table
 from lapledger.sources.inputs import ORDER_ITEMS
 from lapledger.sources.stored import ORDERS
 
@@ -60,8 +60,7 @@ def validate_sales(
     Each call is checked by itself against the tables; :func:`first_sales` settles rivalry. A sale
     needs no user, but one that is named must exist.
     """
-    calls = checkpoint(calls.drop("session_id"))
-    ordered = with_keys_in(items.select("ticket_id").distinct(), calls, ["ticket_id"])
+    calls, ordered = calls.drop("session_id"), items.select("ticket_id").distinct()
     prices = tiers.select(F.col("id").alias("price_tier_id"), F.col("base_price").alias("price"))
     obstacle = (
         F.when(F.col("ordered"), "already_ordered")
@@ -69,7 +68,7 @@ def validate_sales(
         .when(F.col("price").isNull(), "no_price")
     )
     stock = (
-        with_keys_in(tickets.withColumnRenamed("id", "ticket_id"), calls, ["ticket_id"])
+        tickets.withColumnRenamed("id", "ticket_id")
         .join(ordered.withColumn("ordered", F.lit(True)), "ticket_id", "left")
         .join(prices, "price_tier_id", "left")
         .withColumns({"obstacle": obstacle, "issued": F.lit(True)})
@@ -166,8 +165,8 @@ def apply_moves(figures: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def merge_sales(sales: DataFrame, valid_calls: DataFrame) -> DataFrame:
-    """The sales that new calls make or contest. A lower ``seq`` wins even if it comes late."""
-    claims = union_all([with_keys_in(sales, valid_calls, ["ticket_id"]), valid_calls])
+    """``sales`` as new calls leave them. A lower ``seq`` wins even if it comes late."""
+    claims = union_all([sales, valid_calls])
     described = ("session_id", "seq", "user_id", "price")
     winner = (F.min_by(name, "seq").alias(name) for name in described)
     refused = F.sum(or_zero("refused") + 1) - 1

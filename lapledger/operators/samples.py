@@ -1,54 +1,213 @@
-"""High-rate sensor samples, and their place in each run's document.
+"""High-rate sensor samples: one reading of one sensor, ``offset_ms`` after the start of a lap.
 
-A sample is known by its run, lap, sensor and ``offset_ms``, the time since the lap began. Documents
-hold statistics instead of samples, so their size doesn't depend on the sampling rate.
+Work that needs a lap's samples in order is cut into *stretches* of ten seconds or sliced by size,
+so that not even a logger that never ends its lap can overload a task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapledger.operators.frames import union_all
-from lapledger.operators.laps import LAP_KEY, RUN
-from lapledger.operators.skew import with_keys_in
+from lapledger.functions.laps import SECTORS
+from lapledger.functions.totals import or_zero
+from lapledger.operators.laps import LAP_KEY, RUN, TIMING
+from lapledger.operators.ordering import before, sliced_window, so_far
+from lapledger.operators.skew import last_per_key, salted_join, with_group_aggregates
+from lapledger.scratch import checkpoint
 
 SAMPLE_KEY = [*LAP_KEY, "sensor", "offset_ms"]
 
+# Every sensor is due this often.
+PERIOD_MS = 10
+FRAME_SENSORS = ("speed", "rpm", "tyre_temp")
+# A speed trace ends at a longer silence than this.
+LONGEST_INTERVAL_MS = 1000
+
+STRETCH_MS = 10_000
+
+# Distances are counted exactly, in hundredths of a km/h times milliseconds.
+_UNITS_PER_METRE = 360_000
+
+
+def _stretch(time: Column) -> Column:
+    return F.floor(time / STRETCH_MS)
 
-def validate_samples(samples: DataFrame) -> DataFrame:
-    """Add a ``reason`` to samples that can't be placed or carry no finite reading."""
+
+def _reading_of(sensor: str) -> Column:
+    return F.when(F.col("sensor") == sensor, F.col("reading"))
+
+
+def validate_samples(feed: DataFrame) -> DataFrame:
+    """Add the ``reason`` 'missing_key' to rows that don't say whose sample they are, or of when."""
     keyless = F.greatest(*(F.isnull(name) for name in SAMPLE_KEY))
-    finite = (F.abs("value") < float("inf")).eqNullSafe(True)
-    return samples.withColumn("reason", F.when(keyless, "missing_key").when(~finite, "no_reading"))
+    return feed.withColumn("reason", F.when(keyless, "missing_key"))
+
+
+def current_samples(feed: DataFrame) -> DataFrame:
+    """Each sample as its latest correction has it. One without a reading withdraws the sample."""
+    latest = last_per_key(feed.dropna(subset=SAMPLE_KEY), SAMPLE_KEY, "id")
+    return latest.where(F.isnotnull("reading")).select(*SAMPLE_KEY, "reading")
+
+
+def aligned_frames(
+    samples: DataFrame, hold_ms: int, sensors: Sequence[str] = FRAME_SENSORS
+) -> DataFrame:
+    """The sensors side by side at every tick of the common clock at which one of them has a value.
+
+    A sample gives its sensor's value until the next one comes, but for less than ``hold_ms``.
+    """
+    if hold_ms < 1:
+        raise ValueError("A sample is held for at least a millisecond.")
+    taken = F.col("offset_ms").cast("bigint")
+    # A sample near the end of a stretch also serves the next one.
+    served = F.explode(F.sequence(_stretch(taken), _stretch(taken + hold_ms - 1)))
+    placed = samples.where(F.col("sensor").isin(*sensors)).withColumn("stretch", served)
+
+    own = Window.partitionBy(*LAP_KEY, "stretch", "sensor").orderBy("offset_ms")
+    start = F.greatest(taken, F.col("stretch") * STRETCH_MS)
+    end = F.least(F.lead(taken).over(own), taken + hold_ms, (F.col("stretch") + 1) * STRETCH_MS)
+    held = placed.repartition(*LAP_KEY, "stretch").withColumns(
+        {"first_tick": F.ceil(start / PERIOD_MS) * PERIOD_MS, "last_ms": end - 1}
+    )
+    ticks = held.where(F.col("first_tick") <= F.col("last_ms")).withColumn(
+        "tick_ms", F.explode(F.sequence("first_tick", "last_ms", F.lit(PERIOD_MS)))
+    )
+    values = (F.max(_reading_of(sensor)).alias(sensor) for sensor in sensors)
+    return ticks.groupBy(*LAP_KEY, "stretch", "tick_ms").agg(*values).drop("stretch")
+
 
+def sector_figures(samples: DataFrame, laps: DataFrame) -> DataFrame:
+    """Speed, revs and tyre temperature in each sector of the timed ones among the current laps."""
+    timed = laps.where(F.isnotnull("lap_time")).select(*LAP_KEY, *TIMING)
+    offset = F.col("offset_ms")
+    first, second, third = (F.col(name) * 1000 for name in SECTORS)
+    sector = (
+        F.when(offset < first, 1)
+        .when(offset < first + second, 2)
+        .when(offset < first + second + third, 3)
+    )
+    begun = checkpoint(samples.where(offset >= 0)).withColumn("stretch", _stretch(offset))
+    return (
+        salted_join(begun, timed, LAP_KEY, spread_by="stretch")
+        .withColumn("sector", sector)
+        .where(F.isnotnull("sector"))
+        .withColumn("sector_time", F.get(F.array(*SECTORS), F.col("sector") - 1))
+        .groupBy(*LAP_KEY, "sector", "sector_time", "tyre_compound")
+        .agg(
+            F.count("*").alias("samples"),
+            F.min(_reading_of("speed")).alias("min_speed"),
+            F.max(_reading_of("speed")).alias("max_speed"),
+            F.avg(_reading_of("rpm").cast("double")).alias("mean_rpm"),
+            F.max(_reading_of("tyre_temp")).alias("max_tyre_temp"),
+        )
+    )
+
+
+def _with_distances(speeds: DataFrame) -> DataFrame:
+    """Each lap's trace, with the distance covered ``earlier`` and ``by_now`` at every sample."""
+    hundredths = (F.col("reading") * 100).cast("long").alias("speed")
+    points = speeds.withColumn("point", F.struct(F.col("offset_ms").alias("at"), hundredths))
+    at, speed = F.col("point.at"), F.col("point.speed")
 
-def lap_statistics(documents: DataFrame) -> DataFrame:
-    """The documents' statistics as one row per lap and sensor."""
-    return documents.select(*RUN, F.inline("readings"))
+    def inside(part: DataFrame, window: WindowSpec) -> DataFrame:
+        return part.withColumn("interval", at - F.lag(at).over(window)).withColumns(
+            {
+                "head": F.first("point").over(so_far(window)),
+                "since_head": or_zero(F.sum(speed * F.col("interval")).over(so_far(window))),
+                "longest": F.max("interval").over(so_far(window)),
+            }
+        )
+
+    # The interval of a slice's first sample begins in the slice before.
+    lead_in = F.col("head.at") - or_zero("entered_at")
+    covered = F.col("head.speed") * lead_in + F.col("since_head")
+    longest = F.greatest(lead_in, "longest")
+
+    def across(ends: DataFrame, window: WindowSpec) -> DataFrame:
+        return ends.withColumn("entered_at", F.lag(at).over(window)).withColumns(
+            {
+                "covered_before": F.sum(covered).over(before(window)),
+                "longest_before": F.max(longest).over(before(window)),
+            }
+        )
+
+    traced = sliced_window(points, LAP_KEY, ["offset_ms"], inside, across)
+    by_now = or_zero("covered_before") + covered
+    return traced.where(F.greatest(longest, "longest_before") <= LONGEST_INTERVAL_MS).withColumns(
+        {"by_now": by_now, "earlier": by_now - speed * F.coalesce("interval", lead_in)}
+    )
 
 
-def fold_samples(documents: DataFrame, samples: DataFrame) -> DataFrame:
-    """The documents that new, valid samples start or add to."""
-    touched = with_keys_in(documents, samples, RUN)
-    single = samples.select(
+def distance_gaps(samples: DataFrame, spacing_m: int) -> DataFrame:
+    """When each lap reached each distance mark, and how much later than the session's quickest."""
+    if spacing_m < 1:
+        raise ValueError("Marks are at least a metre apart.")
+    speeds = samples.where((_reading_of("speed") >= 0) & (F.col("offset_ms") >= 0)).drop("sensor")
+    spacing = spacing_m * _UNITS_PER_METRE
+    earlier, by_now = (F.expr(f"{distance} DIV {spacing}") for distance in ("earlier", "by_now"))
+    marks = F.sequence((earlier + 1) * spacing_m, by_now * spacing_m, F.lit(spacing_m))
+    reached = _with_distances(speeds).where(by_now > earlier).select(
         *LAP_KEY,
-        "sensor",
-        F.lit(1).alias("samples"),
-        F.col("offset_ms").alias("last_offset_ms"),
-        *(F.col("value").alias(name) for name in ("min_value", "max_value", "total", "last_value")),
+        F.explode(marks).alias("mark_m"),
+        F.col("offset_ms").alias("reached_ms"),
+        F.col("reading").alias("speed"),
     )
-    merged = {
-        "samples": F.sum("samples"),
-        "min_value": F.min("min_value"),
-        "max_value": F.max("max_value"),
-        "total": F.sum("total"),
-        "last_offset_ms": F.max("last_offset_ms"),
-        "last_value": F.max_by("last_value", "last_offset_ms"),
+    quickest = F.min("reached_ms").alias("quickest")
+    by_lap = reached.withColumn("lap", F.hash(*LAP_KEY))
+    compared = with_group_aggregates(by_lap, ["session_id", "mark_m"], quickest, spread_by="lap")
+    gap = F.col("reached_ms") - F.col("quickest")
+    return compared.select(*reached.columns, gap.alias("gap_ms"))
+
+
+def _silences(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``from_ms`` and ``to_ms`` of neighbouring ``offsets`` that lie two periods or more apart."""
+    following = F.slice("offsets", 2, F.array_size("offsets"))
+    neighbours = F.arrays_zip(F.col("offsets").alias("from_ms"), following.alias("to_ms"))
+    inner = stretches.select(*keys, F.inline(neighbours))
+    ends = stretches.select(*keys, "stretch", F.array_min("offsets"), F.array_max("offsets"))
+    previous = F.lag("last_ms").over(Window.partitionBy(*keys).orderBy("stretch")).alias("from_ms")
+    outer = ends.toDF(*keys, "stretch", "to_ms", "last_ms").select(*keys, previous, "to_ms")
+    length = F.col("to_ms").cast("bigint") - F.col("from_ms")
+    silences = inner.unionByName(outer).where(length >= 2 * PERIOD_MS)
+    return silences.withColumn("missed", F.floor(length / PERIOD_MS) - 1)
+
+
+def dropouts(samples: DataFrame) -> DataFrame:
+    """The gaps in each sensor's samples, and whether the whole car was silent throughout."""
+    offsets = F.sort_array(F.collect_set("offset_ms")).alias("offsets")
+    placed = samples.withColumn("stretch", _stretch(F.col("offset_ms")))
+    by_sensor = checkpoint(placed.groupBy(*LAP_KEY, "sensor", "stretch").agg(offsets))
+    instants = by_sensor.withColumn("offset_ms", F.explode("offsets"))
+    by_car = instants.groupBy(*LAP_KEY, "stretch").agg(offsets)
+    of_cars = checkpoint(_silences(by_car, LAP_KEY).withColumn("car_silent", F.lit(True)))
+    of_sensors = _silences(by_sensor, [*LAP_KEY, "sensor"])
+    both = of_sensors.join(of_cars, [*LAP_KEY, "from_ms", "to_ms", "missed"], "left")
+    return both.select(*of_sensors.columns, F.isnotnull("car_silent").alias("car_silent"))
+
+
+def fold_samples(documents: DataFrame, lap_rows: DataFrame) -> DataFrame:
+    """``readings`` of each run: one element per lap and sensor, whatever the sampling rate.
+
+    ``lap_rows`` are all feed rows of some laps. Those laps are counted afresh, since a correction
+    can't be added to a minimum. Other laps keep what ``documents`` say of them.
+    """
+    figures = {
+        "samples": F.count("reading"),
+        "min_reading": F.min("reading"),
+        "max_reading": F.max("reading"),
+        "mean_reading": F.try_divide(F.sum("reading").cast("double"), F.count("reading")),
+        "last_offset_ms": F.max("read_at"),
+        "last_reading": F.max_by("reading", "read_at"),
     }
-    reading = F.struct("lap_number", "sensor", *merged)
-    return (
-        union_all([lap_statistics(touched), single])
+    recounted = (
+        last_per_key(lap_rows, SAMPLE_KEY, "id")
+        .withColumn("read_at", F.when(F.isnotnull("reading"), F.col("offset_ms")))
         .groupBy(*LAP_KEY, "sensor")
-        .agg(*(statistic.alias(name) for name, statistic in merged.items()))
-        .groupBy(*RUN)
-        .agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
+    versions = [documents.select(*RUN, F.inline("readings")), recounted]
+    dated = (rows.withColumn("version", F.lit(number)) for number, rows in enumerate(versions))
+    newest = last_per_key(DataFrame.unionByName(*dated), [*LAP_KEY, "sensor"], "version")
+    reading = F.when(F.col("samples") > 0, F.struct("lap_number", "sensor", *figures))
+    return newest.groupBy(*RUN).agg(F.sort_array(F.collect_list(reading)).alias("readings"))

@@ -24,6 +24,8 @@ BUYER_SKETCH_BITS = 14
 # Seats are searched in stretches of this many numbers, so that no row is too long for a task.
 SEATS_PER_STRETCH = 4096
 
+_ROUND = ("grand_prix_id", "grand_prix", "season_year", "track_name", "country")
+
 
 def _ticket_counts() -> list[Column]:
     counts = (F.count("*"), F.count_if("is_sold"), F.count_if(~F.col("is_sold")))
@@ -62,24 +64,24 @@ def session_figures(tickets: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_summary(calendar: DataFrame, figures: DataFrame) -> DataFrame:
-    """:func:`session_figures` per round, starting time and status, the newest season first.
-
-    Sessions that start together merge. Others on that day stay apart, though only the date shows.
-    """
-    described = ["grand_prix_id", "grand_prix", "season_year", "track_name", "country"]
+def slot_figures(calendar: DataFrame, figures: DataFrame) -> DataFrame:
+    """:func:`session_figures` per round, starting time and status. Simultaneous sessions merge."""
     return (
         calendar.where(F.col("season_year").isNotNull() & F.col("track_id").isNotNull())
         .withColumnRenamed("gp_name", "grand_prix")
         .join(figures, "session_id", "left")
-        .groupBy(*described, "session_datetime", "status")
+        .groupBy(*_ROUND, "session_datetime", "status")
         .agg(*summed_figures())
-        .withColumn("session_date", calendar_date("session_datetime"))
-        .select(*described, "session_date", "status", *TICKET_COUNTS, "total_revenue")
-        .orderBy(F.desc("season_year"), "grand_prix_id")
     )
 
 
+def dashboard_summary(slots: DataFrame) -> DataFrame:
+    """:func:`slot_figures` with only their dates showing, the newest season first."""
+    date = calendar_date("session_datetime").alias("session_date")
+    shown = slots.select(*_ROUND, date, "status", *TICKET_COUNTS, "total_revenue")
+    return shown.orderBy(F.desc("season_year"), "grand_prix_id")
+
+
 def ticket_sales(tickets: DataFrame, calendar: DataFrame) -> DataFrame:
     """Sold and issued tickets per session type and track name. Tracks of one name merge."""
     return (

@@ -6,19 +6,22 @@ on each other only through tickets: a unit fails if an earlier one has *committe
 ticket that it wants, while one that rolled back blocks nobody.
 """
 
-from collections.abc import Iterator
-from itertools import chain, groupby
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.operators.calls import is_call
+from lapledger.operators.components import connected_components
 from lapledger.operators.frames import rejected, union_all
 from lapledger.operators.skew import first_per_key, salted_join, with_group_aggregates
 from lapledger.scratch import checkpoint, scratch_table
 
 UNIT = "first_seq"
+LATE_CALL = "late_call"
+
+# A unit with more disputed claims than this may be spread over several tasks.
+LARGE_UNIT = 100_000
 
 
 def with_unit(calls: DataFrame) -> DataFrame:
@@ -28,6 +31,18 @@ def with_unit(calls: DataFrame) -> DataFrame:
     return grouped.withColumn(UNIT, F.coalesce(UNIT, "seq"))
 
 
+def split_off_late(calls: DataFrame, decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The calls of open units, and those that turn up after their unit was ``decided``.
+
+    The latter can neither join their unit nor take effect without it, so they fail by themselves.
+    """
+    outcomes = decided.select("txn_id", UNIT).dropna().distinct()
+    matched = scratch_table(salted_join(calls, outcomes, ["txn_id"], "left", spread_by="seq"))
+    late = matched.where(F.isnotnull(UNIT))
+    failure = {"reason": F.lit(LATE_CALL), "failed_seq": F.col("seq")}
+    return matched.where(F.isnull(UNIT)).drop(UNIT), late.withColumns(failure)
+
+
 def _without_units(claims: DataFrame, units: DataFrame) -> DataFrame:
     named = units.select(UNIT).distinct()
     return salted_join(claims, named, [UNIT], "left_anti", spread_by="ticket_id")
@@ -39,42 +54,62 @@ def _unopposed(claims: DataFrame) -> DataFrame:
     return _without_units(claims, claims.join(first_in_line, [UNIT, "ticket_id"], "left_anti"))
 
 
-def _sure_losers(claims: DataFrame) -> DataFrame:
-    """Units that must roll back, found by walking consecutive stretches of claims side by side.
+def _in_stretches(claims: DataFrame) -> DataFrame:
+    """Cut the claims into a ``stretch`` per task, and add the ``turn`` in which to settle each.
 
-    A task settles whatever doesn't depend on other stretches. The first stretch depends on none, so
-    a chain of overlapping baskets advances by a stretch per pass instead of by a unit.
+    Units that contend, directly or through others, form a *chain*. A chain's turns follow the order
+    of its units, and different chains don't wait for each other. A unit that spans stretches has a
+    turn of its own.
     """
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        free, taken, losers = set(), set(), []
-        rows = chain.from_iterable(batch.itertuples(index=False) for batch in batches)
-        for unit, own_rows in groupby(rows, key=lambda claim: claim.first_seq):
-            own = list(own_rows)
-            wanted = {claim.ticket_id for claim in own}
-            free.update(claim.ticket_id for claim in own if claim.first_in_line == unit)
-            if not wanted.isdisjoint(taken):
-                losers.append(unit)
-                continue
-            if len(own) == own[0].unit_claims and wanted <= free:
-                taken |= wanted
-            # If the unit can't be decided here, nobody after it can count on these tickets.
-            free -= wanted
-        yield pd.DataFrame({"first_seq": pd.Series(losers, dtype="int64")})
-
     first_in_line = F.min(UNIT).alias("first_in_line")
-    unit_claims = F.count("*").alias("unit_claims")
-    claims = with_group_aggregates(claims, ["ticket_id"], first_in_line, spread_by=UNIT)
-    claims = with_group_aggregates(claims, [UNIT], unit_claims, spread_by="ticket_id")
-    stretches = claims.repartitionByRange(UNIT, "ticket_id").sortWithinPartitions(UNIT)
-    return stretches.mapInPandas(walk, f"{UNIT} bigint")
+    rivals = with_group_aggregates(claims, ["ticket_id"], first_in_line, spread_by=UNIT)
+    chains = connected_components(rivals.select(UNIT, "first_in_line")).toDF(UNIT, "chain")
+    units = scratch_table(claims.groupBy(UNIT).count().join(chains, UNIT, "left"))
+    chained = claims.join(units, UNIT).withColumn("chain", F.coalesce("chain", UNIT))
+    splitter = F.when(F.col("count") > LARGE_UNIT, F.col("ticket_id"))
+    ranges = chained.repartitionByRange("chain", UNIT, splitter)
+    cut = scratch_table(ranges.withColumn("stretch", F.spark_partition_id()))
+
+    place = (F.min("stretch") + F.max("stretch")).alias("place")
+    placed = with_group_aggregates(cut, [UNIT], place, spread_by="ticket_id")
+    turn = F.row_number().over(Window.partitionBy("chain").orderBy("place"))
+    turns = scratch_table(placed.select("chain", "place").distinct().withColumn("turn", turn))
+    return placed.join(turns, ["chain", "place"]).select(*claims.columns, "stretch", "turn")
+
+
+def _first_come(stretch):
+    """The claims of those units of a stretch that find all their tickets free."""
+    ordered = stretch.drop_columns("stretch").sort_by(UNIT)
+    _, starts = np.unique(ordered[UNIT].to_numpy(), return_index=True)
+    distinct, tickets = np.unique(ordered["ticket_id"].to_numpy(), return_inverse=True)
+    taken, granted = np.zeros(len(distinct), bool), np.zeros(len(tickets), bool)
+    for start, end in zip(starts, [*starts[1:], len(tickets)]):
+        if not taken[tickets[start:end]].any():
+            taken[tickets[start:end]] = granted[start:end] = True
+    return ordered.filter(pa.array(granted))
+
+
+def _take_turn(claims: DataFrame, taken: DataFrame) -> DataFrame:
+    """Of one turn's claims, those that succeed after the ones in ``taken`` have."""
+    beaten = claims.join(taken, "ticket_id", "left_semi")
+    hopeful = _without_units(claims, beaten).select(*taken.columns, "stretch")
+    return checkpoint(hopeful.groupBy("stretch").applyInArrow(_first_come, taken.schema))
+
+
+def _settle_chains(claims: DataFrame) -> DataFrame:
+    """The successful claims, found in as many passes as the longest chain has stretches."""
+    stretches = scratch_table(_in_stretches(claims), "turn")
+    taken = stretches.select(*claims.columns).limit(0)
+    for turn in range(1, stretches.agg(F.max("turn")).first()[0] + 1):
+        taken = taken.union(_take_turn(stretches.where(F.col("turn") == turn), taken))
+    return taken
 
 
 def award_tickets(claims: DataFrame) -> DataFrame:
     """Of distinct (``first_seq``, ``ticket_id``) claims, those of the units that commit.
 
     Each pass commits every unopposed unit and drops the units that it beats. That usually settles
-    nearly all. When it doesn't halve the claims, long chains are cut by :func:`_sure_losers`.
+    nearly all. When it doesn't halve the claims, they hang in long chains, which are then walked.
     """
     pending = checkpoint(claims)
     left = pending.count()
@@ -86,7 +121,7 @@ def award_tickets(claims: DataFrame) -> DataFrame:
         pending = checkpoint(_without_units(pending, decided))
         left, earlier = pending.count(), left
         if left > earlier / 2:
-            pending = checkpoint(_without_units(pending, _sure_losers(pending)))
+            return union_all([*awarded, _settle_chains(pending)])
     return union_all(awarded)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.operators import audit
+from lapledger.plans.reports import reports_on
 from lapledger.plans.steps import audited
 from lapledger.sources.inputs import Inputs
 from lapledger.sources.journal import Journal
@@ -22,10 +23,19 @@ def audit_changes(
 
 
 def audit_recent_changes(
-    spark: SparkSession, data_dir: str, *, limit: int = audit.RECENT_ENTRIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit: int = audit.RECENT_ENTRIES,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Show the newest audit entries with the name of the acting user."""
+    """Show the newest audit entries with the name of the acting user.
+
+    With ``warehouse``, an output folder, it shows the log stored there instead of the change feed.
+    """
     inputs = Inputs(spark, data_dir)
+    if warehouse:
+        return reports_on(warehouse, inputs).audit_recent_changes(limit)
     log = audit.audit_entries(inputs.row_changes).withColumnRenamed("seq", "id")
     return audit.recent_changes(log, inputs.users, limit)
 

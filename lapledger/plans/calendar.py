@@ -13,6 +13,7 @@ from lapledger.operators.audit import entries_for, entries_per_row
 from lapledger.operators.calls import calls_named
 from lapledger.operators.frames import accepted, labelled_union, rejected
 from lapledger.operators.mutations import called_by, insert_rows, matching_calls, update_rows
+from lapledger.plans.reports import reports_on
 from lapledger.plans.steps import DEFAULT_RUN_TIME, audited, calendar_of
 from lapledger.scratch import checkpoint
 from lapledger.sources.inputs import Inputs
@@ -35,9 +36,17 @@ VIEWER_ZONES = {
 }
 
 
-def sessions_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sessions with their round, track and country."""
-    return calendar.sessions_extended(calendar_of(Inputs(spark, data_dir)))
+def sessions_extended(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """List the sessions with their round, track and country.
+
+    With ``warehouse``, an output folder, it lists the sessions stored there.
+    """
+    inputs = Inputs(spark, data_dir)
+    if warehouse:
+        return reports_on(warehouse, inputs).sessions_extended()
+    return calendar.sessions_extended(calendar_of(inputs))
 
 
 def session_season(spark: SparkSession, data_dir: str) -> DataFrame:

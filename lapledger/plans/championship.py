@@ -1,22 +1,32 @@
 """Recording results, keeping standings, and analysing both."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.operators import duels, results
 from lapledger.operators.calls import calls_named
 from lapledger.operators.frames import accepted, rejected
+from lapledger.plans.reports import reports_on
 from lapledger.plans.steps import calendar_of, results_of
 from lapledger.sources.inputs import Inputs
 from lapledger.sources.journal import Journal
 from lapledger.sources.stored import DRIVER_STANDINGS, RESULT_CALLS, SESSION_RESULTS, TEAM_STANDINGS
-from lapledger.sources.warehouse import Warehouse, Write, replace, upsert
+from lapledger.sources.table import Table
+from lapledger.sources.warehouse import DeferredWrite, Warehouse, Write, replace, upsert
 
 
-def result_writes(warehouse: Warehouse, valid_calls: DataFrame) -> list[Write]:
+def result_writes(warehouse: Warehouse, valid_calls: DataFrame) -> list[DeferredWrite]:
     """Enter or correct the results that the calls name, and add the calls to the standings."""
-    entered = results.upsert_results(warehouse.read(SESSION_RESULTS), valid_calls)
-    standings = results.accumulate_standings(warehouse.read(DRIVER_STANDINGS), valid_calls)
-    return [upsert(SESSION_RESULTS, entered), upsert(DRIVER_STANDINGS, standings)]
+
+    def merged(table: Table, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Write:
+        return upsert(table, merge(warehouse.lookup(table, valid_calls), valid_calls))
+
+    return [
+        partial(merged, SESSION_RESULTS, results.upsert_results),
+        partial(merged, DRIVER_STANDINGS, results.accumulate_standings),
+    ]
 
 
 def commit_result_calls(journal: Journal, inputs: Inputs, calls: DataFrame) -> None:
@@ -55,9 +65,16 @@ def _call_totals(inputs: Inputs) -> DataFrame:
     return results.running_and_true_totals(calls, inputs.drivers, calendar_of(inputs))
 
 
-def driver_standings_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the running standings by year and driver's name."""
+def driver_standings_full(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Report the running standings by year and driver's name.
+
+    With ``warehouse``, an output folder, it reports the standings stored there.
+    """
     inputs = Inputs(spark, data_dir)
+    if warehouse:
+        return reports_on(warehouse, inputs).driver_standings_full()
     kept = _call_totals(inputs).withColumnsRenamed({"kept_points": "points", "kept_wins": "wins"})
     return results.named_standings(kept, inputs.drivers)
 
@@ -75,9 +92,15 @@ def _results_in_force(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
 def rebuild_driver_standings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the stored standings with totals in which a corrected result counts once."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    totals = results.season_totals(_results_in_force(warehouse, inputs), "driver_id")
+    """Replace the stored standings with totals in which a corrected result counts once.
+
+    Where no results are stored yet, the calls are recorded first, so that no later job adds them to
+    the standings again.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if SESSION_RESULTS not in warehouse:
+        _record_results(Inputs(spark, data_dir), warehouse, batches=1)
+    totals = results.season_totals(warehouse.read(SESSION_RESULTS), "driver_id")
     ranked = results.ranked_standings(totals)
     warehouse.commit(replace(DRIVER_STANDINGS, ranked))
     return ranked.drop("id")

@@ -11,7 +11,7 @@ from lapledger.functions.laps import total_seconds
 from lapledger.operators import documents, sensors
 from lapledger.operators.calls import calls_named
 from lapledger.operators.frames import rejected, union_all
-from lapledger.operators.laps import LAP_KEY, RUN, TIMING, current_laps
+from lapledger.operators.laps import LAP_KEY, RUN, TIMING, current_laps, is_of
 from lapledger.plans.steps import calendar_of
 from lapledger.scratch import checkpoint, scratch_table
 from lapledger.sources.inputs import TELEMETRY_DOCS, Inputs
@@ -104,8 +104,9 @@ def upsert_document_laps(
 ) -> DataFrame:
     """Merge the timing feed into one stored document per run, and tell where its laps came from."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    warehouse.seed(append(MERGED_DOCUMENTS, documents.mergeable_documents(inputs.documents)))
-    changed = documents.merge_laps(warehouse.read(MERGED_DOCUMENTS), inputs.laps)
+    adopted = documents.adopt_uploads(warehouse.read(MERGED_DOCUMENTS), inputs.documents)
+    warehouse.commit(upsert(MERGED_DOCUMENTS, adopted))
+    changed = documents.merge_laps(warehouse.lookup(MERGED_DOCUMENTS, inputs.laps), inputs.laps)
     warehouse.commit(upsert(MERGED_DOCUMENTS, changed))
     origins = {
         "kept": lambda lap: lap["id"].isNull(),
@@ -127,10 +128,17 @@ def unnest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.select("doc_id", "lap_index", *LAP_KEY, *TIMING)
 
 
-def find_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request for a run's telemetry with at most one document."""
-    inputs = Inputs(spark, data_dir)
-    return documents.find_documents(inputs.documents, calls_named(inputs.calls, "get_telemetry"))
+def find_telemetry(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    session_id: int | None = None,
+    driver_id: int | None = None,
+) -> DataFrame:
+    """Answer every request for telemetry, or those for a named run, with at most one document."""
+    inputs, wanted = Inputs(spark, data_dir), is_of(session_id, driver_id)
+    requests = calls_named(inputs.calls, "get_telemetry")
+    return documents.find_documents(inputs.documents.where(wanted), requests.where(wanted))
 
 
 def reconcile_lap_stores(spark: SparkSession, data_dir: str) -> DataFrame:

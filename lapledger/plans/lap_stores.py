@@ -11,30 +11,40 @@ from lapledger.operators.frames import labelled_union, rejected, union_all, with
 from lapledger.operators.laps import LAP_KEY, RUN, TIMING
 from lapledger.operators.skew import key_list
 from lapledger.parallel import concurrently
-from lapledger.plans.steps import in_force
+from lapledger.scratch import scratch_table
 from lapledger.sources.inputs import LAP_TIMES, TELEMETRY_DOCS, Inputs
-from lapledger.sources.journal import Journal, append_unseen, batch_ranges
+from lapledger.sources.journal import Journal, batch_ranges, unseen
+from lapledger.sources.layout import KeyLookup, in_ranges
 from lapledger.sources.stored import (
+    CLUSTERED_DOCUMENTS,
+    CLUSTERED_LAPS,
     LAP_DOCUMENTS,
     LAPS,
     PURGE_ACCOUNT,
     PURGE_CALLS,
+    RECEIVED_LAPS,
     REJECTED_LAPS,
     RUN_TOTALS,
     TIMING_DOCUMENTS,
+    quarantine_of,
 )
-from lapledger.sources.warehouse import Warehouse, append, replace
+from lapledger.sources.table import Table
+from lapledger.sources.warehouse import Warehouse, Write, append, replace, upsert
 
 _SECONDS = "decimal(20,3)"
+_CLUSTERED = {LAP_TIMES: CLUSTERED_LAPS, TELEMETRY_DOCS: CLUSTERED_DOCUMENTS}
 
 
-def commit_laps(warehouse: Warehouse, feed: DataFrame) -> None:
+def lap_writes(warehouse: Warehouse, feed: DataFrame) -> list[Write]:
     """Store the feed's good laps and quarantine the others as they came. Known ids are skipped."""
     checked = laps.validate_laps(feed)
-    warehouse.commit(
-        append_unseen(warehouse, LAPS, laps.storable_laps(checked).dropDuplicates(["id"])),
-        append_unseen(warehouse, REJECTED_LAPS, rejected(checked).dropDuplicates(["id"])),
-    )
+    arrivals = {LAPS: laps.storable_laps(checked), REJECTED_LAPS: rejected(checked)}
+
+    def staged(table: Table) -> Write:
+        distinct = arrivals[table].dropDuplicates(["id"])
+        return warehouse.stage(append(table, unseen(warehouse, table, distinct, among=feed)))
+
+    return concurrently(warehouse.spark, staged, arrivals)
 
 
 def append_laps(
@@ -43,7 +53,7 @@ def append_laps(
     """Append the valid laps of the feed to the lap table, and tell what became of every lap."""
     feed, warehouse = Inputs(spark, data_dir).laps, Warehouse(spark, output_dir)
     for within in batch_ranges(feed, "id", batches):
-        commit_laps(warehouse, feed.where(within))
+        warehouse.commit(*lap_writes(warehouse, feed.where(within)))
     outcome = F.coalesce("reason", F.lit("stored")).alias("outcome")
     loaded = union_all([warehouse.read(LAPS), warehouse.read(REJECTED_LAPS).drop(*SECTORS)])
     return loaded.select("id", outcome, *LAP_KEY, *TIMING)
@@ -81,29 +91,47 @@ def _run_totals(warehouse: Warehouse) -> DataFrame:
     return flat.join(nested, RUN, "full")
 
 
+def _store_both_ways(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Add the laps that no run has seen to the flat table and to their runs' documents."""
+    journal = Journal(warehouse, RECEIVED_LAPS)
+    arrivals = scratch_table(journal.unseen(feed))
+    flat, quarantine = lap_writes(warehouse, arrivals)
+    # Laps that another job has stored flat belong in the documents too.
+    of_their_runs = KeyLookup(arrivals.select(*RUN).distinct())(warehouse.read(LAPS))
+    nested = upsert(LAP_DOCUMENTS, documents.nest_laps(of_their_runs.unionByName(flat.rows)))
+    warehouse.commit(append(journal.table, arrivals), flat, quarantine, nested)
+
+
+def _total_and_purge(warehouse: Warehouse, purged: DataFrame) -> None:
+    """Total both stores, with what earlier purges took from them, and remove the sessions."""
+    held = _run_totals(warehouse)
+    figures = (F.sum(name).alias(name) for name in held.columns if name not in RUN)
+    gone = warehouse.read(RUN_TOTALS).where("purged")
+    totals = union_all([held, gone]).groupBy(*RUN).agg(*figures)
+    warehouse.commit(
+        replace(RUN_TOTALS, with_known(totals, "session_id", purged.toDF("id"), "purged")),
+        *(
+            replace(store, laps.without_sessions(warehouse.read(store), purged))
+            for store in (LAPS, LAP_DOCUMENTS)
+        ),
+    )
+
+
 def telemetry_store_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store laps flat and as documents, total both stores, then purge sessions from both.
 
-    Each of the three steps is one commit and is done once per output folder. Returns each run's
-    totals from before the purge, and what is left of it.
+    Both stores always change in one commit. A later run takes in new laps and purge calls, and a
+    purged session stays so. Returns each run's totals before the purge, and what is left of it.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    _store_both_ways(warehouse, inputs.laps)
+    named = [calls_named(inputs.calls, "purge_session"), warehouse.read(RUN_TOTALS).where("purged")]
+    _total_and_purge(warehouse, key_list(union_all(named), ["session_id"]))
+
     stores = {"flat_left": LAPS, "documents_left": LAP_DOCUMENTS}
-    if LAPS not in warehouse:
-        commit_laps(warehouse, inputs.laps)
-    warehouse.seed(append(LAP_DOCUMENTS, documents.nest_laps(warehouse.read(LAPS))))
-    if RUN_TOTALS not in warehouse:
-        purged = key_list(calls_named(inputs.calls, "purge_session"), ["session_id"])
-        warehouse.commit(
-            append(RUN_TOTALS, _run_totals(warehouse)),
-            *(
-                replace(store, laps.without_sessions(warehouse.read(store), purged))
-                for store in stores.values()
-            ),
-        )
-    report = warehouse.read(RUN_TOTALS)
+    report = warehouse.read(RUN_TOTALS).drop("purged")
     for name, store in stores.items():
         left = warehouse.read(store).groupBy(*RUN).agg(F.count("*").alias(name))
         report = report.join(left, RUN, "left")
@@ -124,22 +152,76 @@ def _purge_account(
     return with_known(account, "session_id", purged.toDF("id"), "purged")
 
 
+def _with_arrivals(warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
+    """The stored raw laps and documents, together with those of the input that they lack."""
+    # Copies of a lap count, and a late one has no new id. So the feed prevails where it has the id.
+    older_laps = warehouse.read(LAP_TIMES).join(inputs.laps.select("id").distinct(), "id", "anti")
+    uploads = unseen(warehouse, quarantine_of(TELEMETRY_DOCS), inputs.documents)
+    new_documents = unseen(warehouse, TELEMETRY_DOCS, uploads)
+    return {
+        "laps": older_laps.unionByName(inputs.laps),
+        "documents": warehouse.read(TELEMETRY_DOCS).unionByName(new_documents),
+    }
+
+
 def purge_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Remove sessions from the raw laps and documents, and give the account of the latest purge.
+    """Remove sessions from the raw laps and documents, and account for what went.
 
-    Both stores change in one commit, so no stop can leave a session in just one of them.
+    Both stores change in one commit, so no stop can leave a session in just one of them. A later
+    run takes in new rows, but for those of sessions that were ever purged.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     journal = Journal(warehouse, PURGE_CALLS)
     entry = journal.entry(journal.unseen(calls_named(inputs.calls, "purge_session")))
-    if PURGE_ACCOUNT in warehouse and entry.rows.isEmpty():
-        return warehouse.read(PURGE_ACCOUNT)
+    purged = key_list(entry.rows.unionByName(warehouse.read(journal.table)), ["session_id"])
 
     stores = {"laps": LAP_TIMES, "documents": TELEMETRY_DOCS}
-    purged = key_list(entry.rows, ["session_id"])
-    before = {name: in_force(warehouse, inputs, store) for name, store in stores.items()}
+    before = _with_arrivals(warehouse, inputs)
     kept = [replace(stores[name], laps.without_sessions(before[name], purged)) for name in stores]
     written = concurrently(spark, warehouse.stage, kept)
     after = {name: write.rows for name, write in zip(stores, written)}
     warehouse.commit(entry, *written, replace(PURGE_ACCOUNT, _purge_account(before, after, purged)))
     return warehouse.read(PURGE_ACCOUNT)
+
+
+def _latest_run(warehouse: Warehouse) -> tuple[int | None, int | None]:
+    """The highest session and driver that have both laps and a document."""
+    flat, nested = (warehouse.read(store).select(*RUN).dropna() for store in _CLUSTERED.values())
+    return flat.intersect(nested).orderBy(*map(F.desc, RUN)).first() or (None, None)
+
+
+def lookup_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    session_id: int | None = None,
+    driver_id: int | None = None,
+) -> DataFrame:
+    """Fetch one run's laps and its document's laps, by default those of the latest run with both.
+
+    The first lookup stores both tables in the output folder, in order of run. Every lookup then
+    reads only the row groups that can hold its key. To see newer rows, take a new folder.
+    """
+    if (session_id is None) != (driver_id is None):
+        raise ValueError("Name both the session and the driver, or neither.")
+    warehouse = Warehouse(spark, output_dir)
+    if CLUSTERED_LAPS not in warehouse:
+        inputs = Inputs(spark, data_dir)
+        warehouse.commit(
+            *(
+                append(store, in_ranges(inputs.read(table), [*RUN, *table.key]))
+                for table, store in _CLUSTERED.items()
+            )
+        )
+    run = _latest_run(warehouse) if session_id is None else (session_id, driver_id)
+    flat = laps.of_run(warehouse.read(CLUSTERED_LAPS), *run).distinct()
+    document = documents.document_of_run(warehouse.read(CLUSTERED_DOCUMENTS), *run)
+    embedded = (
+        document.select("*", F.posexplode_outer("laps").alias("place", "lap"))
+        .withColumns({"id": F.col("doc_id"), "lap_index": F.col("place") + 1})
+        .select("id", "lap_index", *RUN, "car_setup", "lap.*")
+    )
+    return labelled_union({"flat": flat, "document": embedded}, "source").select(
+        "source", F.col("id").alias("row_id"), "lap_index", *LAP_KEY, *TIMING, "car_setup"
+    )

@@ -47,3 +47,22 @@ SELECT session_id, purged, count(*) FILTER (is_lap AND purged) AS laps_removed,
        count(*) FILTER (NOT is_lap AND NOT purged) AS documents_left
 FROM held GROUP BY session_id, purged
 """
+
+LOOKUP_RUN = """
+WITH run AS (
+    SELECT session_id, driver_id FROM lap_times JOIN telemetry_docs USING (session_id, driver_id)
+    ORDER BY ALL DESC LIMIT 1
+),
+document AS (FROM telemetry_docs JOIN run USING (session_id, driver_id) ORDER BY doc_id LIMIT 1),
+elements AS (
+    SELECT doc_id, generate_subscripts(laps, 1)::INTEGER AS lap_index, unnest(laps) AS lap
+    FROM document
+)
+SELECT DISTINCT 'flat' AS source, id AS row_id, NULL::INTEGER AS lap_index, session_id, driver_id,
+       lap_number, sector_1, sector_2, sector_3, tyre_compound, NULL::VARCHAR AS car_setup
+FROM lap_times JOIN run USING (session_id, driver_id)
+UNION ALL
+SELECT 'document', doc_id, lap_index, session_id, driver_id,
+       lap.lap_number, lap.sector_1, lap.sector_2, lap.sector_3, lap.tyre_compound, car_setup
+FROM document LEFT JOIN elements USING (doc_id)
+"""

@@ -1,5 +1,7 @@
 """Keeping and querying leaderboards."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +11,29 @@ from lapledger.plans.steps import results_of
 from lapledger.scratch import checkpoint
 from lapledger.sources.inputs import Inputs
 from lapledger.sources.journal import Journal
-from lapledger.sources.stored import BOARD_COMMANDS, BOARDS
+from lapledger.sources.layout import KeyLookup
+from lapledger.sources.stored import BOARD_COMMANDS, BOARD_LEADERS, BOARDS
 from lapledger.sources.warehouse import Warehouse, Write, upsert
 
 
 def board_writes(journal: Journal, commands: DataFrame) -> tuple[list[Write], DataFrame]:
     """The writes for a batch of new, checked commands, and the members that it changes."""
     entry = journal.entry(commands)
-    boards = journal.warehouse.read(BOARDS)
+    boards = partial(journal.warehouse.lookup, BOARDS)
     changed = checkpoint(leaderboards.apply_commands(boards, entry.rows, journal.overtaking(entry)))
     gone = F.col("score").isNull()
     patch = upsert(BOARDS, changed.where(~gone), removed=changed.where(gone))
     return [entry, patch, journal.quarantine(rejected(entry.rows))], changed
 
 
+def leaders_write(warehouse: Warehouse, changed: DataFrame, top: int) -> Write:
+    """Bring the stored leaders of those boards up to date on which members have ``changed``."""
+    former = checkpoint(warehouse.lookup(BOARD_LEADERS, changed, "board"))
+    boards = partial(warehouse.lookup, BOARDS)
+    leaders = checkpoint(leaderboards.refresh_leaders(former, boards, changed, top))
+    return upsert(BOARD_LEADERS, leaders, former.join(leaders, [*BOARD_LEADERS.key], "left_anti"))
+
+
 def _looked_up(events: DataFrame) -> DataFrame:
     lookups = events.where(F.col("op") == "lookup")
     return lookups.select(*leaderboards.MEMBER).dropna().distinct()
@@ -56,7 +67,9 @@ def leaderboard_range(
 def leaderboard_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current score and rank of every member who has been looked up."""
     events = Inputs(spark, data_dir).score_events
-    return leaderboards.member_ranks(leaderboards.final_boards(events), _looked_up(events))
+    members = _looked_up(events)
+    asked_about = KeyLookup(members.select("board").distinct())
+    return leaderboards.member_ranks(leaderboards.final_boards(asked_about(events)), members)
 
 
 def leaderboard_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +119,8 @@ def leaderboard_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_board_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell every member roughly what share of their board is ahead of them."""
+    """Tell every member what share of their board is ahead of them.
+
+    An estimate would do, but sliced ranking gives the exact share for a board of any size.
+    """
     return leaderboards.share_ahead(leaderboards.final_boards(Inputs(spark, data_dir).score_events))

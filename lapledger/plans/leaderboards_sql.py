@@ -79,3 +79,10 @@ SELECT board, member_name, score FROM boards
 WHERE board NOT IN (SELECT 'drivers:' || season_year FROM grand_prix
                     WHERE season_year < (SELECT max(season_year) FROM grand_prix))
 """
+
+APPROX_BOARD_PERCENTILE = f"""
+WITH {BOARDS}
+SELECT board, member_name, score, count(*) OVER (PARTITION BY board) AS members,
+       (rank() OVER (PARTITION BY board ORDER BY score DESC) - 1) / members AS share_ahead
+FROM boards
+"""

@@ -8,10 +8,17 @@ from lapledger.plans.steps import calendar_of
 from lapledger.sources.inputs import Inputs
 
 
-def driver_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request for one driver's laps in one session."""
-    inputs = Inputs(spark, data_dir)
-    return laps.requested_laps(inputs.laps, calls_named(inputs.calls, "get_laps"))
+def driver_laps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    session_id: int | None = None,
+    driver_id: int | None = None,
+) -> DataFrame:
+    """Answer every request for one driver's laps in one session, or those for the named ones."""
+    inputs, wanted = Inputs(spark, data_dir), laps.is_of(session_id, driver_id)
+    requests = calls_named(inputs.calls, "get_laps")
+    return laps.requested_laps(inputs.laps.where(wanted), requests.where(wanted))
 
 
 def race_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that apply calls in units of work, each of which commits or rolls back as a whole.
 
 Batches are cut between units, never through one. A call that turns up after its unit was decided
-in an earlier run is decided as a unit of its own.
+in an earlier run is quarantined, and the unit's outcome stands.
 """
 
 from datetime import datetime
@@ -26,7 +26,7 @@ from lapledger.plans.sales import (
     numbered_sales,
     refund_writes,
     sale_writes,
-    seed_sales,
+    sales_seeds,
     stored_sales,
     validate_sale_calls,
 )
@@ -34,19 +34,29 @@ from lapledger.plans.steps import DEFAULT_RUN_TIME, audited, calendar_of
 from lapledger.scratch import scratch_table
 from lapledger.sources.inputs import Inputs
 from lapledger.sources.journal import Journal, batch_ranges
+from lapledger.sources.layout import KeyLookup
 from lapledger.sources.stored import BASKET_CALLS, RACE_DAY_CALLS, SESSION_LIST
 from lapledger.sources.warehouse import Warehouse, replace
 
 
 def _pending_units(journal: Journal, calls: DataFrame, batches: int) -> list[DataFrame]:
-    grouped = scratch_table(units.with_unit(journal.unseen(calls)))
+    """The undecided units as successive batches. Late calls of decided ones are set aside first."""
+    warehouse, calls = journal.warehouse, journal.unseen(calls)
+    if journal.table in warehouse:
+        nearby = KeyLookup(calls.select("txn_id")).in_range
+        calls, late = units.split_off_late(calls, warehouse.read(journal.table).where(nearby))
+        if not late.isEmpty():
+            entry = journal.entry(late.to(journal.table.schema))
+            warehouse.commit(entry, journal.quarantine(entry.rows))
+    grouped = scratch_table(units.with_unit(calls))
     return [grouped.where(within) for within in batch_ranges(grouped, units.UNIT, batches)]
 
 
 def _per_unit(journal: Journal, *figures: Column) -> DataFrame:
     committed = F.max("failed_seq").isNull().alias("committed")
     calls = journal.warehouse.read(journal.table)
-    return calls.groupBy(units.UNIT, "txn_id").agg(committed, *figures)
+    in_time = calls.where(~F.col("reason").eqNullSafe(units.LATE_CALL))
+    return in_time.groupBy(units.UNIT, "txn_id").agg(committed, *figures)
 
 
 def apply_batch(
@@ -58,7 +68,7 @@ def apply_batch(
     ids that this job gives out.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    seed_sales(warehouse, inputs)
+    warehouse.seed(*sales_seeds(inputs))
     journal = Journal(warehouse, BASKET_CALLS)
     exported_orders = key_list(inputs.items, ["order_id"]).toDF("id")
     calls = transactional_calls(inputs.calls, "sell_ticket", "cancel_order")

@@ -20,6 +20,7 @@ from lapledger.plans.steps import DEFAULT_RUN_TIME, audited, in_force
 from lapledger.scratch import checkpoint
 from lapledger.sources.inputs import APP_USERS, ORDER_ITEMS, TICKETS, Inputs
 from lapledger.sources.journal import Journal, batch_ranges
+from lapledger.sources.layout import KeyLookup
 from lapledger.sources.stored import (
     AUDIT_LOG,
     CANCEL_CALLS,
@@ -41,13 +42,13 @@ def stored_sales(warehouse: Warehouse) -> SalesTables:
     return SalesTables(*(warehouse.read(table) for table in (TICKETS, ORDERS, ORDER_ITEMS)))
 
 
-def seed_sales(warehouse: Warehouse, inputs: Inputs) -> None:
-    """Start the warehouse's tickets, orders and items from the exports."""
-    warehouse.seed(
+def sales_seeds(inputs: Inputs) -> list[Write]:
+    """The writes that start a warehouse's tickets, orders and items from the exports."""
+    return [
         append(TICKETS, inputs.tickets),
         append(ORDERS, sales.orders_of(inputs.items)),
         append(ORDER_ITEMS, inputs.items),
-    )
+    ]
 
 
 def sale_writes(changed: SalesTables) -> list[Write]:
@@ -68,11 +69,21 @@ def refund_writes(changed: SalesTables) -> list[Write]:
     ]
 
 
-def validate_sale_calls(calls: DataFrame, warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """Check sale calls against the tickets, users and order items that are in force."""
-    tables = (TICKETS, APP_USERS, ORDER_ITEMS)
-    tickets, users, items = (in_force(warehouse, inputs, table) for table in tables)
-    return sales.validate_sales(calls, tickets, inputs.tiers, users, items)
+def validate_sale_calls(
+    calls: DataFrame, warehouse: Warehouse, inputs: Inputs, buyers: DataFrame | None = None
+) -> DataFrame:
+    """Check sale calls against those tickets, users and order items in force that they name.
+
+    ``buyers`` takes the place of the users.
+    """
+    calls = checkpoint(calls)
+    named = KeyLookup(calls.select("ticket_id").toDF("id"))
+    tickets = in_force(warehouse, inputs, TICKETS, named)
+    items = named(in_force(warehouse, inputs, ORDER_ITEMS).select("ticket_id").toDF("id"))
+    if buyers is None:
+        named_users = KeyLookup(calls.select("user_id").toDF("id"))
+        buyers = in_force(warehouse, inputs, APP_USERS, named_users)
+    return sales.validate_sales(calls, tickets, inputs.tiers, buyers, items.toDF("ticket_id"))
 
 
 def _last_ids(warehouse: Warehouse, tables: SalesTables) -> dict[str, int]:
@@ -106,7 +117,7 @@ def sell_tickets(
 ) -> DataFrame:
     """Sell each ticket to its first valid request, and tell what became of every request."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    seed_sales(warehouse, inputs)
+    warehouse.seed(*sales_seeds(inputs))
     journal = Journal(warehouse, SALE_CALLS)
     for batch in journal.pending(calls_named(inputs.calls, "sell_ticket"), batches):
         stored = stored_sales(warehouse)
@@ -129,7 +140,7 @@ def cancel_orders(
 ) -> DataFrame:
     """Refund orders and free their tickets, and list all order items afterwards."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    seed_sales(warehouse, inputs)
+    warehouse.seed(*sales_seeds(inputs))
     journal = Journal(warehouse, CANCEL_CALLS)
     for batch in journal.pending(calls_named(inputs.calls, "cancel_order"), batches):
         stored, entry = stored_sales(warehouse), journal.entry(batch)
@@ -198,7 +209,7 @@ def refresh_dashboard(
     journal = Journal(warehouse, TICKET_MOVES)
     calls = transactional_calls(inputs.calls, "sell_ticket", "cancel_order")
     for within in batch_ranges(calls, "seq", batches):
-        sells = calls_named(calls.where(within), "sell_ticket").distinct()
+        sells = checkpoint(calls_named(calls.where(within), "sell_ticket").distinct())
         cancels = calls_named(calls.where(within), "cancel_order")
         checked = sales.validate_sales(
             sells, inputs.tickets, inputs.tiers, inputs.users, inputs.items

@@ -104,6 +104,13 @@ CURRENT_LAPS = f"""current_laps AS (
     QUALIFY row_number() OVER (PARTITION BY session_id, driver_id, lap_number ORDER BY id DESC) = 1
 )"""
 
+CURRENT_SAMPLES = """samples AS (
+    FROM sensor_samples WHERE COLUMNS(* EXCLUDE (reading)) IS NOT NULL
+    QUALIFY reading IS NOT NULL AND row_number() OVER (
+        PARTITION BY session_id, driver_id, lap_number, sensor, offset_ms ORDER BY id DESC
+    ) = 1
+)"""
+
 FIRST_DOCUMENTS = """first_documents AS (
     FROM telemetry_docs WHERE session_id IS NOT NULL AND driver_id IS NOT NULL
     QUALIFY doc_id = min(doc_id) OVER (PARTITION BY session_id, driver_id)

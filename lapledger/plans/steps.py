@@ -10,6 +10,7 @@ from lapledger.operators.frames import union_all
 from lapledger.operators.ordering import assign_ids, highest_ids
 from lapledger.operators.results import current_results
 from lapledger.sources.inputs import Inputs
+from lapledger.sources.layout import KeyLookup
 from lapledger.sources.stored import AUDIT_LOG
 from lapledger.sources.table import Table
 from lapledger.sources.warehouse import DeferredWrite, Warehouse, Write, append
@@ -29,9 +30,13 @@ def results_of(inputs: Inputs) -> DataFrame:
     return current_results(calls, inputs.drivers, calendar_of(inputs))
 
 
-def in_force(warehouse: Warehouse, inputs: Inputs, table: Table) -> DataFrame:
+def in_force(
+    warehouse: Warehouse, inputs: Inputs, table: Table, only: KeyLookup | None = None
+) -> DataFrame:
     """An input table as the warehouse has it, or as it was exported if no job has stored it."""
-    return warehouse.read(table) if table in warehouse else inputs.read(table)
+    if table in warehouse:
+        return warehouse.read(table, only)
+    return only(inputs.read(table)) if only else inputs.read(table)
 
 
 def audited(warehouse: Warehouse, *entries: DataFrame, log: Table = AUDIT_LOG) -> DeferredWrite:

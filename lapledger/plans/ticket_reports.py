@@ -6,20 +6,33 @@ from pyspark.sql import functions as F
 from lapledger.operators import sales
 from lapledger.operators import ticket_reports as reports
 from lapledger.operators.calls import calls_named
+from lapledger.plans.reports import reports_on
 from lapledger.plans.steps import calendar_of
 from lapledger.sources.inputs import Inputs
 
 
-def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show tickets, availability and gross revenue for every session slot of every round."""
+def dashboard_summary(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Show tickets, availability and gross revenue for every session slot of every round.
+
+    With ``warehouse``, an output folder, it shows what the jobs there have made of them.
+    """
     inputs = Inputs(spark, data_dir)
+    if warehouse:
+        return reports_on(warehouse, inputs).dashboard_summary()
     figures = reports.session_figures(inputs.tickets, inputs.items)
-    return reports.dashboard_summary(calendar_of(inputs), figures)
+    return reports.dashboard_summary(reports.slot_figures(calendar_of(inputs), figures))
+
 
+def ticket_sales(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """Report sold and issued tickets per session type and track, over all seasons.
 
-def ticket_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sold and issued tickets per session type and track, over all seasons."""
+    With ``warehouse``, an output folder, it reports on the tickets stored there.
+    """
     inputs = Inputs(spark, data_dir)
+    if warehouse:
+        return reports_on(warehouse, inputs).ticket_sales()
     return reports.ticket_sales(inputs.tickets, calendar_of(inputs))
 
 

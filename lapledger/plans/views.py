@@ -7,6 +7,7 @@ from lapledger.parallel import concurrently
 from lapledger.plans.audit import audit_recent_changes
 from lapledger.plans.calendar import sessions_extended
 from lapledger.plans.championship import driver_standings_full
+from lapledger.plans.reports import StoredReports
 from lapledger.plans.ticket_reports import dashboard_summary, ticket_sales
 from lapledger.sources.inputs import INPUT_TABLES, Inputs
 from lapledger.sources.warehouse import Warehouse
@@ -43,22 +44,25 @@ GROUP BY track, country
 """
 
 
-def create_views(spark: SparkSession, data_dir: str) -> None:
-    """Make the input tables and the reports temporary views, and define ``race_points``."""
+def create_views(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> None:
+    """Make the input tables and the reports temporary views, and define ``race_points``.
+
+    With ``warehouse``, an output folder, the reports show its latest commit, and each of its tables
+    is the view ``stored_<name>``.
+    """
     inputs = Inputs(spark, data_dir)
-    for name, table in INPUT_TABLES.items():
-        inputs.read(table).createOrReplaceTempView(name)
-    for report in REPORTS:
-        report(spark, data_dir).createOrReplaceTempView(report.__name__)
+    views = {name: inputs.read(table) for name, table in INPUT_TABLES.items() if table in inputs}
+    if warehouse:
+        stored = Warehouse(spark, warehouse)
+        views |= {f"stored_{name}": stored.read(name) for name in stored.table_names()}
+        views |= StoredReports(stored, inputs).by_name()
+    else:
+        views |= {report.__name__: report(spark, data_dir) for report in REPORTS}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
     spark.sql(CREATE_POINTS_FUNCTION)
 
 
-def create_stored_views(warehouse: Warehouse) -> None:
-    """Make each of a warehouse's tables, as it stands now, the temporary view ``stored_<name>``."""
-    for name in warehouse.table_names():
-        warehouse.read(name).createOrReplaceTempView(f"stored_{name}")
-
-
 def register_sql(spark: SparkSession, data_dir: str, *, session_type: str = "RACE") -> DataFrame:
     """Open the data to SQL, check each report view, and total one session type's points per track.
 

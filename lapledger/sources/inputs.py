@@ -1,4 +1,4 @@
-"""The input tables: eight exports, whose first column is unique, and four feeds.
+"""The input tables: eight exports, whose first column is unique, and five feeds.
 
 A feed delivers at least once, so rows with the same first column are copies of each other.
 ``seq`` is a row's place in its log and gives the true order; the timestamps don't.
@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapledger.sources.files import Location
 from lapledger.sources.table import Table
 
 STAMPS = "updated_at timestamp, updated_by bigint, deleted_at timestamp, deleted_by bigint"
@@ -81,6 +82,12 @@ ROW_CHANGES = Table(
     changed_at timestamp, changed_by bigint""",
     key=("seq",),
 )
+SENSOR_SAMPLES = Table(
+    "sensor_samples",
+    """id bigint, session_id bigint, driver_id bigint, lap_number int, sensor string, offset_ms int,
+    reading decimal(9,2)""",
+    sort_by=("session_id", "driver_id", "lap_number"),
+)
 
 INPUT_TABLES = {
     table.name: table
@@ -97,6 +104,7 @@ INPUT_TABLES = {
         APP_CALLS,
         SCORE_EVENTS,
         ROW_CHANGES,
+        SENSOR_SAMPLES,
     )
 }
 
@@ -128,12 +136,16 @@ class Inputs:
     calls = _reader(APP_CALLS)
     score_events = _reader(SCORE_EVENTS)
     row_changes = _reader(ROW_CHANGES)
+    samples = _reader(SENSOR_SAMPLES)
 
     def __init__(self, spark: SparkSession, folder: str, *, strict: bool = False):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.strict = strict
 
+    def __contains__(self, table: Table) -> bool:
+        return Location(self.spark, self.path(table)).exists()
+
     def path(self, table: Table) -> str:
         """Where the table lies."""
         return f"{self.folder}/{table.name}.parquet"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.skew import salted_join
+from lapledger.sources.layout import KeyLookup
 from lapledger.sources.stored import RIVAL_JOURNALS, quarantine_of
 from lapledger.sources.table import Table
 from lapledger.sources.warehouse import Warehouse, Write, append
@@ -32,11 +33,17 @@ def stored_since(warehouse: Warehouse, table: Table, rows: DataFrame, column: st
     return warehouse.read(table).where(F.col(column) >= rows.agg(F.min(column)).scalar())
 
 
-def unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Those of ``rows`` whose key the table doesn't hold yet."""
+def unseen(
+    warehouse: Warehouse, table: Table, rows: DataFrame, among: DataFrame | None = None
+) -> DataFrame:
+    """Those of ``rows`` whose key the table doesn't hold yet. Only its keys near theirs are read.
+
+    ``among`` has at least the keys of ``rows``, and stands in for them where it is cheaper to read.
+    """
     if table not in warehouse:
         return rows
-    return rows.join(stored_since(warehouse, table, rows, table.key[0]), [*table.key], "left_anti")
+    nearby = KeyLookup((rows if among is None else among).select(table.key[0])).in_range
+    return rows.join(warehouse.read(table).where(nearby), [*table.key], "left_anti")
 
 
 def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> Write:
@@ -44,6 +51,12 @@ def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> Write:
     return append(table, unseen(warehouse, table, rows))
 
 
+def rivals_of(warehouse: Warehouse, journal: Table) -> list[str]:
+    """The names of the other journals in a warehouse that take in calls of the same kind."""
+    rivals = {other for group in RIVAL_JOURNALS if journal in group for other in group - {journal}}
+    return sorted(rival.name for rival in rivals if rival in warehouse)
+
+
 class Journal:
     """The feed rows that a job has applied.
 
@@ -52,8 +65,7 @@ class Journal:
     """
 
     def __init__(self, warehouse: Warehouse, table: Table):
-        rivals = (other for group in RIVAL_JOURNALS if table in group for other in group - {table})
-        if found := [rival.name for rival in rivals if rival in warehouse]:
+        if found := rivals_of(warehouse, table):
             raise ValueError(
                 f"Another job applies these calls in {warehouse.root} (see its table {found[0]}). "
                 "Use a different output folder."
@@ -65,7 +77,7 @@ class Journal:
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows that haven't been applied, once each."""
         # Copies go first, so that they are reduced before the shuffle, which the join then reuses.
-        return unseen(self.warehouse, self.table, rows.dropDuplicates([self.key]))
+        return unseen(self.warehouse, self.table, rows.dropDuplicates([self.key]), among=rows)
 
     def pending(self, rows: DataFrame, batches: int) -> list[DataFrame]:
         """The rows that haven't been applied, once each, as successive batches."""

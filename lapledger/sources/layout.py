@@ -1,10 +1,26 @@
 """File layouts that do for Parquet what an index does for a database."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A lookup describes the values of each key column to Parquet by at most so many ranges.
+RANGES_PER_COLUMN = 16
+# A lookup's keys are broadcast up to this size. Beyond it, they and the rows in range are shuffled.
+BROADCAST_KEY_BYTES = 16 << 20
+
+_BYTES_PER_KEY = 32
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in partitions of like size, each of which covers its own range of ``order``."""
+    # The source partition breaks ties, so that even a heap of identical rows is spread out.
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    return sourced.repartitionByRange(*order, "_source").drop("_source")
+
 
 def write_clustered(
     rows: DataFrame, folder: str, sort_by: Sequence[str], partition_by: Sequence[str] = ()
@@ -15,8 +31,60 @@ def write_clustered(
     skips the others. Ranges hold like numbers of rows: a hot key just spans more files.
     """
     order = [*partition_by, *sort_by]
-    # The source partition breaks ties, so that even a heap of identical rows is spread out.
-    sourced = rows.withColumn("_source", F.spark_partition_id())
-    ranges = sourced.repartitionByRange(*order, "_source").drop("_source")
-    ranges.sortWithinPartitions(*order).write.parquet(folder, partitionBy=[*partition_by] or None)
+    ordered = in_ranges(rows, order).sortWithinPartitions(*order)
+    ordered.write.parquet(folder, partitionBy=[*partition_by] or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def _cell(column: str, kind: str) -> Column:
+    """One of a few thousand cells. Those of numbers are consecutive, and under 1% wide."""
+    return F.hash(column) % 1024 if kind == "string" else F.floor(F.asinh(column) * 128)
+
+
+def _covering(column: str, spans: list[tuple]) -> Column:
+    """A condition of few ranges that take in all the spans, and leave out the widest gaps."""
+    merged: list[list] = []
+    for low, high in sorted(spans):
+        if merged and low <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+
+    def gap_before(place: int) -> int:
+        end, start = merged[place - 1][1], merged[place][0]
+        return 1 if isinstance(start, str) else start - end
+
+    cuts = sorted(sorted(range(1, len(merged)), key=gap_before)[1 - RANGES_PER_COLUMN :])
+    groups = (merged[first:end] for first, end in zip([0, *cuts], [*cuts, len(merged)]))
+    ranges = (F.col(column).between(group[0][0], group[-1][1]) for group in groups if group)
+    return reduce(or_, ranges, F.lit(False))
+
+
+class KeyLookup:
+    """Picks the rows with given keys out of stored tables, at a cost that follows the keys.
+
+    Ranges around the keys go to the scan, which skips the files and row groups outside them. A few
+    stragglers far from the other keys get ranges of their own. A key with a null matches nothing.
+    """
+
+    def __init__(self, keys: DataFrame):
+        keys, self._columns = keys.dropna(), keys.columns
+        cells = [_cell(*column).alias(f"cell_{n}") for n, column in enumerate(keys.dtypes)]
+        names = [f"cell_{n}" for n in range(len(cells))]
+        size = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_KEY).alias("size")
+        spans = (F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns)
+        by_cell = keys.select("*", *cells).groupingSets([[name] for name in names], *names)
+        found = by_cell.agg(size, *spans).collect()
+
+        conditions = (
+            _covering(column, [tuple(row[column]) for row in found if row[cell] is not None])
+            for column, cell in zip(keys.columns, names)
+        )
+        self.in_range: Column = reduce(and_, conditions)
+        is_small = sum(row.size for row in found) <= BROADCAST_KEY_BYTES * len(names)
+        self._keys = F.broadcast(keys) if is_small else keys.distinct()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that have one of the keys."""
+        matching = rows.where(self.in_range).join(self._keys, self._columns, "left_semi")
+        return matching.select(*rows.columns)

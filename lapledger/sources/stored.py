@@ -4,7 +4,9 @@ Drivers, users, tickets, order items and telemetry documents are stored as they
 the declarations in :mod:`lapledger.sources.inputs`.
 """
 
-from lapledger.sources.inputs import LAP_TIMES, STAMPS, TELEMETRY_DOCS
+from functools import cache
+
+from lapledger.sources.inputs import APP_CALLS, LAP_TIMES, STAMPS, TELEMETRY_DOCS
 from lapledger.sources.table import Table
 
 _RUN = ("session_id", "driver_id")
@@ -55,11 +57,13 @@ SESSION_RESULTS = Table(
     """id bigint, session_id bigint, driver_id bigint, season_year int, constructor_id bigint,
     finish_position int, points int, calls bigint, first_seq bigint, last_seq bigint""",
     key=_RUN,
+    sort_by=_RUN,
 )
 DRIVER_STANDINGS = Table(
     "driver_standings",
     "id bigint, season_year int, driver_id bigint, points bigint, wins bigint",
     key=("season_year", "driver_id"),
+    sort_by=("season_year", "driver_id"),
 )
 TEAM_STANDINGS = Table(
     "team_standings",
@@ -82,6 +86,7 @@ LIVE_SALES = Table(
     """ticket_id bigint, session_id bigint, seq bigint, user_id bigint, price decimal(18,2),
     refused bigint""",
     key=("ticket_id",),
+    sort_by=("ticket_id",),
 )
 SESSION_FIGURES = Table(
     "session_figures",
@@ -104,12 +109,16 @@ FEED_AUDIT_LOG = Table("feed_audit_log", AUDIT_LOG.columns, key=("seq",))
 LIVE_AUDIT_LOG = Table("live_audit_log", f"id bigint, {_ENTRY}")
 
 BOARDS = Table(
-    "boards", "board string, member_name string, score decimal(22,2)", key=("board", "member_name")
+    "boards",
+    "board string, member_name string, score decimal(22,2)",
+    key=("board", "member_name"),
+    sort_by=("board", "member_name"),
 )
 BOARD_LEADERS = Table(
     "board_leaders",
     "board string, position bigint, member_name string, score decimal(22,2)",
     key=("board", "position"),
+    sort_by=("board",),
 )
 
 LAPS = Table(
@@ -118,6 +127,11 @@ LAPS = Table(
     sector_2 decimal(6,3), sector_3 decimal(6,3), tyre_compound string""",
     sort_by=_RUN,
 )
+# The raw laps and uploads, in order of run across all their files.
+CLUSTERED_LAPS = Table("clustered_laps", LAP_TIMES.columns, sort_by=_RUN)
+CLUSTERED_DOCUMENTS = Table(
+    "clustered_documents", TELEMETRY_DOCS.columns, key=("doc_id",), sort_by=_RUN
+)
 # The validated laps of each run, embedded in one row.
 LAP_DOCUMENTS = Table(
     "lap_documents",
@@ -151,7 +165,7 @@ IMPORTED_DOCUMENTS = Table("imported_documents", TELEMETRY_DOCS.columns, key=("d
 RUN_TOTALS = Table(
     "run_totals",
     """session_id bigint, driver_id bigint, flat_laps bigint, document_laps bigint,
-    flat_seconds decimal(20,3), document_seconds decimal(20,3)""",
+    flat_seconds decimal(20,3), document_seconds decimal(20,3), purged boolean""",
     key=_RUN,
 )
 PURGE_ACCOUNT = Table(
@@ -160,23 +174,31 @@ PURGE_ACCOUNT = Table(
     documents_removed bigint, documents_left bigint""",
     key=(),
 )
-SENSOR_SAMPLES = Table(
-    "sensor_samples",
-    """session_id bigint, driver_id bigint, lap_number int, sensor string, offset_ms int,
-    value double""",
-    key=(*_RUN, "lap_number", "sensor", "offset_ms"),
-    sort_by=(*_RUN, "lap_number", "sensor", "offset_ms"),
-)
-# Each run's samples, condensed to one element per lap and sensor.
+# Each run's upload, if it has one, with its samples condensed to one element per lap and sensor.
 SAMPLED_DOCUMENTS = Table(
     "sampled_documents",
-    """session_id bigint, driver_id bigint, readings array<struct<lap_number int, sensor string,
-    samples bigint, min_value double, max_value double, total double, last_offset_ms int,
-    last_value double>>""",
+    """session_id bigint, driver_id bigint, doc_id bigint, car_setup string,
+    readings array<struct<lap_number int, sensor string, samples bigint, min_reading decimal(9,2),
+    max_reading decimal(9,2), mean_reading double, last_offset_ms int,
+    last_reading decimal(9,2)>>""",
     key=_RUN,
     sort_by=_RUN,
 )
 
+# The files of JSON Lines that have been loaded, and what became of their lines.
+LOADED_FILES = Table("loaded_files", "file string", key=("file",))
+DOCUMENT_ORIGINS = Table("document_origins", "doc_id bigint, file string", key=("doc_id",))
+REJECTED_LINES = Table("rejected_lines", "file string, line string, reason string", key=())
+
+CONSTRAINT_CHECKS = Table(
+    "constraint_checks",
+    "table_name string, target string, checked bigint, violations bigint, lacking string",
+    key=("table_name", "target"),
+)
+CONSTRAINT_VIOLATIONS = Table(
+    "constraint_violations", "table_name string, target string, value string, row string", key=()
+)
+
 # One row each: where the current model is saved, and how well it did on held-out examples.
 REFUND_MODEL = Table("refund_model", key=("folder",))
 DEMAND_MODEL = Table("ticket_demand_model", key=("folder",))
@@ -193,7 +215,9 @@ RESULT_CALLS = Table("result_calls", key=_SEQ)
 SALE_CALLS = Table("sale_calls", key=_SEQ)
 LIVE_SALE_CALLS = Table("live_sale_calls", key=_SEQ)
 CANCEL_CALLS = Table("cancel_calls", key=_SEQ)
-PURGE_CALLS = Table("purge_calls", key=_SEQ)
+PURGE_CALLS = Table("purge_calls", "seq bigint, session_id bigint", key=_SEQ)
+RECEIVED_LAPS = Table("received_laps", "id bigint")
+WRITE_CALLS = Table("write_calls", APP_CALLS.columns, key=_SEQ)
 BOARD_COMMANDS = Table("board_commands", key=_SEQ)
 TICKET_MOVES = Table("ticket_moves", key=("ticket_id",))
 SALE_ATTEMPTS = Table(
@@ -212,12 +236,13 @@ RACE_DAY_CALLS = Table(
     key=_SEQ,
 )
 
-# The journals that take in sales, cancellations and results respectively. A warehouse that held two
-# of a group would have those calls applied twice.
+# The journals that take in the same kind of call. A warehouse that held two of a group would have
+# those calls applied twice.
 RIVAL_JOURNALS = (
-    {SALE_CALLS, LIVE_SALE_CALLS, BASKET_CALLS, RACE_DAY_CALLS},
-    {CANCEL_CALLS, BASKET_CALLS},
-    {RESULT_CALLS, RACE_DAY_CALLS},
+    {SALE_CALLS, LIVE_SALE_CALLS, BASKET_CALLS, RACE_DAY_CALLS, WRITE_CALLS},
+    {CANCEL_CALLS, BASKET_CALLS, WRITE_CALLS},
+    {RESULT_CALLS, RACE_DAY_CALLS, WRITE_CALLS},
+    *({journal, WRITE_CALLS} for journal in (STATUS_CALLS, REGISTRATIONS, DELETION_CALLS)),
 )
 
 # Quarantines that reports read, and that must therefore have a schema even when they are empty.
@@ -229,6 +254,7 @@ REFUSED_SALES = Table(
 )
 
 
+@cache
 def quarantine_of(table: Table) -> Table:
     """Where rows that were refused on their way into ``table`` are kept, with their ``reason``."""
     return Table(f"rejected_{table.name}", key=table.key)

@@ -11,23 +11,20 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapledger.operators.skew import last_per_key
 from lapledger.parallel import concurrently
 from lapledger.scratch import new_folder
 from lapledger.sources.files import Location
+from lapledger.sources.layout import KeyLookup
 from lapledger.sources.table import Table, no_rows
 
-# So many folders of one generation are merged into one of the next. However long a stream runs, a
-# table thus has few folders, and each row is rewritten only a few times.
-FOLDERS_PER_MERGE = 8
-
-_REMOVED = "_removed"
+_REMOVED, _COMMIT = "_removed", "_commit"
 
 
 @dataclass(frozen=True)
@@ -57,7 +54,8 @@ def replace(table: Table, rows: DataFrame) -> Write:
 def upsert(table: Table, rows: DataFrame, removed: DataFrame | None = None) -> Write:
     """Put ``rows`` in place of those with the same key, and take out the keys in ``removed``.
 
-    Only these rows are written, as a patch, so the cost follows the batch and not the table.
+    Only these rows are written, as a patch, so the cost follows the batch and not the table. Two
+    upserts of one commit must not have a key in common.
     """
     patch = table.conform(rows).withColumn(_REMOVED, F.lit(False))
     if removed is not None:
@@ -68,27 +66,25 @@ def upsert(table: Table, rows: DataFrame, removed: DataFrame | None = None) -> W
 
 @dataclass
 class _Listing:
-    """The folders of a table, oldest first, each with its generation.
-
-    Later patches override earlier ones and the parts.
-    """
+    """The folders of a table. Patches override the parts, and the patches of earlier commits."""
 
     schema: dict
     key: list[str]
-    parts: dict[str, int] = field(default_factory=dict)
-    patches: dict[str, int] = field(default_factory=dict)
+    parts: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
 
 
 class Warehouse:
     """The tables under ``root``, or in a fresh scratch folder, as of the latest commit.
 
     It is meant for one writer at a time. A commit that another writer has overtaken raises
-    ``FileExistsError`` and changes nothing.
+    ``FileExistsError`` and changes nothing. ``written`` holds the tables that this one has changed.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "warehouse")
+        self.written: set[Table] = set()
         self._version = 0
         self._counters: dict[str, int] = {}
         self._tables: dict[str, _Listing] = {}
@@ -108,18 +104,34 @@ class Warehouse:
         """The number that a commit last recorded under this name, or 0."""
         return self._counters.get(name, 0)
 
-    def read(self, table: Table | str) -> DataFrame:
-        """A table's current rows. A declared table that was never written is empty."""
-        if isinstance(table, Table):
-            return self.read(table.name) if table in self else no_rows(self.spark, table.schema)
-        listing = self._tables[table]
-        schema = StructType.fromJson(listing.schema)
-        rows = self._scan(schema, *listing.parts)
+    def folders(self, table: Table) -> list[str]:
+        """The folders that are in force for a table, relative to ``root``."""
+        listing = self._tables.get(table.name)
+        return [*listing.parts, *listing.patches] if listing else []
+
+    def read(self, table: Table | str, only: KeyLookup | None = None) -> DataFrame:
+        """A table's current rows. A declared table that was never written is empty.
+
+        ``only`` picks rows by key columns. It does so before any patch is applied.
+        """
+        if isinstance(table, Table) and table not in self:
+            return no_rows(self.spark, table.schema)
+        listing = self._tables[table.name if isinstance(table, Table) else table]
+        schema, picked = StructType.fromJson(listing.schema), only or (lambda rows: rows)
+        rows = picked(self._scan(schema, *listing.parts))
         if not listing.patches:
             return rows
-        untouched = rows.join(self._scan(schema, *listing.patches), listing.key, "left_anti")
-        patched = self._newest(listing, *listing.patches).where(f"NOT {_REMOVED}").to(schema)
-        return patched.unionByName(untouched)
+        dated = StructType.fromJson(listing.schema).add(_REMOVED, "boolean").add(_COMMIT, "long")
+        newest = patches = picked(self._scan(dated, *listing.patches))
+        if len(listing.patches) > 1:
+            newest = last_per_key(patches, listing.key, _COMMIT)
+        untouched = rows.join(patches, listing.key, "left_anti")
+        return newest.where(f"NOT {_REMOVED}").to(schema).unionByName(untouched)
+
+    def lookup(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
+        """The current rows that match one of ``rows`` in the key, or in the named key columns."""
+        keys = rows.select(*(columns or table.key))
+        return self.read(table, KeyLookup(keys) if table in self else None)
 
     def stage(self, write: Write | DeferredWrite) -> Write:
         """Write the rows without publishing them. The result reads them from the new files."""
@@ -130,6 +142,8 @@ class Warehouse:
         folder = f"tables/{write.table.name}/{uuid.uuid4().hex}"
         rows, sort_by = write.rows, write.table.sort_by
         ordered = rows.sortWithinPartitions(*sort_by) if sort_by else rows
+        if write.mode == "upsert":
+            ordered = ordered.withColumn(_COMMIT, F.lit(self._version + 1).cast("bigint"))
         ordered.write.parquet(f"{self.root}/{folder}")
         return dataclasses.replace(write, rows=self._scan(rows.schema, folder), folder=folder)
 
@@ -140,6 +154,7 @@ class Warehouse:
         tables = copy.deepcopy(self._tables)
         for write in concurrently(self.spark, self.stage, writes):
             tables[write.table.name] = self._listed(write, tables.get(write.table.name))
+            self.written.add(write.table)
         version, counters = self._version + 1, {**self._counters, **(counters or {})}
         listings = {name: dataclasses.asdict(listing) for name, listing in tables.items()}
         state = json.dumps({"version": version, "counters": counters, "tables": listings})
@@ -161,35 +176,12 @@ class Warehouse:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _newest(self, listing: _Listing, *folders: str) -> DataFrame:
-        """The last version of each key in these patches."""
-        schema = StructType.fromJson(listing.schema).add(_REMOVED, "boolean")
-        patches = [self._scan(schema, folder) for folder in folders]
-        if len(patches) == 1:
-            return patches[0]
-        dated = (patch.withColumn("_patch", F.lit(place)) for place, patch in enumerate(patches))
-        values = [name for name in schema.names if name not in listing.key]
-        newest = (F.max_by(name, "_patch").alias(name) for name in values)
-        return reduce(DataFrame.union, dated).groupBy(*listing.key).agg(*newest)
-
     def _listed(self, write: Write, listing: _Listing | None) -> _Listing:
-        rows, generation = write.rows.drop(_REMOVED), 0
+        rows = write.rows.drop(_REMOVED)
         if listing is None or write.mode == "replace":
-            # A table's first folder may dwarf all later ones, so it is never merged with them.
-            listing, generation = _Listing(rows.schema.jsonValue(), list(write.table.key)), -1
+            listing = _Listing(rows.schema.jsonValue(), list(write.table.key))
         elif rows.schema.jsonValue() != listing.schema:
             earlier = self._scan(StructType.fromJson(listing.schema))
             listing.schema = earlier.unionByName(rows, allowMissingColumns=True).schema.jsonValue()
-
-        folders = listing.patches if write.mode == "upsert" else listing.parts
-        folders[write.folder] = generation
-        while len(peers := [f for f in folders if folders[f] == generation]) >= FOLDERS_PER_MERGE:
-            if write.mode == "upsert":
-                merged = self._newest(listing, *peers)
-            else:
-                merged = self._scan(StructType.fromJson(listing.schema), *peers)
-            for folder in peers:
-                del folders[folder]
-            generation += 1
-            folders[self.stage(Write(write.table, merged, write.mode)).folder] = generation
+        (listing.patches if write.mode == "upsert" else listing.parts).append(write.folder)
         return listing

@@ -23,11 +23,14 @@ class Pacing:
         max_files: The most files in one micro-batch.
         interval: For example ``"10 seconds"``, to keep watching the feed until the query is
             stopped. Without it the stream ends when it has caught up.
+        max_folders: Every micro-batch adds a folder to each table that it changes. A table is
+            rewritten as one when it has more than these.
     """
 
     batches: int = 3
     max_files: int = 1000
     interval: str | None = None
+    max_folders: int = 500
 
 
 CATCH_UP = Pacing()
@@ -35,7 +38,7 @@ CATCH_UP = Pacing()
 _ANY_AGE = "36500d"
 
 
-def _cut_into_files(feed: DataFrame, inbox: str, pieces: int) -> str:
+def _cut_into_files(feed: DataFrame, inbox: str, pieces: int) -> DataFrame:
     """Copy a feed into at least so many files, once per version of it, and read the copy."""
     spark = feed.sparkSession
     files = (Location(spark, unquote(uri)) for uri in sorted(feed.inputFiles()))
@@ -47,34 +50,6 @@ def _cut_into_files(feed: DataFrame, inbox: str, pieces: int) -> str:
     return spark.read.schema(feed.schema).parquet(folder)
 
 
-def run_stream(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    commit_batch: Callable[[DataFrame, int], None],
-    pacing: Pacing,
-) -> None:
-    """Pass each micro-batch and its number to ``commit_batch`` until the stream ends.
-
-    The stream's position is kept in the warehouse's folder. After a stop, Spark delivers the
-    unfinished batch again, so ``commit_batch`` must be safe to repeat.
-    """
-    trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        # An open-ended wait happens in Python, where an interrupt can stop the stream cleanly.
-        while pacing.interval and query.isActive:
-            time.sleep(1)
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 class Feed:
     """An input table as the stream ``rows``, under its declared schema.
 
@@ -99,7 +74,30 @@ class Feed:
         self.rows = reader.schema(table.schema).parquet(path)
 
     def run(self, rows: DataFrame, name: str, commit_batch: Callable[[DataFrame], None]) -> None:
-        """Pass each micro-batch of ``rows``, a selection from the feed, to ``commit_batch``."""
-        # A position is valid for one source only. A feed that outgrows the inbox is read anew.
-        position = f"{name}/{self._source}"
-        run_stream(rows, self._warehouse, position, lambda new, _: commit_batch(new), self._pacing)
+        """Pass each micro-batch of ``rows``, a selection from the feed, to ``commit_batch``.
+
+        The stream's position is kept in the warehouse's folder. After a stop, Spark delivers the
+        unfinished batch again, so ``commit_batch`` must be safe to repeat.
+        """
+        warehouse, interval = self._warehouse, self._pacing.interval
+
+        def commit_and_tidy(batch: DataFrame, _: int) -> None:
+            commit_batch(batch)
+            for table in list(warehouse.written):
+                if len(warehouse.folders(table)) > self._pacing.max_folders:
+                    warehouse.compact(table)
+
+        query = (
+            rows.writeStream.foreachBatch(commit_and_tidy)
+            # A position is valid for one source only. A feed that outgrows the inbox is read anew.
+            .option("checkpointLocation", f"{warehouse.root}/streams/{name}/{self._source}")
+            .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+            .start()
+        )
+        try:
+            # An open-ended wait happens in Python, where an interrupt can stop the stream cleanly.
+            while interval and query.isActive:
+                time.sleep(1)
+            query.awaitTermination()
+        finally:
+            query.stop()

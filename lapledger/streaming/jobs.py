@@ -1,20 +1,33 @@
-"""The streaming jobs over the four feeds. Each returns its table as the stream leaves it."""
+"""The streaming jobs over the five feeds. Each returns its table as the stream leaves it."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators import documents, leaderboards, sales
+from lapledger.operators import documents, leaderboards, sales, samples
 from lapledger.operators.audit import audit_entries
 from lapledger.operators.calls import calls_named
 from lapledger.operators.frames import accepted, rejected
+from lapledger.operators.laps import LAP_KEY, RUN
 from lapledger.plans.championship import commit_result_calls
-from lapledger.plans.lap_stores import commit_laps
-from lapledger.plans.leaderboards import board_writes
+from lapledger.plans.lap_stores import lap_writes
+from lapledger.plans.leaderboards import board_writes, leaders_write
 from lapledger.plans.sales import validate_sale_calls
+from lapledger.scratch import checkpoint
 from lapledger.sources import stored
-from lapledger.sources.inputs import APP_CALLS, LAP_TIMES, ROW_CHANGES, SCORE_EVENTS, Inputs
+from lapledger.sources.inputs import (
+    APP_CALLS,
+    LAP_TIMES,
+    ROW_CHANGES,
+    SCORE_EVENTS,
+    SENSOR_SAMPLES,
+    Inputs,
+)
 from lapledger.sources.journal import Journal, stored_since
-from lapledger.sources.warehouse import Warehouse, replace, upsert
+from lapledger.sources.layout import KeyLookup
+from lapledger.sources.stored import quarantine_of
+from lapledger.sources.warehouse import Warehouse, upsert
 from lapledger.streaming.feeds import CATCH_UP, Feed, Pacing
 
 PUBLISHED_LEADERS = 3
@@ -41,7 +54,7 @@ def stream_telemetry(
     """Validate laps as they arrive and store each exactly once."""
     warehouse = Warehouse(spark, output_dir)
     feed = Feed(Inputs(spark, data_dir), LAP_TIMES, warehouse, pacing)
-    feed.run(feed.rows, "laps", lambda laps: commit_laps(warehouse, laps))
+    feed.run(feed.rows, "laps", lambda laps: warehouse.commit(*lap_writes(warehouse, laps)))
     return warehouse.read(stored.LAPS)
 
 
@@ -52,7 +65,7 @@ def stream_lap_documents(
     warehouse = Warehouse(spark, output_dir)
 
     def commit_batch(laps: DataFrame) -> None:
-        changed = documents.merge_laps(warehouse.read(stored.MERGED_DOCUMENTS), laps)
+        changed = documents.merge_laps(warehouse.lookup(stored.MERGED_DOCUMENTS, laps), laps)
         warehouse.commit(upsert(stored.MERGED_DOCUMENTS, changed))
 
     feed = Feed(Inputs(spark, data_dir), LAP_TIMES, warehouse, pacing)
@@ -60,6 +73,35 @@ def stream_lap_documents(
     return documents.run_status(warehouse.read(stored.MERGED_DOCUMENTS))
 
 
+def stream_sensor_samples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pacing: Pacing = CATCH_UP
+) -> DataFrame:
+    """Store sensor samples as they arrive, and fold them into each run's document.
+
+    A document has the run's uploaded setup, and figures per lap and sensor, which are returned. A
+    copy or correction is recognised by the stored samples of its lap, however late it comes.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    log, refusals = (Journal(warehouse, t) for t in (SENSOR_SAMPLES, quarantine_of(SENSOR_SAMPLES)))
+
+    def commit_batch(checked: DataFrame) -> None:
+        entry = log.entry(log.unseen(accepted(checked)))
+        laps = checkpoint(entry.rows.select(*LAP_KEY).distinct())
+        of_laps, of_runs = KeyLookup(laps), KeyLookup(laps.select(*RUN))
+        lap_rows = of_laps(warehouse.read(log.table)).unionByName(entry.rows)
+        readings = samples.fold_samples(warehouse.read(stored.SAMPLED_DOCUMENTS, of_runs), lap_rows)
+        uploads = documents.first_documents(of_runs(inputs.documents))
+        warehouse.commit(
+            entry,
+            upsert(stored.SAMPLED_DOCUMENTS, readings.join(uploads, RUN, "left")),
+            lambda: refusals.entry(refusals.unseen(rejected(checked))),
+        )
+
+    feed = Feed(inputs, SENSOR_SAMPLES, warehouse, pacing)
+    feed.run(samples.validate_samples(feed.rows), "sensor_samples", commit_batch)
+    return warehouse.read(stored.SAMPLED_DOCUMENTS).select(*RUN, "doc_id", F.inline("readings"))
+
+
 def _stream_results(inputs: Inputs, warehouse: Warehouse, pacing: Pacing) -> None:
     journal = Journal(warehouse, stored.RESULT_CALLS)
 
@@ -99,7 +141,8 @@ def stream_ticket_sales(
 
     def commit_batch(calls: DataFrame) -> None:
         entry = journal.entry(validate_sale_calls(journal.unseen(calls), warehouse, inputs))
-        changed = sales.merge_sales(warehouse.read(stored.LIVE_SALES), accepted(entry.rows))
+        valid = accepted(entry.rows)
+        changed = sales.merge_sales(warehouse.lookup(stored.LIVE_SALES, valid), valid)
         warehouse.commit(
             entry, upsert(stored.LIVE_SALES, changed), journal.quarantine(rejected(entry.rows))
         )
@@ -139,9 +182,7 @@ def stream_leaderboard(
 
     def commit_batch(commands: DataFrame) -> None:
         writes, changed = board_writes(journal, journal.unseen(commands))
-        boards, leaders = warehouse.read(stored.BOARDS), warehouse.read(stored.BOARD_LEADERS)
-        leaders = leaderboards.refresh_leaders(leaders, boards, changed, PUBLISHED_LEADERS)
-        warehouse.commit(*writes, replace(stored.BOARD_LEADERS, leaders))
+        warehouse.commit(*writes, partial(leaders_write, warehouse, changed, PUBLISHED_LEADERS))
 
     feed = Feed(Inputs(spark, data_dir), SCORE_EVENTS, warehouse, pacing)
     feed.run(leaderboards.validate_commands(feed.rows), "boards", commit_batch)

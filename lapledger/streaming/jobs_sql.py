@@ -7,6 +7,8 @@ from lapledger.plans.shared_sql import (
     CALLS,
     CHECKED_LAPS,
     CURRENT_LAPS,
+    CURRENT_SAMPLES,
+    FIRST_DOCUMENTS,
     RESULTS,
     VALID_SALE_CALLS,
 )
@@ -23,6 +25,14 @@ SELECT session_id, driver_id, count(*) AS lap_count, max(lap_number) AS last_lap
 FROM current_laps GROUP BY session_id, driver_id
 """
 
+STREAM_SENSOR_SAMPLES = f"""
+WITH {CURRENT_SAMPLES}, {FIRST_DOCUMENTS}
+SELECT session_id, driver_id, doc_id, lap_number, sensor, count(*) AS samples,
+       min(reading) AS min_reading, max(reading) AS max_reading, avg(reading) AS mean_reading,
+       max(offset_ms) AS last_offset_ms, arg_max(reading, offset_ms) AS last_reading
+FROM samples LEFT JOIN first_documents USING (session_id, driver_id) GROUP BY ALL
+"""
+
 STREAM_SESSION_RESULTS = f"""
 WITH {RESULTS}
 SELECT session_id, driver_id, constructor_id, finish_position, points, seq AS last_seq FROM results
