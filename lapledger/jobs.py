@@ -9,10 +9,13 @@ from lapledger.plans import (
     accounts,
     audit,
     calendar,
+    call_log,
     championship,
+    database_check,
     directory,
     documents,
     forecasts,
+    imports,
     integrity,
     lap_stores,
     leaderboards,
@@ -23,6 +26,7 @@ from lapledger.plans import (
     search,
     storage,
     ticket_reports,
+    traces,
     views,
 )
 from lapledger.streaming import jobs as streams
@@ -35,16 +39,20 @@ _MODULES = (
     championship,
     sales,
     race_day,
+    call_log,
     ticket_reports,
     forecasts,
     accounts,
     audit,
     lap_stores,
     documents,
+    imports,
     pace,
+    traces,
     leaderboards,
     search,
     integrity,
+    database_check,
     storage,
     views,
     previews,
@@ -55,10 +63,11 @@ _MODULES = (
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     takes_a_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_a_folder and signature.return_annotation is DataFrame
+    is_public = not function.__name__.startswith("_")
+    return is_public and takes_a_folder and signature.return_annotation is DataFrame
 
 
-# Every function of those modules that takes a session and an input folder and returns a DataFrame.
+# The public functions of those modules that make a DataFrame of a session and an input folder.
 JOBS: dict[str, Job] = {
     name: function
     for module in _MODULES
