@@ -234,7 +234,24 @@ def _logs(dice: _Dice) -> dict[str, list[dict]]:
     }
 
 
+def _samples(dice: _Dice) -> dict[str, list[dict]]:
+    def sample() -> dict:
+        near = dice.choice([0, 0, 0, 0, 500, 1200, 2200, 10_000])
+        offsets = [near + dice.randint(-3, 12) * dice.choice([1, 10, 10]) for _ in range(40)]
+        return {
+            "session_id": dice.of(1, 1, 1, 99),
+            "driver_id": dice.of(1, 1, 2),
+            "lap_number": dice.of(1, 1, 2, 0),
+            "sensor": dice.of("speed", "speed", "speed", "rpm", "tyre_temp", "Speed", " rpm"),
+            "offset_ms": dice.of(*offsets, 24_499, 24_500, 49_000, 73_500, -(2**31), 2**31 - 1),
+            "reading": dice.of(*[180, 360, 301.25, 900] * 4, 0, -1, 65_535),
+        }
+
+    return {"sensor_samples": dice.feed(1200, sample, "id")}
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table. The same seed gives the same rows."""
     dice = _Dice(seed)
-    return _calendar(dice) | _people(dice) | _ticketing(dice) | _telemetry(dice) | _logs(dice)
+    parts = _calendar, _people, _ticketing, _telemetry, _logs, _samples
+    return {name: rows for part in parts for name, rows in part(dice).items()}

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from lapledger import Warehouse
@@ -40,6 +41,14 @@ def test_a_correction_replaces_its_result_but_adds_to_the_standings(spark, input
     assert rows(teams) == [(2024, 1, 16, 0), (2024, 2, 43, 1)]
 
 
+def test_calls_behind_a_rebuild_are_not_added_again(spark, inputs_of, output_dir):
+    data_dir = inputs_of(**CALENDAR, app_calls=results((1, 1, 1, 1, 1), (2, 1, 1, 1, 2)))
+    championship.rebuild_driver_standings(spark, data_dir, output_dir)
+    deliver(data_dir, "app_calls", results((3, 2, 1, 1, 1)))
+    standings = championship.accumulate_standings(spark, data_dir, output_dir)
+    assert rows(standings) == [(2024, 1, 18 + 25, 1)]
+
+
 @pytest.fixture
 def finishes() -> list[tuple]:
     """(session, driver, position) for one team: a mass-entry race with ties, and small squads."""
@@ -70,5 +79,21 @@ def test_large_squads_are_rated_as_if_all_their_duels_were_listed(members, finis
     assert_same_rows(rows(duels.driver_strength(members, passes=3, large_squad=4)), expected)
 
 
+def test_a_squad_above_the_usual_size_is_rated_exactly_over_all_passes(spark):
+    size = duels.LARGE_SQUAD + 44
+    positions = np.random.default_rng(0).integers(1, 200, size)
+    finishers = enumerate(positions.tolist())
+    classified = frame(spark, "driver_id bigint, finish_position int", finishers)
+    squad = classified.selectExpr("*", "1 session_id", "1 constructor_id", "2024 season_year")
+
+    fought, wins = positions[:, None] != positions, (positions[:, None] < positions).sum(axis=1)
+    strength = np.ones(size)
+    for _ in range(duels.STRENGTH_PASSES):
+        expected_wins = (fought / (strength[:, None] + strength)).sum(axis=1)
+        strength = (wins + 1) / (2 / (strength + 1) + expected_wins)
+    rated = duels.driver_strength(duels.squad_members(squad), duels.STRENGTH_PASSES)
+    assert [row[-1] for row in rows(rated)] == pytest.approx(strength, rel=1e-9)
+
+
 def test_meetings_do_not_depend_on_how_squads_are_cut_into_blocks(members):
     assert rows(duels.head_to_head(members, large_squad=3)) == rows(duels.head_to_head(members))

@@ -5,8 +5,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from lapledger.operators.leaderboards import share_ahead
-from lapledger.plans import leaderboards, pace, ticket_reports
-from lapledger.plans.shared_sql import BOARDS, CALENDAR, CURRENT_LAPS
+from lapledger.plans import pace, ticket_reports
+from lapledger.plans.shared_sql import CALENDAR, CURRENT_LAPS
 from tests.support.compare import rows, run_sql
 
 LAP_TIMES_PER_TRACK = f"""
@@ -25,13 +25,6 @@ WHERE user_id IS NOT NULL AND season_year IS NOT NULL AND track_id IS NOT NULL
 GROUP BY ROLLUP (season_year, track_id)
 """
 
-EXACT_SHARES = f"""
-WITH {BOARDS}
-SELECT board, member_name, score, count(*) OVER (PARTITION BY board) AS members,
-       (rank() OVER (PARTITION BY board ORDER BY score DESC) - 1) / members AS share_ahead
-FROM boards
-"""
-
 
 @pytest.fixture(params=["large", "odd", "empty"])
 def data_dir(request, data_root, odd_dir, empty_dir) -> str:
@@ -57,14 +50,14 @@ def test_buyers_are_within_five_percent(spark, data_dir):
         assert found[-1] == pytest.approx(exact[-1], rel=0.05)
 
 
-def test_shares_are_within_a_hundredth(spark, data_dir):
-    estimated = rows(leaderboards.approx_board_percentile(spark, data_dir))
-    for found, exact in zip(estimated, rows(run_sql(EXACT_SHARES, data_dir)), strict=True):
-        assert found[:-1] == exact[:-1]
-        assert found[-1] == pytest.approx(exact[-1], abs=0.01)
+@pytest.mark.parametrize("members", [2000, 2001])
+def test_shares_are_exact_whatever_the_size_of_the_board(spark, members):
+    board = spark.range(members).selectExpr("'fans' board", "string(id) member_name", "-id score")
+    shares = rows(share_ahead(board), "share_ahead score")
+    assert shares == [(ahead / members, -ahead) for ahead in range(members)]
 
 
-def test_sketched_shares_never_rise_with_the_score(spark):
+def test_shares_never_rise_with_the_score(spark):
     board = spark.range(20_000).selectExpr(
         "'fans' AS board", "string(id) AS member_name", "if(id % 3 = 0, 7, id % 977) AS score"
     )

@@ -12,12 +12,14 @@ from tests.support import sequential
 from tests.support.cases import start_cases
 from tests.support.compare import assert_matches_sql, rows, sql_of
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import deliver, write_inputs
+from tests.support.tables import call, deliver, write_inputs
 
-FEEDS = ("app_calls", "lap_times", "score_events", "row_changes")
+FEEDS = ("app_calls", "lap_times", "score_events", "row_changes", "sensor_samples")
 
 # Each job with the number of the commit that it is stopped just short of.
 BATCH_JOBS = {
+    "replay_call_log": 3,
+    "live_reports": 3,
     "load_calendar": 1,
     "load_directory": 1,
     "update_session_status": 3,
@@ -32,11 +34,12 @@ BATCH_JOBS = {
     "soft_delete": 2,
     "audit_changes": 2,
     "append_laps": 2,
-    "telemetry_store_run": 3,
+    "telemetry_store_run": 2,
     "purge_sessions": 1,
     "write_documents": 1,
     "merge_telemetry_batches": 1,
     "upsert_document_laps": 2,
+    "lookup_run": 1,
 }
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 # Batch jobs whose result doesn't depend on which rows of a feed an earlier run had seen.
@@ -166,3 +169,27 @@ def late_runs(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", ORDER_FREE_JOBS)
 def test_next_run_takes_in_rows_that_came_late(request, late_runs, name):
     late_runs[request.node.name].result()
+
+
+@pytest.fixture(scope="module")
+def second_runs(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("second")
+
+    def check(name: str) -> None:
+        tables, job = odd_tables(seed=3), JOBS[name]
+        tables["app_calls"] = [call(n, "purge_session", session_id=n) for n in (2, 3)]
+        growing = ("lap_times", "telemetry_docs", "app_calls")
+        data_dir = write_inputs(root / name, **tables | {t: tables[t][::2] for t in growing})
+        job(spark, data_dir, root / name / "twice")
+        for table in growing:
+            deliver(data_dir, table, tables[table][1::2])
+        _assert_right(name, job(spark, data_dir, root / name / "twice"), data_dir)
+        job(spark, data_dir, root / name / "once")
+        assert _contents(spark, root / name / "twice") == _contents(spark, root / name / "once")
+
+    yield from start_cases(request, check)
+
+
+@pytest.mark.parametrize("name", ["telemetry_store_run", "upsert_document_laps", "purge_sessions"])
+def test_a_second_run_stores_what_a_fresh_one_would(request, second_runs, name):
+    second_runs[request.node.name].result()

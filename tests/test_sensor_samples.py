@@ -1,49 +1,48 @@
 """Sensor samples are stored once and folded into their runs' documents."""
 
-import pytest
-
 from lapledger import Warehouse
-from lapledger.sources.stored import SENSOR_SAMPLES
-from lapledger.streaming.samples import ingest_samples, sample_statistics
-from tests.support.compare import rows
-from tests.support.tables import frame
-
-
-def test_late_samples_count_and_copies_and_repeated_batches_do_not(
-    spark, tmp_path, output_dir, monkeypatch
-):
-    inbox = str(tmp_path / "inbox")
-
-    def ingest(*samples: tuple):
-        in_run = [(1, 2, *sample) for sample in samples]
-        frame(spark, SENSOR_SAMPLES.columns, in_run).coalesce(1).write.parquet(inbox, "append")
-        stream = spark.readStream.schema(SENSOR_SAMPLES.schema).parquet(inbox)
-        ingest_samples(stream, output_dir)
-        return sample_statistics(Warehouse(spark, output_dir))
-
-    commit = Warehouse.commit
-
-    def commit_and_stop(*arguments, **options):
-        commit(*arguments, **options)
-        raise RuntimeError("stopped on purpose")
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Warehouse, "commit", commit_and_stop)
-        ingest((1, "speed", 10, 200.0), (1, "speed", 20, 100.0), (2, "rpm", 0, 9000.0))
-    statistics = ingest(
-        (1, "speed", 0, 300.0),
-        (1, "speed", 10, 200.0),
-        (1, "speed", 30, float("nan")),
-        (None, "speed", 0, 1.0),
-    )
-
-    columns = "lap_number sensor samples min_value max_value mean_value last_value"
-    assert rows(statistics, columns) == [
+from lapledger.plans import traces
+from lapledger.sources.stored import SAMPLED_DOCUMENTS
+from lapledger.streaming.feeds import Pacing
+from lapledger.streaming.jobs import stream_sensor_samples
+from tests.support.compare import assert_matches_sql, rows, sql_of
+from tests.support.tables import deliver, records
+
+
+def samples(*values: tuple) -> list[dict]:
+    in_run = ((1, 2, *sample) for sample in values)
+    return records("session_id driver_id id lap_number sensor offset_ms reading", *in_run)
+
+
+def test_late_samples_and_corrections_count_and_copies_do_not(spark, inputs_of, output_dir):
+    first = samples((2, 1, "speed", 10, 200), (3, 1, "speed", 20, 999), (4, 2, "rpm", 0, 9000))
+    upload = {"doc_id": 8, "session_id": 1, "driver_id": 2, "car_setup": "{}"}
+    data_dir = inputs_of(sensor_samples=first, telemetry_docs=[upload])
+    pacing = Pacing(batches=1, max_folders=1)
+    stream_sensor_samples(spark, data_dir, output_dir, pacing=pacing)
+    later = samples((1, 1, "speed", 0, 300), (5, 1, "speed", 20, 100), (6, None, "speed", 0, 1))
+    deliver(data_dir, "sensor_samples", later * 2 + first[:2])
+    figures = stream_sensor_samples(spark, data_dir, output_dir, pacing=pacing)
+
+    columns = "lap_number sensor samples min_reading max_reading mean_reading last_reading"
+    assert rows(figures, columns) == [
         (1, "speed", 3, 100, 300, 200, 100),
         (2, "rpm", 1, 9000, 9000, 9000, 9000),
     ]
     stored = Warehouse(spark, output_dir)
-    assert stored.read("sensor_samples").count() == 4
-    assert stored.read("sampled_documents").count() == 1
-    refused = rows(stored.read("rejected_sensor_samples"), "reason")
-    assert refused == [("missing_key",), ("no_reading",)]
+    assert stored.read("sensor_samples").count() == 5
+    assert rows(stored.read(SAMPLED_DOCUMENTS), "doc_id car_setup") == [(8, "{}")]
+    assert rows(stored.read("rejected_sensor_samples"), "id reason") == [(6, "missing_key")]
+    assert len(stored.folders(SAMPLED_DOCUMENTS)) == 1
+
+
+def test_one_endless_lap_is_analysed_across_tasks(spark, inputs_of):
+    readings = [
+        (3 * tick + number, 1, sensor, 37 * tick + number, 100 + tick % 211)
+        for tick in range(3000)
+        for number, sensor in enumerate(["speed", "rpm", "tyre_temp"])
+        if sensor == "speed" or tick % 700 < 100
+    ]
+    data_dir = inputs_of(sensor_samples=samples(*readings))
+    for job in (traces.align_sensor_frames, traces.lap_distance_gaps, traces.sensor_dropouts):
+        assert_matches_sql(job(spark, data_dir), sql_of(job), data_dir)

@@ -26,11 +26,11 @@ def test_job_agrees_with_its_sql(request, comparisons, name, tables):
     comparisons[request.node.name].result()
 
 
-def test_only_sequential_and_estimating_jobs_lack_sql():
+def test_only_sequential_importing_and_estimating_jobs_lack_sql():
     assert set(JOBS) - set(STATED) == {
         "apply_batch",
         "race_day_run",
-        "approx_board_percentile",
+        "import_documents",
         "approx_distinct_buyers",
         "approx_lap_quantiles",
         "refund_risk_model",

@@ -12,6 +12,7 @@ from lapledger.operators.laps import keyed_laps, of_run
 from lapledger.plans import documents, lap_stores, storage
 from lapledger.sources import jdbc
 from lapledger.sources.json_lines import export_documents, import_documents
+from lapledger.sources.stored import SENSOR_DOCUMENTS
 from lapledger.sources.table import Table
 from tests.support.compare import rows
 from tests.support.tables import call, deliver, frame, minute
@@ -93,6 +94,28 @@ def test_every_exchanged_document_is_loaded_or_quarantined(spark, odd_dir, outpu
     assert set(rows(refused, "reason")) == {("invalid_setup",), ("missing_key",)}
 
 
+def test_twelve_years_stay_in_force_each_with_its_own_sensors(spark, inputs_of, output_dir):
+    sensors = ["speed", "rpm", "tyre_temp", "fuel"]
+    reported = {2025 + later: sensors[: later // 3] for later in range(12)}
+    uploads = [
+        {
+            "doc_id": year,
+            "uploaded_at": minute(0).replace(year=year),
+            "laps": [{"sensors": json.dumps(dict.fromkeys(names, 1))}],
+        }
+        for year, names in reported.items()
+    ]
+    documents.merge_telemetry_batches(spark, inputs_of(telemetry_docs=uploads), output_dir)
+
+    in_force = {}
+    for folder in Warehouse(spark, output_dir).folders(SENSOR_DOCUMENTS):
+        batch = pq.read_table(f"{output_dir}/{folder}")
+        fields = [field.name for field in batch.schema.field("laps").type.value_type]
+        (year,) = batch["batch_year"].to_pylist()
+        in_force[year] = [name for name in fields if name in sensors]
+    assert in_force == reported
+
+
 def test_a_new_sensor_widens_the_table_and_leaves_old_files_alone(spark, inputs_of, output_dir):
     def upload(doc_id: int, days: int, sensors: str) -> dict:
         laps = [{"lap_number": 1, "sensors": sensors}]

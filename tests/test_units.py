@@ -10,7 +10,7 @@ from lapledger.plans import race_day
 from tests.support import sequential
 from tests.support.compare import rows
 from tests.support.scenario import BOX_OFFICE
-from tests.support.tables import call, frame
+from tests.support.tables import call, deliver, frame
 
 
 def sale(seq: int, txn_id: int | None, ticket_id: int, **more) -> dict:
@@ -37,13 +37,48 @@ def test_job_equals_a_call_by_call_replay(spark, data_root, name):
     assert rows(getattr(race_day, name)(spark, data_dir)) == getattr(sequential, name)(data_dir)
 
 
-def test_a_long_chain_of_baskets_takes_few_passes(spark, monkeypatch, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
-    passes, unopposed = [], units._unopposed
-    monkeypatch.setattr(units, "_unopposed", lambda claims: passes.append(1) or unopposed(claims))
+@pytest.fixture
+def passes(monkeypatch):
+    """Grows by one entry for every pass over the claims."""
+    made = []
+    for name in ("_unopposed", "_take_turn"):
+        step = getattr(units, name)
+        monkeypatch.setattr(units, name, lambda *given, step=step: made.append(1) or step(*given))
+    return made
+
+
+@pytest.mark.parametrize("partitions", [4, 16])
+def test_a_long_chain_takes_one_pass_per_partition(spark, configure, passes, partitions):
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
     chain = [{seat, seat + 1} for seat in range(1000)]
     assert _awarded(spark, chain) == _first_come_first_served(chain)
-    assert len(passes) == 2
+    assert len(passes) == partitions + 1
+
+
+def test_separate_chains_settle_side_by_side(spark, configure, passes):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    chains = [{100 * row + seat, 100 * row + seat + 1} for seat in range(12) for row in range(50)]
+    assert _awarded(spark, chains) == _first_come_first_served(chains)
+    assert len(passes) <= 3
+
+
+def test_large_units_span_tasks_and_still_count_as_one(spark, monkeypatch):
+    monkeypatch.setattr(units, "LARGE_UNIT", 5)
+    block = set(range(100, 160))
+    baskets = [{0, 1}, {1, 2}, {2, 3}, {3, 4} | block, {4, 5} | block, {5, 6}, {6, 7}, {130}]
+    assert _awarded(spark, baskets) == _first_come_first_served(baskets)
+
+
+@pytest.mark.parametrize("name", ["apply_batch", "race_day_run"])
+def test_a_late_call_leaves_its_units_outcome_alone(spark, inputs_of, output_dir, name):
+    job, data_dir = getattr(race_day, name), inputs_of(**BOX_OFFICE, app_calls=[sale(2, 10, 3)])
+    job(spark, data_dir, output_dir)
+    deliver(data_dir, "app_calls", [sale(1, 10, 7), sale(3, 10, 6), sale(4, 20, 6)])
+    outcomes = rows(job(spark, data_dir, output_dir), "first_seq txn_id committed tickets_sold")
+    assert outcomes == [(2, 10, True, 1), (4, 20, True, 1)]
+    stored = Warehouse(spark, output_dir)
+    (quarantine,) = (table for table in stored.table_names() if table.startswith("rejected"))
+    assert rows(stored.read(quarantine), "seq reason") == [(1, "late_call"), (3, "late_call")]
 
 
 def test_a_rush_that_creeps_along_the_seats(spark):

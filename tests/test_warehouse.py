@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lapledger import Warehouse
 from lapledger.scratch import shared_folder
-from lapledger.sources import warehouse as module
 from lapledger.sources.journal import Journal, batch_ranges, stored_since
 from lapledger.sources.stored import BASKET_CALLS, SALE_CALLS
 from lapledger.sources.table import Table
@@ -65,27 +64,25 @@ def test_a_read_keeps_its_snapshot(warehouse, notes):
     assert rows(earlier) == [(1, "a"), (2, "b")]
 
 
-def test_upserts_replace_add_and_remove_also_when_patches_merge(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(module, "FOLDERS_PER_MERGE", 3)
+def test_upserts_replace_add_and_remove_also_after_compaction(warehouse, notes):
     warehouse.commit(upsert(NOTES, notes((2, None), (3, "c")), removed=notes((1, None))))
     warehouse.commit(upsert(NOTES, notes((4, "d")), removed=notes((3, None))))
     assert rows(warehouse.read(NOTES)) == [(2, None), (4, "d")]
 
     warehouse.commit(upsert(NOTES, notes((3, "back"))))
     assert rows(warehouse.read(NOTES)) == [(2, None), (3, "back"), (4, "d")]
-    assert _folder_count(warehouse) == 2
+    assert rows(warehouse.lookup(NOTES, notes((1, None), (3, None)))) == [(3, "back")]
+    assert _folder_count(warehouse) == 4
 
     warehouse.compact(NOTES)
     assert rows(warehouse.read(NOTES)) == [(2, None), (3, "back"), (4, "d")]
     assert _folder_count(warehouse) == 1
 
 
-def test_many_appends_leave_few_folders(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(module, "FOLDERS_PER_MERGE", 2)
-    for number in range(3, 8):
-        warehouse.commit(append(NOTES, notes((number, None))))
-    assert rows(warehouse.read(NOTES), "id") == [(number,) for number in range(1, 8)]
-    assert _folder_count(warehouse) == 3
+def test_a_commit_never_rewrites_earlier_folders(warehouse, notes):
+    warehouse.commit(*(append(NOTES, notes((number, None))) for number in range(3, 14)))
+    assert rows(warehouse.read(NOTES), "id") == [(number,) for number in range(1, 14)]
+    assert _folder_count(warehouse) == 12
 
 
 def test_a_batch_is_checked_only_against_the_end_of_the_journal(spark, warehouse, configure):
