@@ -7,7 +7,7 @@ order of the question, and so carries no keys at all.
 
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,24 +20,33 @@ from lapledger.llm.words import offsets_of, run_starts
 
 PARCELS = "topic string, recipient int, sender int, payload binary"
 
-_ARRAY_HEADER = struct.Struct("<2sq?")
+_ARRAY_HEADER = struct.Struct("<2sq?B")
 _ARROW_PARCELS = pa.schema(
     {"topic": pa.string(), "recipient": pa.int32(), "sender": pa.int32(), "payload": pa.binary()}
 )
 
 
+@cache
+def _codec() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    return zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
+
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress numeric arrays byte plane by byte plane, ascending unsigned ones as differences."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    """Compress numeric arrays byte plane by byte plane, ascending unsigned ones as differences.
+
+    The upper planes that hold nothing but zeros are left out.
+    """
+    stream = _codec()[0].compressobj()
     headers, body = [bytes([len(arrays)])], []
     for values in arrays:
         ascending = values.dtype.kind == "u" and bool((values[1:] >= values[:-1]).all())
-        headers.append(_ARRAY_HEADER.pack(values.dtype.str[1:].encode(), len(values), ascending))
-        stored = values.copy()
+        stored = values.copy().view(f"<u{values.itemsize}")
         if ascending:
             stored[1:] -= values[:-1]
-        for plane in stored.view(np.uint8).reshape(-1, values.itemsize).T:
-            body.append(stream.compress(plane.tobytes()))
+        width = (int(stored.max(initial=0)).bit_length() + 7) // 8
+        headers.append(_ARRAY_HEADER.pack(values.dtype.str[1:].encode(), len(values), ascending, width))
+        for plane in range(width):
+            body.append(stream.compress(stored.view(np.uint8)[plane :: values.itemsize].copy()))
             body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*headers, *body, stream.flush()])
 
@@ -45,13 +54,13 @@ def pack(*arrays: np.ndarray) -> bytes:
 def unpack(payload: bytes) -> list[np.ndarray]:
     """The arrays that :func:`pack` was given."""
     body_start = 1 + payload[0] * _ARRAY_HEADER.size
-    body = zstandard.ZstdDecompressor().stream_reader(payload[body_start:])
+    body = _codec()[1].stream_reader(payload[body_start:])
     arrays = []
-    for code, length, ascending in _ARRAY_HEADER.iter_unpack(payload[1:body_start]):
-        kind = np.dtype(code.decode())
-        planes = np.frombuffer(body.read(length * kind.itemsize), np.uint8)
-        values = planes.reshape(kind.itemsize, length).T.flatten().view(kind)
-        arrays.append(np.cumsum(values, dtype=kind) if ascending else values)
+    for code, length, ascending, width in _ARRAY_HEADER.iter_unpack(payload[1:body_start]):
+        values = np.zeros(length, code.decode())
+        for plane in range(width):
+            values.view(np.uint8)[plane :: values.itemsize] = np.frombuffer(body.read(length), "u1")
+        arrays.append(values.cumsum(dtype=values.dtype) if ascending else values)
     return arrays
 
 

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.blocks import BLOCK_BYTES
 from lapledger.llm.numbering import TokenBlock, number_words
 from lapledger.llm.parcels import Inbox, Route, per_parcel, per_recipient
 from lapledger.llm.restaurants import (
@@ -22,7 +22,10 @@ from lapledger.llm.restaurants import (
     seating_topic,
     split_bigrams,
 )
-from lapledger.llm.words import offsets_of, sorted_distinct
+from lapledger.llm.words import distinct_and_places, offsets_of, sorted_distinct
+
+# A block asks once about each distinct word, so blocks are as large as a task can comfortably hold.
+BLOCK_BYTES = 12 << 20
 
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -32,7 +35,7 @@ _ABOUT_WORDS, _ABOUT_BIGRAMS = "about-words", "about-bigrams"
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The values at some places, and 0 at those beyond the end."""
+    """The values at some places, and 0 at -1 and beyond the end."""
     return np.append(values, 0)[np.minimum(places, len(values))]
 
 
@@ -65,9 +68,7 @@ class _Scorer:
         known, extra_tables = join_bigrams(*halves), np.zeros_like(customers)
         (extra_tables[customers > 1],) = Inbox(received, EXTRA_TABLES).columns(np.int64)
         asked = Inbox(received, _ABOUT_BIGRAMS)
-        bigrams = join_bigrams(*asked.columns(np.uint32, np.uint32))
-        places = np.searchsorted(known, bigrams)
-        places[np.append(known, np.uint64(0))[places] != bigrams] = len(known)
+        places = pd.Index(known).get_indexer(join_bigrams(*asked.columns(np.uint32, np.uint32)))
         return asked.answer(owner, _at(customers, places), _at(extra_tables, places))
 
     def answer(self, owner: int, received: pa.Table) -> pa.Table:
@@ -87,7 +88,7 @@ class _Scorer:
         """The scores of a block's documents."""
         block, discount, strength = TokenBlock.of(received), self.model.discount, self.model.strength
         weight = self._from_own_tables(block, received)
-        words, word = np.unique(block.tokens, return_inverse=True)
+        words, word = distinct_and_places(block.tokens)
         context, route = np.roll(word, 1), Route(_ABOUT_WORDS, words % self.groups)
         counts, *seatings = route.answers(received, *[np.int64] * (1 + 3 * self.model.samples))
         for sample, root in enumerate(self.totals):

@@ -35,7 +35,7 @@ from lapledger.llm.parcels import (
 )
 from lapledger.llm.seating import draw_tables
 from lapledger.llm.staging import staged
-from lapledger.llm.words import scramble
+from lapledger.llm.words import distinct_and_places, scramble
 from lapledger.operators.frames import union_all
 
 # A cell's bigrams with their customers; and for those with several, their tables beyond the first.
@@ -131,7 +131,7 @@ def _sums(places: np.ndarray, values: np.ndarray | int, length: int) -> np.ndarr
 
 def _words_in(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words of some bigrams, and the places of their contexts and words among them."""
-    words, places = np.unique(np.concatenate(split_bigrams(bigrams)), return_inverse=True)
+    words, places = distinct_and_places(np.concatenate(split_bigrams(bigrams)))
     return words, *np.split(places.astype(np.uint32), 2)
 
 
