@@ -3,7 +3,9 @@
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,8 +26,8 @@ MAX_MODEL_BYTES = 64 << 20
 _SPACE_MARK = "▁"
 _Kind = ModelProto.SentencePiece
 _STEPS = {TrainerSpec.UNIGRAM: unigram_step, TrainerSpec.BPE: merge_step}
-# A task forgets the ids of the words that it has seen once there are so many.
-_REMEMBERED_WORDS = 400_000
+# An encoder forgets the ids of the words that it has seen once there are so many.
+_REMEMBERED_WORDS = 600_000
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,23 @@ class PieceModel:
         return ModelProto.FromString(self.content)
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches a marked word: any spaces, and a run of characters of one alphabet.
+
+    Two characters are of one alphabet if pieces join them, directly or through others. So no piece
+    spans two words, while a word and the same one before a comma are segmented only once.
+    """
+    alphabets: list[set[str]] = []
+    for piece in pieces:
+        letters = set(word := piece.lstrip(" "))
+        if len(word) > 1 and not any(letters <= alphabet for alphabet in alphabets):
+            joined = letters.union(*(alphabet for alphabet in alphabets if alphabet & letters))
+            alphabets = [joined, *(alphabet for alphabet in alphabets if not alphabet & letters)]
+    alphabets.sort(key=len, reverse=True)
+    runs = "".join(f"[{re.escape(''.join(sorted(alphabet)))}]+|" for alphabet in alphabets)
+    return re.compile(f" *(?:{runs}[^ ])| +")
+
+
 class _Encoder:
     """Turns batches of texts into ids. Spaces stand for themselves here, in place of the mark."""
 
@@ -79,9 +98,7 @@ class _Encoder:
         rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
         self._normalizer = SentencePieceProcessor(model_proto=source.content) if rewrites else None
         self._prefix = " " if rules.add_dummy_prefix else ""
-        # Where no piece holds a line break, it ends a word too, which leaves fewer distinct ones.
-        spans_lines = any("\n" in piece for piece in scores)
-        self._marked_words = re.compile(r" +[^ ]*|[^ ]+" if spans_lines else r" +[^ \n]*|[^ \n]+|\n")
+        self._marked_words = _word_pattern(scores)
 
     def _marked(self, text: str) -> str:
         if self._normalizer is None:
@@ -141,6 +158,12 @@ class _Decoder:
         return pa.array(texts, pa.string())
 
 
+@lru_cache(1)
+def _coders(model: PieceModel) -> tuple[_Encoder, _Decoder]:
+    """A worker process keeps these from task to task, with the words that they know."""
+    return _Encoder(model), _Decoder(model)
+
+
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Encode each row's whole text, without a shuffle.
 
@@ -156,7 +179,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def make_compute() -> Compute:
-        encode, decode = _Encoder(model), _Decoder(model)
+        encode, decode = _coders(model)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             ids = encode(texts)
@@ -177,7 +200,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def make_compute() -> Compute:
-        decode = _Decoder(model)
+        _, decode = _coders(model)
         return lambda lists: [decode(lists)]
 
     return with_computed(rows, "token_ids", "text string", make_compute)

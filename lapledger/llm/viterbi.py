@@ -18,7 +18,7 @@ Step = Callable[[str, list[State]], State]
 # How much worse than the rarest piece a character without one scores in a unigram model.
 UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 18
 
 
 def _endings(scores: Mapping[str, float]) -> set[str]:
