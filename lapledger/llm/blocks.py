@@ -8,9 +8,10 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapledger.llm.columns import text_or_empty
-from lapledger.llm.parcels import PARCELS
+from lapledger.llm.parcels import PARCELS, relayed
 
 # The text that one task holds at a time. Its word arrays take some twenty times as much.
 BLOCK_BYTES = 6 << 20
@@ -42,19 +43,24 @@ class Blocks:
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls(docs.select(block.alias(_BLOCK), "*"), count)
 
-    def ask(self, handle: Callable[[int, pa.RecordBatch], pa.Table]) -> DataFrame:
-        """The parcels that ``handle(block, docs)`` makes of each block."""
+    def ask(self, handle: Callable[..., pa.Table], answers: DataFrame | None = None) -> DataFrame:
+        """The parcels that ``handle(block, docs)`` sends from each block.
+
+        Given earlier ``answers``, it gets the block's own as a third argument.
+        """
 
         def handle_group(key, rows):
             return handle(key[0].as_py(), _in_fixed_order(rows))
 
-        return self.rows.groupBy(_BLOCK).applyInArrow(handle_group, PARCELS)
+        if answers is None:
+            return relayed(self.rows.groupBy(_BLOCK).applyInArrow(handle_group, PARCELS), self.count)
+        return relayed(self.with_answers(answers, handle), self.count)
 
     def with_answers(
         self,
         parcels: DataFrame,
         handle: Callable[[int, pa.RecordBatch, pa.Table], pa.Table],
-        schema: str = PARCELS,
+        schema: StructType | str = PARCELS,
     ) -> DataFrame:
         """Apply ``handle(block, docs, received)`` to each block and the parcels sent to it."""
 

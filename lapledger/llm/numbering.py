@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.blocks import Blocks
-from lapledger.llm.parcels import Inbox, Route, owners_of, parcel, per_recipient
+from lapledger.llm.parcels import Inbox, Route, exchange, owners_of, parcel
 from lapledger.llm.staging import staged
 from lapledger.llm.words import Words
 
@@ -58,6 +58,18 @@ class NumberedCorpus:
     groups: int
 
 
+class WordRoute(Route):
+    """The way to the slices that hold some words. Each word's place goes along as a first column."""
+
+    def __init__(self, topic: str, words: np.ndarray, groups: int):
+        self._places, slices = np.divmod(words, groups)
+        super().__init__(topic, slices, groups)
+
+    def send(self, sender: int, *columns: np.ndarray) -> pa.Table:
+        """Parcels with the words' places and any columns about them."""
+        return super().send(sender, self._places, *columns)
+
+
 def _is_training(docs: pa.RecordBatch) -> np.ndarray:
     return docs["is_training"].to_numpy(zero_copy_only=False)
 
@@ -66,7 +78,7 @@ def _report_words(groups: int, block: int, docs: pa.RecordBatch) -> pa.Table:
     words = Words.of(docs["text"], fold_case=True)
     hashes = words.spelling_hashes
     counts = np.bincount(words.codes[_is_training(docs)[words.rows]], minlength=len(hashes))
-    return Route(_WORDS, owners_of(hashes, groups)).send(block, hashes, counts)
+    return Route.by_hash(_WORDS, hashes, groups).send(block, hashes, counts)
 
 
 def _place_words(groups: int, owner: int, received: pa.Table) -> pa.Table:
@@ -77,13 +89,13 @@ def _place_words(groups: int, owner: int, received: pa.Table) -> pa.Table:
         raise OverflowError("The corpus has more distinct words than 32 bits can number.")
     places = np.empty(len(distinct), np.uint32)
     places[np.argsort(-np.bincount(which, counts), kind="stable")] = np.arange(len(distinct)) + 1
-    return inbox.answer(owner, places[which])
+    return inbox.answer(owner, groups, places[which])
 
 
 def _renumber(groups: int, block: int, docs: pa.RecordBatch, received: pa.Table) -> pa.Table:
     words = Words.of(docs["text"], fold_case=True)
     owners = owners_of(words.spelling_hashes, groups)
-    (places,) = Route(_WORDS, owners).answers(received, np.uint32)
+    (places,) = Route(_WORDS, owners, groups).answers(received, np.uint32)
     numbers = places * np.uint32(groups) + owners.astype(np.uint32)
     tokens = np.insert(numbers[words.codes], np.cumsum(words.counts), BOUNDARY)
     ids, lacks_id = docs["doc_id"].fill_null(0), docs["doc_id"].is_null()
@@ -100,6 +112,6 @@ def number_words(docs: DataFrame, is_training: Column, block_bytes: int) -> Numb
     )
     blocks = Blocks.of(slim.toDF("doc_id", "text", "is_training"), block_bytes)
     reports = blocks.ask(partial(_report_words, blocks.count))
-    places = per_recipient(reports, partial(_place_words, blocks.count))
+    places = exchange(reports, partial(_place_words, blocks.count), blocks.count)
     numbered = blocks.with_answers(places, partial(_renumber, blocks.count))
     return NumberedCorpus(staged(numbered), blocks.count)

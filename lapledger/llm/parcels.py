@@ -3,11 +3,17 @@
 A shuffled row costs tens of bytes, several times the word that it is about. So a task gathers all
 the values that go to one group into a single row, a *parcel*. An answer lists its values in the
 order of the question, and so carries no keys at all.
+
+With very many groups, parcels from each to each would be nearly empty. The groups then form bands,
+about as many as a band has groups, and values change parcels at a *relay* between any two bands.
+Each is shuffled twice that way, but a task writes only the square root of as many parcels.
 """
 
+import math
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import cache, cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +26,12 @@ from lapledger.llm.words import offsets_of, run_starts
 
 PARCELS = "topic string, recipient int, sender int, payload binary"
 
+# What a group makes of its number and the parcels that it has received.
+Handle = Callable[[int, pa.Table], pa.Table]
+
+# Up to so many groups, parcels go straight to their recipients. The results are the same either way.
+DIRECT_GROUPS = 256
+
 _ARRAY_HEADER = struct.Struct("<2sq?B")
 _ARROW_PARCELS = pa.schema(
     {"topic": pa.string(), "recipient": pa.int32(), "sender": pa.int32(), "payload": pa.binary()}
@@ -64,21 +76,22 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     return arrays
 
 
-def _parcels(
-    topic: str, recipients: Sequence[int], sender: int, contents: Iterable[Sequence[np.ndarray]]
-) -> pa.Table:
-    payloads = [pack(*columns) for columns in contents]
-    count = len(payloads)
-    return pa.table([[topic] * count, recipients, [sender] * count, payloads], schema=_ARROW_PARCELS)
-
-
-def _cut(columns: Sequence[np.ndarray], offsets: np.ndarray) -> Iterable[list[np.ndarray]]:
-    return ([column[start:end] for column in columns] for start, end in zip(offsets, offsets[1:]))
+def _parcels(topic: str, sender: int, recipients: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """One parcel for each run of values with the same recipient."""
+    bounds = np.append(np.flatnonzero(run_starts(recipients)), len(recipients))
+    payloads = [pack(*(each[start:end] for each in columns)) for start, end in pairwise(bounds)]
+    labels = [topic] * len(payloads), recipients[bounds[:-1]], [sender] * len(payloads)
+    return pa.table([*labels, payloads], schema=_ARROW_PARCELS)
 
 
 def parcel(topic: str, recipient: int, *columns: np.ndarray) -> pa.Table:
     """One parcel, by which a group hands arrays to the group of the same number in a later step."""
-    return _parcels(topic, [recipient], recipient, [columns])
+    return pa.table([[topic], [recipient], [recipient], [pack(*columns)]], schema=_ARROW_PARCELS)
+
+
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    """In the narrowest type, because NumPy sorts those of up to 16 bits in linear time."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
 def owners_of(hashes: np.ndarray, groups: int) -> np.ndarray:
@@ -108,28 +121,48 @@ class Inbox:
             for place, kind in enumerate(kinds)
         ]
 
-    def answer(self, sender: int, *columns: np.ndarray) -> pa.Table:
+    def answer(self, sender: int, groups: int, *columns: np.ndarray) -> pa.Table:
         """Parcels that give every sender its part of columns which line up with the received."""
-        offsets = offsets_of([len(content[0]) for content in self._contents])
-        askers = self._parcels["sender"].to_numpy()
-        return _parcels(self._topic, askers, sender, _cut(columns, offsets))
+        askers = self._senders() if groups <= DIRECT_GROUPS else self._addresses()
+        return Route(self._topic, askers, groups).send(sender, *columns)
+
+    def forward(self) -> pa.Table:
+        """At a relay: parcels for the recipients, which say whom each value is from."""
+        senders, recipients = self._senders(), self._addresses()
+        order = _stable_order(recipients)
+        columns = [*self.columns(*(each.dtype for each in self._contents[0][:-1])), senders]
+        ordered = (column[order] for column in columns)
+        return _parcels(self._topic, senders[0], recipients[order], *ordered)
+
+    def _senders(self) -> np.ndarray:
+        lengths = np.array([len(content[0]) for content in self._contents], np.int64)
+        return np.repeat(self._parcels["sender"].to_numpy().astype(np.uint32), lengths)
+
+    def _addresses(self) -> np.ndarray:
+        """The last column of parcels to or from a relay: the groups on its far side."""
+        return np.concatenate([np.empty(0, np.uint32), *(each[-1] for each in self._contents)])
 
 
 class Route:
-    """The way of some values to their recipients, and of the answers back."""
+    """The way of some values to their recipients among so many groups, and of the answers back."""
 
-    def __init__(self, topic: str, recipients: np.ndarray):
-        self._topic = topic
-        narrow = recipients.astype(np.min_scalar_type(recipients.max(initial=0)))
-        self._order = np.argsort(narrow, kind="stable")
-        self._recipients = recipients[self._order]
+    def __init__(self, topic: str, recipients: np.ndarray, groups: int):
+        self._topic, self._groups, self._order = topic, groups, _stable_order(recipients)
+        self._recipients = recipients[self._order].astype(np.uint32)
+
+    @classmethod
+    def by_hash(cls, topic: str, hashes: np.ndarray, groups: int) -> "Route":
+        """The way to the :func:`owners_of` some hashes."""
+        return cls(topic, owners_of(hashes, groups), groups)
 
     def send(self, sender: int, *columns: np.ndarray) -> pa.Table:
-        """One parcel for each recipient, with its part of the columns."""
-        starts = np.flatnonzero(run_starts(self._recipients))
-        offsets = np.append(starts, len(self._order))
-        contents = _cut([column[self._order] for column in columns], offsets)
-        return _parcels(self._topic, self._recipients[starts], sender, contents)
+        """Parcels that bring each recipient its part of the columns, once they are :func:`relayed`."""
+        ordered = [column[self._order] for column in columns]
+        if self._groups <= DIRECT_GROUPS:
+            return _parcels(self._topic, sender, self._recipients, *ordered)
+        band = math.isqrt(self._groups) + 1
+        relays = -1 - sender // band * band - (self._recipients // band).astype(np.int32)
+        return _parcels(self._topic, sender, relays, *ordered, self._recipients)
 
     def answers(self, received: pa.Table, *kinds: type) -> list[np.ndarray]:
         """The answered columns, lined up with those that were sent."""
@@ -138,10 +171,8 @@ class Route:
         return [column[places] for column in Inbox(received, self._topic).columns(*kinds)]
 
 
-def per_recipient(
-    parcels: DataFrame, handle: Callable[[int, pa.Table], pa.Table], schema: str = PARCELS
-) -> DataFrame:
-    """Shuffle parcels to their recipients, and apply ``handle(recipient, received)`` to each."""
+def per_recipient(parcels: DataFrame, handle: Handle, schema: str = PARCELS) -> DataFrame:
+    """Shuffle parcels to their recipients, and have each handle its own."""
 
     def handle_group(key, received):
         return handle(key[0].as_py(), received)
@@ -149,15 +180,32 @@ def per_recipient(
     return parcels.groupBy("recipient").applyInArrow(handle_group, schema)
 
 
-def per_parcel(parcels: DataFrame, handle: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """As :func:`per_recipient` where each recipient has one parcel, which needs no shuffle."""
+def relayed(parcels: DataFrame, groups: int) -> DataFrame:
+    """Parcels that have been sent among so many groups, as their recipients get them."""
+
+    def pass_on(address: int, received: pa.Table) -> pa.Table:
+        if address >= 0:
+            return received
+        topics = received["topic"].unique().to_pylist()
+        return pa.concat_tables(Inbox(received, topic).forward() for topic in topics)
+
+    return parcels if groups <= DIRECT_GROUPS else per_recipient(parcels, pass_on)
+
+
+def exchange(parcels: DataFrame, handle: Handle, groups: int) -> DataFrame:
+    """The parcels that the recipients of these send in turn."""
+    return relayed(per_recipient(parcels, handle), groups)
+
+
+def exchange_in_place(parcels: DataFrame, handle: Handle, groups: int) -> DataFrame:
+    """As :func:`exchange` where each recipient has one parcel, which then needn't be shuffled."""
 
     def handle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, recipient in enumerate(batch["recipient"].to_pylist()):
                 yield from handle(recipient, pa.table(batch.slice(row, 1))).to_batches()
 
-    return parcels.mapInArrow(handle_batches, PARCELS)
+    return relayed(parcels.mapInArrow(handle_batches, PARCELS), groups)
 
 
 def on_topic(parcels: DataFrame, *topics: str) -> DataFrame:

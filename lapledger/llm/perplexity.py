@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.numbering import TokenBlock, number_words
-from lapledger.llm.parcels import Inbox, Route, per_parcel, per_recipient
+from lapledger.llm.numbering import TokenBlock, WordRoute, number_words
+from lapledger.llm.parcels import Inbox, exchange, exchange_in_place, per_recipient
 from lapledger.llm.restaurants import (
     DISHES,
     EXTRA_TABLES,
@@ -51,7 +51,7 @@ class _Scorer:
         """A block's questions."""
         block = TokenBlock.of(received)
         words, bigrams = sorted_distinct(block.tokens), sorted_distinct(block.bigrams())
-        about_words = Route(_ABOUT_WORDS, words % self.groups).send(number, words // self.groups)
+        about_words = WordRoute(_ABOUT_WORDS, words, self.groups).send(number)
         to_cells = route_bigrams(_ABOUT_BIGRAMS, bigrams, self.groups)
         return pa.concat_tables([about_words, to_cells.send(number, *split_bigrams(bigrams))])
 
@@ -61,7 +61,7 @@ class _Scorer:
         columns = Inbox(received, WORD_COUNTS).columns(np.int64)
         for sample in range(self.model.samples):
             columns += Inbox(received, seating_topic(sample)).columns(*[np.int64] * 3)
-        return asked.answer(owner, *(_at(column, places) for column in columns))
+        return asked.answer(owner, self.groups, *(_at(column, places) for column in columns))
 
     def _answer_bigrams(self, owner: int, received: pa.Table) -> pa.Table:
         *halves, customers = Inbox(received, DISHES).columns(np.uint32, np.uint32, np.int64)
@@ -69,7 +69,7 @@ class _Scorer:
         (extra_tables[customers > 1],) = Inbox(received, EXTRA_TABLES).columns(np.int64)
         asked = Inbox(received, _ABOUT_BIGRAMS)
         places = pd.Index(known).get_indexer(join_bigrams(*asked.columns(np.uint32, np.uint32)))
-        return asked.answer(owner, _at(customers, places), _at(extra_tables, places))
+        return asked.answer(owner, self.groups, _at(customers, places), _at(extra_tables, places))
 
     def answer(self, owner: int, received: pa.Table) -> pa.Table:
         """The answers of one slice of the vocabulary and one cell of the dishes."""
@@ -89,7 +89,7 @@ class _Scorer:
         block, discount, strength = TokenBlock.of(received), self.model.discount, self.model.strength
         weight = self._from_own_tables(block, received)
         words, word = distinct_and_places(block.tokens)
-        context, route = np.roll(word, 1), Route(_ABOUT_WORDS, words % self.groups)
+        context, route = np.roll(word, 1), WordRoute(_ABOUT_WORDS, words, self.groups)
         counts, *seatings = route.answers(received, *[np.int64] * (1 + 3 * self.model.samples))
         for sample, root in enumerate(self.totals):
             own_tables, customers, tables = seatings[3 * sample : 3 * sample + 3]
@@ -138,7 +138,7 @@ def score_documents(
     corpus = number_words(docs, is_training, block_bytes)
     seatings = sample_seatings(corpus, model)
     scorer = _Scorer(model, corpus.groups, seatings.totals)
-    questions = per_parcel(corpus.blocks, scorer.ask)
-    answers = per_recipient(questions.unionByName(seatings.parcels), scorer.answer)
+    questions = exchange_in_place(corpus.blocks, scorer.ask, corpus.groups)
+    answers = exchange(questions.unionByName(seatings.parcels), scorer.answer, corpus.groups)
     scores = per_recipient(answers.unionByName(corpus.blocks), scorer.score, _SCORES)
     return scores.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))

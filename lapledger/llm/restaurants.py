@@ -22,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.numbering import NumberedCorpus, TokenBlock
+from lapledger.llm.numbering import NumberedCorpus, TokenBlock, WordRoute
 from lapledger.llm.parcels import (
     PARCELS,
     Inbox,
     Route,
+    exchange,
+    exchange_in_place,
     on_topic,
-    owners_of,
     parcel,
-    per_parcel,
     per_recipient,
 )
 from lapledger.llm.seating import draw_tables
@@ -110,7 +110,7 @@ def seating_topic(sample: int) -> str:
 
 def route_bigrams(topic: str, bigrams: np.ndarray, groups: int) -> Route:
     """The way of bigrams to their cells."""
-    return Route(topic, owners_of(scramble(bigrams), groups))
+    return Route.by_hash(topic, scramble(bigrams), groups)
 
 
 def split_bigrams(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,9 +155,9 @@ def _open_cell(groups: int, cell: int, received: pa.Table) -> pa.Table:
     return pa.concat_tables(
         [
             parcel(DISHES, cell, *split_bigrams(bigrams), customers),
-            Route(WORD_COUNTS, words % groups).send(cell, words // groups, *word_counts),
+            WordRoute(WORD_COUNTS, words, groups).send(cell, *word_counts),
             parcel(_SHARED_DISHES, cell, swept, *places, customers[customers > 1]),
-            Route(_DRAWS, swept % groups).send(cell, swept // groups),
+            WordRoute(_DRAWS, swept, groups).send(cell),
         ]
     )
 
@@ -202,17 +202,17 @@ class _Sweep:
         shares = self._root_weights(owner, *in_root) / (totals.weight + self.root_pull)
         asked = Inbox(received, _DRAWS)
         (places,) = asked.columns(np.uint32)
-        return asked.answer(owner, np.float32(scales)[places], np.float32(shares)[places])
+        return asked.answer(owner, self.groups, *np.float32([scales, shares])[:, places])
 
     def reseat_cell(self, cell: int, received: pa.Table) -> pa.Table:
         """Reseat a cell's dishes, and tell the slices of their tables beyond the first."""
         shared = Inbox(received, _SHARED_DISHES).columns(*[np.uint32] * 3, np.int64)
         words, as_context, as_word, customers = shared
-        scales, shares = Route(_DRAWS, words % self.groups).answers(received, float, float)
+        scales, shares = WordRoute(_DRAWS, words, self.groups).answers(received, float, float)
         pull = scales[as_context] * shares[as_word]
         extra = draw_tables(customers, pull, self.model.discount, self._random(3, cell)) - 1
         tallies = (_sums(places, extra, len(words)) for places in (as_context, as_word))
-        sent = [Route(_TALLIES, words % self.groups).send(cell, words // self.groups, *tallies)]
+        sent = [WordRoute(_TALLIES, words, self.groups).send(cell, *tallies)]
         if self.number > self.model.burn_in:
             (so_far,) = Inbox(received, EXTRA_TABLES).columns(np.int64)
             sent.append(parcel(EXTRA_TABLES, cell, so_far + extra if len(so_far) else extra))
@@ -244,20 +244,21 @@ def _totals(state: DataFrame) -> Totals:
 
 def sample_seatings(corpus: NumberedCorpus, model: PitmanYor) -> Seatings:
     """Sample seatings of all training tokens, starting from one table per dish."""
-    reports = per_parcel(corpus.blocks, partial(_report_bigrams, corpus.groups))
-    cells = staged(per_recipient(reports, partial(_open_cell, corpus.groups)), "topic")
+    groups = corpus.groups
+    reports = exchange_in_place(corpus.blocks, partial(_report_bigrams, groups), groups)
+    cells = staged(exchange(reports, partial(_open_cell, groups), groups), "topic")
     word_counts = staged(per_recipient(on_topic(cells, WORD_COUNTS), _open_slice))
 
-    sweep = _Sweep(model, corpus.groups, number=0, root_pull=model.discount)
+    sweep = _Sweep(model, groups, number=0, root_pull=model.discount)
     state = staged(per_recipient(word_counts, sweep.reseat_root, _SLICES))
     history = [(state, _totals(state))]
     for _ in range(model.burn_in + model.samples):
         state, totals = history[-1]
         asked = union_all([on_topic(state, WORD_SEATING), on_topic(cells, _DRAWS)])
-        draws = per_recipient(asked, partial(sweep.offer_draws, totals))
+        draws = exchange(asked, partial(sweep.offer_draws, totals), groups)
         sweep = sweep.following(totals)
         dishes = union_all([draws, on_topic(cells, _SHARED_DISHES), on_topic(state, EXTRA_TABLES)])
-        tallies = union_all([per_recipient(dishes, sweep.reseat_cell), word_counts])
+        tallies = union_all([exchange(dishes, sweep.reseat_cell, groups), word_counts])
         state = staged(per_recipient(tallies, sweep.reseat_root, _SLICES))
         history.append((state, _totals(state)))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.blocks import Blocks
-from lapledger.llm.parcels import Inbox, Route, owners_of, per_recipient
+from lapledger.llm.parcels import Inbox, Route, exchange
 from lapledger.llm.staging import staged
 from lapledger.llm.words import Words, offsets_of, run_starts, scramble
 
@@ -53,7 +53,7 @@ class _BlockShingles:
         self.rows, self.hashes = rows[order], hashes[order]
         heads = np.flatnonzero(run_starts(self.hashes))
         self.distinct, self.documents = self.hashes[heads], np.diff(heads, append=len(order))
-        self.route = Route(_SHINGLES, owners_of(self.distinct, groups))
+        self.route = Route.by_hash(_SHINGLES, self.distinct, groups)
 
 
 def _report(similarity: Similarity, groups: int, block: int, docs: pa.RecordBatch) -> pa.Table:
@@ -62,13 +62,13 @@ def _report(similarity: Similarity, groups: int, block: int, docs: pa.RecordBatc
     return shingles.route.send(block, shingles.distinct.astype(np.uint32), shingles.documents)
 
 
-def _count(owner: int, received: pa.Table) -> pa.Table:
+def _count(groups: int, owner: int, received: pa.Table) -> pa.Table:
     """Answer with the binary logarithm of each shingle's document count: 0 if only one has it."""
     inbox = Inbox(received, _SHINGLES)
     keys, documents = inbox.columns(np.uint32, np.int64)
     _, which = np.unique(keys, return_inverse=True)
     commonness = np.ceil(np.log2(np.bincount(which, documents))).astype(np.uint8)
-    return inbox.answer(owner, commonness[which])
+    return inbox.answer(owner, groups, commonness[which])
 
 
 def _profile(
@@ -120,5 +120,7 @@ def shingle_profiles(docs: DataFrame, similarity: Similarity, block_bytes: int)
         F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text")
     )
     blocks = Blocks.of(slim.toDF("doc_id", "text", "text_hash"), block_bytes)
-    counts = per_recipient(blocks.ask(partial(_report, similarity, blocks.count)), _count)
-    return staged(blocks.with_answers(counts, partial(_profile, similarity, blocks.count), _PROFILES))
+    reports = blocks.ask(partial(_report, similarity, blocks.count))
+    counts = exchange(reports, partial(_count, blocks.count), blocks.count)
+    profile = partial(_profile, similarity, blocks.count)
+    return staged(blocks.with_answers(counts, profile, _PROFILES))

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lapledger.llm.blocks import BLOCK_BYTES, Blocks
 from lapledger.llm.columns import with_plain_names
-from lapledger.llm.parcels import Inbox, Route, owners_of, parcel, per_recipient
+from lapledger.llm.parcels import Inbox, Route, exchange, parcel
 from lapledger.llm.words import Words, lists_by_row, offsets_of, run_starts
 
 _ADDED = (
@@ -71,7 +71,7 @@ class _Windows:
         self._hashes, self._words = hashes[self._heads], words
 
     def _route(self, groups: int) -> Route:
-        return Route(_WINDOWS, owners_of(self._hashes, groups))
+        return Route.by_hash(_WINDOWS, self._hashes, groups)
 
     def questions(self, block: int, groups: int) -> pa.Table:
         """The distinct windows for their owners, and a note to remember the candidates by."""
@@ -122,7 +122,7 @@ def _propose(
     return _Windows(level, words, ids, candidates).questions(block, groups)
 
 
-def _compare(level: Level, owner: int, received: pa.Table) -> pa.Table:
+def _compare(level: Level, groups: int, owner: int, received: pa.Table) -> pa.Table:
     """Tell each block which windows another one has too; in the end, in an earlier document."""
     windows, note = Inbox(received, _WINDOWS), Inbox(received, _CANDIDATES)
     if level.decides:
@@ -135,7 +135,7 @@ def _compare(level: Level, owner: int, received: pa.Table) -> pa.Table:
         (keys,) = windows.columns(np.uint32)
         _, which, blocks = np.unique(keys, return_inverse=True, return_counts=True)
         found = blocks[which] > 1
-    return pa.concat_tables([windows.answer(owner, found), note.unopened()])
+    return pa.concat_tables([windows.answer(owner, groups, found), note.unopened()])
 
 
 def _spans(words: Words, removed: np.ndarray) -> pa.ListArray:
@@ -186,8 +186,7 @@ def remove_repeated_passages(
     blocks = Blocks.of(given, block_bytes)
     answers = None
     for level in doubling_levels(first_window, window):
-        propose = partial(_propose, level, blocks.count)
-        questions = blocks.with_answers(answers, propose) if level.shorter else blocks.ask(propose)
-        answers = per_recipient(questions, partial(_compare, level))
+        questions = blocks.ask(partial(_propose, level, blocks.count), answers)
+        answers = exchange(questions, partial(_compare, level, blocks.count), blocks.count)
     cut, schema = partial(_cut, level, blocks.count), StructType([*given.schema, *added])
     return blocks.with_answers(answers, cut, schema).toDF(*passed.columns, *added.names)

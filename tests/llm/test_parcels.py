@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -20,17 +21,25 @@ def test_packing_loses_nothing(columns):
     assert [(c.dtype, c.tobytes()) for c in unpacked] == [(c.dtype, c.tobytes()) for c in columns]
 
 
-def test_answers_line_up_with_their_questions():
-    values = [np.random.default_rng(sender).integers(0, 1000, 50 * sender) for sender in range(4)]
-    routes = [Route("squares", own % 3) for own in values]
-    sent = pa.concat_tables(routes[sender].send(sender, values[sender]) for sender in (2, 0, 3, 1))
-
-    def received(parcels, recipient):
-        return parcels.filter(pc.equal(parcels["recipient"], recipient))
-
-    inboxes = {owner: Inbox(received(sent, owner), "squares") for owner in (1, 2, 0)}
-    answers = pa.concat_tables(
-        inbox.answer(owner, inbox.columns(np.int64)[0] ** 2) for owner, inbox in inboxes.items()
-    )
-    for sender, (route, own) in enumerate(zip(routes, values)):
-        assert route.answers(received(answers, sender), np.int64)[0].tolist() == (own**2).tolist()
+def delivered(parcels: pa.Table) -> dict[int, pa.Table]:
+    """The parcels by recipient, after those for relays have been forwarded."""
+    addresses = parcels["recipient"]
+    piles = {n: parcels.filter(pc.equal(addresses, n)) for n in addresses.unique().to_pylist()}
+    if min(piles) >= 0:
+        return piles
+    return delivered(pa.concat_tables(Inbox(pile, "squares").forward() for pile in piles.values()))
+
+
+@pytest.mark.parametrize(("groups", "most_parcels"), [(3, 3), (400, 20)])
+def test_answers_line_up_with_their_questions(groups, most_parcels):
+    random = np.random.default_rng(0)
+    values = {int(n): random.integers(0, 5000, 300) for n in random.permutation(groups)[:30]}
+    routes = {sender: Route("squares", own % groups, groups) for sender, own in values.items()}
+    sent = [route.send(sender, values[sender]) for sender, route in routes.items()]
+    assert max(map(len, sent)) == most_parcels
+
+    inboxes = {n: Inbox(pile, "squares") for n, pile in delivered(pa.concat_tables(sent)).items()}
+    squared = (box.answer(n, groups, box.columns(np.int64)[0] ** 2) for n, box in inboxes.items())
+    for sender, received in delivered(pa.concat_tables(squared)).items():
+        assert np.array_equal(routes[sender].answers(received, np.int64)[0], values.pop(sender) ** 2)
+    assert not values

@@ -40,8 +40,11 @@ def test_levels_double_up_to_the_window():
     assert [(level.length, level.decides) for level in doubling_levels(4, 3)] == [(3, True)]
 
 
-@pytest.mark.parametrize(("window", "first_window"), [(13, 4), (9, 1), (1, 4)])
-def test_matches_brute_force_across_blocks(spark, window, first_window):
+@pytest.mark.parametrize(
+    ("window", "first_window", "block_bytes"), [(13, 4, 3000), (9, 1, 3000), (1, 4, 3000), (6, 4, 60)]
+)
+def test_matches_brute_force_across_blocks(spark, window, first_window, block_bytes):
+    """The last case has so many blocks that their parcels are relayed."""
     draw = random.Random(window)
     passage = prose(draw, 60).split()
     texts = [prose(draw, draw.randrange(80), vocabulary=2) for _ in range(40)]
@@ -53,7 +56,7 @@ def test_matches_brute_force_across_blocks(spark, window, first_window):
     rows = list(zip(draw.sample(range(-100, 100), len(texts)), texts))
     rows += [rows[45], (None, " ".join(passage)), (None, "only in rows without an id " * 3)] * 2
 
-    result = remove_repeated_passages(frame_of(spark, rows), window, first_window, block_bytes=3000)
+    result = remove_repeated_passages(frame_of(spark, rows), window, first_window, block_bytes)
     assert sorted(outcome(result), key=repr) == sorted(brute_force(rows, window), key=repr)
 
 
