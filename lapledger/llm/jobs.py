@@ -1,12 +1,17 @@
 """Jobs that apply one corpus operator each to the tables of an input folder."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm import credentials, jaccard_join, mixing, perplexity, pieces, quality, sharding
 from lapledger.llm.columns import text_or_empty
+from lapledger.llm.fixity import locate_damage, merkle_tree
+from lapledger.llm.minhash import MinHash
 from lapledger.llm.shingle_sets import Similarity
 from lapledger.llm.substrings import remove_repeated_passages
+from lapledger.llm.warc import write_warc
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -14,6 +19,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def archive_pages(
+    spark: SparkSession, data_dir: str, archive: str, crawled_at: datetime | None = None
+) -> DataFrame:
+    """Write all pages into WARC files in a new folder, and list those."""
+    date = crawled_at or datetime.now(timezone.utc)
+    return write_warc(read_table(spark, data_dir, "pages"), archive, date)
+
+
+def replica_damage(spark: SparkSession, data_dir: str, replica: str) -> DataFrame:
+    """List the records in which a replica differs from the web archive in the input folder."""
+    return locate_damage(merkle_tree(spark, data_dir), merkle_tree(spark, replica))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str, sample_size: int = 20_000) -> DataFrame:
     """Learn quality rules from the labels, and tell of every document whether and why it goes."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
@@ -21,7 +39,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str, sample_size: int = 20_0
     return quality.judge_quality(docs, rules).drop("text")
 
 
-def perplexity_scores(spark: SparkSession, data_dir: str, folds: int = 7, fold: int = 2) -> DataFrame:
+def perplexity_scores(
+    spark: SparkSession, data_dir: str, folds: int = 7, fold: int = 2
+) -> DataFrame:
     """Score every document by a language model that has seen all but one fold of them."""
     is_training = F.crc32(F.col("doc_id").cast("string")) % folds != fold
     return perplexity.score_documents(read_table(spark, data_dir), is_training)
@@ -62,8 +82,8 @@ def shard_placement(
 ) -> DataFrame:
     """Give every document its shard and slot, and the shard it would have with one more.
 
-    ``size`` is its bytes with a separator, and ``text_crc32`` lets a reader check them. ``law`` says
-    that the key alone decides the shard. The further shard opens a region of its own.
+    ``size`` is its bytes with a separator, and ``text_crc32`` lets a reader check them. ``law``
+    says that the key alone decides the shard. The further shard opens a region of its own.
     """
     tree = sharding.regular_tree(regions, racks, shards)
     entries = read_table(spark, data_dir).select(
@@ -76,6 +96,12 @@ def shard_placement(
     return sharding.assign_shards(entries, tree).withColumn("grown_shard", grown)
 
 
+def fingerprints(spark: SparkSession, data_dir: str, bins: int = 256, bits: int = 4) -> DataFrame:
+    """Give every document a short fingerprint from which its likeness to others can be told."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return MinHash(bins, bits).with_fingerprint(docs).drop("text")
+
+
 def near_duplicates(
     spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 85
 ) -> DataFrame:
@@ -101,3 +127,18 @@ def source_mixture(
     """Even out the sources by temperature, and list the documents to draw, repeats included."""
     mixture = mixing.Mixture(target_entropy, max_repetition, budget)
     return mixing.draw_mixture(read_table(spark, data_dir), mixture)
+
+
+JOBS = (
+    archive_pages,
+    replica_damage,
+    quality_verdicts,
+    perplexity_scores,
+    piece_ids,
+    secret_findings,
+    shard_placement,
+    fingerprints,
+    near_duplicates,
+    repeated_passages,
+    source_mixture,
+)

@@ -10,7 +10,9 @@ import duckdb
 import pytest
 
 import corpus_pipeline
+from lapledger import cli
 from lapledger.llm import jobs, jobs_sql
+from lapledger.llm.__main__ import build_parser
 from lapledger.llm.staging import staged
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support.compare import rows
@@ -71,6 +73,12 @@ def test_shard_entries_describe_their_texts(spark, odd_corpus):
     assert not texts
 
 
+def test_a_job_runs_from_the_command_line(spark, odd_corpus, output_dir):
+    arguments = ["fingerprints", "--input", odd_corpus, "--bins", "64", "--result", output_dir]
+    cli.main(arguments, build_parser())
+    assert {len(row.fingerprint) for row in spark.read.parquet(output_dir).collect()} == {64}
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, odd_corpus):
     docs, results = jobs.read_table(spark, odd_corpus), []
     columns = docs.dtypes
@@ -83,7 +91,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, odd_corpus):
     assert len(sound) == 42
     assert sorted(row.doc_id for row in distinct) == list(range(40))
     (changed,) = set(redacted) - set(distinct)
-    assert changed.text.startswith("é password: [REDACTED] w") and changed.n_chars == len(changed.text)
+    assert changed.text.startswith("é password: [REDACTED] w")
+    assert changed.n_chars == len(changed.text)
     assert set(mixed) < set(redacted)
     assert Counter(row.source for row in mixed) == {None: 15, "a": 25}
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)
