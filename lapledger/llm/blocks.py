@@ -53,8 +53,10 @@ class Blocks:
             return handle(key[0].as_py(), _in_fixed_order(rows))
 
         if answers is None:
-            return relayed(self.rows.groupBy(_BLOCK).applyInArrow(handle_group, PARCELS), self.count)
-        return relayed(self.with_answers(answers, handle), self.count)
+            sent = self.rows.groupBy(_BLOCK).applyInArrow(handle_group, PARCELS)
+        else:
+            sent = self.with_answers(answers, handle)
+        return relayed(sent, self.count)
 
     def with_answers(
         self,

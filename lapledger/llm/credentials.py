@@ -48,8 +48,8 @@ class Detector:
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """Its leftmost, non-overlapping candidates, in code points."""
         for match in re.finditer(self.pattern, text, re.ASCII):
-            value = match[1]
-            if len(value) >= self.min_length and all(re.search(p, value) for p in self.must_contain):
+            has_all = all(re.search(part, match[1]) for part in self.must_contain)
+            if has_all and len(match[1]) >= self.min_length:
                 yield match.span(1)
 
 
@@ -58,7 +58,7 @@ def _assigned(names: str, value: str) -> str:
 
 
 _KEY_NAMES = "password|passwd|secret|token|api_?key"
-_ACCOUNT_NAMES = r"(?:\b|_)(?:user(?:_?name|_?id)?|login|client_?id|account_?(?:id|name|sid)|key_?id)"
+_ACCOUNT_NAMES = r"(?:\b|_)(?:user(?:_?name|_?id)?|login|(?:client|key)_?id|account_?(?:s?id|name))"
 _PHRASE_NAMES = r"(?:\b|_)(?:pwd|pass|passphrase|auth|(?:account|access|secret)_?key)"
 _HOST_NAMES = r"(?:\b|_)(?:host(?:_?name)?|server|endpoint)"
 _SCHEMES = r"https?|s?ftp|ssh|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s3"
@@ -75,7 +75,7 @@ DETECTORS = (
         SECRET,
         False,
         r"""(?:^|[\s"',(]|[^/?&\s]:|\s\w*=)([A-Za-z0-9+_-][A-Za-z0-9+/_-]{19,}=*)""",
-        must_contain=("[a-z].*[A-Z]|[A-Z].*[A-Z].*[a-z]", "[0-9][A-Za-z]"),
+        must_contain=("[a-z]", "[a-z0-9][A-Z]", "[0-9][A-Za-z]"),
     ),
     Detector("url", ENDPOINT, False, rf"""\b((?:{_SCHEMES})://[^\s"'<>\[\]]+)"""),
     Detector("host", ENDPOINT, False, _assigned(_HOST_NAMES, r"[\w-]+\.[\w.-]+(?::[0-9]+)?")),

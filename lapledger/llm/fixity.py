@@ -5,7 +5,7 @@ the files, then shelves of files, then one root. Since nodes are named by offset
 damage to one record leaves all other branches as they were.
 
 Equal roots prove two replicas equal. Otherwise only the children of nodes that differ are compared,
-level by level, so the work follows the damage and not the size of the archive. A tree is an ordinary
+level by level, so the work follows the damage and not the size of the archive. A tree is a plain
 table: keep it to audit the same replica years later, or send it to another site.
 """
 
@@ -60,7 +60,8 @@ def _file_tree(name: str, file: BinaryIO) -> Iterator[tuple]:
         for chunk in stretch.chunks(file):
             unfinished[RECORD].update(chunk)
         named = map(stretch.fields.get, ("warc-record-id", "warc-target-uri"))
-        yield finish(RECORD, way, name, stretch.offset, stretch.length, bool(stretch.fields), *named)
+        place = name, stretch.offset, stretch.length
+        yield finish(RECORD, way, *place, bool(stretch.fields), *named)
     yield from leave(way, [None] * len(way))
 
 
@@ -77,8 +78,8 @@ def merkle_tree(spark: SparkSession, folder: str) -> DataFrame:
     """
     below = staged(map_files(spark, folder, _file_tree, _NODES), "level")
     shelves = _parents(below.where(F.col("level") == FILE), SHELF, F.lit(""))
-    above = staged(union_all([shelves, _parents(shelves, ROOT, F.lit(None).cast("string"))]), "level")
-    return union_all([below, above])
+    root = _parents(shelves, ROOT, F.lit(None).cast("string"))
+    return union_all([below, staged(union_all([shelves, root]), "level")])
 
 
 def root_digest(tree: DataFrame) -> str | None:
@@ -89,8 +90,8 @@ def root_digest(tree: DataFrame) -> str | None:
 
 def _differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     content = F.struct("digest", *_LEAF_COLUMNS)
-    ours, theirs = ours.select("node", content.alias("ours")), theirs.select("node", content.alias("theirs"))
-    pairs = ours.join(theirs, "node", "full")
+    ours, theirs = (side.select("node", content) for side in (ours, theirs))
+    pairs = ours.toDF("node", "ours").join(theirs.toDF("node", "theirs"), "node", "full")
     return pairs.where(~F.col("ours.digest").eqNullSafe(F.col("theirs.digest")))
 
 
@@ -104,8 +105,8 @@ def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
         length, replica_length: Its stored bytes on either side. They tell what to copy back.
 
     Records are matched by place, so those behind inserted or lost bytes are missing at their old
-    offset and extra at the new one. Of damaged neighbours, the first is unreadable for the length of
-    all and the others are missing. Equal replicas, and two empty ones, give no rows.
+    offset and extra at the new one. Of damaged neighbours, the first is unreadable for the length
+    of all and the others are missing. Equal replicas, and two empty ones, give no rows.
     """
     suspects = None
     for level in range(ROOT, RECORD + 1):
@@ -122,13 +123,11 @@ def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
         .when(~F.col("theirs.readable"), "unreadable")
         .otherwise("changed")
     )
-    either = {name: F.coalesce(f"ours.{name}", f"theirs.{name}").alias(name) for name in _LEAF_COLUMNS}
+    either = F.coalesce("ours", "theirs")
     return suspects.select(
-        either["file"],
-        either["offset"],
+        *(either[name].alias(name) for name in ("file", "offset")),
         fault.alias("fault"),
-        either["record_id"],
-        either["target_uri"],
+        *(either[name].alias(name) for name in ("record_id", "target_uri")),
         F.col("ours.length"),
         F.col("theirs.length").alias("replica_length"),
     )

@@ -30,7 +30,7 @@ _MATCHES_PER_POSTING = 16
 def _identity(text_hash: Column) -> Column:
     """A key for a document that sorts by id, with null ids last."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), text_hash.alias("text_hash"))
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), text_hash.alias("text"))
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
@@ -82,13 +82,12 @@ def _group_pairs(postings: DataFrame, wanted: Column) -> DataFrame:
     A posting first meets one summary for each label under its shingle, so that the postings of an
     unwanted or hopeless label are passed over together.
     """
-    indexed = postings.where(_is_indexed()).select(
-        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("group", "label", "size", "reach"))
-    )
+    described = (F.col(name).alias(f"other_{name}") for name in ("group", "label", "size", "reach"))
+    indexed = postings.where(_is_indexed()).select("shingle", *described)
     summaries = indexed.groupBy("shingle", "other_label").agg(
         F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     )
-    fits = (F.col("other_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("other_reach"))
+    fits = F.expr("other_size <= least(size, reach) AND size <= other_reach")
     hopeful = salted_join(postings, summaries, ["shingle"], spread_by="group").where(wanted & fits)
     hopeful = staged(hopeful.select("shingle", "other_label", "group", "size", "reach"))
     pairs = salted_join(hopeful, indexed, ["shingle", "other_label"], spread_by="group").where(fits)
@@ -103,8 +102,8 @@ def _candidates(members: DataFrame, similarity: Similarity, wanted: Column) -> D
     halves = salted_join(roster, pairs, ["group"], spread_by="set_id")
     others = roster.toDF("other_group", "other_id")
     expanded = salted_join(halves, others, ["other_group"], spread_by="set_id")
-    ends = F.least("set_id", "other_id").alias("low"), F.greatest("set_id", "other_id").alias("high")
-    return expanded.select(*ends).where(F.col("low") < F.col("high")).distinct()
+    ends = expanded.select(F.least("set_id", "other_id"), F.greatest("set_id", "other_id"))
+    return ends.toDF("low", "high").where(F.col("low") < F.col("high")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -127,13 +126,16 @@ def _likely_pairs(members: DataFrame, similarity: Similarity, attempt: int) -> D
     groups = staged(_groups(members, "prefix_key"))
     merit = F.xxhash64("group", F.lit(attempt)) if attempt else F.col("reach") - F.col("size")
     pivot = F.max(F.struct(merit, "group", "label")).alias("pivot")
-    led = with_group_aggregates(_postings(groups, similarity), ["shingle"], pivot, spread_by="group")
+    postings = _postings(groups, similarity)
+    led = with_group_aggregates(postings, ["shingle"], pivot, spread_by="group")
     votes = led.where(F.col("pivot.label") != F.col("label"))
     votes = votes.groupBy("group", F.col("pivot.group").alias("partner")).count()
-    best = votes.groupBy("group").agg(F.max(F.struct("count", "partner"))["partner"].alias("partner"))
-    partners = groups.join(best, "group", "left").select("prefix_key", F.coalesce("partner", "group"))
-    pairs = members.join(partners.toDF("prefix_key", "partner"), "prefix_key")
-    return pairs.select("set_id", "partner").where(F.col("set_id") != F.col("partner"))
+    favourite = F.max_by("partner", F.struct("count", "partner")).alias("partner")
+    partners = groups.join(votes.groupBy("group").agg(favourite), "group", "left")
+    # A group that is its own pivot throughout has its members tried against one of them.
+    partners = partners.select("prefix_key", F.coalesce("partner", "group").alias("partner"))
+    pairs = members.join(partners, "prefix_key").select("set_id", "partner")
+    return pairs.where(F.col("set_id") != F.col("partner"))
 
 
 def _open_matches(members: DataFrame, similarity: Similarity) -> float:
@@ -177,11 +179,13 @@ def _classified(docs: DataFrame, similarity: Similarity, block_bytes: int) -> Da
     """Each row's profile with its ``own`` identity and the ``first`` one of its class."""
     profiles = shingle_profiles(docs, similarity, block_bytes)
     sets = _distinct_sets(profiles)
-    labelled = sets.select("set_id", "set_key", "first").join(_connected_sets(sets, similarity), "set_id")
+    labels = _connected_sets(sets, similarity)
+    labelled = sets.select("set_id", "set_key", "first").join(labels, "set_id")
     firsts = staged(labelled.groupBy("label").agg(F.min("first").alias("first")))
     classes = labelled.drop("first").join(firsts, "label").select("set_key", "first")
 
-    rows = profiles.select("doc_id", "n_shingles", "set_key", _identity(F.col("text_hash")).alias("own"))
+    own = _identity(F.col("text_hash")).alias("own")
+    rows = profiles.select("doc_id", "n_shingles", "set_key", own)
     alone = rows.where(F.col("set_key").isNull()).withColumn("first", F.col("own"))
     return rows.join(classes, "set_key").unionByName(alone)
 

@@ -47,10 +47,12 @@ judged AS (
     FROM passages
 ),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """

@@ -73,9 +73,11 @@ class MinHash:
         return [row.tobytes().hex() for row in np.packbits(lowest.reshape(len(minima), -1), axis=1)]
 
     def _fingerprints(self, texts: pa.Array) -> list[pa.Array]:
-        rounds = (texts.slice(at, _TEXTS_PER_ROUND) for at in range(0, len(texts), _TEXTS_PER_ROUND))
-        packed = (self._packed(self._densified(self._minima(some))) for some in rounds)
-        return [pa.array([fingerprint for some in packed for fingerprint in some], pa.string())]
+        fingerprints = []
+        for start in range(0, len(texts), _TEXTS_PER_ROUND):
+            minima = self._minima(texts.slice(start, _TEXTS_PER_ROUND))
+            fingerprints += self._packed(self._densified(minima))
+        return [pa.array(fingerprints, pa.string())]
 
     def with_fingerprint(
         self, docs: DataFrame, text: str = "text", name: str = "fingerprint"

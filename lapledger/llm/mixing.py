@@ -1,9 +1,9 @@
 """Mixing sources by temperature, and drawing documents to meet the resulting weights.
 
-A source's weight is its share of the tokens raised to an exponent, and normalised. Exponent 1 leaves
-the corpus as it is. Exponent 0 gives all sources the same weight, which has the highest entropy and
-repeats the smallest source most often. Both fall steadily in between, so bisection finds the
-exponent that meets a target for either.
+A source's weight is its share of the tokens raised to an exponent, and normalised. Exponent 1
+leaves the corpus as it is. Exponent 0 gives all sources the same weight, which has the highest
+entropy and repeats the smallest source most often. Both fall steadily in between, so bisection
+finds the exponent that meets a target for either.
 """
 
 import math
@@ -75,7 +75,7 @@ def _bisect(sources: DataFrame, mixture: Mixture) -> Row:
     for _ in range(_PASSES):
         width /= steps
         lower = _tempered(sources, [best.exponent - width * step for step in range(1, steps)])
-        within = (each for each in lower if each.entropy <= entropy and each.repetition <= repetition)
+        within = (mix for mix in lower if mix.entropy <= entropy and mix.repetition <= repetition)
         best = next(within, best)
     return best
 
@@ -91,7 +91,8 @@ def source_weights(sized: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     found = _bisect(sources, mixture)
     weight = F.pow("source_tokens", F.lit(found.exponent)) / found.mass
     quota = F.round(weight * found.tokens * mixture.budget).cast("long")
-    return sources.withColumns({"exponent": F.lit(found.exponent), "weight": weight, "quota": quota})
+    plan = {"exponent": F.lit(found.exponent), "weight": weight, "quota": quota}
+    return sources.withColumns(plan)
 
 
 def _identity() -> Column:
@@ -106,9 +107,10 @@ def _draws(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFram
     weights = source_weights(units.withColumn("source", source), mixture)
 
     seed, size, quota = F.lit(mixture.seed), F.col("source_tokens"), F.col("quota")
+    blocks = F.ceil(size / mixture.block_tokens)
     offered = (
         units.join(weights.where(quota > 0), source.eqNullSafe(F.col("source")))
-        .withColumn("block", F.pmod(F.xxhash64(seed, _IDENTITY), F.ceil(size / mixture.block_tokens)))
+        .withColumn("block", F.pmod(F.xxhash64(seed, _IDENTITY), blocks))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(quota / size).cast("int") - 1)))
         .withColumn("_block_turn", F.xxhash64(seed, "source", "epoch", "block"))
         .withColumn("_turn", F.xxhash64(seed, "epoch", _IDENTITY))

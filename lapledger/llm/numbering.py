@@ -1,8 +1,8 @@
 """A corpus as arrays of word numbers, with a vocabulary that no single machine has to hold.
 
 The vocabulary is dealt into as many slices as there are blocks. A word's number is its place in its
-slice times their count, plus the slice, so whoever has a number knows whom to ask about it. Frequent
-words get the first places, which makes the arrays small when packed.
+slice times their count, plus the slice, so whoever has a number knows whom to ask about it.
+Frequent words get the first places, which makes the arrays small when packed.
 """
 
 from dataclasses import dataclass
@@ -59,7 +59,7 @@ class NumberedCorpus:
 
 
 class WordRoute(Route):
-    """The way to the slices that hold some words. Each word's place goes along as a first column."""
+    """The way to the slices that hold some words. Their places go along as a first column."""
 
     def __init__(self, topic: str, words: np.ndarray, groups: int):
         self._places, slices = np.divmod(words, groups)

@@ -22,14 +22,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.words import offsets_of, run_starts
+from lapledger.llm.words import run_starts
 
 PARCELS = "topic string, recipient int, sender int, payload binary"
 
 # What a group makes of its number and the parcels that it has received.
 Handle = Callable[[int, pa.Table], pa.Table]
 
-# Up to so many groups, parcels go straight to their recipients. The results are the same either way.
+# Up to so many groups, parcels go straight to their recipients. Results are the same either way.
 DIRECT_GROUPS = 256
 
 _ARRAY_HEADER = struct.Struct("<2sq?B")
@@ -56,7 +56,8 @@ def pack(*arrays: np.ndarray) -> bytes:
         if ascending:
             stored[1:] -= values[:-1]
         width = (int(stored.max(initial=0)).bit_length() + 7) // 8
-        headers.append(_ARRAY_HEADER.pack(values.dtype.str[1:].encode(), len(values), ascending, width))
+        code = values.dtype.str[1:].encode()
+        headers.append(_ARRAY_HEADER.pack(code, len(values), ascending, width))
         for plane in range(width):
             body.append(stream.compress(stored.view(np.uint8)[plane :: values.itemsize].copy()))
             body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
@@ -156,7 +157,7 @@ class Route:
         return cls(topic, owners_of(hashes, groups), groups)
 
     def send(self, sender: int, *columns: np.ndarray) -> pa.Table:
-        """Parcels that bring each recipient its part of the columns, once they are :func:`relayed`."""
+        """Parcels that, once :func:`relayed`, bring each recipient its part of the columns."""
         ordered = [column[self._order] for column in columns]
         if self._groups <= DIRECT_GROUPS:
             return _parcels(self._topic, sender, self._recipients, *ordered)

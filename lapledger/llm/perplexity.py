@@ -86,16 +86,17 @@ class _Scorer:
 
     def score(self, _: int, received: pa.Table) -> pa.Table:
         """The scores of a block's documents."""
-        block, discount, strength = TokenBlock.of(received), self.model.discount, self.model.strength
+        discount, strength, samples = self.model.discount, self.model.strength, self.model.samples
+        block = TokenBlock.of(received)
         weight = self._from_own_tables(block, received)
         words, word = distinct_and_places(block.tokens)
         context, route = np.roll(word, 1), WordRoute(_ABOUT_WORDS, words, self.groups)
-        counts, *seatings = route.answers(received, *[np.int64] * (1 + 3 * self.model.samples))
+        counts, *seatings = route.answers(received, *[np.int64] * (1 + 3 * samples))
         for sample, root in enumerate(self.totals):
             own_tables, customers, tables = seatings[3 * sample : 3 * sample + 3]
             from_base = (strength + discount * root.tables) / (root.words + 1)
             from_root = (customers - discount * tables + from_base) / (strength + root.customers)
-            weight += (strength + discount * own_tables)[context] * from_root[word] / len(self.totals)
+            weight += (strength + discount * own_tables)[context] * from_root[word] / samples
 
         def per_document(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, offsets_of(block.lengths)[:-1])

@@ -175,7 +175,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         round_trip: Whether decoding them gives the text back. It always does with a model that has
             byte pieces and doesn't normalise.
 
-    An empty text has no ids, and a null text has null for them and 0 tokens. No other column matters.
+    An empty text has no ids. A null one has null for them, and 0 tokens. No other column matters.
     """
 
     def make_compute() -> Compute:

@@ -182,7 +182,8 @@ class _Sweep:
 
     def _scale(self, random: np.random.Generator, tables: np.ndarray | int) -> np.ndarray:
         """The auxiliary variable that uncouples the dishes of a restaurant with so many tables."""
-        return self.model.discount * random.gamma(self.model.strength / self.model.discount + tables)
+        discount = self.model.discount
+        return discount * random.gamma(self.model.strength / discount + tables)
 
     def following(self, totals: Totals) -> "_Sweep":
         """The sweep after this one, which has ended with these totals."""
@@ -221,12 +222,12 @@ class _Sweep:
     def reseat_root(self, owner: int, received: pa.Table) -> pa.Table:
         """Reseat a slice's dishes of the root. Its row also carries its part of the totals."""
         counts, own_dishes, serving = Inbox(received, WORD_COUNTS).columns(*[np.int64] * 3)
-        places, as_context, as_word = Inbox(received, _TALLIES).columns(np.uint32, np.int64, np.int64)
+        places, as_context, as_word = Inbox(received, _TALLIES).columns(np.uint32, *[np.int64] * 2)
         own_tables = own_dishes + _sums(places, as_context, len(counts))
         customers = serving + _sums(places, as_word, len(counts))
         seen, tables = customers > 0, np.zeros_like(customers)
-        pull = np.full(seen.sum(), self.root_pull)
-        tables[seen] = draw_tables(customers[seen], pull, self.model.discount, self._random(4, owner))
+        pull, random = np.full(seen.sum(), self.root_pull), self._random(4, owner)
+        tables[seen] = draw_tables(customers[seen], pull, self.model.discount, random)
 
         weights = self._root_weights(owner, customers, tables)
         totals = Totals(*(part.sum() for part in (counts, seen, customers, tables, weights)))

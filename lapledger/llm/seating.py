@@ -3,7 +3,7 @@
 Predictions depend on a seating only through its number of tables. Given everything else, ``c``
 customers sit at ``t`` tables with a probability proportional to ``pull ** t * S(c, t)``, where the
 generalised Stirling number ``S`` adds up all the ways to seat them so (Teh, 2006). Drawing ``t``
-from that reseats all of a dish's customers in one Gibbs step, at a cost that doesn't grow with them.
+from that reseats all of a dish's customers in one Gibbs step, without visiting each of them.
 """
 
 from functools import lru_cache

@@ -58,7 +58,7 @@ class _BlockShingles:
 
 def _report(similarity: Similarity, groups: int, block: int, docs: pa.RecordBatch) -> pa.Table:
     shingles = _BlockShingles(similarity, groups, docs)
-    # Short keys will do: a chance match overstates a count for all blocks alike, which loses nothing.
+    # Short keys will do. A chance match overstates a count for all blocks alike, which is harmless.
     return shingles.route.send(block, shingles.distinct.astype(np.uint32), shingles.documents)
 
 

@@ -2,13 +2,14 @@
 
 The forward pass of Viterbi's algorithm finds, for each prefix of a word, the piece that its best
 segmentation ends in. That depends on the prefix alone. So the distinct words are sorted, which is a
-depth-first walk over their trie, and the forward states are kept on a stack: moving to the next word
-pops back to the node where the two part, and only the new letters are worked on.
+depth-first walk over their trie, and the forward states are kept on a stack: moving to the next
+word pops back to the node where the two part, and only the new letters are worked on.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
+from itertools import pairwise
 
 # The score of a prefix's best segmentation, and its last piece.
 State = tuple[float, str]
@@ -56,7 +57,7 @@ def merge_step(scores: Mapping[str, float]) -> Step:
     def may_follow(left: str, right: str) -> bool:
         parts = list(left + right)
         while len(parts) > 1:
-            ranks = [scores.get(first + second, -math.inf) for first, second in zip(parts, parts[1:])]
+            ranks = [scores.get(first + second, -math.inf) for first, second in pairwise(parts)]
             if (best := max(ranks)) == -math.inf:
                 break
             place = ranks.index(best)

@@ -18,6 +18,7 @@ from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -57,11 +58,12 @@ class Stretch:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    """The fields of the header that ``head`` begins with, by lower-case name; none if it doesn't."""
+    """The fields of the header that ``head`` begins with, if it does, by lower-case name."""
     header, ended, _ = head.partition(_BLANK_LINE)
     if not (ended and header.startswith(_RECORD_START)):
         return {}
-    fields = {name.lower(): value for name, value in _FIELD.findall(header.decode(errors="replace"))}
+    lines = _FIELD.findall(header.decode(errors="replace"))
+    fields = {name.lower(): value for name, value in lines}
     return fields if re.fullmatch("[0-9]{1,15}", fields.get("content-length", "")) else {}
 
 
@@ -73,8 +75,8 @@ def _compressed_record(file: BinaryIO, offset: int) -> Stretch | None:
         except zlib.error:
             return None
         head += inflated[: _HEADER_BYTES - len(head)]
-    fields = _fields(head) if inflater.eof else {}
-    return Stretch(offset, file.tell() - len(inflater.unused_data) - offset, fields) if fields else None
+    fields, end = _fields(head), file.tell() - len(inflater.unused_data)
+    return Stretch(offset, end - offset, fields) if fields and inflater.eof else None
 
 
 def _plain_record(file: BinaryIO, offset: int, size: int) -> Stretch | None:
@@ -106,8 +108,10 @@ def stretches(file: BinaryIO) -> Iterator[Stretch]:
     size, done, offset = file.seek(0, io.SEEK_END), 0, 0
     while (offset := _next_start(file, offset, size)) < size:
         file.seek(offset)
-        compressed = file.peek(1).startswith(_GZIP_START[:1])
-        record = _compressed_record(file, offset) if compressed else _plain_record(file, offset, size)
+        if file.peek(1).startswith(_GZIP_START[:1]):
+            record = _compressed_record(file, offset)
+        else:
+            record = _plain_record(file, offset, size)
         if record is None:
             offset += 1
             continue
@@ -148,13 +152,17 @@ def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
 
 
 def map_files(
-    spark: SparkSession, folder: str, handle: Callable[[str, BinaryIO], Iterable[tuple]], schema: str
+    spark: SparkSession,
+    folder: str,
+    handle: Callable[[str, BinaryIO], Iterable[tuple]],
+    schema: str,
 ) -> DataFrame:
     """The rows that ``handle(name, file)`` gives for each WARC file in or below a folder.
 
     Names are relative to the folder. As everywhere in Spark, empty files aren't listed.
     """
-    folder, layout = Location(spark, folder).qualified(), to_arrow_schema(StructType.fromDDL(schema))
+    folder = Location(spark, folder).qualified()
+    layout = to_arrow_schema(StructType.fromDDL(schema))
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     paths = reader.option("recursiveFileLookup", True).load(folder)
     names = paths.select(F.substr(F.col("path"), F.lit(len(folder) + 2)).alias("name"))
@@ -189,12 +197,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def page_record_id() -> Column:
     """The WARC-Record-ID of a page: a name-based UUID of its id, address and content."""
     digest = F.md5(F.to_json(F.struct("page_id", "url", F.xxhash64("html").alias("content"))))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _stored_record(page: dict, date: str, level: int) -> bytes:
     content = (page["html"] or "").encode()
-    address = re.sub(r"[\x00-\x20]", lambda found: f"%{ord(found[0]):02X}", page["url"] or "about:blank")
+    address = re.sub(r"[\x00-\x20]", lambda odd: quote(odd[0]), page["url"] or "about:blank")
     fields = {
         "WARC-Type": "resource",
         "WARC-Record-ID": page["record_id"],
@@ -241,8 +250,9 @@ def write_warc(
     place.make_folder()
     files = math.ceil((pages.agg(F.sum(F.octet_length("html"))).first()[0] or 1) / file_bytes)
     name = F.format_string("pages-%06d.warc.gz", F.pmod(F.xxhash64("record_id"), F.lit(files)))
-    records = pages.select("url", "html", page_record_id().alias("record_id")).withColumn("file", name)
-    ordered = records.repartition(files, "file").sortWithinPartitions("file", "record_id")
+    records = pages.select("url", "html", page_record_id().alias("record_id"))
+    dealt = records.withColumn("file", name).repartition(files, "file")
+    ordered = dealt.sortWithinPartitions("file", "record_id")
     stamp = f"{date.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_files, place.qualified(), stamp, level)
     return staged(ordered.mapInArrow(write, "file string, bytes long"))

@@ -38,7 +38,7 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 
 def distinct_and_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order and each value's place among them, by hashing, for few of them."""
+    """The distinct values in order and each value's place among them. Fast where they are few."""
     places, distinct = pd.factorize(values, sort=True, size_hint=1 << 16)
     return distinct, places
 

@@ -93,7 +93,8 @@ def test_a_long_dump_is_scanned_to_its_end(spark):
 
 
 def test_redaction_leaves_nothing_to_find(spark):
-    rows = [(1, f'🙂 token = "{HEX}" then {ACCESS} {RANDOM}.')] * 2 + [(None, HEX), (2, None), (3, "")]
+    leaking = 1, f'🙂 token = "{HEX}" then {ACCESS} {RANDOM}.'
+    rows = [leaking, leaking, (None, HEX), (2, None), (3, "")]
     docs = with_clashes(frame_of(spark, rows), "findings")
     redacted = credentials.redact_secrets(docs)
     assert [row.text for row in redacted.collect()] == [

@@ -1,4 +1,4 @@
-"""Web archives and their audit. The pages, and the damage done to them, are made up for the tests."""
+"""Web archives and their audit. The pages and the damage done to them are made up for the tests."""
 
 import gzip
 import random
@@ -108,7 +108,8 @@ def test_only_the_damaged_branch_is_descended(spark, tree, records, replica, mon
     monkeypatch.setattr(fixity, "_differing", counting)
     invert(replica / records[0].file, 40)
     assert fixity.locate_damage(tree, fixity.merkle_tree(spark, str(replica))).count() == 1
-    neighbours = [r for r in records if r.file == records[0].file and r.offset < fixity.RANGE_BYTES[-1]]
+    width = fixity.RANGE_BYTES[-1]
+    neighbours = [r for r in records if r.file == records[0].file and r.offset < width]
     assert compared[fixity.FILE] == 1
     assert compared[fixity.RECORD] == len(neighbours) < len(records) / 4
 
@@ -131,4 +132,5 @@ def test_an_empty_replica_lacks_everything(spark, tree, output_dir):
     empty = fixity.merkle_tree(spark, output_dir)
     assert fixity.root_digest(empty) is None
     assert fixity.locate_damage(empty, empty).collect() == []
-    assert [row.fault for row in fixity.locate_damage(tree, empty).collect()] == ["missing"] * len(PAGES)
+    faults = Counter(row.fault for row in fixity.locate_damage(tree, empty).collect())
+    assert faults == {"missing": len(PAGES)}

@@ -32,7 +32,7 @@ def test_estimates_are_unbiased_for_sparse_and_full_bins(spark, bits):
 
 def test_unrelated_texts_are_unlike_and_equal_ones_alike(spark):
     draw = random.Random(0)
-    unrelated = [(prose(draw, length), prose(draw, length)) for length in (1, 2, 5, 6, 50, 900) * 20]
+    unrelated = [(prose(draw, words), prose(draw, words)) for words in (1, 2, 5, 6, 50, 900) * 20]
     unrelated += [("", "word"), (None, prose(draw, 100))]
     equal = [(text, text) for text in ODD_TEXTS] + [(None, " "), ("A  b\nc", "a b C")]
     found = estimates(spark, MinHash(), unrelated + equal)

@@ -41,5 +41,6 @@ def test_answers_line_up_with_their_questions(groups, most_parcels):
     inboxes = {n: Inbox(pile, "squares") for n, pile in delivered(pa.concat_tables(sent)).items()}
     squared = (box.answer(n, groups, box.columns(np.int64)[0] ** 2) for n, box in inboxes.items())
     for sender, received in delivered(pa.concat_tables(squared)).items():
-        assert np.array_equal(routes[sender].answers(received, np.int64)[0], values.pop(sender) ** 2)
+        (answers,) = routes[sender].answers(received, np.int64)
+        assert np.array_equal(answers, values.pop(sender) ** 2)
     assert not values

@@ -28,7 +28,7 @@ def table_law(customers, pull, discount):
 
 @pytest.mark.parametrize(
     ("customers", "pull", "discount"),
-    [*product([1, 2, 7, 300, 3000], [0.05, 3.0, 400.0], [0.8]), (5000, 30.0, 0.4), (1500, 1e7, 0.8)],
+    [*product([1, 2, 7, 300, 3000], [0.05, 3, 400], [0.8]), (5000, 30, 0.4), (1500, 1e7, 0.8)],
 )
 def test_tables_are_drawn_from_their_conditional(customers, pull, discount):
     draws = 4000
@@ -74,7 +74,7 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
 
     # In a bigram model, adding a word multiplies a text's probability by a factor that depends on
     # that word and the last one only. So the sum over all texts is a geometric series.
-    factors = np.array([[chance[f"{last} {word}"] / chance[last] for word in words] for last in words])
+    factors = [[chance[f"{last} {word}"] / chance[last] for word in words] for last in words]
     continued = np.linalg.solve(np.eye(len(words)) - factors, np.ones(len(words)))
     assert chance[""] + np.dot([chance[word] for word in words], continued) == pytest.approx(1)
 

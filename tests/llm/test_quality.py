@@ -37,7 +37,8 @@ def brute_force(text):
 
 def test_statistics_match_brute_force(spark):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, "a b c", "a a a a", "a b c a b c", "<#> $5 & 7%! *|", prose(draw, 150_000, 90)]
+    texts = [*ODD_TEXTS, "a b c", "a a a a", "a b c a b c", "<#> $5 & 7%! *|"]
+    texts.append(prose(draw, 150_000, vocabulary=90))
     texts += ["".join(draw.choices("aB. \n\t#", k=draw.randrange(120))) for _ in range(200)]
     for row in with_text_statistics(frame_of(spark, enumerate(texts))).collect():
         assert row.asDict() == {"doc_id": row.doc_id, "text": row.text, **brute_force(row.text)}
@@ -77,7 +78,8 @@ def test_fixed_rules_come_first_and_then_the_first_learned_one(spark):
         Rule((Condition("symbol_share", True, 0.1), Condition("word_length", False, 9))),
         Rule((Condition("stops_per_word", True, 0.5),)),
     ]
-    texts = [None, text(49), text(50), text(30, 30), text(30, 31), text(60, 0, "#!"), text(60, 0, "!")]
+    texts = [None, text(49), text(50), text(30, 30), text(30, 31)]
+    texts += [text(60, ending="#!"), text(60, ending="!")]
     docs = with_clashes(frame_of(spark, enumerate(texts)), "kept", "N_WORDS", "value")
     judged = quality.judge_quality(docs, rules)
     assert [(r.base_failed, r.rejected_by, r.kept) for r in judged.orderBy("doc_id").collect()] == [
@@ -94,7 +96,9 @@ def test_fixed_rules_come_first_and_then_the_first_learned_one(spark):
     assert plan.count("regexp_extract_all") == 1
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 1), (0, 1), (1, None), (None, 0), (99, 0)], [(0, 0), (1, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(0, 1), (0, 1), (1, None), (None, 0), (99, 0)], [(0, 0), (1, 0)]]
+)
 def test_no_rules_come_from_labels_of_one_kind(spark, labels):
     docs = frame_of(spark, [(n, prose(random.Random(n), 80)) for n in (0, 0, 1, None)])
     table = spark.createDataFrame(labels, "doc_id long, quality int")

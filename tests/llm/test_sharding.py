@@ -44,7 +44,8 @@ def test_a_new_region_takes_its_share_and_nothing_else_moves(spark):
 
 def test_keys_move_only_into_subtrees_that_gain_weight(spark):
     tree, larger = regular_tree(), Branch("rack-0", [Shard(0), Shard(1), Shard(8)])
-    moved = [pair for pair in moves(spark, tree, with_first_rack(tree, larger)) if pair[0] != pair[1]]
+    grown = with_first_rack(tree, larger)
+    moved = [(old, new) for old, new in moves(spark, tree, grown) if old != new]
     assert {new for _, new in moved} == {0, 1, 2, 3, 8}
     assert {new for old, new in moved if old in (2, 3)} == {0, 1, 8}
     assert {new for old, new in moved if old in (0, 1)} == {8}
@@ -56,14 +57,14 @@ def test_keys_move_only_into_subtrees_that_gain_weight(spark):
 def test_slots_are_gapless_and_independent_of_partitioning(spark):
     rows = [*enumerate(ODD_TEXTS * 20), *[(None, "no id")] * 150, *[(7, "repeated")] * 3]
     docs = with_clashes(frame_of(spark, rows), "shard", "slot", "_slice", "_slot_order")
-    first, second = (
-        sharding.assign_shards(each, regular_tree()).collect() for each in (docs, docs.repartition(5))
-    )
+    first = sharding.assign_shards(docs, regular_tree()).collect()
+    second = sharding.assign_shards(docs.repartition(5), regular_tree()).collect()
     for shard, count in Counter(row.shard for row in first).items():
         assert sorted(row.slot for row in first if row.shard == shard) == list(range(count))
     assert len(first) == len(rows)
     assert len({(row.doc_id, row.shard) for row in first}) == len({doc_id for doc_id, _ in rows})
-    assert {(r.doc_id, r.shard, r.slot) for r in first} == {(r.doc_id, r.shard, r.slot) for r in second}
+    places = [{(row.doc_id, row.shard, row.slot) for row in run} for run in (first, second)]
+    assert places[0] == places[1]
     assert {row[name] for row in first for name in ("_slice", "_slot_order")} == {"theirs"}
     assert sharding.assign_shards(docs.limit(0), regular_tree()).collect() == []
 

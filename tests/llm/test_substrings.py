@@ -41,7 +41,8 @@ def test_levels_double_up_to_the_window():
 
 
 @pytest.mark.parametrize(
-    ("window", "first_window", "block_bytes"), [(13, 4, 3000), (9, 1, 3000), (1, 4, 3000), (6, 4, 60)]
+    ("window", "first_window", "block_bytes"),
+    [(13, 4, 3000), (9, 1, 3000), (1, 4, 3000), (6, 4, 50)],
 )
 def test_matches_brute_force_across_blocks(spark, window, first_window, block_bytes):
     """The last case has so many blocks that their parcels are relayed."""
