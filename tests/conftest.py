@@ -1,11 +1,13 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from lapledger import build_session
+from tests.support.cases import OUTCOME, run_side_by_side
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_inputs
 
@@ -62,15 +64,38 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+def _places_in(folder: Path) -> dict:
+    return {
+        "tmp_path": folder,
+        "inputs_of": partial(write_inputs, folder / "input"),
+        "output_dir": str(folder / "output"),
+    }
+
+
 @pytest.fixture
 def inputs_of(spark, tmp_path):
     """Writes the given rows as the input tables and returns their folder."""
-    return lambda **tables: write_inputs(tmp_path / "input", **tables)
+    return _places_in(tmp_path)["inputs_of"]
 
 
 @pytest.fixture
 def output_dir(tmp_path) -> str:
-    return str(tmp_path / "output")
+    return _places_in(tmp_path)["output_dir"]
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark, tmp_path_factory):
+    """Runs the tests of a module that uses it at the same time, each in a folder of its own."""
+    run_side_by_side(request, lambda: _places_in(tmp_path_factory.mktemp("a test")))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that has run already only raises whatever it raised then."""
+    if OUTCOME in pyfuncitem.stash:
+        pyfuncitem.stash[OUTCOME].result()
+        return True
+    return None
 
 
 @pytest.fixture

@@ -1,26 +1,34 @@
-"""Running the cases of a parametrized test side by side."""
+"""Running the tests of a module side by side.
 
-from collections.abc import Callable, Iterator
+On small tables a job mostly waits for Spark to plan and schedule, so whole tests overlap well.
+"""
+
+import inspect
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-WORKERS = 5
+WORKERS = 6
+OUTCOME = pytest.StashKey[Future]()
+
+# These change what all tests share, so a test that needs one of them runs alone.
+_EXCLUSIVE_FIXTURES = {"monkeypatch", "configure", "capsys"}
 
 
-def start_cases(
-    request: pytest.FixtureRequest, check: Callable[..., None]
-) -> Iterator[dict[str, Future]]:
-    """For a module's fixture: start ``check`` for each selected test that uses the fixture.
+def run_side_by_side(request: pytest.FixtureRequest, own_fixtures: Callable[[], dict]) -> None:
+    """For a module's fixture: run its selected tests, and leave each one's :data:`OUTCOME` with it.
 
-    On small tables a job mostly waits for Spark to plan and schedule, so whole jobs overlap well.
-    Each test takes the ``result()`` under its own name, which raises whatever the check raised.
+    The tests may take parameters, fixtures of the module or the session, and ``own_fixtures``.
     """
-    tests = [
-        item
-        for item in request.session.items
-        if item.module is request.module and request.fixturename in item.fixturenames
-    ]
+    calls = {}
+    for item in request.session.items:
+        if item.module is request.module and _EXCLUSIVE_FIXTURES.isdisjoint(item.fixturenames):
+            given = own_fixtures() | (item.callspec.params if hasattr(item, "callspec") else {})
+            calls[item] = {
+                name: given[name] if name in given else request.getfixturevalue(name)
+                for name in inspect.signature(item.function).parameters
+            }
     with ThreadPoolExecutor(WORKERS) as pool:
-        yield {item.name: pool.submit(check, **item.callspec.params) for item in tests}
-        pool.shutdown(cancel_futures=True)
+        for item, arguments in calls.items():
+            item.stash[OUTCOME] = pool.submit(item.function, **arguments)

@@ -1,5 +1,7 @@
 """Inserts, updates and deletions leave the right stamps, audit entries and quarantines."""
 
+import pytest
+
 from lapledger import Warehouse
 from lapledger.operators.mutations import called_by, insert_rows
 from lapledger.plans import accounts, audit, calendar
@@ -8,6 +10,8 @@ from tests.support.compare import rows
 from tests.support.scenario import BOX_OFFICE, CALENDAR
 from tests.support.tables import call, frame, minute, records
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_a_supplied_null_does_not_take_the_default(spark):
     new = called_by(frame(spark, "id bigint, status string", [(1, None)]), 1, minute(5))

@@ -14,6 +14,8 @@ from tests.support.compare import rows
 from tests.support.scenario import BOX_OFFICE
 from tests.support.tables import call, deliver, minute
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 CALLS = [
     call(1, "sell_ticket", ticket_id=3, user_id=1, actor_id=7),
     call(2, "cancel_order", order_id=3),

@@ -10,6 +10,8 @@ from lapledger.operators.classifier import cross_fit
 from lapledger.plans import forecasts
 from tests.support.compare import rows, run_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 LABELLED_ORDERS = """
 SELECT order_id, status = 'REFUNDED'
 FROM (SELECT order_id, upper(trim(first(status ORDER BY id), ' ')) AS status

@@ -2,10 +2,14 @@
 
 import gzip
 
+import pytest
+
 from lapledger import Warehouse
 from lapledger.plans.imports import import_documents
 from tests.support.compare import rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def line(rest: str = "", session: str = "1") -> str:
     return f'{{"session_id": {session}, "driver_id": 2{rest}}}'

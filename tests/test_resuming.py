@@ -9,11 +9,12 @@ from lapledger import Warehouse
 from lapledger.jobs import JOBS
 from lapledger.sources.files import Location
 from tests.support import sequential
-from tests.support.cases import start_cases
 from tests.support.compare import assert_matches_sql, rows, sql_of
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import call, deliver, write_inputs
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 FEEDS = ("app_calls", "lap_times", "score_events", "row_changes", "sensor_samples")
 
 # Each job with the number of the commit that it is stopped just short of.
@@ -99,97 +100,56 @@ def _split_feeds(folder: Path, files: int) -> tuple[str, dict[str, list[dict]]]:
     return data_dir, {name: pieces[name][-1] + tables[name][:9] for name in FEEDS}
 
 
-@pytest.fixture(scope="module")
-def interrupted_batches(request, spark, odd_dir, stops, tmp_path_factory):
-    root = tmp_path_factory.mktemp("batches")
-
-    def check(name: str) -> None:
-        job, output = JOBS[name], root / name
-        options = {"batches": 2} if "batches" in inspect.signature(job).parameters else {}
-        stops[output] = (BATCH_JOBS[name], "before")
-        with pytest.raises(Stopped):
-            job(spark, odd_dir, output, **options)
-
-        _assert_right(name, job(spark, odd_dir, output), odd_dir)
-        finished = _contents(spark, output)
-        log = finished.get("audit_log", [])
-        assert [entry[0] for entry in log] == list(range(1, len(log) + 1))
-        assert len({entry[1:] for entry in log}) == len(log)
-
-        _assert_right(name, job(spark, odd_dir, output), odd_dir)
-        assert _contents(spark, output) == finished
-
-    yield from start_cases(request, check)
-
-
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_batch_job_resumes_and_then_changes_nothing(request, interrupted_batches, name):
-    interrupted_batches[request.node.name].result()
-
-
-@pytest.fixture(scope="module")
-def interrupted_streams(request, spark, stops, tmp_path_factory):
-    root = tmp_path_factory.mktemp("streams")
+def test_batch_job_resumes_and_then_changes_nothing(spark, odd_dir, stops, tmp_path, name):
+    job, output = JOBS[name], tmp_path / "output"
+    options = {"batches": 2} if "batches" in inspect.signature(job).parameters else {}
+    stops[output] = (BATCH_JOBS[name], "before")
+    with pytest.raises(Stopped):
+        job(spark, odd_dir, output, **options)
 
-    def check(name: str, files: int) -> None:
-        job, output = JOBS[name], root / f"{name} {files}" / "output"
-        data_dir, late_rows = _split_feeds(output.with_name("input"), files)
-        # The tables have the second micro-batch, but the stream's position doesn't know yet.
-        stops[output] = (2, "after")
-        with pytest.raises(Exception, match="stopped on purpose"):
-            job(spark, data_dir, output)
-        for feed, late in late_rows.items():
-            deliver(data_dir, feed, late)
-        _assert_right(name, job(spark, data_dir, output), data_dir)
+    _assert_right(name, job(spark, odd_dir, output), odd_dir)
+    finished = _contents(spark, output)
+    log = finished.get("audit_log", [])
+    assert [entry[0] for entry in log] == list(range(1, len(log) + 1))
+    assert len({entry[1:] for entry in log}) == len(log)
 
-    yield from start_cases(request, check)
+    _assert_right(name, job(spark, odd_dir, output), odd_dir)
+    assert _contents(spark, output) == finished
 
 
 @pytest.mark.parametrize(("name", "files"), [*((name, 3) for name in STREAMS), (STREAMS[0], 2)])
-def test_stream_survives_disorder_copies_and_a_stop(request, interrupted_streams, name, files):
+def test_stream_survives_disorder_copies_and_a_stop(spark, stops, tmp_path, name, files):
     """Three files are read in place. Two are cut up at first, and read in place after the stop."""
-    interrupted_streams[request.node.name].result()
-
-
-@pytest.fixture(scope="module")
-def late_runs(request, spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("late")
-
-    def check(name: str) -> None:
-        job, output = JOBS[name], root / name / "output"
-        data_dir, late_rows = _split_feeds(root / name / "input", files=2)
+    job, output = JOBS[name], tmp_path / "output"
+    data_dir, late_rows = _split_feeds(tmp_path / "input", files)
+    # The tables have the second micro-batch, but the stream's position doesn't know yet.
+    stops[output] = (2, "after")
+    with pytest.raises(Exception, match="stopped on purpose"):
         job(spark, data_dir, output)
-        for feed, late in late_rows.items():
-            deliver(data_dir, feed, late)
-        _assert_right(name, job(spark, data_dir, output), data_dir)
-
-    yield from start_cases(request, check)
+    for feed, late in late_rows.items():
+        deliver(data_dir, feed, late)
+    _assert_right(name, job(spark, data_dir, output), data_dir)
 
 
 @pytest.mark.parametrize("name", ORDER_FREE_JOBS)
-def test_next_run_takes_in_rows_that_came_late(request, late_runs, name):
-    late_runs[request.node.name].result()
-
-
-@pytest.fixture(scope="module")
-def second_runs(request, spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("second")
-
-    def check(name: str) -> None:
-        tables, job = odd_tables(seed=3), JOBS[name]
-        tables["app_calls"] = [call(n, "purge_session", session_id=n) for n in (2, 3)]
-        growing = ("lap_times", "telemetry_docs", "app_calls")
-        data_dir = write_inputs(root / name, **tables | {t: tables[t][::2] for t in growing})
-        job(spark, data_dir, root / name / "twice")
-        for table in growing:
-            deliver(data_dir, table, tables[table][1::2])
-        _assert_right(name, job(spark, data_dir, root / name / "twice"), data_dir)
-        job(spark, data_dir, root / name / "once")
-        assert _contents(spark, root / name / "twice") == _contents(spark, root / name / "once")
-
-    yield from start_cases(request, check)
+def test_next_run_takes_in_rows_that_came_late(spark, tmp_path, output_dir, name):
+    data_dir, late_rows = _split_feeds(tmp_path / "input", files=2)
+    JOBS[name](spark, data_dir, output_dir)
+    for feed, late in late_rows.items():
+        deliver(data_dir, feed, late)
+    _assert_right(name, JOBS[name](spark, data_dir, output_dir), data_dir)
 
 
 @pytest.mark.parametrize("name", ["telemetry_store_run", "upsert_document_laps", "purge_sessions"])
-def test_a_second_run_stores_what_a_fresh_one_would(request, second_runs, name):
-    second_runs[request.node.name].result()
+def test_a_second_run_stores_what_a_fresh_one_would(spark, inputs_of, tmp_path, name):
+    tables, job = odd_tables(seed=3), JOBS[name]
+    tables["app_calls"] = [call(n, "purge_session", session_id=n) for n in (2, 3)]
+    growing = ("lap_times", "telemetry_docs", "app_calls")
+    data_dir = inputs_of(**tables | {table: tables[table][::2] for table in growing})
+    job(spark, data_dir, tmp_path / "twice")
+    for table in growing:
+        deliver(data_dir, table, tables[table][1::2])
+    _assert_right(name, job(spark, data_dir, tmp_path / "twice"), data_dir)
+    job(spark, data_dir, tmp_path / "once")
+    assert _contents(spark, tmp_path / "twice") == _contents(spark, tmp_path / "once")

@@ -1,5 +1,7 @@
 """Sensor samples are stored once and folded into their runs' documents."""
 
+import pytest
+
 from lapledger import Warehouse
 from lapledger.plans import traces
 from lapledger.sources.stored import SAMPLED_DOCUMENTS
@@ -8,6 +10,8 @@ from lapledger.streaming.jobs import stream_sensor_samples
 from tests.support.compare import assert_matches_sql, rows, sql_of
 from tests.support.tables import deliver, records
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def samples(*values: tuple) -> list[dict]:
     in_run = ((1, 2, *sample) for sample in values)

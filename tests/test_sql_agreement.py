@@ -3,27 +3,23 @@
 import pytest
 
 from lapledger.jobs import JOBS
-from tests.support.cases import start_cases
 from tests.support.compare import assert_matches_sql, sql_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 STATED = [name for name, job in JOBS.items() if sql_of(job)]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
-    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
-
-    def compare(name: str, tables: str) -> None:
-        job, data_dir = JOBS[name], folders[tables]
-        assert_matches_sql(job(spark.newSession(), data_dir), sql_of(job), data_dir)
-
-    yield from start_cases(request, compare)
+def folders(sample_dir, odd_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql(request, comparisons, name, tables):
-    comparisons[request.node.name].result()
+def test_job_agrees_with_its_sql(spark, folders, name, tables):
+    job, data_dir = JOBS[name], folders[tables]
+    assert_matches_sql(job(spark.newSession(), data_dir), sql_of(job), data_dir)
 
 
 def test_only_sequential_importing_and_estimating_jobs_lack_sql():

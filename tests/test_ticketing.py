@@ -11,6 +11,8 @@ from tests.support.compare import assert_matches_sql, rows
 from tests.support.scenario import BOX_OFFICE
 from tests.support.tables import call, deliver, minute
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 SALES = [
     call(seq, "sell_ticket", ticket_id=ticket, user_id=user)
     for seq, (ticket, user) in enumerate(

@@ -12,6 +12,8 @@ from tests.support.compare import rows
 from tests.support.scenario import BOX_OFFICE
 from tests.support.tables import call, deliver, frame
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def sale(seq: int, txn_id: int | None, ticket_id: int, **more) -> dict:
     return call(seq, "sell_ticket", txn_id=txn_id, ticket_id=ticket_id, **more)

@@ -8,10 +8,11 @@ from decimal import Decimal
 import pytest
 
 from lapledger.jobs import JOBS
-from tests.support.cases import start_cases
 from tests.support.compare import assert_same_rows, rows
 from tests.support.scenario import BOX_OFFICE, CALENDAR
-from tests.support.tables import call, minute, records, write_inputs
+from tests.support.tables import call, minute, records
+
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
 
 def calls(name: str, columns: str, *values: tuple) -> list[dict]:
@@ -407,18 +408,7 @@ EXAMPLES = {
 }
 
 
-@pytest.fixture(scope="module")
-def examples(request, spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("examples")
-
-    def check(name: str) -> None:
-        tables, columns, expected = EXAMPLES[name]
-        result = JOBS[name](spark, write_inputs(root / name, **tables))
-        assert_same_rows(rows(result, columns), expected)
-
-    yield from start_cases(request, check)
-
-
 @pytest.mark.parametrize("name", EXAMPLES)
-def test_job_gives_the_rows_worked_out_by_hand(request, examples, name):
-    examples[request.node.name].result()
+def test_job_gives_the_rows_worked_out_by_hand(spark, inputs_of, name):
+    tables, columns, expected = EXAMPLES[name]
+    assert_same_rows(rows(JOBS[name](spark, inputs_of(**tables)), columns), expected)
