@@ -3,9 +3,13 @@
 import random
 import re
 
+import pytest
+
 from lapledger.llm import credentials
 from tests.llm.corpus import ODD_TEXTS, frame_of, with_clashes
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 ACCESS = "AKIA" + "MADEUP00" * 2
 RANDOM = "madeUp0key/MadeUp1key+madeUp2keyMadeUp3x"
 HEX = "0123456789abcdef" * 2

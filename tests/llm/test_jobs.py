@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -17,6 +18,8 @@ from lapledger.llm.staging import staged
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support.compare import rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # The password is made up for the tests.
 LEAK = "é password: made-up-123"
@@ -37,10 +40,10 @@ def odd_corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), texts)
 
 
-@pytest.mark.parametrize("corpus", ["sample_dir", "odd_corpus"])
+@pytest.mark.parametrize("corpus", ["sample", "odd"])
 @pytest.mark.parametrize("name", ["near_duplicates", "repeated_passages"])
-def test_job_agrees_with_its_sql(spark, request, name, corpus):
-    data_dir = request.getfixturevalue(corpus)
+def test_job_agrees_with_its_sql(spark, sample_dir, odd_corpus, name, corpus):
+    data_dir = {"sample": sample_dir, "odd": odd_corpus}[corpus]
     path = Path(data_dir) / "documents.parquet"
     with duckdb.connect() as connection:
         files = path / "*.parquet" if path.is_dir() else path
@@ -73,10 +76,9 @@ def test_shard_entries_describe_their_texts(spark, odd_corpus):
     assert not texts
 
 
-def test_a_job_runs_from_the_command_line(spark, odd_corpus, output_dir):
-    arguments = ["fingerprints", "--input", odd_corpus, "--bins", "64", "--result", output_dir]
-    cli.main(arguments, build_parser())
-    assert {len(row.fingerprint) for row in spark.read.parquet(output_dir).collect()} == {64}
+def test_a_job_runs_from_the_command_line(odd_corpus, capsys):
+    cli.main(["fingerprints", "--input", odd_corpus, "--bins", "32"], build_parser())
+    assert re.search(r"\|[0-9a-f]{32}\|", capsys.readouterr().out)
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, odd_corpus):
