@@ -31,9 +31,6 @@ SHALLOW_RANKS = 1000
 
 SEASON_BOARD_PREFIX = "drivers:"
 
-# Gives the stored members that match some rows: in board and name, or in the columns that follow.
-Lookup = Callable[..., DataFrame]
-
 
 def board_order() -> list[Column]:
     """The order of a board's members, leader first."""
@@ -89,11 +86,15 @@ def final_boards(events: DataFrame) -> DataFrame:
     return _surviving(commands).groupBy(*MEMBER).agg(F.sum("amount").cast(SCORE).alias("score"))
 
 
-def apply_commands(boards: Lookup, commands: DataFrame, overtaking: DataFrame) -> DataFrame:
+def apply_commands(
+    named: DataFrame, dropped: DataFrame, commands: DataFrame, overtaking: DataFrame
+) -> DataFrame:
     """The members that a batch of commands changes, with a null ``score`` for those it removes.
 
-    ``overtaking`` are the commands already in ``boards`` that follow the batch's first in the log.
-    With them, a set or drop that arrives late still gives the score that ``seq`` order gives.
+    Args:
+        named, dropped: The stored members that the batch names, and those of the boards it drops.
+        overtaking: The applied commands about them that follow the batch's first in the log. With
+            these, a set or drop that arrives late still gives the score that ``seq`` order gives.
     """
     recent = union_all([commands.withColumn("is_new", F.lit(True)), overtaking])
     changes = (
@@ -102,8 +103,7 @@ def apply_commands(boards: Lookup, commands: DataFrame, overtaking: DataFrame) -
         .groupBy(*MEMBER)
         .agg(F.sum("amount").alias("amount"), F.bool_or("restarted").alias("restarted"))
     )
-    dropped = boards(commands.where(F.col("op") == "drop"), "board")
-    terms = [changes, boards(commands), dropped.withColumn("restarted", F.lit(True))]
+    terms = [changes, named, dropped.withColumn("restarted", F.lit(True))]
     kept = F.when(~F.bool_or("restarted").eqNullSafe(True), F.max("score"))
     score = add_present(kept, F.max("amount")).cast(SCORE)
     return union_all(terms).groupBy(*MEMBER).agg(score.alias("score"))
@@ -155,15 +155,17 @@ def board_range(boards: DataFrame, start: int, stop: int) -> DataFrame:
     )
 
 
-def refresh_leaders(leaders: DataFrame, boards: Lookup, changed: DataFrame, top: int) -> DataFrame:
+def refresh_leaders(
+    leaders: DataFrame, members_of: Callable[[DataFrame], DataFrame], changed: DataFrame, top: int
+) -> DataFrame:
     """The first ``top`` members of the boards that the result of :func:`apply_commands` changes.
 
     They are among the former ``leaders`` and the changed members, unless a leader has lost points.
-    Only then is the rest of a board read.
+    Only then is the rest of a board read, which ``members_of`` gives for some names.
     """
     former = leaders.select(*MEMBER, F.col("score").alias("former")).join(changed, MEMBER)
     fallen = checkpoint(former.where(F.col("score").isNull() | (F.col("score") < F.col("former"))))
-    contenders = leaders.select(*MEMBER, "score").unionByName(boards(fallen, "board"))
+    contenders = leaders.select(*MEMBER, "score").unionByName(members_of(fallen.select("board")))
     unchanged = contenders.dropDuplicates(MEMBER).join(changed, MEMBER, "left_anti")
     return board_range(unchanged.unionByName(changed.dropna(subset=["score"])), 0, top - 1)
 

@@ -29,9 +29,11 @@ def result_writes(warehouse: Warehouse, valid_calls: DataFrame) -> list[Deferred
     ]
 
 
-def commit_result_calls(journal: Journal, inputs: Inputs, calls: DataFrame) -> None:
+def commit_result_calls(
+    journal: Journal, calls: DataFrame, drivers: DataFrame, calendar: DataFrame
+) -> None:
     """Record a batch of new result calls, and quarantine those that are invalid."""
-    entry = journal.entry(results.validate_results(calls, inputs.drivers, calendar_of(inputs)))
+    entry = journal.entry(results.validate_results(calls, drivers, calendar))
     writes = result_writes(journal.warehouse, accepted(entry.rows))
     journal.warehouse.commit(entry, *writes, journal.quarantine(rejected(entry.rows)))
 
@@ -39,7 +41,7 @@ def commit_result_calls(journal: Journal, inputs: Inputs, calls: DataFrame) -> N
 def _record_results(inputs: Inputs, warehouse: Warehouse, batches: int) -> None:
     journal = Journal(warehouse, RESULT_CALLS)
     for batch in journal.pending(calls_named(inputs.calls, "record_result"), batches):
-        commit_result_calls(journal, inputs, batch)
+        commit_result_calls(journal, batch, inputs.drivers, calendar_of(inputs))
 
 
 def record_race_results(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.operators import board_history, leaderboards
-from lapledger.operators.frames import rejected
+from lapledger.operators.frames import rejected, union_all
 from lapledger.plans.steps import results_of
 from lapledger.scratch import checkpoint
 from lapledger.sources.inputs import Inputs
@@ -18,9 +18,13 @@ from lapledger.sources.warehouse import Warehouse, Write, upsert
 
 def board_writes(journal: Journal, commands: DataFrame) -> tuple[list[Write], DataFrame]:
     """The writes for a batch of new, checked commands, and the members that it changes."""
-    entry = journal.entry(commands)
-    boards = partial(journal.warehouse.lookup, BOARDS)
-    changed = checkpoint(leaderboards.apply_commands(boards, entry.rows, journal.overtaking(entry)))
+    warehouse, entry, is_drop = journal.warehouse, journal.entry(commands), F.col("op") == "drop"
+    named = KeyLookup(entry.rows.select(*leaderboards.MEMBER))
+    dropped = KeyLookup(entry.rows.where(is_drop).select("board"))
+    newer = journal.overtaking(entry)
+    overtaking = union_all([named(newer), dropped(newer), newer.where(is_drop)])
+    stored = warehouse.read(BOARDS, named), warehouse.read(BOARDS, dropped)
+    changed = checkpoint(leaderboards.apply_commands(*stored, entry.rows, overtaking))
     gone = F.col("score").isNull()
     patch = upsert(BOARDS, changed.where(~gone), removed=changed.where(gone))
     return [entry, patch, journal.quarantine(rejected(entry.rows))], changed
@@ -28,9 +32,9 @@ def board_writes(journal: Journal, commands: DataFrame) -> tuple[list[Write], Da
 
 def leaders_write(warehouse: Warehouse, changed: DataFrame, top: int) -> Write:
     """Bring the stored leaders of those boards up to date on which members have ``changed``."""
-    former = checkpoint(warehouse.lookup(BOARD_LEADERS, changed, "board"))
-    boards = partial(warehouse.lookup, BOARDS)
-    leaders = checkpoint(leaderboards.refresh_leaders(former, boards, changed, top))
+    former = checkpoint(warehouse.lookup(BOARD_LEADERS, changed))
+    members_of = partial(warehouse.lookup, BOARDS)
+    leaders = checkpoint(leaderboards.refresh_leaders(former, members_of, changed, top))
     return upsert(BOARD_LEADERS, leaders, former.join(leaders, [*BOARD_LEADERS.key], "left_anti"))
 
 

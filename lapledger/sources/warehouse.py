@@ -128,9 +128,9 @@ class Warehouse:
         untouched = rows.join(patches, listing.key, "left_anti")
         return newest.where(f"NOT {_REMOVED}").to(schema).unionByName(untouched)
 
-    def lookup(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
-        """The current rows that match one of ``rows`` in the key, or in the named key columns."""
-        keys = rows.select(*(columns or table.key))
+    def lookup(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The current rows that match one of ``rows`` in all the key columns that these have."""
+        keys = rows.select(*(name for name in table.key if name in rows.columns))
         return self.read(table, KeyLookup(keys) if table in self else None)
 
     def stage(self, write: Write | DeferredWrite) -> Write:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators import documents, leaderboards, sales, samples
 from lapledger.operators.audit import audit_entries
+from lapledger.operators.calendar import session_calendar
 from lapledger.operators.calls import calls_named
 from lapledger.operators.frames import accepted, rejected
 from lapledger.operators.laps import LAP_KEY, RUN
@@ -106,7 +107,11 @@ def _stream_results(inputs: Inputs, warehouse: Warehouse, pacing: Pacing) -> Non
     journal = Journal(warehouse, stored.RESULT_CALLS)
 
     def commit_batch(calls: DataFrame) -> None:
-        commit_result_calls(journal, inputs, journal.unseen(calls))
+        drivers = KeyLookup(calls.select("driver_id").toDF("id"))(inputs.drivers)
+        sessions = KeyLookup(calls.select("session_id").toDF("id"))(inputs.sessions)
+        rounds = KeyLookup(sessions.select("grand_prix_id").toDF("id"))(inputs.rounds)
+        calendar = session_calendar(sessions, rounds)
+        commit_result_calls(journal, journal.unseen(calls), drivers, calendar)
 
     feed = Feed(inputs, APP_CALLS, warehouse, pacing)
     feed.run(calls_named(feed.rows, "record_result"), "results", commit_batch)
