@@ -53,8 +53,8 @@ def test_buyers_are_within_five_percent(spark, data_dir):
 @pytest.mark.parametrize("members", [2000, 2001])
 def test_shares_are_exact_whatever_the_size_of_the_board(spark, members):
     board = spark.range(members).selectExpr("'fans' board", "string(id) member_name", "-id score")
-    shares = rows(share_ahead(board), "share_ahead score")
-    assert shares == [(ahead / members, -ahead) for ahead in range(members)]
+    shares = rows(share_ahead(board), "score share_ahead")
+    assert shares == sorted((-ahead, ahead / members) for ahead in range(members))
 
 
 def test_shares_never_rise_with_the_score(spark):
