@@ -69,6 +69,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 def _compressed_record(file: BinaryIO, offset: int) -> Stretch | None:
     inflater, head = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
+    file.seek(offset)
     while not inflater.eof and (stored := file.read(_STEP_BYTES)):
         try:
             inflated = inflater.decompress(stored)
@@ -81,6 +82,7 @@ def _compressed_record(file: BinaryIO, offset: int) -> Stretch | None:
 
 def _plain_record(file: BinaryIO, offset: int, size: int) -> Stretch | None:
     head = b""
+    file.seek(offset)
     while not head.endswith(_BLANK_LINE) and (line := file.readline(_HEADER_BYTES - len(head))):
         head += line
     fields = _fields(head)
@@ -108,7 +110,7 @@ def stretches(file: BinaryIO) -> Iterator[Stretch]:
     size, done, offset = file.seek(0, io.SEEK_END), 0, 0
     while (offset := _next_start(file, offset, size)) < size:
         file.seek(offset)
-        if file.peek(1).startswith(_GZIP_START[:1]):
+        if file.read(len(_GZIP_START)) == _GZIP_START:
             record = _compressed_record(file, offset)
         else:
             record = _plain_record(file, offset, size)
@@ -194,11 +196,14 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return map_files(spark, folder, _records_of, _RECORDS)
 
 
-def page_record_id() -> Column:
-    """The WARC-Record-ID of a page: a name-based UUID of its id, address and content."""
-    digest = F.md5(F.to_json(F.struct("page_id", "url", F.xxhash64("html").alias("content"))))
-    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
-    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
+def _record_id() -> Column:
+    """A name for one version of a page."""
+    return F.format_string("<urn:page:%d:%016x>", "page_id", F.xxhash64("url", "html"))
+
+
+def page_id_of(record_id: Column | str) -> Column:
+    """The id of the page in a record that :func:`write_warc` has written, or else null."""
+    return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")
 
 
 def _stored_record(page: dict, date: str, level: int) -> bytes:
@@ -250,7 +255,7 @@ def write_warc(
     place.make_folder()
     files = math.ceil((pages.agg(F.sum(F.octet_length("html"))).first()[0] or 1) / file_bytes)
     name = F.format_string("pages-%06d.warc.gz", F.pmod(F.xxhash64("record_id"), F.lit(files)))
-    records = pages.select("url", "html", page_record_id().alias("record_id"))
+    records = pages.select("url", "html", _record_id().alias("record_id"))
     dealt = records.withColumn("file", name).repartition(files, "file")
     ordered = dealt.sortWithinPartitions("file", "record_id")
     stamp = f"{date.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
