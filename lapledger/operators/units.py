@@ -16,6 +16,7 @@ from lapledger.operators.components import connected_components
 from lapledger.operators.frames import rejected, union_all
 from lapledger.operators.skew import first_per_key, salted_join, with_group_aggregates
 from lapledger.scratch import checkpoint, scratch_table
+from lapledger.shipping import ship_library
 
 UNIT = "first_seq"
 LATE_CALL = "late_call"
@@ -98,6 +99,7 @@ def _take_turn(claims: DataFrame, taken: DataFrame) -> DataFrame:
 
 def _settle_chains(claims: DataFrame) -> DataFrame:
     """The successful claims, found in as many passes as the longest chain has stretches."""
+    ship_library(claims.sparkSession)
     stretches = scratch_table(_in_stretches(claims), "turn")
     taken = stretches.select(*claims.columns).limit(0)
     for turn in range(1, stretches.agg(F.max("turn")).first()[0] + 1):

@@ -50,11 +50,15 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        """:meth:`publish` a text in UTF-8."""
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Make the file appear complete or not at all. An existing file is never replaced."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
