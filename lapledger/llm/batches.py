@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lapledger.llm.columns import quoted, with_plain_names
 from lapledger.llm.words import run_starts
+from lapledger.shipping import ship_library
 
 # Spark cuts batches by rows. Working memory follows their length, so they are cut again by that.
 BATCH_LENGTH = 2 << 20
@@ -35,6 +36,7 @@ def with_computed(
         make_compute: Called once per task. It returns the function that turns a batch of
             ``source`` values into the new columns.
     """
+    ship_library(rows.sparkSession)
     fields = StructType.fromDDL(added)
     passed = rows.drop(*fields.names)
     schema = StructType([*passed.schema, *fields])

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from lapledger.llm.columns import text_or_empty
 from lapledger.llm.parcels import PARCELS, relayed
+from lapledger.shipping import ship_library
 
 # The text that one task holds at a time. Its word arrays take some twenty times as much.
 BLOCK_BYTES = 6 << 20
@@ -37,6 +38,7 @@ class Blocks:
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Deal documents by a hash of id and text, which spreads copies and sources evenly."""
+        ship_library(docs.sparkSession)
         size = docs.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 1
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = math.ceil(max(size / block_bytes, min(cores, 8 * size / block_bytes)))

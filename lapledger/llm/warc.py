@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapledger.llm.staging import staged
+from lapledger.shipping import ship_library
 from lapledger.sources.files import Location
 
 _GZIP_START, _RECORD_START, _BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
@@ -163,6 +164,7 @@ def map_files(
 
     Names are relative to the folder. As everywhere in Spark, empty files aren't listed.
     """
+    ship_library(spark)
     folder = Location(spark, folder).qualified()
     layout = to_arrow_schema(StructType.fromDDL(schema))
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
@@ -253,6 +255,7 @@ def write_warc(
     if place.exists():
         raise ValueError(f"{folder} exists already. Name a new folder for the archive.")
     place.make_folder()
+    ship_library(pages.sparkSession)
     files = math.ceil((pages.agg(F.sum(F.octet_length("html"))).first()[0] or 1) / file_bytes)
     name = F.format_string("pages-%06d.warc.gz", F.pmod(F.xxhash64("record_id"), F.lit(files)))
     records = pages.select("url", "html", _record_id().alias("record_id"))
