@@ -6,7 +6,6 @@ from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -116,18 +115,26 @@ class _Encoder:
                 ids.append(self._unknown_id)
         return b"".join(ids)
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        split, known = self._marked_words.findall, self._known
-        documents = [split(self._marked(text)) if text else [] for text in texts.to_pylist()]
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        unseen = set(chain.from_iterable(documents)).difference(known)
+    def _ids_by_word(self, words: list[str]) -> pa.ListArray:
+        """The ids of each of some distinct words. Those that aren't known yet are segmented."""
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        packed = list(map(self._known.get, words))
+        unseen = {words[place]: place for place, known in enumerate(packed) if known is None}
         for word, pieces in segment_words(unseen, self._step):
-            known[word] = self._ids_of(pieces)
-        packed = [b"".join(map(known.__getitem__, words)) for words in documents]
+            packed[unseen[word]] = self._known[word] = self._ids_of(pieces)
         ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = offsets_of([len(each) // ids.itemsize for each in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, ids, mask=texts.is_null())
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, packed))) // ids.itemsize, ids)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        split = self._marked_words.findall
+        words = [split(self._marked(text)) if text else [] for text in texts.to_pylist()]
+        documents = pa.array(words, pa.list_(pa.string()))
+        coded = documents.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        by_word = self._ids_by_word(distinct).take(coded.indices)
+        offsets = by_word.offsets.take(documents.offsets)
+        return pa.ListArray.from_arrays(offsets, by_word.values, mask=texts.is_null())
 
 
 class _Decoder:

@@ -7,39 +7,59 @@ word pops back to the node where the two part, and only the new letters are work
 """
 
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache
 from itertools import pairwise
+from operator import itemgetter
 
-# The score of a prefix's best segmentation, and its last piece.
-State = tuple[float, str]
+# The score of a prefix's best segmentation, its last piece, and its *tail*: its longest ending that
+# a longer piece begins with.
+State = tuple[float, str, str]
 # The state of a word's next prefix, from the word and the states of its shorter prefixes.
 Step = Callable[[str, list[State]], State]
 
 # How much worse than the rarest piece a character without one scores in a unigram model.
 UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED = 1 << 18
 
 
-def _endings(scores: Mapping[str, float]) -> set[str]:
-    return {piece[start:] for piece in scores for start in range(len(piece))}
+class _Memo(dict):
+    """A function's results by argument. Starting afresh when full is cheaper than tracking use."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, argument):
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        return self.setdefault(argument, self._function(argument))
+
+
+def _lattice(scores: Mapping[str, float]) -> _Memo:
+    """Gives, for a tail and one more letter, the new tail and the longer pieces that end there."""
+    beginnings = {piece[:end] for piece in scores for end in range(len(piece))}
+
+    def advance(letters: str) -> tuple[str, tuple[str, ...]]:
+        endings = [sys.intern(letters[start:]) for start in range(len(letters) + 1)]
+        tail = next(ending for ending in endings if ending in beginnings)
+        return tail, tuple(ending for ending in endings[:-2] if ending in scores)
+
+    return _Memo(advance)
 
 
 def unigram_step(scores: Mapping[str, float]) -> Step:
     """The step for a unigram model, whose best segmentation has the highest sum of scores."""
-    endings, unknown = _endings(scores), min(scores.values()) - UNKNOWN_PENALTY
+    lattice, unknown = _lattice(scores), min(scores.values()) - UNKNOWN_PENALTY
 
     def step(word: str, states: list[State]) -> State:
-        end = len(states)
-        best = states[-1][0] + scores.get(word[end - 1], unknown), word[end - 1]
-        for start in range(end - 2, -1, -1):
-            piece = word[start:end]
-            if piece not in endings:
-                break
-            if piece in scores and (score := states[start][0] + scores[piece]) >= best[0]:
-                best = score, piece
-        return best
+        letter = word[len(states) - 1]
+        tail, pieces = lattice[states[-1][2] + letter]
+        paths = (
+            (states[-len(piece)][0] + scores.get(piece, unknown), piece, tail)
+            for piece in (*pieces, letter)
+        )
+        return max(paths, key=itemgetter(0))
 
     return step
 
@@ -51,35 +71,33 @@ def merge_step(scores: Mapping[str, float]) -> Step:
     neighbours, merged on their own, come out as those two (Berglund and van der Merwe, 2023). So
     the lattice allows only such transitions, which leaves one path to each prefix.
     """
-    endings = _endings(scores)
 
-    @lru_cache(_REMEMBERED_PAIRS)
-    def may_follow(left: str, right: str) -> bool:
-        parts = list(left + right)
+    def stay_apart(neighbours: tuple[str, str]) -> bool:
+        parts = list("".join(neighbours))
         while len(parts) > 1:
             ranks = [scores.get(first + second, -math.inf) for first, second in pairwise(parts)]
             if (best := max(ranks)) == -math.inf:
                 break
             place = ranks.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts[-1] == right
+        return parts[-1] == neighbours[1]
+
+    lattice, may_follow = _lattice(scores), _Memo(stay_apart)
 
     def step(word: str, states: list[State]) -> State:
-        end = len(states)
-        for start in range(end - 2, -1, -1):
-            piece = word[start:end]
-            if piece not in endings:
-                break
-            if piece in scores and may_follow(states[start][1], piece):
-                return 0.0, piece
-        return 0.0, word[end - 1]
+        letter = word[len(states) - 1]
+        tail, pieces = lattice[states[-1][2] + letter]
+        for piece in pieces:
+            if may_follow[states[-len(piece)][1], piece]:
+                return 0.0, piece, tail
+        return 0.0, letter, tail
 
     return step
 
 
 def segment_words(words: Iterable[str], step: Step) -> Iterator[tuple[str, list[str]]]:
     """Each of the distinct words with its pieces. A character that no piece covers stands alone."""
-    states: list[State] = [(0.0, "")]
+    states: list[State] = [(0.0, "", "")]
     previous = ""
     for word in sorted(words):
         shared = 0
