@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lapledger.llm.blocks import Blocks
 from lapledger.llm.parcels import Inbox, Route, exchange, owners_of, parcel
 from lapledger.llm.staging import staged
-from lapledger.llm.words import Words
+from lapledger.llm.words import Words, distinct_and_places
 
 # The token that ends every text. It also is the context of a text's first word.
 BOUNDARY = 0
@@ -76,8 +76,8 @@ def _is_training(docs: pa.RecordBatch) -> np.ndarray:
 
 def _report_words(groups: int, block: int, docs: pa.RecordBatch) -> pa.Table:
     words = Words.of(docs["text"], fold_case=True)
-    hashes = words.spelling_hashes
-    counts = np.bincount(words.codes[_is_training(docs)[words.rows]], minlength=len(hashes))
+    hashes, codes = distinct_and_places(words.hashes)
+    counts = np.bincount(codes[_is_training(docs)[words.rows]], minlength=len(hashes))
     return Route.by_hash(_WORDS, hashes, groups).send(block, hashes, counts)
 
 
@@ -94,10 +94,11 @@ def _place_words(groups: int, owner: int, received: pa.Table) -> pa.Table:
 
 def _renumber(groups: int, block: int, docs: pa.RecordBatch, received: pa.Table) -> pa.Table:
     words = Words.of(docs["text"], fold_case=True)
-    owners = owners_of(words.spelling_hashes, groups)
+    hashes, codes = distinct_and_places(words.hashes)
+    owners = owners_of(hashes, groups)
     (places,) = Route(_WORDS, owners, groups).answers(received, np.uint32)
     numbers = places * np.uint32(groups) + owners.astype(np.uint32)
-    tokens = np.insert(numbers[words.codes], np.cumsum(words.counts), BOUNDARY)
+    tokens = np.insert(numbers[codes], np.cumsum(words.counts), BOUNDARY)
     ids, lacks_id = docs["doc_id"].fill_null(0), docs["doc_id"].is_null()
     documents = words.counts + 1, _is_training(docs), np.asarray(ids), np.asarray(lacks_id)
     return parcel(_TOKENS, block, tokens, *documents)

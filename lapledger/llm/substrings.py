@@ -151,7 +151,7 @@ def _cut(level: Level, groups: int, _: int, docs: pa.RecordBatch, received: pa.T
     words, ids = _words_and_ids(docs)
     begun = np.cumsum(_survivors(level, groups, words, ids, received))
     removed = begun > np.pad(begun, (level.length, 0))[: len(begun)]
-    kept_words = words.spellings.take(words.codes[~removed])
+    kept_words = words.spellings.filter(~removed)
     kept = lists_by_row(words.rows[~removed], kept_words, len(docs))
     added = {
         "n_words": words.counts,

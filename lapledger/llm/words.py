@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,19 +59,35 @@ def lists_by_row(rows: np.ndarray, values: np.ndarray | pa.Array, count: int) ->
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def _hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word: the sum of one for every eight bytes and their place in it."""
+    lengths = pc.binary_length(words).to_numpy()
+    starts = offsets_of(lengths)
+    letters = np.pad(np.frombuffer(words.buffers()[2] or b"", np.uint8, starts[-1]), (0, 8))
+    eight_from = np.ndarray(starts[-1], "<u8", letters, strides=(1,))
+
+    def hashed(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        beyond_the_word = (64 - 8 * np.minimum(left, 8)).astype(np.uint8)
+        return pair_hash(left.astype(np.uint64), eight_from[places] << beyond_the_word)
+
+    hashes, long_words = hashed(starts[:-1], lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long_words] - 1) // 8
+    word, done = np.repeat(long_words, further), 8 * (places_in_runs(further) + 1)
+    np.add.at(hashes, word, hashed(starts[word] + done, lengths[word] - done))
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of some texts, one text after the other.
 
     Attributes:
-        spellings: The distinct words.
-        codes: For every word, its place in ``spellings``.
-        rows: For every word, the number of its text.
+        spellings, hashes, rows: For every word, itself, a hash of it and the number of its text.
         counts: For every text, its number of words. A null text has none.
     """
 
     spellings: pa.Array
-    codes: np.ndarray
+    hashes: np.ndarray
     rows: np.ndarray
     counts: np.ndarray
 
@@ -82,16 +97,9 @@ class Words:
         lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if fold_case else texts)
         pieces = lists.flatten()
         is_word = pc.not_equal(pieces, "")
-        encoded = pieces.filter(is_word).dictionary_encode()
+        words = pieces.filter(is_word)
         rows = lists.value_parent_indices().filter(is_word).to_numpy().astype(np.int32)
-        counts = np.bincount(rows, minlength=len(texts))
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), rows, counts)
-
-    @cached_property
-    def spelling_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        encoded = self.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+        return cls(words, _hash_words(words), rows, np.bincount(rows, minlength=len(texts)))
 
     @cached_property
     def remaining(self) -> np.ndarray:
@@ -101,7 +109,7 @@ class Words:
 
     def window_hashes(self, starts: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
         """A hash of the ``length`` words from each start. Seeds give independent hashes."""
-        hashes = scramble(self.spelling_hashes + np.uint64(seed))[self.codes]
+        hashes = scramble(self.hashes + np.uint64(seed)) if seed else self.hashes
         windows = np.zeros(len(starts), np.uint64)
         for shift in range(length):
             windows += hashes[shift:][starts]
