@@ -257,9 +257,10 @@ def write_warc(
     place.make_folder()
     ship_library(pages.sparkSession)
     files = math.ceil((pages.agg(F.sum(F.octet_length("html"))).first()[0] or 1) / file_bytes)
-    name = F.format_string("pages-%06d.warc.gz", F.pmod(F.xxhash64("record_id"), F.lit(files)))
+    number = F.pmod(F.xxhash64("record_id"), F.lit(files)).cast("int")
     records = pages.select("url", "html", _record_id().alias("record_id"))
-    dealt = records.withColumn("file", name).repartition(files, "file")
+    name = F.format_string("pages-%06d.warc.gz", number)
+    dealt = records.repartitionById(files, number).withColumn("file", name)
     ordered = dealt.sortWithinPartitions("file", "record_id")
     stamp = f"{date.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_files, place.qualified(), stamp, level)
