@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from heapq import nlargest
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ RANGES_PER_COLUMN = 16
 BROADCAST_KEY_BYTES = 16 << 20
 
 _BYTES_PER_KEY = 32
+_SMALLEST_GAP = 0.01
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -50,11 +52,13 @@ def _covering(column: str, spans: list[tuple]) -> Column:
         else:
             merged.append([low, high])
 
-    def gap_before(place: int) -> int:
+    def gap_before(place: int) -> float:
+        """As a share of the whole extent. Between strings, every gap counts as wide."""
         end, start = merged[place - 1][1], merged[place][0]
-        return 1 if isinstance(start, str) else start - end
+        return 1 if isinstance(start, str) else (start - end - 1) / (merged[-1][1] - merged[0][0])
 
-    cuts = sorted(sorted(range(1, len(merged)), key=gap_before)[1 - RANGES_PER_COLUMN :])
+    wide = (place for place in range(1, len(merged)) if gap_before(place) >= _SMALLEST_GAP)
+    cuts = sorted(nlargest(RANGES_PER_COLUMN - 1, wide, key=gap_before))
     groups = (merged[first:end] for first, end in zip([0, *cuts], [*cuts, len(merged)]))
     ranges = (F.col(column).between(group[0][0], group[-1][1]) for group in groups if group)
     return reduce(or_, ranges, F.lit(False))
