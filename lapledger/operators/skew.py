@@ -30,11 +30,11 @@ def _used_salts() -> Column:
 
 
 def _copy_to_used_salts(rows: DataFrame) -> DataFrame:
-    return (
-        rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        .where(F.bit_get(_USED_SALTS, SALT) == 1)
-        .drop(_USED_SALTS)
-    )
+    # Most keys have a single salt, which is the place of their only bit.
+    only = F.when(F.bit_count(_USED_SALTS) == 1, F.array(F.length(F.bin(_USED_SALTS)) - 1))
+    salts = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    used = only.otherwise(F.filter(salts, lambda salt: F.bit_get(_USED_SALTS, salt) == 1))
+    return rows.withColumn(SALT, F.explode(used)).drop(_USED_SALTS)
 
 
 def salted_aggregate(salted: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
