@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.columns import boxed, unboxed
-from lapledger.operators.ordering import with_row_number
+from lapledger.operators.ordering import assign_ids
 
 _DRAW_BITS = 52
 
@@ -115,9 +115,11 @@ def assign_shards(docs: DataFrame, tree: Branch, key: str = "doc_id") -> DataFra
     get slots of their own. With ``key="text"`` exact copies stay together. No other column matters.
     """
     shard, turn = shard_of(F.col(key), tree).alias("shard"), F.xxhash64(key).alias("turn")
-    placed = boxed(docs, shard, turn, "doc_id")
-    numbered = with_row_number(placed, ["shard"], ["turn", "doc_id"], "slot")
-    return unboxed(numbered.withColumn("slot", F.col("slot") - 1), "shard", "slot")
+    lined_up = assign_ids(boxed(docs, shard, turn, "doc_id"), ["shard", "turn", "doc_id"])
+    # At most one row per leaf of the tree, so the sort is the only shuffle of the documents.
+    firsts = F.broadcast(lined_up.groupBy("shard").agg(F.min("id").alias("first_id")))
+    slotted = lined_up.join(firsts, "shard").withColumn("slot", F.col("id") - F.col("first_id"))
+    return unboxed(slotted, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

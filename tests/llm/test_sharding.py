@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapledger.llm import sharding
 from lapledger.llm.sharding import Branch, Shard, regular_tree
 from tests.llm.corpus import ODD_TEXTS, frame_of, with_clashes
+from tests.support.metrics import rows_moved
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -58,7 +59,8 @@ def test_keys_move_only_into_subtrees_that_gain_weight(spark):
 
 def test_slots_are_gapless_and_independent_of_partitioning(spark):
     rows = [*enumerate(ODD_TEXTS * 20), *[(None, "no id")] * 150, *[(7, "repeated")] * 3]
-    docs = with_clashes(frame_of(spark, rows), "shard", "slot", "_slice", "_slot_order")
+    private = "_slice", "_slot_order", "id", "first_id", "turn"
+    docs = with_clashes(frame_of(spark, rows), "shard", "slot", *private)
     first = sharding.assign_shards(docs, regular_tree()).collect()
     second = sharding.assign_shards(docs.repartition(5), regular_tree()).collect()
     for shard, count in Counter(row.shard for row in first).items():
@@ -67,10 +69,16 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark):
     assert len({(row.doc_id, row.shard) for row in first}) == len({doc_id for doc_id, _ in rows})
     places = [{(row.doc_id, row.shard, row.slot) for row in run} for run in (first, second)]
     assert places[0] == places[1]
-    assert {row[name] for row in first for name in ("_slice", "_slot_order")} == {"theirs"}
+    assert {row[name] for row in first for name in private} == {"theirs"}
     assert sharding.assign_shards(docs.limit(0), regular_tree()).collect() == []
 
 
+def test_sorted_documents_get_their_slots_without_another_shuffle(spark):
+    docs = spark.range(KEYS).toDF("doc_id")
+    moved = rows_moved(sharding.assign_shards(docs, regular_tree()))
+    assert moved["returned"] == KEYS and moved["shuffled"] < 100
+
+
 def test_copies_can_be_kept_together_and_written(spark, output_dir):
     docs = frame_of(spark, enumerate(ODD_TEXTS * 5))
     sharding.write_shards(sharding.assign_shards(docs, regular_tree(), key="text"), output_dir)
