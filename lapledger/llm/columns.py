@@ -14,7 +14,8 @@ def text_or_empty() -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one plain character is faster than matching each word.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def boxed(docs: DataFrame, *needed: Column | str) -> DataFrame:

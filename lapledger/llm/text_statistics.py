@@ -9,45 +9,81 @@ from pyspark.sql import functions as F
 from lapledger.functions.arrays import let
 from lapledger.llm.columns import WORD, text_or_empty, words_of
 
-# Characters of markup, menus and price lists.
-SYMBOL = r"[#*$%&|<>]"
+# The contents of character classes. Symbols are the characters of markup, menus and price lists.
+SYMBOLS, CAPITALS, DIGITS, STOPS = "#*$%&|<>", r"\p{Lu}", "0-9", ".!?"
+
+_RUN = 3
+_START_BITS = 32
+
+
+def _run_at(words: Column, start: Column) -> list[Column]:
+    return [words[start + shift] for shift in range(_RUN)]
+
+
+def _suspect_starts(words: Column) -> Column:
+    """Where those runs start whose hash another run has too. All repeated runs are among them.
+
+    A run is sorted as one number, its hash above its start, which is far cheaper than by its words.
+    """
+
+    def keyed(start: Column) -> Column:
+        digest = F.hash(*_run_at(words, start))
+        return F.shiftleft(digest.cast("long"), _START_BITS).bitwiseOR(start)
+
+    def with_twins(keys: Column) -> Column:
+        def has_twin(key: Column, place: Column) -> Column:
+            differences = (key.bitwiseXOR(F.get(keys, place + step)) for step in (-1, 1))
+            before, after = (F.shiftright(bits, _START_BITS) == 0 for bits in differences)
+            return before | after
+
+        return F.filter(keys, has_twin)
+
+    keys = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _RUN), keyed))
+    start_mask = (1 << _START_BITS) - 1
+    return F.transform(let(keys, with_twins), lambda key: key.bitwiseAND(start_mask).cast("int"))
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a run of three that the text has more than once."""
-    runs = F.size(words) - 2
-    parts = [F.slice(words, shift + 1, runs).alias(f"word{shift}") for shift in range(3)]
-    in_order = F.sort_array(F.arrays_zip(*parts, F.sequence(F.lit(1), runs).alias("start")))
+    """How many words lie in a run of three that the text has more than once.
+
+    The suspects are compared by their words, so a collision of hashes changes nothing.
+    """
+
+    def spelled(start: Column) -> Column:
+        run = F.concat_ws(" ", *_run_at(words, start))
+        return F.struct(run.alias("run"), start.alias("start"))
 
     def covered(ordered: Column) -> Column:
-        def repeats_previous(place: Column) -> Column:
-            same = [ordered[place][f"word{n}"] == ordered[place - 1][f"word{n}"] for n in range(3)]
-            return same[2] & same[1] & same[0]
+        def is_repeated(entry: Column, place: Column) -> Column:
+            before, after = (F.get(ordered, place + step)["run"] for step in (-1, 1))
+            return (entry["run"] == before) | (entry["run"] == after)
+
+        starts = F.filter(ordered, is_repeated)["start"]
+        places = F.transform(starts, lambda start: F.sequence(start, start + (_RUN - 1)))
+        return F.size(F.array_distinct(F.flatten(places)))
 
-        def words_of_both(place: Column) -> Column:
-            starts = ordered[place]["start"], ordered[place - 1]["start"]
-            return F.array(*(start + shift for start in starts for shift in range(3)))
+    suspects = F.sort_array(F.transform(_suspect_starts(words), spelled))
+    return F.when(F.size(words) > _RUN, let(suspects, covered)).otherwise(0)
 
-        repeats = F.filter(F.sequence(F.lit(1), runs - 1), repeats_previous)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_both))))
 
-    return F.when(runs >= 2, let(in_order, covered)).otherwise(0)
+def _only(characters: str, text: Column) -> Column:
+    return F.regexp_replace(text, f"[^{characters}]+", "")
 
 
-def _counts(text: Column, words: Column, lines: Column) -> dict[str, Column]:
-    def characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+def _counts(words: Column, lines: Column, marks: Column) -> dict[str, Column]:
+    def characters(kind: str) -> Column:
+        return F.length(_only(kind, marks))
 
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": characters(SYMBOL),
+        "n_symbols": characters(SYMBOLS),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
-        "n_capitals": characters(r"\p{Lu}"),
-        "n_digits": characters("[0-9]"),
-        "n_stops": characters("[.!?]"),
+        "n_capitals": characters(CAPITALS),
+        "n_digits": characters(DIGITS),
+        "n_stops": characters(STOPS),
     }
 
 
@@ -61,10 +97,12 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parsed = F.struct(words_of(text).alias("words"), lines.alias("lines"))
+    # One pass keeps the few characters that count, and only those are then told apart.
+    marks = _only(SYMBOLS + CAPITALS + DIGITS + STOPS, text)
+    parsed = F.struct(words_of(text).alias("words"), lines.alias("lines"), marks.alias("marks"))
 
     def counted(parts: Column) -> Column:
-        counts = _counts(text, parts["words"], parts["lines"])
+        counts = _counts(parts["words"], parts["lines"], parts["marks"])
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
     # Spark pushes no filter through a generator, so a later one doesn't count everything again.

@@ -46,6 +46,16 @@ def test_statistics_match_brute_force(spark):
         assert row.asDict() == {"doc_id": row.doc_id, "text": row.text, **brute_force(row.text)}
 
 
+def test_runs_whose_hashes_collide_are_no_repeats(spark):
+    firsts = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    alike = firsts.groupBy(F.hash("word", F.lit("b"), F.lit("c")))
+    twins = alike.agg(F.min("word").alias("one"), F.max("word").alias("other"))
+    _, one, other = twins.where("one != other").first()
+    texts = [f"{one} b c {other} b c", f"{one} b c {other} b c {one} b c"]
+    counted = with_text_statistics(frame_of(spark, enumerate(texts)))
+    assert dict(counted.select("doc_id", "n_repeat_words").collect()) == {0: 0, 1: 6}
+
+
 def test_planted_conjunctions_are_learned_despite_noise(spark):
     def uniform(name):
         return F.pmod(F.xxhash64("id", F.lit(name)), F.lit(1000)) / 1000
@@ -95,7 +105,7 @@ def test_fixed_rules_come_first_and_then_the_first_learned_one(spark):
     ]
     plan = plan_of(judged.where("kept"))
     assert not re.search("Exchange|Python|Pandas|Arrow", plan)
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("array_remove(split(") == 1
 
 
 @pytest.mark.parametrize(
