@@ -63,10 +63,19 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, data_root):
 
 def test_findings_are_listed_by_place(spark, odd_corpus):
     leaking, *others = rows(jobs.secret_findings(spark, odd_corpus))
-    assert leaking == (0, 1, 0, 0, hashlib.sha256(b"assign:12:23").hexdigest(), "assign:12:23")
+    assert leaking == (0, 1, 0, 0, hashlib.sha256(b"assign:2:23").hexdigest(), "assign:2:23")
     assert {row[1:] for row in others} == {(0, 0, 0, hashlib.sha256().hexdigest(), "")}
 
 
+def test_an_assignment_is_listed_whole_and_before_what_its_value_holds(spark, tmp_path):
+    # The keys and the login are made up for the test.
+    text = f"🙂 API_KEY = '{'ab12' * 6}' token:AKIA{'MADEUP00' * 2} user=alice"
+    base = "assign:2:37,hex:13:37,assign:39:65,access:45:65"
+    assert rows(jobs.secret_findings(spark, write_corpus(spark, tmp_path, [text]))) == [
+        (0, 2, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},account:71:76")
+    ]
+
+
 def test_shard_entries_describe_their_texts(spark, odd_corpus):
     texts = dict(rows(jobs.read_table(spark, odd_corpus), "doc_id text"))
     for entry in jobs.shard_placement(spark, odd_corpus).collect():
