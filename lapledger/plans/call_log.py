@@ -21,9 +21,10 @@ from lapledger.plans.championship import result_writes
 from lapledger.plans.reports import REPORT_NAMES, StoredReports
 from lapledger.plans.sales import numbered_sales, sales_seeds, stored_sales, validate_sale_calls
 from lapledger.plans.steps import audited, calendar_of
-from lapledger.scratch import checkpoint
+from lapledger.scratch import checkpoint, scratch_table
 from lapledger.sources.inputs import APP_USERS, DRIVERS, GRAND_PRIX, ORDER_ITEMS, TICKETS, Inputs
 from lapledger.sources.journal import Journal, rivals_of
+from lapledger.sources.layout import KeyLookup
 from lapledger.sources.stored import AUDIT_LOG, DRIVER_STANDINGS, ORDERS, SESSIONS, WRITE_CALLS
 from lapledger.sources.warehouse import DeferredWrite, Warehouse, Write, append, upsert
 
@@ -44,6 +45,10 @@ def _overlaid(rows: DataFrame, changed: DataFrame) -> DataFrame:
     return rows.join(changed, "id", "left_anti").unionByName(changed)
 
 
+def _ids(rows: DataFrame, id_column: str) -> DataFrame:
+    return rows.select(id_column).toDF("id")
+
+
 class _Batch:
     """A staged batch of calls, and the effects of each kind of call in it."""
 
@@ -68,25 +73,51 @@ class _Batch:
         newer = newer.join(named.select(id_column).distinct(), id_column, "left_semi")
         return checked, named.unionByName(newer)
 
-    def on_tickets(self) -> _Effects:
-        """Sales, refunds and deletions of tickets."""
-        warehouse, inputs, stored = self._warehouse, self._inputs, stored_sales(self._warehouse)
+    def _sales(self) -> tuple[DataFrame, DataFrame]:
+        """The checked requests for tickets, and the sales that they make."""
+        warehouse, inputs = self._warehouse, self._inputs
         requests = validate_sale_calls(self._calls("sell_ticket"), warehouse, inputs, inputs.users)
         requests = checkpoint(requests)
-        sold = numbered_sales(sales.first_sales(accepted(requests)), warehouse, stored)
-        exported_orders = key_list(inputs.items, ["order_id"]).toDF("id")
+        firsts = sales.first_sales(accepted(requests))
+        return requests, numbered_sales(firsts, warehouse, stored_sales(warehouse))
+
+    def _refunds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """:meth:`_naming` for refunds, and the stored items of the orders to refund."""
+        exported_orders = key_list(self._inputs.items, ["order_id"]).toDF("id")
         cancels, to_refund = self._naming("cancel_order", "order_id", exported_orders)
-        deletions, to_delete = self._naming("delete_ticket", "ticket_id", inputs.tickets)
+        items = self._warehouse.read(ORDER_ITEMS, KeyLookup(to_refund.select("order_id")))
+        return cancels, to_refund, scratch_table(items)
+
+    def _ticket_deletions(self) -> tuple[DataFrame, DataFrame]:
+        named = KeyLookup(_ids(self._calls("delete_ticket"), "ticket_id"))
+        nearby = self._inputs.tickets.where(named.in_range)
+        return self._naming("delete_ticket", "ticket_id", nearby)
+
+    def on_tickets(self) -> _Effects:
+        """Sales, refunds and deletions of tickets."""
+        warehouse, checks = self._warehouse, (self._sales, self._refunds, self._ticket_deletions)
+        checked = concurrently(warehouse.spark, lambda check: check(), checks)
+        (requests, sold), (cancels, to_refund, items), (deletions, to_delete) = checked
+
+        # The rows to change are fetched once, so no step below joins a whole stored table.
+        ticket_ids = union_all(_ids(rows, "ticket_id") for rows in (sold, items, to_delete))
+        named = sales.SalesTables(
+            tickets=scratch_table(warehouse.lookup(TICKETS, ticket_ids)),
+            orders=warehouse.lookup(ORDERS, _ids(to_refund, "order_id")),
+            items=items,
+        )
 
         # Only tickets without items sell and only those with items are freed. Any may be deleted.
-        booked, refunded = sales.book_sales(sold, stored), sales.refund_orders(to_refund, stored)
+        booked, refunded = sales.book_sales(sold, named), sales.refund_orders(to_refund, named)
         moved = checkpoint(booked.tickets.unionByName(refunded.tickets))
-        deleted = mutations.soft_delete(_overlaid(stored.tickets, moved), to_delete, "ticket_id")
+        deleted = mutations.soft_delete(_overlaid(named.tickets, moved), to_delete, "ticket_id")
         return _Effects(
             writes=[
                 upsert(TICKETS, _overlaid(moved, checkpoint(deleted))),
-                upsert(ORDERS, booked.orders.unionByName(refunded.orders)),
-                upsert(ORDER_ITEMS, booked.items.unionByName(refunded.items)),
+                append(ORDERS, booked.orders),
+                upsert(ORDERS, refunded.orders),
+                append(ORDER_ITEMS, booked.items),
+                upsert(ORDER_ITEMS, refunded.items),
             ],
             refused=[sales.refused_sales(requests, sold), rejected(cancels), rejected(deletions)],
             entries=[
@@ -194,14 +225,14 @@ def live_reports(
     for calls in pending:
         batch = _Batch(journal, inputs, calls)
         batch.commit(batch.on_tickets, batch.on_results, batch.on_sessions)
-        reports.publish()
+        slots = reports.publish()
     if not pending:
-        reports.publish()
+        slots = reports.publish()
     for name in REPORT_NAMES:
         warehouse.read(name).createOrReplaceTempView(name)
 
     figures = {
-        "dashboard": reports.dashboard_slots().withColumnRenamed("grand_prix_id", "row_id"),
+        "dashboard": slots.withColumnRenamed("grand_prix_id", "row_id"),
         "standings": warehouse.read(DRIVER_STANDINGS).withColumnRenamed("driver_id", "row_id"),
     }
     return labelled_union(figures, "report").select(

@@ -1,9 +1,12 @@
 """The five standard reports over the tables that jobs have stored."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame
 
 from lapledger.operators import audit, calendar, results, ticket_reports
 from lapledger.plans.steps import in_force
+from lapledger.scratch import scratch_table
 from lapledger.sources import stored
 from lapledger.sources.inputs import (
     APP_USERS,
@@ -15,7 +18,7 @@ from lapledger.sources.inputs import (
     Inputs,
 )
 from lapledger.sources.table import Table
-from lapledger.sources.warehouse import Warehouse, replace
+from lapledger.sources.warehouse import Warehouse, Write, replace
 
 REPORT_NAMES = (
     "dashboard_summary",
@@ -54,9 +57,9 @@ class StoredReports:
         figures = ticket_reports.session_figures(self._table(TICKETS), self._table(ORDER_ITEMS))
         return ticket_reports.slot_figures(self._calendar(), figures)
 
-    def dashboard_summary(self) -> DataFrame:
-        """Tickets, availability and gross revenue per session slot."""
-        return ticket_reports.dashboard_summary(self.dashboard_slots())
+    def dashboard_summary(self, slots: DataFrame | None = None) -> DataFrame:
+        """Tickets, availability and gross revenue per session slot, from ``slots`` if at hand."""
+        return ticket_reports.dashboard_summary(self.dashboard_slots() if slots is None else slots)
 
     def ticket_sales(self) -> DataFrame:
         """Sold and issued tickets per session type and track."""
@@ -81,10 +84,20 @@ class StoredReports:
         """All five."""
         return {name: getattr(self, name)() for name in REPORT_NAMES}
 
-    def publish(self) -> None:
-        """Store all five in one commit, as tables of their own names."""
-        reports = self.by_name().items()
-        self._warehouse.commit(*(replace(Table(name, key=()), rows) for name, rows in reports))
+    def publish(self) -> DataFrame:
+        """Store all five in one commit, as tables of their own names.
+
+        Returns the :meth:`dashboard_slots` behind them, which are worked out only once.
+        """
+        slots = cache(lambda: scratch_table(self.dashboard_slots()))
+        reports = {name: getattr(self, name) for name in REPORT_NAMES}
+        reports["dashboard_summary"] = lambda: self.dashboard_summary(slots())
+
+        def write(name: str) -> Write:
+            return replace(Table(name, key=()), reports[name]())
+
+        self._warehouse.commit(*(partial(write, name) for name in REPORT_NAMES))
+        return slots()
 
 
 def reports_on(warehouse: str, inputs: Inputs) -> StoredReports:

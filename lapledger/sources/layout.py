@@ -72,7 +72,7 @@ class KeyLookup:
     """
 
     def __init__(self, keys: DataFrame):
-        keys, self._columns = keys.dropna(), keys.columns
+        keys, self.columns = keys.dropna(), keys.columns
         cells = [_cell(*column).alias(f"cell_{n}") for n, column in enumerate(keys.dtypes)]
         names = [f"cell_{n}" for n in range(len(cells))]
         size = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_KEY).alias("size")
@@ -90,5 +90,5 @@ class KeyLookup:
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that have one of the keys."""
-        matching = rows.where(self.in_range).join(self._keys, self._columns, "left_semi")
+        matching = rows.where(self.in_range).join(self._keys, self.columns, "left_semi")
         return matching.select(*rows.columns)

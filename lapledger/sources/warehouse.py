@@ -112,7 +112,7 @@ class Warehouse:
     def read(self, table: Table | str, only: KeyLookup | None = None) -> DataFrame:
         """A table's current rows. A declared table that was never written is empty.
 
-        ``only`` picks rows by key columns. It does so before any patch is applied.
+        ``only`` picks rows before any patch is applied, so the others are never matched with one.
         """
         if isinstance(table, Table) and table not in self:
             return no_rows(self.spark, table.schema)
@@ -122,9 +122,15 @@ class Warehouse:
         if not listing.patches:
             return rows
         dated = StructType.fromJson(listing.schema).add(_REMOVED, "boolean").add(_COMMIT, "long")
-        newest = patches = picked(self._scan(dated, *listing.patches))
+        newest = patches = self._scan(dated, *listing.patches)
+        # A patch may change any column but the key, and then still overrides the row it replaces.
+        by_key = only is None or set(only.columns) <= set(listing.key)
+        if by_key:
+            newest = patches = picked(patches)
         if len(listing.patches) > 1:
             newest = last_per_key(patches, listing.key, _COMMIT)
+        if not by_key:
+            newest = picked(newest)
         untouched = rows.join(patches, listing.key, "left_anti")
         return newest.where(f"NOT {_REMOVED}").to(schema).unionByName(untouched)
 

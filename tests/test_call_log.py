@@ -5,14 +5,17 @@ import json
 import pytest
 
 from lapledger import Warehouse, cli
+from lapledger.operators import mutations
 from lapledger.plans import audit, calendar, call_log, championship, race_day, sales, ticket_reports
 from lapledger.plans.database_check import check_stored_database
 from lapledger.plans.reports import REPORT_NAMES
+from lapledger.sources.layout import KeyLookup
 from lapledger.sources.stored import ORDERS, SESSION_RESULTS
+from lapledger.sources.table import Table
 from lapledger.sources.warehouse import append, upsert
 from tests.support.compare import rows
 from tests.support.scenario import BOX_OFFICE
-from tests.support.tables import call, deliver, minute
+from tests.support.tables import call, deliver, frame, minute
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -82,6 +85,30 @@ def test_live_reports_are_stored_and_open_to_sql(spark, inputs_of, output_dir):
     assert session.table("audit_recent_changes").count() == 3
 
 
+def test_a_batch_joins_only_the_rows_that_it_changes(spark, inputs_of, output_dir, monkeypatch):
+    joined, with_last_call = set(), mutations.with_last_call
+
+    def noting_tickets(table, *arguments):
+        if "is_sold" in table.columns:
+            joined.update(rows(table, "id"))
+        return with_last_call(table, *arguments)
+
+    monkeypatch.setattr(mutations, "with_last_call", noting_tickets)
+    data_dir = inputs_of(**BOX_OFFICE, app_calls=CALLS)
+    live = call_log.live_reports(spark.newSession(), data_dir, output_dir, batches=1)
+    assert joined == {(3,), (5,)}
+    assert not any("/tables/tickets/" in file for file in live.inputFiles())
+
+
+def test_a_lookup_by_another_column_sees_the_patches(spark, output_dir):
+    table, stored = Table("lines", "id bigint, order_id bigint"), Warehouse(spark, output_dir)
+    stored.commit(append(table, frame(spark, table.columns, [(1, 7), (2, 7), (3, 7), (4, 8)])))
+    stored.commit(upsert(table, frame(spark, table.columns, [(2, 7), (4, 7)])))
+    stored.commit(upsert(table, frame(spark, table.columns, [(2, 8)]), removed=spark.range(3, 4)))
+    of_order = KeyLookup(frame(spark, "order_id bigint", [(7,)]))
+    assert rows(stored.read(table, of_order)) == [(1, 7), (4, 7)]
+
+
 def test_reports_show_what_separate_jobs_have_stored(spark, inputs_of, output_dir):
     data_dir, stored = inputs_of(**BOX_OFFICE, app_calls=CALLS), {"warehouse": output_dir}
     with pytest.raises(ValueError, match="No job"):
