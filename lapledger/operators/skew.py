@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.sizing import SHARES, crowded_keys, join_in_tasks, tasks_for
 from lapledger.scratch import scratch_table
 
 SALT = "_salt"
@@ -18,6 +19,7 @@ SALT = "_salt"
 SALTS = 64
 
 _USED_SALTS = "_used_salts"
+_MATCHED = "_matched"
 
 
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -82,13 +84,28 @@ def key_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scratch_table(rows.select(*keys).dropna().distinct())
 
 
-def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """A left join in which one parent may have most of the children.
+def left_join_children(
+    parents: DataFrame, children: DataFrame, key: str, tasks: int | None = None
+) -> DataFrame:
+    """A left join in tasks of a bounded size, in which one parent may have most of the children.
 
-    Spark can split the hot side of an inner join, so the childless parents are added separately.
+    Such a parent's children are cut into shares, and it is copied to each. Parents are read once.
     """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
+    tasks = tasks or tasks_for(parents, children)
+    children = children.where(F.isnotnull(key))
+    crowded, shares = crowded_keys(children, [key]), F.coalesce(SHARES, F.lit(1))
+    dealt = children.join(crowded, key, "left").select(
+        *children.columns,
+        F.pmod(F.xxhash64(*children.columns), shares).alias(SALT),
+        F.lit(True).alias(_MATCHED),
+    )
+    # Parents without a key match nothing, and may go to any task.
+    anywhere = F.when(F.isnull(key), F.array(F.xxhash64(*parents.columns)))
+    salts = anywhere.otherwise(F.sequence(F.lit(0), shares - 1))
+    copies = parents.join(crowded, key, "left").withColumn(SALT, F.explode(salts))
+    joined = join_in_tasks(copies, dealt, [key, SALT], "left", tasks)
+    # A crowded parent has children even if one of its shares got none.
+    return joined.where(F.col(_MATCHED) | F.isnull(SHARES)).drop(SALT, SHARES, _MATCHED)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:

@@ -14,6 +14,7 @@ from lapledger.functions.totals import MONEY_TOTAL, money_total, or_zero
 from lapledger.operators.calendar import sessions_with
 from lapledger.operators.frames import roll_up
 from lapledger.operators.ordering import with_position
+from lapledger.operators.sizing import tasks_for
 from lapledger.operators.skew import left_join_children
 
 TICKET_COUNTS = ("total_tickets", "sold_tickets", "available_tickets")
@@ -102,9 +103,12 @@ def session_ticket_ledger(sessions: DataFrame, tickets: DataFrame, items: DataFr
         F.col("status").alias("order_status"),
         "price",
     )
-    places = left_join_children(_by_ticket_id(tickets, "session_id", "is_sold"), lines, "ticket_id")
     listed = sessions.select(F.col("id").alias("session_id"), "session_type")
-    return left_join_children(listed, places, "session_id")
+    issued = _by_ticket_id(tickets, "session_id", "is_sold")
+    tasks = tasks_for(sessions, tickets, items)
+    places = left_join_children(listed, issued, "session_id", tasks)
+    ledger = left_join_children(places, lines, "ticket_id", tasks)
+    return ledger.select(*places.columns, *lines.drop("ticket_id").columns)
 
 
 def net_revenue_rollup(items: DataFrame, tickets: DataFrame, calendar: DataFrame) -> DataFrame:
