@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.laps import SECTORS, lap_time, sector_time
 from lapledger.operators.frames import accepted
-from lapledger.operators.skew import key_list, last_per_key
+from lapledger.operators.skew import key_list, last_per_key, last_per_numbered_key
 
 RUN = ["session_id", "driver_id"]
 LAP_KEY = [*RUN, "lap_number"]
@@ -33,11 +33,16 @@ def keyed_laps(feed: DataFrame) -> DataFrame:
     return feed.dropna(subset=LAP_KEY)
 
 
-def current_laps(feed: DataFrame) -> DataFrame:
-    """One row per lap, its latest correction, with ``lap_time`` if it was properly timed."""
-    return last_per_key(keyed_laps(feed), LAP_KEY, "id").withColumn(
-        "lap_time", lap_time().cast(LAP_TIME)
-    )
+def current_laps(feed: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per lap, its latest correction, with ``lap_time`` if it was properly timed.
+
+    ``tasks`` fixes the number of partitions in which the corrections are settled.
+    """
+    if tasks is None:
+        latest = last_per_key(keyed_laps(feed), LAP_KEY, "id")
+    else:
+        latest = last_per_numbered_key(keyed_laps(feed), LAP_KEY, "id", tasks)
+    return latest.withColumn("lap_time", lap_time().cast(LAP_TIME))
 
 
 def is_of(session_id: int | None, driver_id: int | None) -> Column:

@@ -1,7 +1,8 @@
 """High-rate sensor samples: one reading of one sensor, ``offset_ms`` after the start of a lap.
 
 Work that needs a lap's samples in order is cut into *stretches* of ten seconds or sliced by size,
-so that not even a logger that never ends its lap can overload a task.
+so that not even a logger that never ends its lap can overload a task. Where a function takes
+``tasks``, that is the number of partitions of its large shuffles.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,13 @@ from lapledger.functions.laps import SECTORS
 from lapledger.functions.totals import or_zero
 from lapledger.operators.laps import LAP_KEY, RUN, TIMING
 from lapledger.operators.ordering import before, sliced_window, so_far
-from lapledger.operators.skew import last_per_key, salted_join, with_group_aggregates
+from lapledger.operators.sizing import tasks_for
+from lapledger.operators.skew import (
+    last_per_key,
+    last_per_numbered_key,
+    salted_join,
+    with_group_aggregates,
+)
 from lapledger.scratch import checkpoint
 
 SAMPLE_KEY = [*LAP_KEY, "sensor", "offset_ms"]
@@ -44,9 +51,10 @@ def validate_samples(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", F.when(keyless, "missing_key"))
 
 
-def current_samples(feed: DataFrame) -> DataFrame:
+def current_samples(feed: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each sample as its latest correction has it. One without a reading withdraws the sample."""
-    latest = last_per_key(feed.dropna(subset=SAMPLE_KEY), SAMPLE_KEY, "id")
+    keyed = feed.dropna(subset=SAMPLE_KEY)
+    latest = last_per_numbered_key(keyed, SAMPLE_KEY, "id", tasks or tasks_for(feed))
     return latest.where(F.isnotnull("reading")).select(*SAMPLE_KEY, "reading")
 
 
@@ -77,7 +85,7 @@ def aligned_frames(
     return ticks.groupBy(*LAP_KEY, "stretch", "tick_ms").agg(*values).drop("stretch")
 
 
-def sector_figures(samples: DataFrame, laps: DataFrame) -> DataFrame:
+def sector_figures(samples: DataFrame, laps: DataFrame, tasks: int | None = None) -> DataFrame:
     """Speed, revs and tyre temperature in each sector of the timed ones among the current laps."""
     timed = laps.where(F.isnotnull("lap_time")).select(*LAP_KEY, *TIMING)
     offset = F.col("offset_ms")
@@ -89,7 +97,7 @@ def sector_figures(samples: DataFrame, laps: DataFrame) -> DataFrame:
     )
     begun = checkpoint(samples.where(offset >= 0)).withColumn("stretch", _stretch(offset))
     return (
-        salted_join(begun, timed, LAP_KEY, spread_by="stretch")
+        salted_join(begun, timed, LAP_KEY, spread_by="stretch", tasks=tasks)
         .withColumn("sector", sector)
         .where(F.isnotnull("sector"))
         .withColumn("sector_time", F.get(F.array(*SECTORS), F.col("sector") - 1))

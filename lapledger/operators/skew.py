@@ -10,16 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.sizing import SHARES, crowded_keys, join_in_tasks, tasks_for
+from lapledger.operators.sizing import SHARES, crowded_keys, in_tasks, join_in_tasks, tasks_for
 from lapledger.scratch import scratch_table
 
 SALT = "_salt"
 # One salt per bit of a long. Salted sides come straight from a shuffle, so adaptive execution can
 # split a salt further where a 64th of a key is still too much for one task.
 SALTS = 64
+# So many consecutive numbers stay together in a shuffle, which lets their rows compress well.
+BLOCK_LENGTH = 10_000
 
 _USED_SALTS = "_used_salts"
 _MATCHED = "_matched"
+_BLOCK = "_block"
 
 
 def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -57,17 +60,24 @@ def with_group_aggregates(
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which ``rows`` may have hot keys.
 
     A row of ``other`` is copied only to the salts that its key has in ``rows``, so a rare key costs
-    one copy and there are never more copies than matches.
+    one copy and there are never more copies than matches. ``tasks`` fixes the number of partitions.
     """
     salted = with_salt(rows, spread_by)
     used = salted.groupBy(*keys).agg(_used_salts())
-    copies = _copy_to_used_salts(other.join(used, list(keys)))
-    return salted.join(copies, [*keys, SALT], how).drop(SALT)
+    wanted = in_tasks(other, keys, tasks).join(in_tasks(used, keys, tasks), list(keys))
+    copies = in_tasks(_copy_to_used_salts(wanted), [*keys, SALT], tasks)
+    return in_tasks(salted, [*keys, SALT], tasks).join(copies, [*keys, SALT], how).drop(SALT)
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,3 +131,17 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Each key's row with the highest ``by``; see :func:`first_per_key`."""
     values = [name for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*(F.max_by(name, by).alias(name) for name in values))
+
+
+def last_per_numbered_key(rows: DataFrame, keys: Sequence[str], by: str, tasks: int) -> DataFrame:
+    """:func:`last_per_key` for keys that are mostly distinct, never null, and end in a number.
+
+    Reducing those before the shuffle would hold a whole input split in memory to no gain. Only a
+    block of numbers that is flooded with copies or corrections is reduced first.
+    """
+    block = [*keys[:-1], _BLOCK]
+    placed = rows.withColumn(_BLOCK, F.floor(F.col(keys[-1]) / BLOCK_LENGTH))
+    crowded = crowded_keys(placed, block)
+    thinned = last_per_key(placed.join(crowded, block, "left_semi"), [*keys, _BLOCK], by)
+    even = placed.join(crowded, block, "left_anti").unionByName(thinned)
+    return last_per_key(in_tasks(even, block, tasks), [*keys, _BLOCK], by).drop(_BLOCK)

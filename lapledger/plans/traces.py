@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.operators import samples
 from lapledger.operators.laps import current_laps
+from lapledger.operators.sizing import tasks_for
 from lapledger.sources.inputs import Inputs
 
 
@@ -18,8 +19,10 @@ def align_sensor_frames(spark: SparkSession, data_dir: str, *, hold_ms: int = 10
 
 def sector_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show speed, revs and tyre temperature next to each sector time."""
-    laps = current_laps(Inputs(spark, data_dir).laps)
-    return samples.sector_figures(_samples_in(spark, data_dir), laps)
+    inputs = Inputs(spark, data_dir)
+    tasks = tasks_for(inputs.samples, inputs.laps)
+    laps = current_laps(inputs.laps, tasks)
+    return samples.sector_figures(samples.current_samples(inputs.samples, tasks), laps, tasks)
 
 
 def lap_distance_gaps(spark: SparkSession, data_dir: str, *, spacing_m: int = 50) -> DataFrame:

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.operators import sizing, skew
-from lapledger.plans import ticket_reports
+from lapledger import Inputs
+from lapledger.operators import samples, sizing, skew
+from lapledger.plans import ticket_reports, traces
 from tests.support.compare import assert_matches_sql, rows, sql_of
+from tests.support.metrics import rows_moved
 from tests.support.tables import frame, records
 
 ROWS_PER_TASK = 50
@@ -45,3 +47,26 @@ def test_an_empty_share_does_not_make_its_parent_childless(spark):
     children = frame(spark, "key int, value int", [(1, None), (None, 5)] * 200)
     joined = skew.left_join_children(parents, children, "key")
     assert rows(joined) == rows(parents.join(children, "key", "left"))
+
+
+@pytest.fixture
+def sampled_laps(inputs_of) -> str:
+    """Laps of three speed samples each. The very first sample is corrected over and over."""
+    taken = [(n, 1, n % 2, n // 6, "speed", 500 * (n % 3 + 1), 300) for n in range(ROWS)]
+    corrections = [(ROWS + n, 1, 0, 0, "speed", 500, n) for n in range(3 * ROWS)]
+    laps = [(n, 1, n % 2, n // 2, 0.75, 0.5, 0.5) for n in range(ROWS // 3)]
+    return inputs_of(
+        sensor_samples=records(
+            "id session_id driver_id lap_number sensor offset_ms reading", *taken, *corrections
+        ),
+        lap_times=records("id session_id driver_id lap_number sector_1 sector_2 sector_3", *laps),
+    )
+
+
+def test_samples_are_settled_in_small_tasks_and_a_flood_is_not_shuffled(spark, sampled_laps):
+    current = samples.current_samples(Inputs(spark, sampled_laps).samples)
+    moved = rows_moved(current)
+    assert moved["returned"] == ROWS and moved["shuffled"] < 2 * ROWS
+    assert_in_small_tasks(current)
+    sectors = traces.sector_telemetry(spark, sampled_laps)
+    assert_matches_sql(sectors, sql_of(traces.sector_telemetry), sampled_laps)
