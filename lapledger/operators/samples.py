@@ -14,7 +14,7 @@ from lapledger.functions.laps import SECTORS
 from lapledger.functions.totals import or_zero
 from lapledger.operators.laps import LAP_KEY, RUN, TIMING
 from lapledger.operators.ordering import before, sliced_window, so_far
-from lapledger.operators.sizing import tasks_for
+from lapledger.operators.sizing import in_tasks, tasks_for
 from lapledger.operators.skew import (
     last_per_key,
     last_per_numbered_key,
@@ -181,11 +181,12 @@ def _silences(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return silences.withColumn("missed", F.floor(length / PERIOD_MS) - 1)
 
 
-def dropouts(samples: DataFrame) -> DataFrame:
+def dropouts(samples: DataFrame, tasks: int | None = None) -> DataFrame:
     """The gaps in each sensor's samples, and whether the whole car was silent throughout."""
     offsets = F.sort_array(F.collect_set("offset_ms")).alias("offsets")
     placed = samples.withColumn("stretch", _stretch(F.col("offset_ms")))
-    by_sensor = checkpoint(placed.groupBy(*LAP_KEY, "sensor", "stretch").agg(offsets))
+    by_sensor = placed.groupBy(*LAP_KEY, "sensor", "stretch").agg(offsets)
+    by_sensor = checkpoint(in_tasks(by_sensor, [*LAP_KEY, "stretch"], tasks))
     instants = by_sensor.withColumn("offset_ms", F.explode("offsets"))
     by_car = instants.groupBy(*LAP_KEY, "stretch").agg(offsets)
     of_cars = checkpoint(_silences(by_car, LAP_KEY).withColumn("car_silent", F.lit(True)))

@@ -32,4 +32,6 @@ def lap_distance_gaps(spark: SparkSession, data_dir: str, *, spacing_m: int = 50
 
 def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gaps in the sensor feed, and tell a silent sensor from a silent car."""
-    return samples.dropouts(_samples_in(spark, data_dir))
+    feed = Inputs(spark, data_dir).samples
+    tasks = tasks_for(feed)
+    return samples.dropouts(samples.current_samples(feed, tasks), tasks)

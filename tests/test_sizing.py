@@ -70,3 +70,22 @@ def test_samples_are_settled_in_small_tasks_and_a_flood_is_not_shuffled(spark, s
     assert_in_small_tasks(current)
     sectors = traces.sector_telemetry(spark, sampled_laps)
     assert_matches_sql(sectors, sql_of(traces.sector_telemetry), sampled_laps)
+
+
+def checkpoints_of(module, monkeypatch) -> list:
+    """A list that gets every intermediate result that the module stores from now on."""
+    stored, checkpoint = [], module.checkpoint
+
+    def noting(result):
+        stored.append(checkpoint(result))
+        return stored[-1]
+
+    monkeypatch.setattr(module, "checkpoint", noting)
+    return stored
+
+
+def test_dropouts_are_searched_in_small_tasks(spark, sampled_laps, monkeypatch):
+    stored = checkpoints_of(samples, monkeypatch)
+    dropouts = traces.sensor_dropouts(spark, sampled_laps)
+    assert_matches_sql(dropouts, sql_of(traces.sensor_dropouts), sampled_laps)
+    assert_in_small_tasks(stored[0])
