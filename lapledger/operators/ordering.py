@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapledger.functions.totals import or_zero
+from lapledger.operators.sizing import in_tasks
 from lapledger.scratch import checkpoint
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -36,6 +37,7 @@ def sliced_window(
     inside: WindowStep,
     across: WindowStep,
     spread_by: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Evaluate an ordered window in two steps, neither of which holds a whole group in one task.
 
@@ -44,11 +46,13 @@ def sliced_window(
         across: Adds columns over the window of a group's slices, each shown by its last row. These
             are handed to all the group's rows in that slice, and are null in its first slice.
         spread_by: Columns that tell apart rows which tie in ``order``, so that ties can be split.
+        tasks: The number of slices. By default Spark chooses it by their bytes.
     """
     key = F.struct(*group) if group else F.lit(0)
     window = Window.partitionBy(_SLICE, *group).orderBy(*order)
-    sliced = rows.repartitionByRange(*group, *order, *spread_by)
-    sliced = sliced.withColumn(_SLICE, F.spark_partition_id())
+    count = [] if tasks is None else [tasks]
+    sliced = rows.repartitionByRange(*count, *group, *order, *spread_by)
+    sliced = in_tasks(sliced.withColumn(_SLICE, F.spark_partition_id()), [_SLICE, *group], tasks)
     local = checkpoint(inside(sliced.withColumn("_next", F.lead(_SLICE).over(window)), window))
 
     ends = local.where(F.col("_next").isNull())

@@ -112,7 +112,7 @@ def sector_figures(samples: DataFrame, laps: DataFrame, tasks: int | None = None
     )
 
 
-def _with_distances(speeds: DataFrame) -> DataFrame:
+def _with_distances(speeds: DataFrame, tasks: int | None) -> DataFrame:
     """Each lap's trace, with the distance covered ``earlier`` and ``by_now`` at every sample."""
     hundredths = (F.col("reading") * 100).cast("long").alias("speed")
     points = speeds.withColumn("point", F.struct(F.col("offset_ms").alias("at"), hundredths))
@@ -140,22 +140,24 @@ def _with_distances(speeds: DataFrame) -> DataFrame:
             }
         )
 
-    traced = sliced_window(points, LAP_KEY, ["offset_ms"], inside, across)
+    traced = sliced_window(points, LAP_KEY, ["offset_ms"], inside, across, tasks=tasks)
     by_now = or_zero("covered_before") + covered
     return traced.where(F.greatest(longest, "longest_before") <= LONGEST_INTERVAL_MS).withColumns(
         {"by_now": by_now, "earlier": by_now - speed * F.coalesce("interval", lead_in)}
     )
 
 
-def distance_gaps(samples: DataFrame, spacing_m: int) -> DataFrame:
+def distance_gaps(samples: DataFrame, spacing_m: int, tasks: int | None = None) -> DataFrame:
     """When each lap reached each distance mark, and how much later than the session's quickest."""
     if spacing_m < 1:
         raise ValueError("Marks are at least a metre apart.")
-    speeds = samples.where((_reading_of("speed") >= 0) & (F.col("offset_ms") >= 0)).drop("sensor")
+    # Conditions on the key alone reach the scan, so other sensors' samples are never settled.
+    in_trace = (F.col("sensor") == "speed") & (F.col("offset_ms") >= 0)
+    speeds = samples.where(in_trace & (F.col("reading") >= 0)).drop("sensor")
     spacing = spacing_m * _UNITS_PER_METRE
     earlier, by_now = (F.expr(f"{distance} DIV {spacing}") for distance in ("earlier", "by_now"))
     marks = F.sequence((earlier + 1) * spacing_m, by_now * spacing_m, F.lit(spacing_m))
-    reached = _with_distances(speeds).where(by_now > earlier).select(
+    reached = _with_distances(speeds, tasks).where(by_now > earlier).select(
         *LAP_KEY,
         F.explode(marks).alias("mark_m"),
         F.col("offset_ms").alias("reached_ms"),

@@ -8,13 +8,9 @@ from lapledger.operators.sizing import tasks_for
 from lapledger.sources.inputs import Inputs
 
 
-def _samples_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return samples.current_samples(Inputs(spark, data_dir).samples)
-
-
 def align_sensor_frames(spark: SparkSession, data_dir: str, *, hold_ms: int = 100) -> DataFrame:
     """Put speed, revs and tyre temperature side by side on one clock, bridging short gaps."""
-    return samples.aligned_frames(_samples_in(spark, data_dir), hold_ms)
+    return samples.aligned_frames(samples.current_samples(Inputs(spark, data_dir).samples), hold_ms)
 
 
 def sector_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +23,9 @@ def sector_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_distance_gaps(spark: SparkSession, data_dir: str, *, spacing_m: int = 50) -> DataFrame:
     """Show where along the track each lap loses time to the session's quickest."""
-    return samples.distance_gaps(_samples_in(spark, data_dir), spacing_m)
+    feed = Inputs(spark, data_dir).samples
+    tasks = tasks_for(feed)
+    return samples.distance_gaps(samples.current_samples(feed, tasks), spacing_m, tasks)
 
 
 def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:

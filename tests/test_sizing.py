@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger import Inputs
-from lapledger.operators import samples, sizing, skew
+from lapledger.operators import ordering, samples, sizing, skew
 from lapledger.plans import ticket_reports, traces
 from tests.support.compare import assert_matches_sql, rows, sql_of
 from tests.support.metrics import rows_moved
@@ -89,3 +89,10 @@ def test_dropouts_are_searched_in_small_tasks(spark, sampled_laps, monkeypatch):
     dropouts = traces.sensor_dropouts(spark, sampled_laps)
     assert_matches_sql(dropouts, sql_of(traces.sensor_dropouts), sampled_laps)
     assert_in_small_tasks(stored[0])
+
+
+def test_distances_are_summed_in_small_tasks(spark, sampled_laps, monkeypatch):
+    stored = checkpoints_of(ordering, monkeypatch)
+    gaps = traces.lap_distance_gaps(spark, sampled_laps)
+    assert_matches_sql(gaps, sql_of(traces.lap_distance_gaps), sampled_laps)
+    assert_in_small_tasks(stored[0])
