@@ -1,6 +1,7 @@
 """Jobs that change tickets and orders. Every commit publishes all its tables together."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from lapledger.operators.frames import accepted, labelled_union, union_all
 from lapledger.operators.mutations import called_by, matching_calls, touch_rows
 from lapledger.operators.ordering import highest_ids
 from lapledger.operators.sales import SalesTables
+from lapledger.operators.sizing import join_in_tasks, tasks_for
 from lapledger.operators.skew import salted_join
 from lapledger.operators.ticket_reports import session_figures
 from lapledger.plans.steps import DEFAULT_RUN_TIME, audited, in_force
@@ -177,12 +179,14 @@ def reset_sales(
     """Delete all orders and items and mark every ticket unsold, and list each changed row."""
     warehouse = Warehouse(spark, output_dir)
     former = commit_reset(warehouse, Inputs(spark, data_dir), now, actor)
-    logged = entries_per_row(warehouse.read(AUDIT_LOG), "orders", "DELETE")
+    tickets, log = warehouse.read(TICKETS), warehouse.read(AUDIT_LOG)
+    join_by_id = partial(join_in_tasks, keys=["id"], tasks=tasks_for(tickets, log))
+    logged = entries_per_row(log, "orders", "DELETE")
     flags = former.tickets.select("id", F.col("is_sold").alias("was_sold"))
     changed = {
         ORDER_ITEMS.name: former.items.select("id"),
-        ORDERS.name: former.orders.select("id").join(logged, "id", "left"),
-        TICKETS.name: flags.join(warehouse.read(TICKETS), "id"),
+        ORDERS.name: join_by_id(former.orders.select("id"), logged, how="left"),
+        TICKETS.name: join_by_id(flags, tickets, how="inner"),
     }
     return labelled_union(changed, "table_name").select(
         "table_name",

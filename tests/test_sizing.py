@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger import Inputs
 from lapledger.operators import ordering, samples, sizing, skew
-from lapledger.plans import ticket_reports, traces
+from lapledger.plans import sales, ticket_reports, traces
 from tests.support.compare import assert_matches_sql, rows, sql_of
 from tests.support.metrics import rows_moved
 from tests.support.tables import frame, records
@@ -96,3 +96,13 @@ def test_distances_are_summed_in_small_tasks(spark, sampled_laps, monkeypatch):
     gaps = traces.lap_distance_gaps(spark, sampled_laps)
     assert_matches_sql(gaps, sql_of(traces.lap_distance_gaps), sampled_laps)
     assert_in_small_tasks(stored[0])
+
+
+def test_a_reset_pairs_old_and_new_tickets_in_small_tasks(spark, inputs_of, output_dir):
+    data_dir = inputs_of(
+        tickets=records("id is_sold", *((n, n % 2 == 0) for n in range(ROWS))),
+        order_items=records("id order_id", *((n, n // 2) for n in range(ROWS))),
+    )
+    changed = sales.reset_sales(spark, data_dir, output_dir)
+    assert_matches_sql(changed, sql_of(sales.reset_sales), data_dir)
+    assert_in_small_tasks(changed.where("table_name != 'order_items'"))
